@@ -1,0 +1,44 @@
+"""Watermarks: how far, in load time, each table has read bronze."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.feeds import Feed
+from tallyhouse.functions.common import is_among, timestamp
+from tallyhouse.schemas import SCHEMAS, WATERMARKS
+from tallyhouse.session import local_table
+from tallyhouse.sources.warehouse import Change, Snapshot
+
+#: The watermark of a table that has read nothing yet.
+NEVER_LOADED = datetime(1900, 1, 1)
+
+
+def read_watermarks(snapshot: Snapshot) -> dict[str, datetime]:
+    """The watermark of each table name, of which there is one per table. Absent ones read as 1900-01-01."""
+    stored = snapshot.read(WATERMARKS).select("table_name", "last_loaded_timestamp").collect()
+    return defaultdict(lambda: NEVER_LOADED, stored)
+
+
+def set_watermarks(change: Change, marks: Mapping[str, datetime], now: datetime) -> None:
+    """Insert or update the given watermarks, and leave those of other tables as they are."""
+    if marks:
+        written = local_table(change.spark, [(*mark, now) for mark in marks.items()], SCHEMAS[WATERMARKS])
+        others = change.read(WATERMARKS).where(~is_among("table_name", marks))
+        change.overwrite(WATERMARKS, others.unionByName(written).coalesce(1))
+
+
+def bronze_delta(snapshot: Snapshot, feed: Feed, after: datetime | None, until: datetime) -> DataFrame:
+    """The feed's rows ingested strictly after ``after``, if given, up to and including ``until``.
+
+    The folders of earlier loads are not even listed, and the bounds are pushed into the scan.
+    """
+    ingested = F.col("ingestion_timestamp")
+    rows = snapshot.read(feed.bronze_table, snapshot.paths(feed.bronze_table, loaded_after=after))
+    rows = rows.where(ingested <= timestamp(until))
+    return rows if after is None else rows.where(ingested > timestamp(after))
