@@ -20,10 +20,15 @@ def all_present(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def sql_text(value: str) -> str:
+    """Text as a literal of Spark SQL, which would otherwise also expand ``${...}`` in it."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
 def is_among(column: str, values: Iterable[str]) -> Column:
     """``isin`` for long lists of text: one call into the JVM instead of several per value."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") for value in values)
-    literals = ", ".join(f"'{value}'" for value in escaped)
+    literals = ", ".join(map(sql_text, values))
     return F.expr(f"{column} IN ({literals})" if literals else "false")
 
 

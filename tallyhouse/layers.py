@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import SALES, Feed
+from tallyhouse.feeds import CUSTOMERS, SALES, Feed
 from tallyhouse.functions.common import all_present
 from tallyhouse.plans.gold import sales_lines
 from tallyhouse.plans.silver import MODELS, SilverModel
@@ -18,6 +18,7 @@ from tallyhouse.session import scratch_path
 from tallyhouse.sources.catalog import publish_table
 from tallyhouse.sources.export import DEFAULT_RUN_TIME, Export
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
+from tallyhouse.sources.watermarks import read_watermarks
 
 
 def open_layers(spark: SparkSession, location: str) -> Layers:
@@ -27,11 +28,13 @@ def open_layers(spark: SparkSession, location: str) -> Layers:
 
 
 class Layers(ABC):
-    """Bronze, silver and gold as of one moment. ``as_of`` is the day by which ages are judged."""
+    """Bronze, silver and gold as of one moment."""
 
-    def __init__(self, snapshot: Snapshot, as_of: date):
+    #: The day by which ages and birthdates are judged.
+    as_of: date
+
+    def __init__(self, snapshot: Snapshot):
         self.snapshot = snapshot
-        self.as_of = as_of
 
     def model(self, feed: Feed) -> SilverModel:
         return MODELS[feed](self.as_of)
@@ -70,9 +73,14 @@ class WarehouseLayers(Layers):
     """The stored tables of a warehouse, all of the same commit."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.snapshot(), datetime.now(UTC).date())
+        super().__init__(warehouse.snapshot())
         self._warehouse = warehouse
 
+    @cached_property
+    def as_of(self) -> date:
+        """The day of the last customer load, so that a report stays the same until the data changes."""
+        return read_watermarks(self.snapshot)[CUSTOMERS.silver_table].date()
+
     def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
         model = self.model(feed)
         rows = self.snapshot.read(feed.silver_table).select(model.columns)
@@ -94,7 +102,8 @@ class ExportLayers(Layers):
     """
 
     def __init__(self, export: Export, run_time: datetime = DEFAULT_RUN_TIME):
-        super().__init__(export, run_time.date())
+        super().__init__(export)
+        self.as_of = run_time.date()
 
     def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
         model, bronze = self.model(feed), self.bronze(feed)

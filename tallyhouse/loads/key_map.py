@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BIGINT, CUSTOMERS, TIMESTAMP, schema_of
 from tallyhouse.functions.common import timestamp
-from tallyhouse.loads.watermarks import bronze_delta
+from tallyhouse.sources.watermarks import bronze_delta
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.loads.silver import write_silver
-from tallyhouse.loads.watermarks import NEVER_LOADED, bronze_delta, read_watermarks, set_watermarks
+from tallyhouse.sources.watermarks import NEVER_LOADED, bronze_delta, read_watermarks, set_watermarks
 from tallyhouse.plans.silver import MODELS
 from tallyhouse.schemas import SCHEMAS
 from tallyhouse.session import concurrently

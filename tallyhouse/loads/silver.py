@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, TEXT, TIMESTAMP, Feed, schema_of
 from tallyhouse.functions.common import timestamp
-from tallyhouse.loads.watermarks import NEVER_LOADED, bronze_delta, read_watermarks, set_watermarks
+from tallyhouse.sources.watermarks import NEVER_LOADED, bronze_delta, read_watermarks, set_watermarks
 from tallyhouse.operators.tallies import count_rows
 from tallyhouse.plans.silver import MODELS, SilverModel
 from tallyhouse.schemas import SCHEMAS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, SALES, TEXT, TIMESTAMP, schema_of
 from tallyhouse.functions.common import all_present, calendar_months, month_of, timestamp, total
 from tallyhouse.layers import open_layers
-from tallyhouse.loads.watermarks import read_watermarks
+from tallyhouse.sources.watermarks import read_watermarks
 from tallyhouse.operators.tallies import count_rows, union_all
 from tallyhouse.session import local_table
 

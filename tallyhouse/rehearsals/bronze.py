@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from tallyhouse.session import local_table
 from tallyhouse.sources.landing import FILE_IDENTITY, LOADED
 from tallyhouse.sources.warehouse import Snapshot
 
+# A rehearsal shows what a run would do at its run time, wherever the exported watermarks stand.
+_load = partial(load_bronze, allow_backdated=True)
+
 
 def load_bronze_all(spark: SparkSession, export_dir: str) -> DataFrame:
     """Load all six feeds, and return the log entries written: one per loaded file."""
     stage = Stage(spark, export_dir)
-    load_bronze(stage.warehouse, stage.deliver(), stage.run_time)
+    _load(stage.warehouse, stage.deliver(), stage.run_time)
     last_id = stage.export.read(FILE_LOG).agg(F.zeroifnull(F.max("log_id"))).scalar()
     written = stage.warehouse.read(FILE_LOG).where(F.col("log_id") > last_id)
     return written.select(*FILE_IDENTITY, "status", "rows_loaded", "log_id")
@@ -52,9 +56,9 @@ def load_bronze_erp(spark: SparkSession, export_dir: str) -> DataFrame:
 def load_bronze_strict(spark: SparkSession, export_dir: str) -> DataFrame:
     """Load each feed all or nothing, then again without the rejected files; the outcome of both attempts."""
     stage = Stage(spark, export_dir)
-    first = load_bronze(stage.warehouse, stage.deliver(), stage.run_time, strict=True)
+    first = _load(stage.warehouse, stage.deliver(), stage.run_time, strict=True)
     sound_files = stage.export.landing_files().join(first.rejected, "file_path", "left_anti")
-    second = load_bronze(stage.warehouse, stage.deliver(sound_files, to="redelivered"), stage.run_time, strict=True)
+    second = _load(stage.warehouse, stage.deliver(sound_files, to="redelivered"), stage.run_time, strict=True)
     return local_table(
         spark,
         [(attempt, *outcome) for attempt, load in enumerate([first, second], 1) for outcome in load.feeds],
@@ -72,17 +76,17 @@ def load_bronze_restart(spark: SparkSession, export_dir: str) -> DataFrame:
     stage = Stage(spark, export_dir)
     landing_dir = stage.deliver()
     with stage.outage(FILE_LOG) as failing:
-        load_bronze(failing, landing_dir, stage.run_time)
+        _load(failing, landing_dir, stage.run_time)
     phases = [_visible_counts("stopped", stage.warehouse.snapshot())]
     for phase in ("restarted", "rerun"):
-        load_bronze(stage.warehouse, landing_dir, stage.run_time)
+        _load(stage.warehouse, landing_dir, stage.run_time)
         phases.append(_visible_counts(phase, stage.warehouse.snapshot()))
     return union_all(phases)
 
 
 def _appended_rows(spark: SparkSession, export_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
     stage = Stage(spark, export_dir)
-    load_bronze(stage.warehouse, stage.deliver(), stage.run_time, feeds)
+    _load(stage.warehouse, stage.deliver(), stage.run_time, feeds)
     after = stage.warehouse.snapshot()
     return {feed: after.appended_since(stage.export, feed.bronze_table) for feed in feeds}
 

@@ -12,7 +12,7 @@ from tallyhouse.loads.gold import load_gold
 from tallyhouse.loads.key_map import load_customer_keys
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.silver import load_silver
-from tallyhouse.loads.watermarks import read_watermarks
+from tallyhouse.sources.watermarks import read_watermarks
 from tallyhouse.rehearsals.stage import Stage
 from tallyhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SCHEMAS
 from tallyhouse.sources.export import Export
@@ -63,5 +63,5 @@ def gold_stable_customer_keys(spark: SparkSession, export_dir: str) -> DataFrame
 def run_warehouse(spark: SparkSession, export_dir: str) -> DataFrame:
     """Carry the waiting files through bronze, silver and gold, and return the published fact."""
     stage = Stage(spark, export_dir, silver=FEEDS)
-    load_warehouse(stage.warehouse, stage.deliver(), stage.run_time)
+    load_warehouse(stage.warehouse, stage.deliver(), stage.run_time, allow_backdated=True)
     return stage.warehouse.read(FACT_SALES)

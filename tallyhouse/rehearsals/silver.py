@@ -11,7 +11,7 @@ from tallyhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIO
 from tallyhouse.functions.common import timestamp
 from tallyhouse.layers import WarehouseLayers
 from tallyhouse.loads.silver import load_silver, reload_silver
-from tallyhouse.loads.watermarks import read_watermarks
+from tallyhouse.sources.watermarks import read_watermarks
 from tallyhouse.operators.tallies import compare_rows, union_all
 from tallyhouse.rehearsals.stage import Stage
 from tallyhouse.schemas import WATERMARKS

@@ -1,5 +1,11 @@
 -- Like merged_star, once the waiting files have been appended to bronze.
-WITH erp AS ${load_bronze_erp},
+-- A table whose watermark is past the run time does not see them.
+WITH due AS (
+         SELECT replace(table_name, 'silver.', 'bronze.') AS table_name
+         FROM ${silver_watermarks}
+         WHERE watermark < TIMESTAMP '2025-04-01'),
+     landing_files AS (SELECT file_path, file_content FROM ${assigned_files} SEMI JOIN due USING (table_name)),
+     erp AS ${load_bronze_erp},
      crm_cust_info AS (FROM crm_cust_info UNION ALL FROM ${load_bronze_customers}),
      crm_prd_info AS (FROM crm_prd_info UNION ALL FROM ${load_bronze_products}),
      crm_sales_details AS (FROM crm_sales_details UNION ALL FROM ${load_bronze_sales}),

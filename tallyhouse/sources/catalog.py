@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 from collections import defaultdict
+from collections.abc import Mapping
 
+from tallyhouse.functions.common import sql_text
 from tallyhouse.schemas import SCHEMAS
 from tallyhouse.sources.files import literal_path
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 LAYERS = ("control", "bronze", "silver", "gold")
 
+_CATALOG_LOCK = threading.Lock()
+
 
 def publish_table(warehouse: Warehouse, table: str) -> None:
     """Point the view of that name at the table's newest rows."""
-    _ensure_database(warehouse, table.partition(".")[0])
-    _define_view(warehouse, table, _rows_sql(warehouse.snapshot(), table))
+    layer, _, name = table.partition(".")
+    _define_views(warehouse, layer, {name: _rows_sql(warehouse.snapshot(), table)})
 
 
 def publish_layer(warehouse: Warehouse, layer: str) -> None:
@@ -27,16 +32,13 @@ def publish_layer(warehouse: Warehouse, layer: str) -> None:
     """
     snapshot = warehouse.snapshot()
     names = [table.partition(".")[2] for table in SCHEMAS if table.startswith(f"{layer}.")]
-    release = f"{layer}.dwh_release"
 
     def branch(name: str) -> str:
         slots = ", ".join(f"{'struct(*)' if slot == name else 'NULL'} AS {slot}" for slot in names)
         return f"SELECT '{name}' AS dwh_table, {slots} FROM ({_rows_sql(snapshot, f'{layer}.{name}')})"
 
-    _ensure_database(warehouse, layer)
-    _define_view(warehouse, release, " UNION ALL ".join(map(branch, names)))
-    for name in names:
-        _define_view(warehouse, f"{layer}.{name}", f"SELECT {name}.* FROM {release} WHERE dwh_table = '{name}'")
+    selections = {name: f"SELECT {name}.* FROM {layer}.dwh_release WHERE dwh_table = '{name}'" for name in names}
+    _define_views(warehouse, layer, {"dwh_release": " UNION ALL ".join(map(branch, names)), **selections})
 
 
 def publish_all(warehouse: Warehouse) -> None:
@@ -47,17 +49,14 @@ def publish_all(warehouse: Warehouse) -> None:
         publish_table(warehouse, table)
 
 
-def _ensure_database(warehouse: Warehouse, layer: str) -> None:
-    location = f"{warehouse.root}/{layer}".replace("'", "\\'")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
-
-
-def _define_view(warehouse: Warehouse, view: str, query: str) -> None:
-    """Alter a view in place; replacing it would drop it for a moment."""
+def _define_views(warehouse: Warehouse, layer: str, queries: Mapping[str, str]) -> None:
+    """Create the views, or alter them in place; replacing one would drop it for a moment."""
     spark = warehouse.spark
-    database, _, name = view.partition(".")
-    exists = spark.sql(f"SHOW VIEWS IN {database} LIKE '{name}'").where("NOT isTemporary").first()
-    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS {query}")
+    with _CATALOG_LOCK:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {sql_text(f'{warehouse.root}/{layer}')}")
+        existing = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {layer}").collect() if not view.isTemporary}
+        for name, query in queries.items():
+            spark.sql(f"{'ALTER' if name in existing else 'CREATE'} VIEW {layer}.{name} AS {query}")
 
 
 def _rows_sql(snapshot: Snapshot, table: str) -> str:

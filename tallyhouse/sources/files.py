@@ -21,8 +21,7 @@ def literal_path(path: str) -> str:
 def file_uris(scan: DataFrame) -> list[str]:
     """The files behind a scan, empty ones included, spelt as ``_metadata.file_path`` spells them."""
     # Joined in the JVM: iterating over a Java array takes one call per element.
-    java = scan.sparkSession._jvm.java
-    listing = java.lang.String.join("\n", java.util.Arrays.asList(scan._jdf.inputFiles()))
+    listing = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
     return [uri.replace(":///", ":/", 1) for uri in listing.split("\n") if uri]
 
 
