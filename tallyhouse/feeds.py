@@ -28,12 +28,17 @@ def schema_of(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """One kind of file drop. Fields bind to ``schema`` by position; the header is ignored."""
+    """One kind of file drop: the files in a source system's folder whose names start with ``file_prefix``.
+
+    Fields bind to ``schema`` by position; the header is ignored. With ``multiline``, quoted fields
+    may hold line breaks, at the price that each file is read by a single task.
+    """
 
     name: str
     source_system: str
     file_prefix: str
     schema: StructType
+    multiline: bool = False
 
     def __repr__(self) -> str:
         return f"Feed({self.name})"

@@ -1,4 +1,7 @@
-"""The rules that turn raw source values into the standard values of the silver layer."""
+"""The rules that turn raw source values into the standard values of the silver layer.
+
+Each takes the names of raw columns and gives a built-in Spark expression that cannot fail on any value.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.common import ascii_upper, text_map
+
 UNKNOWN = "n/a"
 
 # Codes used by the source systems, and the label that the warehouse stores for each.
@@ -21,60 +26,59 @@ COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 ERP_ID_PREFIX = "NAS"
 
 
-def spell_out(code: Column | str, labels: Mapping[str, str]) -> Column:
+def spell_out(code: str, labels: Mapping[str, str]) -> Column:
     """The label of a code, ignoring case and surrounding spaces; ``n/a`` for anything else."""
-    matches = [F.when(F.rlike(code, F.lit(rf"(?i)\A *{known} *\z")), label) for known, label in labels.items()]
-    return F.coalesce(*matches, F.lit(UNKNOWN))
+    return F.coalesce(F.try_element_at(text_map(labels), ascii_upper(F.trim(code))), F.lit(UNKNOWN))
 
 
-def country_name(country: Column | str) -> Column:
+def country_name(country: str) -> Column:
     """Spell out country codes, which are case-sensitive. Other names only lose their padding."""
-    trimmed = F.nullif(F.trim(country), F.lit(""))
-    spelt_out = [F.when(trimmed == code, name) for code, name in COUNTRIES.items()]
-    return F.coalesce(*spelt_out, trimmed, F.lit(UNKNOWN))
+    trimmed = F.expr(f"nullif(trim({country}), '')")
+    return F.coalesce(F.try_element_at(text_map(COUNTRIES), trimmed), trimmed, F.lit(UNKNOWN))
 
 
-def category_id(product_key: Column | str) -> Column:
+def category_id(product_key: str) -> Column:
     """The category part of a CRM product key, written as the ERP lookup writes it."""
     return F.replace(F.substring(product_key, 1, 5), F.lit("-"), F.lit("_"))
 
 
-def product_number(product_key: Column | str) -> Column:
+def product_number(product_key: str) -> Column:
     """The part of a CRM product key by which sales name the product."""
     return F.substr(product_key, F.lit(7))
 
 
-def without_erp_prefix(customer_number: Column | str) -> Column:
+def without_erp_prefix(customer_number: str) -> Column:
     return F.regexp_replace(customer_number, rf"\A{ERP_ID_PREFIX}", "")
 
 
-def without_hyphens(customer_number: Column | str) -> Column:
+def without_hyphens(customer_number: str) -> Column:
     return F.replace(customer_number, F.lit("-"))
 
 
-def not_after(day: Column, limit: date) -> Column:
+def not_after(day: str, limit: date) -> Column:
     """The date itself, or null if it lies after ``limit``."""
-    return F.when(day <= F.lit(limit), day)
+    return F.expr(f"if({day} <= DATE '{limit}', {day}, NULL)")
 
 
-def integer_date(column: str, strict: bool = False) -> Column:
-    """The day that an integer column spells as YYYYMMDD, or null if it spells none.
+def integer_date(number: str, strict: bool = False) -> Column:
+    """The day that an integer spells as YYYYMMDD, or null if it spells none.
 
     With ``strict``, eight digits that are no real day (20230230) fail the job instead. Arithmetic
-    takes less than half the time of formatting the number and parsing it again.
+    is many times faster than formatting the number and parsing it again: the day is counted on from
+    the start of its month, and it is real if that count has not run over into another month.
     """
-    make = "make_timestamp_ntz" if strict else "try_make_timestamp_ntz"
-    day = f"{make}({column} DIV 10000, {column} DIV 100 % 100, {column} % 100, 0, 0, 0)"
-    if strict:
-        day = f"coalesce({day}, raise_error(concat('{column} is no real day: ', {column})))"
-    return F.expr(f"CASE WHEN {column} BETWEEN 10000000 AND 99999999 THEN CAST({day} AS DATE) END")
+    year, month, day = f"{number} DIV 10000", f"{number} DIV 100 % 100", f"{number} % 100"
+    counted = f"date_add(make_date({year}, least(greatest({month}, 1), 12), 1), {day} - 1)"
+    otherwise = f"raise_error(concat('{number} is no real day: ', {number}))" if strict else "NULL"
+    real_day = f"if({month} BETWEEN 1 AND 12 AND day({counted}) = {day}, {counted}, {otherwise})"
+    return F.expr(f"if({number} BETWEEN 10000000 AND 99999999, {real_day}, NULL)")
 
 
-def repaired_amount(amount: Column, quantity: Column, price: Column) -> Column:
+def repaired_amount(amount: str, quantity: str, price: str) -> Column:
     """Quantity times the absolute price. Without either, the stated amount counts if it is positive."""
-    return F.coalesce(quantity * F.abs(price.cast("bigint")), F.when(amount > 0, amount))
+    return F.expr(f"coalesce({quantity} * abs(bigint({price})), if({amount} > 0, {amount}, NULL))")
 
 
-def preferred_gender(crm: Column | str, erp: Column | str) -> Column:
+def preferred_gender(crm: str, erp: str) -> Column:
     """CRM is the master for gender; ERP fills in where CRM does not know."""
     return F.coalesce(F.nullif(crm, F.lit(UNKNOWN)), erp, F.lit(UNKNOWN))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def unique(*names: str) -> list[str]:
+    """Column names in the order given, each once."""
+    return list(dict.fromkeys(names))
+
+
 def timestamp(value: datetime) -> Column:
     """A zone-less timestamp literal, whatever the zone of the session or the machine."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
@@ -32,14 +37,19 @@ def is_among(column: str, values: Iterable[str]) -> Column:
     return F.expr(f"{column} IN ({literals})" if literals else "false")
 
 
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A literal map from text to text."""
+    return F.expr(f"map({', '.join(sql_text(text) for entry in entries.items() for text in entry)})")
+
+
 def is_blank(text: Column | str) -> Column:
     """True for text that is empty or only spaces, null for null."""
     return F.trim(text) == ""
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_upper(text: Column | str) -> Column:
+    """Upper-case a to z and leave every other character as it is."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
 def total(column: Column | str) -> Column:
@@ -60,9 +70,3 @@ def calendar_months(start: Column | str, end: Column | str) -> Column:
 def salt(*columns: Column | str, buckets: int) -> Column:
     """A bucket number computed from the row's values, so that a retried task repeats it."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
-
-
-def distinct_sketch(column: str) -> Column:
-    """A mergeable sketch of a column's distinct non-null values, with a standard error below one percent."""
-    # Hashing first admits every type, and the empty string, which the sketch would skip.
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), 14)

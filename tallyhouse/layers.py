@@ -7,9 +7,11 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, SALES, Feed
 from tallyhouse.functions.common import all_present
+from tallyhouse.operators.joins import Lookup, look_up
 from tallyhouse.plans.gold import sales_lines
 from tallyhouse.plans.silver import MODELS, SilverModel
 from tallyhouse.plans.star import LiveStar, Star, StoredStar
@@ -34,6 +36,7 @@ class Layers(ABC):
     as_of: date
 
     def __init__(self, snapshot: Snapshot):
+        self.spark = snapshot.spark
         self.snapshot = snapshot
 
     def model(self, feed: Feed) -> SilverModel:
@@ -46,6 +49,10 @@ class Layers(ABC):
     def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
         """A silver table's business columns; with ``keyed``, only the rows whose key is complete."""
 
+    @abstractmethod
+    def underlying(self, feed: Feed) -> DataFrame:
+        """The stored rows behind a silver table: at least as many, with like keys, and cheap to scan."""
+
     @property
     @abstractmethod
     def star(self) -> Star:
@@ -61,6 +68,17 @@ class Layers(ABC):
         lines = sales_lines(self.silver(SALES, keyed={"order_number", "product_number"} <= set(required)))
         return lines.where(all_present(required)) if required else lines
 
+    def with_customers(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """Add to sales lines these columns of their customer, and ``is_known_customer``, null for an unknown one."""
+        customers = self.star.customers("customer_id", *columns).withColumn("is_known_customer", F.lit(True))
+        return self._look_up(lines, Lookup(customers, "customer_id", self.star.max_customers))
+
+    def with_category_id(self, lines: DataFrame) -> DataFrame:
+        """Add to sales lines their product's ``category_id``; the greatest, if it is current under several."""
+        products = self.star.products("product_number", "category_id")
+        categories = products.groupBy("product_number").agg(F.max("category_id").alias("category_id"))
+        return self._look_up(lines, Lookup(categories, "product_number", self.star.max_products))
+
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``table``, make it readable by that name and return the stored rows."""
         with self.output.change() as change:
@@ -68,6 +86,9 @@ class Layers(ABC):
         publish_table(self.output, table)
         return stored
 
+    def _look_up(self, lines: DataFrame, lookup: Lookup) -> DataFrame:
+        return look_up(lines, lookup.key, lookup, similar_rows=sales_lines(self.underlying(SALES)))
+
 
 class WarehouseLayers(Layers):
     """The stored tables of a warehouse, all of the same commit."""
@@ -83,9 +104,12 @@ class WarehouseLayers(Layers):
 
     def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
         model = self.model(feed)
-        rows = self.snapshot.read(feed.silver_table).select(model.columns)
+        rows = self.underlying(feed).selectExpr(*model.columns)
         return rows.where(all_present(model.keys)) if keyed else rows
 
+    def underlying(self, feed: Feed) -> DataFrame:
+        return self.snapshot.read(feed.silver_table)
+
     @cached_property
     def star(self) -> Star:
         return StoredStar(*map(self.snapshot.read, STAR_TABLES))
@@ -107,15 +131,15 @@ class ExportLayers(Layers):
 
     def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
         model, bronze = self.model(feed), self.bronze(feed)
-        if keyed and model.affected_groups is None:
-            return model.keyed(bronze)
-        rows = model.build(bronze)
-        return rows.where(all_present(model.keys)) if keyed else rows
+        return model.keyed(bronze) if keyed else model.build(bronze)
+
+    def underlying(self, feed: Feed) -> DataFrame:
+        return self.bronze(feed)
 
     @cached_property
     def star(self) -> Star:
-        return LiveStar(self.snapshot.spark, self.silver)
+        return LiveStar(self)
 
     @cached_property
     def output(self) -> Warehouse:
-        return Warehouse(self.snapshot.spark, scratch_path(self.snapshot.spark, "warehouse"))
+        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))

@@ -11,7 +11,7 @@ from tallyhouse.layers import open_layers
 from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.reports.customers import PURCHASE
+from tallyhouse.reports.measures import PURCHASE
 from tallyhouse.session import materialize
 
 #: A customer's habits start as this many lines of the season's, so that a newcomer is judged by the season.
@@ -31,12 +31,7 @@ def learn_order_anomalies(spark: SparkSession, location: str) -> DataFrame:
     and the product of its most unusual line.
     """
     layers = open_layers(spark, location)
-    categories = (
-        layers.star.products("product_number", "category_id")
-        .groupBy("product_number")
-        .agg(F.max("category_id").alias("category_id"))
-    )
-    return rank_unusual_orders(layers.sales_lines(*PURCHASE).join(splittable(categories), "product_number", "left"))
+    return rank_unusual_orders(layers.with_category_id(layers.sales_lines(*PURCHASE)))
 
 
 def rank_unusual_orders(lines: DataFrame) -> DataFrame:

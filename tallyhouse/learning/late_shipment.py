@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layers import open_layers
 from tallyhouse.learning.logistic import with_probability
-from tallyhouse.plans.gold import look_up
 from tallyhouse.session import materialize
 
 # What is known when a line is ordered. Each is a class, so that lines alike collapse into one example.
 _FEATURES = {
     "destination": "country",
-    "goods": "category",
+    # The first letters of a category id name the category, also where the lookup lacks the id.
+    "goods": "substring_index(category_id, '_', 1)",
     "days_allowed": "least(greatest(datediff(due_date, order_date), -1), 30)",
     "season": "month(order_date)",
     "units": "least(greatest(quantity, 0), 10)",
@@ -28,18 +28,11 @@ def learn_late_shipment(spark: SparkSession, location: str, cutoff: date = date(
     """For each line ordered from ``cutoff`` on: the probability that it ships late, and whether it did."""
     layers = open_layers(spark, location)
     lines = layers.sales_lines("order_number", "product_number", "order_date", "shipping_date", "due_date")
-    # The first letters of a category id name the category, also where the lookup lacks the id.
-    categories = (
-        layers.star.products("product_number", "category_id")
-        .groupBy(F.expr("product_number AS product"))
-        .agg(F.expr("max(substring_index(category_id, '_', 1)) AS category"))
-    )
-    lines = look_up(lines.withColumn("product", F.col("product_number")), categories, "product")
-    return predict_late_shipment(look_up(lines, layers.star.customers("customer_id", "country"), "customer_id"), cutoff)
+    return predict_late_shipment(layers.with_customers(layers.with_category_id(lines), "country"), cutoff)
 
 
 def predict_late_shipment(lines: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the lines ordered before ``cutoff`` and score the others. Lines need a country and a category."""
+    """Learn from the lines ordered before ``cutoff`` and score the others. They need a country and category id."""
     described = materialize(
         lines.selectExpr(
             "order_number AS sls_ord_num",

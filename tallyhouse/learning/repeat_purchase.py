@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layers import open_layers
 from tallyhouse.learning.logistic import with_probability
-from tallyhouse.reports.customers import PURCHASE
+from tallyhouse.reports.measures import PURCHASE
 from tallyhouse.session import materialize
 
 # Aggregates over a customer's earlier purchase days; "age" is how many days ago each was.

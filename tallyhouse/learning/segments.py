@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import open_layers
-from tallyhouse.reports.customers import PURCHASE, rfm_measures
+from tallyhouse.reports.customers import rfm_measures
+from tallyhouse.reports.measures import PURCHASE
 from tallyhouse.session import concurrently
 
 _COORDINATES = ("log1p(recency_days)", "log1p(frequency)", "log1p(greatest(monetary, 0))")

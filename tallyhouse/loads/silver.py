@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallyhouse.sources.watermarks import NEVER_LOADED, bronze_delta, read_water
 from tallyhouse.operators.tallies import count_rows
 from tallyhouse.plans.silver import MODELS, SilverModel
 from tallyhouse.schemas import SCHEMAS
-from tallyhouse.session import concurrently, local_table
+from tallyhouse.session import concurrently, local_table, side_by_side
 from tallyhouse.sources.merge import clustered, merge_into
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -89,10 +90,9 @@ def load_silver(
             if not delta.isEmpty():
                 model = MODELS[feed](run_time.date(), strict_dates)
                 source = _stamped(model.reduce(delta), run_time)
-                merge_into(
-                    change, feed.silver_table, source, model.keys, model.merge, model.cluster_by(), model.affected_groups
-                )
-                logger.info("%s: merged the rows ingested after %s", feed.silver_table, marks[feed])
+                table = feed.silver_table
+                merge_into(change, table, source, model.keys, model.merge, model.cluster_by(), model.related_by)
+                logger.info("%s: merged the rows ingested after %s", table, marks[feed])
 
         concurrently(warehouse.spark, merge_delta, due)
         set_watermarks(change, {feed.silver_table: run_time for feed in due}, run_time)
@@ -108,16 +108,16 @@ def reload_silver(
     where the deltas were cut. Readers see the old tables until the new ones are complete.
     """
     with warehouse.change() as change:
-        reset_silver(change, feeds, run_time)
+        reset_silver(change, [feed for feed in feeds if feed.silver_table in change.tables], run_time)
 
-        def reload(feed: Feed) -> datetime:
-            bronze = change.read(feed.bronze_table)
-            write_silver(change, MODELS[feed](run_time.date(), strict_dates), bronze, run_time)
-            ahead = bronze.where(F.col("ingestion_timestamp") > timestamp(run_time))
-            return ahead.agg(F.max("ingestion_timestamp")).first()[0] or run_time
+        def reload(feed: Feed) -> tuple[str, datetime]:
+            bronze, model = change.read(feed.bronze_table), MODELS[feed](run_time.date(), strict_dates)
+            ahead = bronze.where(F.col("ingestion_timestamp") > timestamp(run_time)).agg(F.max("ingestion_timestamp"))
+            write = partial(write_silver, change, model, bronze, run_time)
+            _, (read_until,) = side_by_side(warehouse.spark, write, ahead.first)
+            return feed.silver_table, read_until or run_time
 
-        read_until = concurrently(warehouse.spark, reload, feeds)
-        set_watermarks(change, dict(zip((feed.silver_table for feed in feeds), read_until, strict=True)), run_time)
+        set_watermarks(change, dict(concurrently(warehouse.spark, reload, feeds)), run_time)
 
 
 def reset_silver(change: Change, feeds: Sequence[Feed], now: datetime) -> None:
@@ -129,7 +129,8 @@ def reset_silver(change: Change, feeds: Sequence[Feed], now: datetime) -> None:
 
 def write_silver(change: Change, model: SilverModel, bronze: DataFrame, written_at: datetime) -> None:
     """Store the silver table that ``bronze`` gives as one delta."""
-    change.overwrite(model.feed.silver_table, clustered(_stamped(model.build(bronze), written_at), model.cluster_by()))
+    cluster_by = None if change.warehouse.is_small(bronze) else model.cluster_by()
+    change.overwrite(model.feed.silver_table, clustered(_stamped(model.build(bronze), written_at), cluster_by))
 
 
 def _stamped(rows: DataFrame, written_at: datetime) -> DataFrame:

@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.common import unique
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per key: the greatest by ``precedence``, then by the other columns in order.
 
     Null is less than any value, and null keys are equal. This is an aggregation rather than a
-    window, so every task reduces a hot key to one row before the shuffle, and the optimizer knows
-    that the keys are unique: it drops left joins to the result when no column of it is used.
-    Further ``aggregates`` over all rows of the key become columns at no extra shuffle.
+    window, so every task reduces a hot key to one row before the shuffle. Further ``aggregates``
+    over all rows of the key become columns at no extra shuffle.
     """
-    ranked = [column for column in dict.fromkeys([*precedence, *rows.columns]) if column not in keys]
+    ranked = ", ".join(column for column in unique(*precedence, *rows.columns) if column not in keys)
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("winner"), *extras)
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS winner"), *extras)
     return winners.selectExpr(*[name if name in keys else f"winner.{name}" for name in rows.columns], *aggregates)

@@ -1,11 +1,69 @@
-"""Join helpers for null keys and hot keys."""
+"""Joins that hold up when keys are null, or when one key holds much of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tallyhouse.operators.sketches import frequent_values
+from tallyhouse.session import broadcast_limit, materialize
+
+# Bytes that a broadcast row takes: for its place in the hash table, per column, and for the content of a text.
+_ROW_BYTES, _COLUMN_BYTES, _TEXT_BYTES = 32, 8, 56
+#: A hot key is cut into pieces of about this fraction of an average join partition.
+_PIECE_OF_PARTITION = 1 / 4
+#: No smaller share of the rows counts as hot, however many partitions there are. This bounds the hot keys.
+_MIN_HOT_SHARE = 1e-4
+
+
+class Lookup(NamedTuple):
+    """A table to look rows up in: its ``key`` column, and a number of rows that it is known not to exceed."""
+
+    rows: DataFrame
+    key: str
+    at_most: int
+
+
+def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
+    """Whether ``at_most`` rows with these columns are few enough to send to every executor."""
+    texts = sum(isinstance(field.dataType, StringType) for field in rows.schema)
+    row_bytes = _ROW_BYTES + _COLUMN_BYTES * len(rows.columns) + _TEXT_BYTES * texts
+    return at_most * row_bytes <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Prepare the smaller side of a join, which has ``at_most`` rows: broadcast it, or make it :func:`splittable`."""
+    return F.broadcast(rows) if fits_broadcast(rows, at_most) else splittable(rows)
+
+
+def splittable(rows: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key, in which the other side may have hot keys.
+
+    Adaptive execution splits a skewed join partition only if both sides come straight from a
+    shuffle. An aggregate that is already partitioned by the key would go into the join without
+    one, and leave each hot key to a single task. A ``coalesce`` to no fewer partitions moves
+    nothing, but makes Spark forget that partitioning.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
+def look_up(rows: DataFrame, key: str, lookup: Lookup, similar_rows: DataFrame | None = None) -> DataFrame:
+    """Left-join a large table, whose ``key`` may be hot, to a smaller one.
+
+    A lookup that is small enough is broadcast, so that ``rows`` are not shuffled at all. A larger
+    one is joined with the hot keys salted. Finding those takes a scan of the key column; if
+    ``rows`` are costly to compute, pass ``similar_rows`` whose keys are distributed alike.
+    """
+    found = lookup.rows.withColumnRenamed(lookup.key, "_key")
+    if fits_broadcast(found, lookup.at_most):
+        joined = rows.join(F.broadcast(found), F.expr(f"{key} = _key"), "left")
+    else:
+        joined = _join_salted(rows, key, found, _hot_keys(rows if similar_rows is None else similar_rows, key))
+    return joined.drop("_key") if key == lookup.key else joined.withColumnRenamed("_key", lookup.key)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,11 +73,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own key, in which the other side may have hot keys.
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that are too much for one join partition, and how many ``_pieces`` each needs.
 
-    Adaptive execution splits a skewed join partition only if both sides come straight from a
-    shuffle. An aggregate that is already partitioned by the key would go into the join without
-    one, and leave each hot key to a single task.
+    They are estimated, so they are materialized for both sides of the join to see the same ones.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max(_PIECE_OF_PARTITION / partitions, _MIN_HOT_SHARE)
+    pieces = F.ceil(F.col("estimated_rows") / F.col("total_rows") / piece)
+    return materialize(frequent_values(rows, key, piece).select(F.col(key).alias("_hot"), pieces.alias("_pieces")))
+
+
+def _join_salted(rows: DataFrame, key: str, found: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """Deal the rows of each hot key into pieces, and copy only that key's lookup rows for each piece.
+
+    The piece follows from the partition that a row is in, so equal rows spread too, and a task
+    that is retried deals them the same way. Null keys match nothing and spread without copies.
     """
-    return lookup.coalesce(2**31 - 1)
+    salt = f"if({key} IS NULL, spark_partition_id(), spark_partition_id() % coalesce(_pieces, 1)) AS _salt"
+    every_salt = "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _copy"
+    dealt = rows.join(F.broadcast(hot_keys), F.expr(f"{key} = _hot"), "left").selectExpr(*rows.columns, salt)
+    copies = found.join(F.broadcast(hot_keys), F.expr("_key = _hot"), "left").selectExpr(*found.columns, every_salt)
+    return dealt.join(copies, F.expr(f"{key} = _key AND _salt = _copy"), "left").drop("_salt", "_copy")

@@ -8,6 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.common import unique
+from tallyhouse.session import local_table
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
@@ -15,14 +18,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def count_rows(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """One row per ``table_name``, with the row count of each of its frames in the column named for it."""
-    names = list(dict.fromkeys(name for frames in tables.values() for name in frames))
-    counts = union_all(
-        rows.selectExpr(f"'{table}' AS table_name", f"'{name}' AS counted", "count(*) AS rows")
+    """One row per ``table_name``, with the row count of each of its frames in the column named for it.
+
+    All frames are scanned in one stage. A table whose frames are all empty counts 0.
+    """
+    names = unique(*[name for frames in tables.values() for name in frames])
+    tagged = union_all(
+        rows.selectExpr(f"'{table}' AS table_name", f"'{name}' AS counted")
         for table, frames in tables.items()
         for name, rows in frames.items()
     )
-    return counts.groupBy("table_name").agg(*[F.expr(f"sum(if(counted = '{n}', rows, 0)) AS {n}") for n in names])
+    every_table = local_table(tagged.sparkSession, [(table, "") for table in tables], tagged.schema)
+    counts = [F.expr(f"count_if(counted = '{name}') AS {name}") for name in names]
+    return tagged.union(every_table.coalesce(1)).groupBy("table_name").agg(*counts)
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -15,18 +15,17 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], insert_onl
 
     A matched row takes all of the source's values, nulls included, except those of the
     ``insert_only`` columns. Other source rows are inserted and other target rows stay. Rows with a
-    null in the key never match, so they pass by the join instead of piling up in one partition.
+    null in the key never match; they are salted so that they do not pile up in one partition.
     """
-    keyed = all_present(keys)
-    matches = F.expr(" AND ".join(f"old.{key} = new.{key}" for key in keys))
-    joined = target.where(keyed).alias("old").join(source.where(keyed).alias("new"), matches, "full")
+    salt = F.when(all_present(keys), 0).otherwise(F.spark_partition_id())
+    old, new = target.withColumn("_salt", salt).alias("old"), source.withColumn("_salt", salt).alias("new")
+    joined = old.join(new, F.expr(" AND ".join(f"old.{key} = new.{key}" for key in (*keys, "_salt"))), "full")
 
     def merged(column: str) -> str:
         preferred, other = ("old", "new") if column in insert_only else ("new", "old")
-        return f"if({preferred}.{keys[0]} IS NOT NULL, {preferred}.{column}, {other}.{column}) AS {column}"
+        return f"if({preferred}._salt IS NOT NULL, {preferred}.{column}, {other}.{column}) AS {column}"
 
-    keyless = target.where(~keyed).unionByName(source.where(~keyed))
-    return joined.selectExpr(*map(merged, target.columns)).unionByName(keyless)
+    return joined.selectExpr(*map(merged, target.columns))
 
 
 def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

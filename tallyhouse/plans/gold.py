@@ -1,8 +1,9 @@
-"""The star schema: a customer dimension, a product dimension and the sales fact, built from silver."""
+"""The rows of the star schema's tables, from silver. :mod:`tallyhouse.plans.star` joins them together."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from tallyhouse.functions.cleaning import preferred_gender
 from tallyhouse.functions.common import all_present
 from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.schemas import FACT_SALES, SCHEMAS
 
 # Business names of the gold columns, in table order, and the silver column behind each.
 CUSTOMER_COLUMNS = {
@@ -21,7 +21,7 @@ CUSTOMER_COLUMNS = {
     "last_name": "cst_lastname",
     "country": "cntry",
     "marital_status": "cst_material_status",
-    "gender": "cst_gndr",
+    "gender": "gen",
     "birthdate": "bdate",
     "create_date": "cst_create_date",
 }
@@ -52,18 +52,28 @@ LINE_COLUMNS = {
 FACT_GRAIN = ("order_number", "product_key")
 
 
-def integrate_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers with the birthdate, gender and country that ERP holds for their number."""
-    joined = customers
-    for erp, columns in ((demographics, ["bdate", "gen"]), (locations, ["cntry"])):
-        joined = joined.join(splittable(erp.selectExpr("cid AS cst_key", *columns)), "cst_key", "left")
-    return _business_names(joined.withColumn("cst_gndr", preferred_gender("cst_gndr", "gen")), CUSTOMER_COLUMNS)
+def integrate_customers(customers: DataFrame, *erp_tables: DataFrame) -> DataFrame:
+    """CRM customers with what the ERP tables hold for their number.
+
+    ``erp_tables`` are silver demographics, locations or both; the columns of one that is left out
+    are left out too. They are put together first, so that customers, many of whom may share a
+    number, go through a single join that Spark can split.
+    """
+    if erp_tables:
+        numbered = [table.where("cid IS NOT NULL") for table in erp_tables]
+        erp = reduce(lambda one, other: one.join(other, "cid", "full"), numbered)
+        customers = customers.join(splittable(erp), F.expr("cst_key = cid"), "left")
+    if "gen" in customers.columns:
+        customers = customers.withColumn("gen", preferred_gender("cst_gndr", "gen"))
+    return _business_names(customers, CUSTOMER_COLUMNS)
 
 
-def current_products(versions: DataFrame, categories: DataFrame) -> DataFrame:
-    """The open version of every product, with its category."""
-    joined = versions.where("prd_end_dt IS NULL").join(splittable(categories), F.expr("cat_id = id"), "left")
-    return _business_names(joined, PRODUCT_COLUMNS)
+def current_products(versions: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """The open version of every product, with its category if ``categories`` are given."""
+    products = versions.where("prd_end_dt IS NULL")
+    if categories is not None:
+        products = products.join(splittable(categories), F.expr("cat_id = id"), "left")
+    return _business_names(products, PRODUCT_COLUMNS)
 
 
 def sales_lines(sales: DataFrame) -> DataFrame:
@@ -71,31 +81,14 @@ def sales_lines(sales: DataFrame) -> DataFrame:
     return _business_names(sales, LINE_COLUMNS)
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """The customer dimension, numbered 1 to N by customer id."""
-    return _with_surrogate_key(integrate_customers(customers, demographics, locations), "customer_key", "customer_id")
-
-
-def dim_products(versions: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product dimension, numbered 1 to N by start date and product number."""
-    return _with_surrogate_key(current_products(versions, categories), "product_key", "start_date", "product_number")
+def number_customers(customers: DataFrame) -> DataFrame:
+    """Give integrated customers a ``customer_key``: 1 to N by customer id."""
+    return _with_surrogate_key(customers, "customer_key", "customer_id")
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every sales line with the surrogate keys of its product and customer, null where unknown."""
-    lines = look_up(sales_lines(sales), products.select("product_number", "product_key"), "product_number")
-    lines = look_up(lines, customers.select("customer_id", "customer_key"), "customer_id")
-    return lines.select(SCHEMAS[FACT_SALES].fieldNames())
-
-
-def look_up(lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Add a dimension's columns to sales lines. Without a match they are null, ``key`` included.
-
-    Dimensions grow with the business, so nothing forces a broadcast. Adaptive execution picks one
-    while the dimension is small, and otherwise splits the partitions of hot customers and products.
-    """
-    wanting = lines.withColumnRenamed(key, "_wanted")
-    return wanting.join(splittable(dimension), F.expr(f"_wanted = {key}"), "left").drop("_wanted")
+def number_products(products: DataFrame) -> DataFrame:
+    """Give current products a ``product_key``: 1 to N by start date and product number."""
+    return _with_surrogate_key(products, "product_key", "start_date", "product_number")
 
 
 def grain_violations(fact: DataFrame) -> DataFrame:
@@ -104,7 +97,7 @@ def grain_violations(fact: DataFrame) -> DataFrame:
 
 
 def _business_names(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(*[f"{source} AS {name}" for name, source in columns.items()])
+    return rows.selectExpr(*[f"{source} AS {name}" for name, source in columns.items() if source in rows.columns])
 
 
 def _with_surrogate_key(rows: DataFrame, key: str, *leading: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ class SilverModel:
     keys: tuple[str, ...]
     #: Columns that keep the value they were first stored with.
     insert_only: tuple[str, ...] = ()
-    #: For tables whose rows depend on one another: the groups of stored rows that new rows affect.
-    affected_groups = None
+    #: What rows share if a change to one of them can change the others.
+    related_by: tuple[str, ...] = ()
 
     def __init__(self, as_of: date = date.max, strict_dates: bool = False):
         self.as_of = as_of
@@ -43,40 +44,58 @@ class SilverModel:
         """The business columns of the silver table."""
         return [name for name in silver_schema(self.feed).fieldNames() if not name.startswith("dwh_")]
 
-    def cleaned(self) -> dict[str, Column]:
-        """The silver columns that differ from their raw value."""
+    @cached_property
+    def rules(self) -> dict[str, Column]:
+        """The silver columns that differ from their raw value, as expressions over a raw row."""
         return {}
 
-    def seniority(self) -> dict[str, Column]:
+    def priority(self) -> dict[str, Column]:
         """What decides between rows of one key before their load time and file name do."""
         return {}
 
+    def keyless_identity(self) -> Column:
+        """What tells apart the rows of a delta that have a null in their key. By default they all stay.
+
+        The number follows a row's place in its bronze file, so a retried task gives it the same one.
+        """
+        return F.monotonically_increasing_id()
+
     def cluster_by(self) -> Column | None:
         """What the rows that tend to be corrected together have in common."""
         return None
 
-    def reduce_keyless(self, rows: DataFrame) -> DataFrame:
-        """What stays of the cleaned rows that have a null in their key: all of them, as none match."""
-        return rows
-
     def relate(self, rows: DataFrame) -> DataFrame:
         """Set the columns that depend on other rows of the table."""
         return rows
 
     def clean(self, raw: DataFrame, *carried: str) -> DataFrame:
         """Clean every row on its own, keeping the ``carried`` columns next to the silver ones."""
-        return raw.withColumns(self.cleaned()).select(*self.columns, *carried)
+        return raw.withColumns(self.rules).selectExpr(*self.columns, *carried)
 
     def winners(self, bronze: DataFrame, per: tuple[str, ...] = (), **aggregates: Column) -> DataFrame:
-        """The raw row that stands for each key: the most senior, then the last loaded, then the greatest."""
-        cleaned, seniority = self.cleaned(), self.seniority()
-        derived = {f"_{key}": cleaned[key] for key in self.keys if key in cleaned}
-        keys = [f"_{key}" if key in cleaned else key for key in self.keys]
-        ranked = bronze.withColumns(derived | seniority)
-        return keep_greatest(ranked, [*keys, *per], [*seniority, *LINEAGE_COLUMNS], **aggregates).drop(*derived, *seniority)
+        """The raw row that stands for each cleaned key: first by priority, then the last loaded, then the greatest.
+
+        Null keys are equal here. ``aggregates`` over all rows of the key become further columns.
+        """
+        priority = self.priority()
+        cleaned_keys = {f"_{key}": self.rules[key] for key in self.keys if key in self.rules}
+        keys = [f"_{key}" if key in self.rules else key for key in self.keys]
+        ranked = bronze.withColumns(cleaned_keys | priority)
+        return keep_greatest(ranked, [*keys, *per], [*priority, *LINEAGE_COLUMNS], **aggregates)
+
+    def deduplicate(self, delta: DataFrame) -> DataFrame:
+        """The raw rows that count of a delta: one per complete key, and those without one. It is scanned once."""
+        identified = delta.withColumn("_keyless", F.when(~all_present(self.keys), self.keyless_identity()))
+        return self.winners(identified, per=("_keyless",))
+
+    def reduce(self, delta: DataFrame) -> DataFrame:
+        """The cleaned rows that a delta of bronze rows brings to the table."""
+        return self.clean(self.deduplicate(delta))
 
     def keyed(self, bronze: DataFrame) -> DataFrame:
-        """One cleaned row per complete key."""
+        """Those rows of :meth:`build` that have a complete key."""
+        if self.related_by:
+            return self.build(bronze).where(all_present(self.keys))
         return self.clean(self.winners(bronze.where(all_present(self.keys))))
 
     def per_load(self, bronze: DataFrame) -> DataFrame:
@@ -84,11 +103,6 @@ class SilverModel:
         loads = self.winners(bronze.where(all_present(self.keys)), per=("ingestion_timestamp",))
         return self.clean(loads, "ingestion_timestamp")
 
-    def reduce(self, delta: DataFrame) -> DataFrame:
-        """The cleaned rows that a delta of bronze rows brings to the table."""
-        keyless = self.clean(delta.where(~all_present(self.keys)))
-        return self.keyed(delta).unionByName(self.reduce_keyless(keyless))
-
     def build(self, bronze: DataFrame) -> DataFrame:
         """The table that results from loading all of ``bronze`` as one delta."""
         return self.relate(self.reduce(bronze))
@@ -103,7 +117,8 @@ class Customers(SilverModel):
     keys = ("cst_id",)
     insert_only = ("cst_create_date",)
 
-    def cleaned(self) -> dict[str, Column]:
+    @cached_property
+    def rules(self) -> dict[str, Column]:
         return {
             "cst_firstname": F.trim("cst_firstname"),
             "cst_lastname": F.trim("cst_lastname"),
@@ -111,23 +126,23 @@ class Customers(SilverModel):
             "cst_gndr": cleaning.spell_out("cst_gndr", cleaning.CRM_GENDERS),
         }
 
-    def seniority(self) -> dict[str, Column]:
+    def priority(self) -> dict[str, Column]:
         """The record created last wins, and an undated one counts as the newest."""
         return {"_undated": F.isnull("cst_create_date"), "_created": F.col("cst_create_date")}
 
-    def reduce(self, delta: DataFrame) -> DataFrame:
+    def deduplicate(self, delta: DataFrame) -> DataFrame:
         """Records without an id count as one customer, so a delta brings at most one of them."""
-        return self.clean(self.winners(delta))
+        return self.winners(delta)
 
 
 class Products(SilverModel):
     feed = feeds.PRODUCTS
     keys = ("prd_id",)
     insert_only = ("cat_id", "prd_key", "prd_start_dt")
-    #: What the versions of one product share.
-    product = ("cat_id", "prd_key")
+    related_by = ("cat_id", "prd_key")
 
-    def cleaned(self) -> dict[str, Column]:
+    @cached_property
+    def rules(self) -> dict[str, Column]:
         return {
             "cat_id": cleaning.category_id("prd_key"),
             "prd_key": cleaning.product_number("prd_key"),
@@ -138,16 +153,11 @@ class Products(SilverModel):
         }
 
     def relate(self, rows: DataFrame) -> DataFrame:
-        """End dates come from the next version, across loads; those in the feed are unreliable."""
+        """End dates come from the product's next version, across loads; those in the feed are unreliable."""
         tie_break = ["prd_id", "prd_nm", "prd_cost", "prd_line"]
         if "dwh_create_date" in rows.columns:
             tie_break.append("dwh_create_date")
-        return close_versions(rows, self.product, "prd_start_dt", tie_break, "prd_end_dt")
-
-    def affected_groups(self, stored: DataFrame, source: DataFrame) -> DataFrame:
-        """The products that new rows name, and those under which their ids are already stored."""
-        resent = stored.where(all_present(self.keys)).join(source, list(self.keys), "left_semi")
-        return resent.select(*self.product).union(source.select(*self.product)).distinct()
+        return close_versions(rows, self.related_by, "prd_start_dt", tie_break, "prd_end_dt")
 
 
 class Sales(SilverModel):
@@ -155,10 +165,10 @@ class Sales(SilverModel):
     keys = ("sls_ord_num", "sls_prd_key")
     insert_only = SALES_DATES
 
-    def cleaned(self) -> dict[str, Column]:
+    @cached_property
+    def rules(self) -> dict[str, Column]:
         dates = {name: cleaning.integer_date(name, self.strict_dates) for name in SALES_DATES}
-        amount = cleaning.repaired_amount(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
-        return {**dates, "sls_sales": amount}
+        return {**dates, "sls_sales": cleaning.repaired_amount("sls_sales", "sls_quantity", "sls_price")}
 
     def cluster_by(self) -> Column:
         """Corrections concern recent orders, so the files of older months are left alone."""
@@ -169,22 +179,25 @@ class Demographics(SilverModel):
     feed = feeds.DEMOGRAPHICS
     keys = ("cid",)
 
-    def cleaned(self) -> dict[str, Column]:
+    @cached_property
+    def rules(self) -> dict[str, Column]:
         return {
             "cid": cleaning.without_erp_prefix("cid"),
-            "bdate": cleaning.not_after(F.col("bdate"), self.as_of),
+            "bdate": cleaning.not_after("bdate", self.as_of),
             "gen": cleaning.spell_out("gen", cleaning.ERP_GENDERS),
         }
 
-    def reduce_keyless(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
+    def keyless_identity(self) -> Column:
+        """Records without a number stay once per distinct cleaned content."""
+        return F.struct(self.rules["bdate"], self.rules["gen"])
 
 
 class Locations(SilverModel):
     feed = feeds.LOCATIONS
     keys = ("cid",)
 
-    def cleaned(self) -> dict[str, Column]:
+    @cached_property
+    def rules(self) -> dict[str, Column]:
         return {"cid": cleaning.without_hyphens("cid"), "cntry": cleaning.country_name("cntry")}
 
 

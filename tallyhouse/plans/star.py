@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
-import operator
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from tallyhouse.functions.common import all_present
+from tallyhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed
+from tallyhouse.functions.common import all_present, unique
+from tallyhouse.operators.joins import Lookup, look_up
 from tallyhouse.plans import gold
-from tallyhouse.session import concurrently
+from tallyhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SCHEMAS
+from tallyhouse.session import side_by_side
+
+
+class SilverTables(Protocol):
+    """Where a :class:`LiveStar` gets its rows from."""
+
+    spark: SparkSession
+
+    def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
+        """A silver table's business columns; with ``keyed``, only the rows whose key is complete."""
+
+    def underlying(self, feed: Feed) -> DataFrame:
+        """The stored rows behind a silver table: at least as many, with like keys, and cheap to scan."""
 
 
 class Star(ABC):
     """Callers name the columns they need, and only the joins and keys behind those are computed."""
 
-    #: The cheapest column of ``sales`` that tells known customers apart; null for unknown ones.
+    spark: SparkSession
+    #: The cheapest column that tells customers apart. In ``sales`` it is null for unknown ones.
     customer: str
-    #: The cheapest column of ``sales`` that is null exactly for unknown products.
+    #: The cheapest column by which sales find their product. In ``sales`` it is null for unknown ones.
     product: str
+    #: Numbers of rows that the dimensions do not exceed.
+    max_customers: int
+    max_products: int
 
     @abstractmethod
     def customers(self, *columns: str) -> DataFrame:
@@ -36,24 +54,53 @@ class Star(ABC):
     def sales(self, *columns: str) -> DataFrame:
         """One row per ``fact_sales`` row, with columns of the fact and of either dimension."""
 
-    @abstractmethod
-    def products_with_totals(self, *columns: str) -> DataFrame:
-        """Columns of ``dim_products``, and each product's ``line_count``, ``sales_amount`` and ``quantity``."""
-
     def dimensions(self, of_customers: Sequence[str], of_products: Sequence[str]) -> list[DataFrame]:
-        """:meth:`customers` and :meth:`products` in one call."""
-        return [self.customers(*of_customers), self.products(*of_products)]
+        """:meth:`customers` and :meth:`products`, prepared side by side."""
+        return side_by_side(self.spark, partial(self.customers, *of_customers), partial(self.products, *of_products))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Both dimensions and the fact, whole, by table name."""
+        customers, products = self.dimensions(SCHEMAS[DIM_CUSTOMERS].names, SCHEMAS[DIM_PRODUCTS].names)
+        return {DIM_CUSTOMERS: customers, DIM_PRODUCTS: products, FACT_SALES: self.sales(*SCHEMAS[FACT_SALES].names)}
 
     def matched_sales(self, *columns: str) -> DataFrame:
         """Like :meth:`sales`, for the rows whose customer and product are both known."""
-        return self._sales_with([self.customer, self.product], columns)
+        keys = [self.customer, self.product]
+        return self.sales(*unique(*keys, *columns)).where(all_present(keys)).select(*columns)
 
     def product_sales(self, *columns: str) -> DataFrame:
         """Like :meth:`sales`, for the rows whose product is known."""
-        return self._sales_with([self.product], columns)
-
-    def _sales_with(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        return self.sales(*dict.fromkeys([*keys, *columns])).where(all_present(keys)).select(*columns)
+        return self.sales(*unique(self.product, *columns)).where(F.isnotnull(self.product)).select(*columns)
+
+    def per_customer(self, columns: Sequence[str], of_sales: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Every customer's ``columns``, and ``aggregates`` over the ``of_sales`` columns of their fact rows.
+
+        Sales are aggregated before the join, which therefore sees even the largest account once.
+        For a customer without sales, the aggregates are null.
+        """
+        return self._with_totals(self.customers, self.customer, columns, of_sales, aggregates)
+
+    def per_product(self, columns: Sequence[str], of_sales: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Like :meth:`per_customer`, for every product."""
+        return self._with_totals(self.products, self.product, columns, of_sales, aggregates)
+
+    def _sales_naming(self, key: str, columns: Sequence[str]) -> DataFrame:
+        """Rows that, joined to a dimension on ``key``, are the fact rows of its members."""
+        return self.sales(key, *columns)
+
+    def _with_totals(
+        self,
+        dimension: Callable[..., DataFrame],
+        key: str,
+        columns: Sequence[str],
+        of_sales: Sequence[str],
+        aggregates: Sequence[Column],
+    ) -> DataFrame:
+        members, sales = side_by_side(
+            self.spark, partial(dimension, *unique(key, *columns)), partial(self._sales_naming, key, of_sales)
+        )
+        totals = sales.groupBy(key).agg(*aggregates)
+        return members.join(totals, key, "left").select(*columns, *totals.columns[1:])
 
 
 class StoredStar(Star):
@@ -63,8 +110,17 @@ class StoredStar(Star):
     product = "product_key"
 
     def __init__(self, customers: DataFrame, products: DataFrame, fact: DataFrame):
+        self.spark = fact.sparkSession
         self._customers, self._products, self._fact = customers, products, fact
 
+    @cached_property
+    def max_customers(self) -> int:
+        return self._customers.count()
+
+    @cached_property
+    def max_products(self) -> int:
+        return self._products.count()
+
     def customers(self, *columns: str) -> DataFrame:
         return self._customers.select(*columns)
 
@@ -73,73 +129,104 @@ class StoredStar(Star):
 
     def sales(self, *columns: str) -> DataFrame:
         rows = self._fact
-        if gold.PRODUCT_COLUMNS.keys() & columns:
-            rows = rows.join(self._products, "product_key", "left")
-        if gold.CUSTOMER_COLUMNS.keys() & columns:
-            rows = rows.join(self._customers, "customer_key", "left")
+        if wanted := _among(columns, gold.PRODUCT_COLUMNS):
+            products = Lookup(self.products(self.product, *wanted), self.product, self.max_products)
+            rows = look_up(rows, self.product, products)
+        if wanted := _among(columns, gold.CUSTOMER_COLUMNS):
+            customers = Lookup(self.customers(self.customer, *wanted), self.customer, self.max_customers)
+            rows = look_up(rows, self.customer, customers, similar_rows=self._fact)
         return rows.select(*columns)
 
-    def products_with_totals(self, *columns: str) -> DataFrame:
-        return _with_totals(self.products(self.product, *columns), self._fact, self.product)
-
 
 class LiveStar(Star):
     """The star as views over silver, joined on business keys.
 
     Surrogate keys cost a sort of the dimension, so they are assigned only if a caller names them.
-    ``silver(feed, keyed)`` gives a silver table, with ``keyed`` only its rows with a complete key.
     """
 
     customer = "customer_id"
     product = "product_number"
 
-    def __init__(self, spark: SparkSession, silver: Callable[..., DataFrame]):
-        self._spark = spark
-        self._silver = silver
-
-    def customers(self, *columns: str) -> DataFrame:
-        rows = self._dim_customers if "customer_key" in columns else gold.integrate_customers(*self._customer_sources)
-        return rows.select(*columns)
-
-    def products(self, *columns: str) -> DataFrame:
-        rows = self._dim_products if "product_key" in columns else gold.current_products(*self._product_sources)
-        return rows.select(*columns)
-
-    def sales(self, *columns: str) -> DataFrame:
-        of_product = [name for name in ("product_key", *gold.PRODUCT_COLUMNS) if name in (*columns, self.product)]
-        of_customer = [name for name in ("customer_key", *gold.CUSTOMER_COLUMNS) if name in columns]
-        lines = gold.sales_lines(self._silver(SALES))
-        # The product is always looked up: a number that is current twice doubles its lines.
-        if not of_customer:
-            return gold.look_up(lines, self.products(*of_product), self.product).select(*columns)
-        customers, products = self.dimensions(list(dict.fromkeys([self.customer, *of_customer])), of_product)
-        return gold.look_up(gold.look_up(lines, products, self.product), customers, self.customer).select(*columns)
-
-    def dimensions(self, of_customers: Sequence[str], of_products: Sequence[str]) -> list[DataFrame]:
-        """If both need their surrogate keys, they are numbered side by side."""
-        builds = [partial(self.customers, *of_customers), partial(self.products, *of_products)]
-        return concurrently(self._spark, operator.call, builds)
+    #: What sales call the keys by which they name a dimension's rows, known to it or not.
+    _REFERENCES = {customer: "ordering_customer", product: "ordered_product"}
+    #: The dimension columns that come from a further silver table.
+    _ERP_COLUMNS = {DEMOGRAPHICS: {"gender", "birthdate"}, LOCATIONS: {"country"}}
+    _CATEGORY_COLUMNS = {"category", "subcategory", "maintenance_required"}
 
-    def products_with_totals(self, *columns: str) -> DataFrame:
-        return _with_totals(self.products(self.product, *columns), gold.sales_lines(self._silver(SALES)), self.product)
+    def __init__(self, source: SilverTables):
+        self.spark = source.spark
+        self._source = source
+        self._numbered: dict[str, DataFrame] = {}
 
     @cached_property
-    def _customer_sources(self) -> tuple[DataFrame, ...]:
-        return self._silver(CUSTOMERS), self._silver(DEMOGRAPHICS, keyed=True), self._silver(LOCATIONS, keyed=True)
+    def max_customers(self) -> int:
+        return self._source.underlying(CUSTOMERS).count()
 
     @cached_property
-    def _product_sources(self) -> tuple[DataFrame, ...]:
-        return self._silver(PRODUCTS), self._silver(CATEGORIES, keyed=True)
+    def max_products(self) -> int:
+        return self._source.underlying(PRODUCTS).count()
 
-    @cached_property
-    def _dim_customers(self) -> DataFrame:
-        return gold.dim_customers(*self._customer_sources)
+    def customers(self, *columns: str) -> DataFrame:
+        def integrate() -> DataFrame:
+            feeds = [feed for feed, given in self._ERP_COLUMNS.items() if _among(columns, given)]
+            erp_tables = [self._source.silver(feed, keyed=True) for feed in feeds]
+            return gold.integrate_customers(self._source.silver(CUSTOMERS), *erp_tables)
 
-    @cached_property
-    def _dim_products(self) -> DataFrame:
-        return gold.dim_products(*self._product_sources)
+        return self._dimension(columns, integrate, "customer_key", gold.number_customers)
 
+    def products(self, *columns: str) -> DataFrame:
+        def current() -> DataFrame:
+            categorized = _among(columns, self._CATEGORY_COLUMNS)
+            categories = self._source.silver(CATEGORIES, keyed=True) if categorized else None
+            return gold.current_products(self._source.silver(PRODUCTS), categories)
+
+        return self._dimension(columns, current, "product_key", gold.number_products)
 
-def _with_totals(dimension: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-    sums = [F.sum(measure).alias(measure) for measure in ("sales_amount", "quantity")]
-    return dimension.join(lines.groupBy(key).agg(F.expr("count(*) AS line_count"), *sums), key, "left").drop(key)
+    def sales(self, *columns: str) -> DataFrame:
+        # The product is always looked up: a number that is current twice doubles its lines.
+        return self._lines_with(self._keys_behind([self.product, *columns]), columns).selectExpr(*columns)
+
+    def _sales_naming(self, key: str, columns: Sequence[str]) -> DataFrame:
+        others = [other for other in self._keys_behind([self.product, *columns]) if other != key]
+        return self._lines_with(others, columns).selectExpr(f"{self._REFERENCES[key]} AS {key}", *columns)
+
+    def _dimension(
+        self, columns: Sequence[str], build: Callable[[], DataFrame], key: str, number: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Columns of a dimension. Once it has been numbered, those rows serve again if they have the columns."""
+        rows = self._numbered.get(key)
+        if rows is None or not set(columns) <= set(rows.columns):
+            rows = build()
+            if key in columns:
+                rows = self._numbered[key] = number(rows)
+        return rows.selectExpr(*columns)
+
+    def _keys_behind(self, columns: Sequence[str]) -> list[str]:
+        """The business keys of the dimensions that any of the columns belong to."""
+        tables = {self.product: DIM_PRODUCTS, self.customer: DIM_CUSTOMERS}
+        return [key for key, table in tables.items() if _among(columns, SCHEMAS[table].names)]
+
+    def _lines_with(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Sales lines with those ``columns`` that the dimensions of the given business keys have."""
+
+        def referring(sales: DataFrame) -> DataFrame:
+            return gold.sales_lines(sales).withColumnsRenamed(self._REFERENCES)
+
+        lines, stored_lines, *lookups = side_by_side(
+            self.spark,
+            lambda: referring(self._source.silver(SALES)),
+            lambda: referring(self._source.underlying(SALES)),
+            *[partial(self._lookup, key, columns) for key in keys],
+        )
+        for lookup in lookups:
+            lines = look_up(lines, self._REFERENCES[lookup.key], lookup, similar_rows=stored_lines)
+        return lines
+
+    def _lookup(self, key: str, columns: Sequence[str]) -> Lookup:
+        if key == self.product:
+            return Lookup(self.products(*_among([key, *columns], SCHEMAS[DIM_PRODUCTS].names)), key, self.max_products)
+        return Lookup(self.customers(*_among([key, *columns], SCHEMAS[DIM_CUSTOMERS].names)), key, self.max_customers)
+
+
+def _among(columns: Sequence[str], known: Collection[str]) -> list[str]:
+    return [column for column in unique(*columns) if column in known]

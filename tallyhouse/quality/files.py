@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, Feed
-from tallyhouse.functions.csv_records import parse_lines
+from tallyhouse.functions.csv_records import findings
 from tallyhouse.layers import open_layers
 from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.ordering import number_rows
@@ -14,7 +14,7 @@ from tallyhouse.operators.tallies import union_all
 from tallyhouse.schemas import FILE_LOG
 from tallyhouse.session import materialize
 from tallyhouse.sources.export import Export
-from tallyhouse.sources.landing import LOADED, assign_feeds, content_lines, decide_files, judge_files
+from tallyhouse.sources.landing import LOADED, assign_feeds, decide_files, waiting_files
 
 
 def ingest_discover_files(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -26,13 +26,27 @@ def ingest_discover_files(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def ingest_validate_files(spark: SparkSession, export_dir: str) -> DataFrame:
     """For each feed file of an export: its records, and where and why a load would reject it."""
-    files = assign_feeds(Export(spark, export_dir).landing_files()).withColumn("file_id", F.col("file_path"))
-    lines = union_all(
-        parse_lines(content_lines(files.where(f"table_name = '{feed.bronze_table}'")), feed).drop(*feed.columns)
-        for feed in FEEDS
+    return _bad_records_by_file(Export(spark, export_dir).landing_files()).selectExpr(
+        "file_path",
+        "bigint(size(records)) AS records",
+        "bigint(size(bad)) AS bad_records",
+        "get(bad, 0).line_number AS first_bad_line",
+        "get(bad, 0).finding.fault AS fault",
+        "size(bad) = 0 AS is_valid",
     )
-    judged = judge_files(files.where("table_name IS NOT NULL"), lines)
-    return judged.select("file_path", "records", "bad_records", "first_bad_line", "fault", "is_valid")
+
+
+def ingest_rejected_records(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every record that keeps a waiting file of an export from loading, for its sender to put right.
+
+    Each has its line number, its fault, the column at fault if there is one, and its whole text.
+    """
+    export = Export(spark, export_dir)
+    files = export.landing_files()
+    waiting = waiting_files(files.select("file_path"), export.read(FILE_LOG)).select("file_path", "table_name")
+    # An outer explode, as for a plain one Spark would first test for an empty array and so check each file twice.
+    bad = _bad_records_by_file(files).select("file_path", F.inline_outer("bad")).where("finding IS NOT NULL")
+    return bad.join(waiting, "file_path").select("table_name", "file_path", "line_number", "finding.*", "record")
 
 
 def audit_file_history(spark: SparkSession, location: str) -> DataFrame:
@@ -98,6 +112,22 @@ def audit_duplicate_drops(spark: SparkSession, location: str) -> DataFrame:
     return copies.select("table_name", "file_source", "original_file", "row_count")
 
 
+def _bad_records_by_file(landing_files: DataFrame) -> DataFrame:
+    """The ``records`` of each feed file, and the ``bad`` ones among them. This takes one scan and no shuffle."""
+    lines = r"split(file_content, '\r?\n')"
+    after_header = r"slice(lines, 2, greatest(size(lines) - if(endswith(file_content, '\n'), 2, 1), 0))"
+    by_feed = [F.when(F.col("table_name") == feed.bronze_table, findings("records", feed)) for feed in FEEDS]
+    numbered = "transform(findings, (finding, index) -> struct(index + 2L AS line_number, finding, records[index] record))"
+    return (
+        assign_feeds(landing_files)
+        .where("table_name IS NOT NULL")
+        .withColumn("lines", F.expr(lines))
+        .withColumn("records", F.expr(after_header))
+        .withColumn("findings", F.coalesce(*by_feed))
+        .selectExpr("file_path", "records", f"filter({numbered}, line -> line.finding IS NOT NULL) AS bad")
+    )
+
+
 def _row_hashes(feed: Feed) -> list[Column]:
     """Two independent hashes of a row, as decimals, whose sums cannot overflow."""
     # The hash skips nulls, so a flag per column says where they were.

@@ -6,34 +6,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyhouse.feeds import FEEDS, TEXT
-from tallyhouse.functions.common import distinct_sketch
+from tallyhouse.feeds import FEEDS, TEXT, Feed, schema_of
+from tallyhouse.functions.common import total
 from tallyhouse.layers import open_layers
+from tallyhouse.operators.sketches import distinct_sketch, task_group
 from tallyhouse.operators.tallies import union_all
+from tallyhouse.session import local_table
+
+_COUNTS = ("row_count", "null_rows", "blank_rows", "padded_rows")
 
 
 def approx_feed_profile(spark: SparkSession, location: str) -> DataFrame:
     """Per feed column: exact counts of null, blank and padded values, and an estimate of distinct ones.
 
-    Each table is read once, and only its sketches are shuffled.
+    Each table is read once, and only its sketches are shuffled. An empty table gives zeros.
     """
     layers = open_layers(spark, location)
-    return union_all(
-        layers.bronze(feed)
-        .agg(F.array(*map(_column_profile, feed.schema)).alias("columns"))
-        .select(F.lit(feed.bronze_table).alias("table_name"), F.inline("columns"))
-        for feed in FEEDS
+    names = [(feed.bronze_table, column) for feed in FEEDS for column in feed.columns]
+    every_column = local_table(spark, names, schema_of(table_name=TEXT, column_name=TEXT))
+    return (
+        union_all([every_column, *(_partial_profiles(layers.bronze(feed), feed) for feed in FEEDS)])
+        .groupBy(every_column.columns)
+        .agg(
+            *[total(f"counts.{name}").alias(name) for name in _COUNTS],
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+        )
     )
 
 
+def _partial_profiles(rows: DataFrame, feed: Feed) -> DataFrame:
+    profiles = rows.groupBy(task_group()).agg(F.array(*map(_column_profile, feed.schema)).alias("columns"))
+    return profiles.select(F.lit(feed.bronze_table).alias("table_name"), F.inline("columns"))
+
+
 def _column_profile(field: StructField) -> Column:
     name = field.name
-    blank, padded = (f"trim({name}) = ''", f"trim({name}) NOT IN ('', {name})") if field.dataType == TEXT else ("false",) * 2
+    text = name if field.dataType == TEXT else "string(NULL)"
+    conditions = ("true", f"{name} IS NULL", f"trim({text}) = ''", f"trim({text}) NOT IN ('', {text})")
+    counts = ", ".join(f"count_if({condition}) AS {count}" for condition, count in zip(conditions, _COUNTS))
     return F.struct(
-        F.expr(f"'{name}' AS column_name"),
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count_if({name} IS NULL) AS null_rows"),
-        F.expr(f"count_if({blank}) AS blank_rows"),
-        F.expr(f"count_if({padded}) AS padded_rows"),
-        F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_values"),
+        F.expr(f"'{name}' AS column_name"), F.expr(f"struct({counts}) AS counts"), distinct_sketch(name).alias("sketch")
     )

@@ -51,10 +51,9 @@ def audit_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
     """
     layers = open_layers(spark, location)
     model, bronze, star = layers.model(SALES), layers.bronze(SALES), layers.star
-    keyed = all_present(model.keys)
     amounts = {
         "bronze": bronze.select("sls_sales"),
-        "deduplicated": model.winners(bronze.where(keyed)).unionByName(bronze.where(~keyed)).select("sls_sales"),
+        "deduplicated": model.deduplicate(bronze).select("sls_sales"),
         "silver": layers.silver(SALES).select("sls_sales"),
         "fact": star.sales("sales_amount"),
         "star": star.matched_sales("sales_amount"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import all_present, ascii_lower
+from tallyhouse.functions.common import all_present, ascii_upper
 from tallyhouse.layers import open_layers
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.near_match import within_one_edit
@@ -67,7 +67,7 @@ def quality_duplicate_customers(spark: SparkSession, location: str) -> DataFrame
         .star.customers("customer_id", "birthdate", *names)
         .where(all_present(["customer_id", "birthdate"]))
         .where("first_name != '' AND last_name != ''")
-        .withColumns({name: ascii_lower(name) for name in names})
+        .withColumns({name: ascii_upper(name) for name in names})
     )
     pairs = within_one_edit(customers, "customer_id", "birthdate", names)
     return pairs.withColumnsRenamed({"a": "customer_id_a", "b": "customer_id_b"})

@@ -11,36 +11,29 @@ from tallyhouse.functions.cleaning import UNKNOWN
 from tallyhouse.functions.common import calendar_months, month_of, total
 from tallyhouse.layers import open_layers
 from tallyhouse.operators.ordering import with_preceding
-from tallyhouse.reports.sales import TOTALS
+from tallyhouse.reports.measures import MEASURES, PURCHASE, subtotals, totals
 from tallyhouse.session import materialize
 
 #: Age bands, and the age in completed years at which each ends.
 AGE_BANDS = {"under 30": 30, "30-44": 45, "45-59": 60}
 OLDEST_BAND = "60+"
 
-#: What a sales line needs to count as a customer's purchase.
-PURCHASE = ("customer_id", "order_number", "order_date")
-
 RFM_LEVELS = 5
 
 
 def report_customer_sales(spark: SparkSession, location: str) -> DataFrame:
     """Sales, orders, products and first and last order of every customer, buyer or not. Published in gold."""
     layers = open_layers(spark, location)
-    bought = (
-        layers.star.sales("customer_key", "product_key", "order_number", "order_date", "sales_amount", "quantity")
-        .groupBy("customer_key")
-        .agg(
-            *map(F.expr, TOTALS),
+    profiles = (
+        layers.star.per_customer(
+            ["customer_key", "customer_id", "country"],
+            ["product_key", "order_number", "order_date", *MEASURES],
+            *totals(),
             F.count_distinct("order_number").alias("order_count"),
             F.count_distinct("product_key").alias("product_count"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )
-    )
-    profiles = (
-        layers.star.customers("customer_key", "customer_id", "country")
-        .join(bought, "customer_key", "left")
         .fillna(0, ["order_count", "product_count"])
         .withColumn("average_order_value", F.try_divide("total_sales", "order_count"))
     )
@@ -50,17 +43,11 @@ def report_customer_sales(spark: SparkSession, location: str) -> DataFrame:
 def report_customer_segments(spark: SparkSession, location: str) -> DataFrame:
     """Customers, buyers and sales by country, gender, marital status and age band."""
     layers = open_layers(spark, location)
-    star, traits = layers.star, ["country", "gender", "marital_status"]
-    bought = (
-        star.sales(star.customer, "sales_amount", "quantity")
-        .groupBy(star.customer)
-        .agg(F.expr("count(*) AS lines"), F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
-    )
+    traits = ["country", "gender", "marital_status"]
     return (
-        star.customers(star.customer, *traits, "birthdate")
-        .join(bought, star.customer, "left")
+        layers.star.per_customer([*traits, "birthdate"], MEASURES, *subtotals())
         .groupBy(*traits, age_band(F.col("birthdate"), layers.as_of).alias("age_band"))
-        .agg(F.expr("count(*) AS customer_count"), F.expr("count(lines) AS buyer_count"), *map(F.expr, TOTALS))
+        .agg(F.expr("count(*) AS customer_count"), F.expr("count(line_count) AS buyer_count"), *totals())
     )
 
 

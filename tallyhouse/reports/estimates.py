@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import SALES
-from tallyhouse.functions.common import all_present, distinct_sketch, month_of
+from tallyhouse.functions.common import month_of
 from tallyhouse.layers import open_layers
+from tallyhouse.operators.sketches import distinct_sketch, frequent_values, quantiles
 from tallyhouse.reports.orders import orders_of
 
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-#: A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 10_000
-#: With this many counters a count is off by less than 0.03 percent of all rows.
-_TRACKED_VALUES = 10_000
-
 
 def approx_active_customers(spark: SparkSession, location: str) -> DataFrame:
     """Buying customers per country, for each month and for the twelve months ending with it.
@@ -26,7 +20,7 @@ def approx_active_customers(spark: SparkSession, location: str) -> DataFrame:
     The yearly figure is the union of twelve monthly sketches, so the lines are read once.
     """
     layers = open_layers(spark, location)
-    lines = layers.sales_lines("order_date").join(layers.star.customers("customer_id", "country"), "customer_id")
+    lines = layers.with_customers(layers.sales_lines("order_date"), "country").where("is_known_customer")
     monthly = lines.groupBy("country", month_of("order_date").alias("order_month")).agg(
         F.expr("count(*) AS line_count"), distinct_sketch("customer_id").alias("buyers")
     )
@@ -43,35 +37,16 @@ def approx_active_customers(spark: SparkSession, location: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """The median, 90th and 99th percentile of order value per month."""
     orders = orders_of(open_layers(spark, location).sales_lines("order_number"))
-    estimates = F.percentile_approx("total_sales", list(ORDER_VALUE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    monthly = (
-        orders.where(all_present(["order_date", "total_sales"]))
-        .groupBy(month_of("order_date").alias("order_month"))
-        .agg(F.expr("count(*) AS order_count"), estimates.alias("estimates"))
-    )
-    quantiles = [f"estimates[{index}] AS {name}" for index, name in enumerate(ORDER_VALUE_QUANTILES)]
-    return monthly.selectExpr("order_month", "order_count", *quantiles)
+    dated = orders.where("order_date IS NOT NULL").withColumn("order_month", month_of("order_date"))
+    monthly = quantiles(dated, "total_sales", ORDER_VALUE_QUANTILES, per=["order_month"])
+    return monthly.withColumnRenamed("rows", "order_count")
 
 
 def approx_heavy_sellers(spark: SparkSession, location: str, min_share: float = 0.004) -> DataFrame:
     """The products and customer accounts that hold about ``min_share`` of the raw sales rows or more.
 
-    One pass with a frequent-items sketch per column finds the keys that make joins skewed.
+    These are the keys that make joins skewed. One scan with a frequent-items sketch finds both kinds.
     """
-    dimensions = {"product": "sls_prd_key", "customer": "sls_cust_id"}
-    most = math.ceil(2 / min_share)
-
-    def sketch(dimension: str, column: str) -> str:
-        top = f"approx_top_k({column}, {most}, {max(most, _TRACKED_VALUES)}) FILTER (WHERE {column} IS NOT NULL)"
-        heavy = f"CAST({top} AS ARRAY<STRUCT<key_value STRING, estimated_rows BIGINT>>)"
-        return f"struct('{dimension}' AS dimension, {heavy} AS heavy, count({column}) AS total_rows)"
-
-    sketches = F.array(*[F.expr(sketch(dimension, column)) for dimension, column in dimensions.items()])
-    return (
-        open_layers(spark, location)
-        .bronze(SALES)
-        .agg(sketches.alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("dimension", F.inline("heavy"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
-    )
+    keys = "stack(2, 'product', sls_prd_key, 'customer', string(sls_cust_id)) AS (dimension, key_value)"
+    mentions = open_layers(spark, location).bronze(SALES).selectExpr(keys)
+    return frequent_values(mentions, "key_value", min_share, per=["dimension"])

@@ -9,8 +9,7 @@ from tallyhouse.functions.common import month_of, total
 from tallyhouse.layers import open_layers
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.ordering import with_preceding
-from tallyhouse.reports.customers import PURCHASE
-from tallyhouse.reports.sales import TOTALS
+from tallyhouse.reports.measures import PURCHASE, totals
 
 
 def gold_fact_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -27,7 +26,7 @@ def orders_of(lines: DataFrame) -> DataFrame:
         F.max("shipping_date").alias("last_shipping_date"),
         F.min("due_date").alias("due_date"),
         F.expr("count(*) AS line_count"),
-        *map(F.expr, TOTALS),
+        *totals(),
         F.expr("count_if(shipping_date > due_date) AS late_lines"),
     )
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.common import all_present
 from tallyhouse.layers import open_layers
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ordering import rank_descending, with_preceding
-from tallyhouse.reports.sales import TOTALS
+from tallyhouse.reports.measures import MEASURES, subtotals, totals
 from tallyhouse.session import materialize
 
 #: A product is in a class while the better sellers hold less than this percentage of all revenue.
@@ -20,17 +20,14 @@ def report_product_performance(spark: SparkSession, location: str) -> DataFrame:
     """Sales, units, orders and buyers of every current product, and its rank in its category. Published in gold."""
     layers = open_layers(spark, location)
     star = layers.star
-    sold = (
-        star.product_sales("product_key", "order_number", star.customer, "order_date", "sales_amount", "quantity")
-        .groupBy("product_key")
-        .agg(
-            *map(F.expr, TOTALS),
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct(star.customer).alias("buyer_count"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    products = star.per_product(
+        ["product_key", "product_number", "category"],
+        ["order_number", star.customer, "order_date", *MEASURES],
+        *totals(),
+        F.count_distinct("order_number").alias("order_count"),
+        F.count_distinct(star.customer).alias("buyer_count"),
+        F.max("order_date").alias("last_order_date"),
     )
-    products = star.products("product_key", "product_number", "category").join(sold, "product_key", "left")
     products = materialize(products.fillna(0, ["order_count", "buyer_count"]))
     ranked = rank_descending(products, ["category"], "total_sales", "category_rank")
     return layers.publish("gold.report_product_performance", ranked)
@@ -39,23 +36,25 @@ def report_product_performance(spark: SparkSession, location: str) -> DataFrame:
 def report_product_hierarchy(spark: SparkSession, location: str) -> DataFrame:
     """Sales with subtotals down category, subcategory and line. ``depth`` 0 is the grand total."""
     levels = ["category", "subcategory", "product_line"]
-    measures = ["line_count", "total_sales", "total_quantity"]
-    sales = open_layers(spark, location).star.product_sales(*levels, "sales_amount", "quantity")
-    # Rolling up the leaves rather than the lines keeps the fact from being copied once per level.
-    leaves = sales.groupBy(levels).agg(F.expr("count(*) AS line_count"), *map(F.expr, TOTALS))
+    # Rolling up products rather than lines keeps the fact from being copied once per level.
+    sold = open_layers(spark, location).star.per_product(levels, MEASURES, *subtotals()).where("line_count > 0")
     depth = F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth")
-    subtotals = leaves.rollup(levels).agg(depth, *[F.sum(measure).alias(measure) for measure in measures])
-    return subtotals.select("depth", *levels, *measures)
+    rolled_up = sold.rollup(levels).agg(depth, F.expr("sum(line_count) AS line_count"), *totals())
+    return rolled_up.select("depth", *levels, "line_count", "total_sales", "total_quantity")
 
 
 def report_product_profit(spark: SparkSession, location: str) -> DataFrame:
     """Profit and margin per product at its current cost, over the lines with an amount and a quantity."""
     product = ["product_key", "product_number", "cost"]
-    sales = open_layers(spark, location).star.product_sales(*product, "sales_amount", "quantity")
+    products = open_layers(spark, location).star.per_product(
+        product,
+        MEASURES,
+        F.expr("sum(sales_amount) FILTER (WHERE quantity IS NOT NULL) AS total_sales"),
+        F.expr("sum(quantity) FILTER (WHERE sales_amount IS NOT NULL) AS units"),
+    )
     return (
-        sales.where(all_present(["sales_amount", "quantity"]))
-        .groupBy(product)
-        .agg(F.expr("sum(sales_amount) AS total_sales"), F.expr("sum(quantity) * cost AS total_cost"))
+        products.where("total_sales IS NOT NULL")
+        .selectExpr(*product, "total_sales", "units * cost AS total_cost")
         .withColumn("profit", F.expr("total_sales - total_cost"))
         .withColumn("margin", F.try_divide("profit", "total_sales"))
     )
@@ -66,13 +65,13 @@ def report_product_portfolio(spark: SparkSession, location: str) -> DataFrame:
     star = open_layers(spark, location).star
     groups = ["category", "maintenance_required"]
     return (
-        star.products_with_totals(*groups, "cost")
+        star.per_product([*groups, "cost"], MEASURES, *subtotals())
         .groupBy(groups)
         .agg(
             F.expr("count(*) AS product_count"),
             F.expr("count_if(line_count IS NULL) AS unsold_products"),
             F.expr("avg(cost) AS average_cost"),
-            *map(F.expr, TOTALS),
+            *totals(),
         )
     )
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import posixpath
 import threading
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 from tallyhouse.functions.common import sql_text
 from tallyhouse.schemas import SCHEMAS
@@ -19,8 +22,8 @@ _CATALOG_LOCK = threading.Lock()
 
 def publish_table(warehouse: Warehouse, table: str) -> None:
     """Point the view of that name at the table's newest rows."""
-    layer, _, name = table.partition(".")
-    _define_views(warehouse, layer, {name: _rows_sql(warehouse.snapshot(), table)})
+    with _database(warehouse, table.partition(".")[0]) as spark:
+        _define_view(spark, table, _rows_sql(warehouse.snapshot(), table))
 
 
 def publish_layer(warehouse: Warehouse, layer: str) -> None:
@@ -30,15 +33,14 @@ def publish_layer(warehouse: Warehouse, layer: str) -> None:
     ``<layer>.dwh_release``, and each table's own view is a fixed selection from it, whose other
     branches the optimizer drops. A fact is thus never read next to dimensions of another load.
     """
-    snapshot = warehouse.snapshot()
-    names = [table.partition(".")[2] for table in SCHEMAS if table.startswith(f"{layer}.")]
-
-    def branch(name: str) -> str:
-        slots = ", ".join(f"{'struct(*)' if slot == name else 'NULL'} AS {slot}" for slot in names)
-        return f"SELECT '{name}' AS dwh_table, {slots} FROM ({_rows_sql(snapshot, f'{layer}.{name}')})"
-
-    selections = {name: f"SELECT {name}.* FROM {layer}.dwh_release WHERE dwh_table = '{name}'" for name in names}
-    _define_views(warehouse, layer, {"dwh_release": " UNION ALL ".join(map(branch, names)), **selections})
+    release, tables = f"{layer}.dwh_release", [table for table in SCHEMAS if table.startswith(f"{layer}.")]
+    with _database(warehouse, layer) as spark:
+        if not _is_view(spark, release):
+            _define_view(spark, release, _release_sql(warehouse.snapshot(0), tables))
+        for table in tables:
+            if not (_is_view(spark, table) and release in _definition(spark, table)):
+                _define_view(spark, table, f"SELECT {_slot(table)}.* FROM {release} WHERE dwh_table = '{table}'")
+        _define_view(spark, release, _release_sql(warehouse.snapshot(), tables))
 
 
 def publish_all(warehouse: Warehouse) -> None:
@@ -49,14 +51,39 @@ def publish_all(warehouse: Warehouse) -> None:
         publish_table(warehouse, table)
 
 
-def _define_views(warehouse: Warehouse, layer: str, queries: Mapping[str, str]) -> None:
-    """Create the views, or alter them in place; replacing one would drop it for a moment."""
-    spark = warehouse.spark
+@contextmanager
+def _database(warehouse: Warehouse, layer: str) -> Iterator[SparkSession]:
+    """The session, with the layer's database in place and no other thread defining views."""
     with _CATALOG_LOCK:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {sql_text(f'{warehouse.root}/{layer}')}")
-        existing = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {layer}").collect() if not view.isTemporary}
-        for name, query in queries.items():
-            spark.sql(f"{'ALTER' if name in existing else 'CREATE'} VIEW {layer}.{name} AS {query}")
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {sql_text(f'{warehouse.root}/{layer}')}")
+        yield warehouse.spark
+
+
+def _define_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create the view, or alter it in place; replacing it would drop it for a moment."""
+    spark.sql(f"{'ALTER' if _is_view(spark, view) else 'CREATE'} VIEW {view} AS {query}")
+
+
+def _is_view(spark: SparkSession, table: str) -> bool:
+    layer, _, name = table.partition(".")
+    return any(not view.isTemporary for view in spark.sql(f"SHOW VIEWS IN {layer} LIKE '{name}'").collect())
+
+
+def _definition(spark: SparkSession, view: str) -> str:
+    return spark.sql(f"SHOW CREATE TABLE {view}").collect()[0][0]
+
+
+def _slot(table: str) -> str:
+    """The column of a release view that holds the table's rows."""
+    return table.partition(".")[2]
+
+
+def _release_sql(snapshot: Snapshot, tables: Sequence[str]) -> str:
+    def branch(table: str) -> str:
+        slots = ", ".join(f"{'struct(*)' if other == table else 'NULL'} AS {_slot(other)}" for other in tables)
+        return f"SELECT '{table}' AS dwh_table, {slots} FROM ({_rows_sql(snapshot, table)})"
+
+    return " UNION ALL ".join(map(branch, tables))
 
 
 def _rows_sql(snapshot: Snapshot, table: str) -> str:
@@ -70,6 +97,6 @@ def _rows_sql(snapshot: Snapshot, table: str) -> str:
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
         return f"SELECT {nulls} WHERE false"
     return " UNION ALL ".join(
-        f"SELECT {', '.join(schema.fieldNames())} FROM parquet.`{parent}/{{{','.join(names)}}}`"
+        f"SELECT {', '.join(schema.names)} FROM parquet.`{parent}/{{{','.join(names)}}}`"
         for parent, names in siblings.items()
     )

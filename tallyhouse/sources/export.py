@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.feeds import FEEDS, TEXT, TIMESTAMP, schema_of
 from tallyhouse.schemas import FILE_LOG, SCHEMAS, WATERMARKS
 from tallyhouse.sources.files import Folder, literal_path
-from tallyhouse.sources.landing import FOLDERS
+from tallyhouse.sources.landing import folders_of
 from tallyhouse.sources.warehouse import Snapshot, Table
 
 #: The run that an export is taken to precede, unless a caller names another.
@@ -45,7 +45,7 @@ def unpack_landing(landing_files: DataFrame, landing_dir: str) -> None:
     """
     spark = landing_files.sparkSession
     folder = Folder(spark, landing_dir)
-    for name in FOLDERS:
+    for name in folders_of():
         folder.make_folder(name)
     root = folder.path
 

@@ -25,6 +25,11 @@ def file_uris(scan: DataFrame) -> list[str]:
     return [uri.replace(":///", ":/", 1) for uri in listing.split("\n") if uri]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the rows, from the files behind them. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def path_of(uri: str) -> str:
     """The plain path that a percent-encoded file URI stands for."""
     return unquote(uri)
@@ -47,10 +52,6 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._fs.mkdirs(self._child(name))
 
-    def size(self) -> int:
-        """Bytes in and below the folder."""
-        return self._fs.getContentSummary(self._to_path(self.path)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -3,90 +3,103 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS, FILE_SUFFIX, TEXT, schema_of
-from tallyhouse.functions.common import is_among
+from tallyhouse.feeds import FEEDS, FILE_SUFFIX, TEXT, Feed, schema_of
+from tallyhouse.functions.common import is_among, sql_text, unique
 from tallyhouse.session import local_table
-from tallyhouse.sources.files import Folder, file_uris, literal_path, path_of
+from tallyhouse.sources.files import Folder, estimated_bytes, file_uris, literal_path, path_of
 
 LOADED = "SUCCESS"
 FILE_IDENTITY = ("source_system", "table_name", "file_name")
-FOLDERS = tuple(dict.fromkeys(feed.folder for feed in FEEDS))
+
+# Everything up to the next line feed outside quotes.
+_MULTILINE_RECORD = r'((?:[^"\n]++|"[^"]*+"|")*+)\n'
+
+
+def folders_of(feeds: Sequence[Feed] = FEEDS) -> list[str]:
+    return unique(*[feed.folder for feed in feeds])
 
 
 class Landing:
-    """One listing of the source systems' folders under ``root``. Files that arrive later are not in it."""
+    """One listing of the feeds' folders under ``root``. Files that arrive later are not in it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS):
         folder = Folder(spark, root)
-        present = [literal_path(f"{folder.path}/{name}") for name in FOLDERS if folder.holds(name)]
+        present = [literal_path(f"{folder.path}/{name}") for name in folders_of(feeds) if folder.holds(name)]
         if not present:
-            raise FileNotFoundError(f"{root} holds none of the landing folders {', '.join(FOLDERS)}")
-        self.spark, self._root, self._folders = spark, folder.path, present
+            raise FileNotFoundError(f"{root} holds none of the landing folders {', '.join(folders_of(feeds))}")
+        self.spark, self.feeds, self._root, self._folders = spark, feeds, folder.path, present
         # A recursive lookup keeps Spark from taking a subfolder such as "year=2024" for a partition.
         self._text = spark.read.text(present, lineSep="\n", recursiveFileLookup=True)
-        self._uris = {path_of(uri).removeprefix(f"{folder.path}/"): uri for uri in file_uris(self._text)}
 
     def files(self) -> DataFrame:
-        """Every file's ``file_path`` below the root, and the ``file_id`` by which its lines name it."""
-        rows = ((path, uri.rpartition("/")[2]) for path, uri in self._uris.items())
-        return local_table(self.spark, rows, schema_of(file_path=TEXT, file_id=TEXT))
+        """Every file's ``file_path`` below the root, and the ``uri`` by which Spark's scans name it."""
+        rows = [(path_of(uri).removeprefix(f"{self._root}/"), uri) for uri in file_uris(self._text)]
+        return local_table(self.spark, rows, schema_of(file_path=TEXT, uri=TEXT))
+
+    def filled_files(self) -> DataFrame:
+        """The ``uri`` of each file that has any bytes. Spark's scans and streams never show the others."""
+        listed = self.spark.read.format("binaryFile").load(self._folders, recursiveFileLookup=True)
+        return listed.selectExpr("_metadata.file_path AS uri").coalesce(self.spark.sparkContext.defaultParallelism)
 
-    def empty_files(self) -> DataFrame:
-        """Those of :meth:`files` that have no bytes, and that Spark's scans therefore never show."""
-        scanned = self.spark.read.format("binaryFile").load(self._folders, recursiveFileLookup=True)
-        paths = scanned.select(F.substr("path", F.lit(len(self._root) + 2)).alias("file_path"))
-        return self.files().join(paths, "file_path", "left_anti")
+    def total_bytes(self) -> int:
+        return estimated_bytes(self._text)
 
-    def lines(self, file_paths: Iterable[str]) -> DataFrame:
+    def lines(self, uris: Collection[str], multiline: bool = False) -> DataFrame:
         """The lines of the given files. No other file is opened.
 
         A large file is read in parallel blocks. ``position`` counts up within each ``block``, from
-        which :func:`judge_files` works out line numbers without sorting any lines.
+        which :func:`judge_files` works out line numbers without sorting any lines. With
+        ``multiline``, a file is one block, and a line feed within quotes does not end a line.
         """
-        wanted = is_among("_metadata.file_path", (self._uris[path] for path in file_paths))
-        return self._text.where(wanted).selectExpr(
-            "_metadata.file_name AS file_id",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-        )
-
-
-def content_lines(files: DataFrame) -> DataFrame:
-    """Like :meth:`Landing.lines`, for files that come as rows with a ``file_id`` and ``file_content``."""
-    lines = F.split(F.regexp_replace("file_content", r"\n\z", ""), "\n")
-    return files.select("file_id", F.lit(0).alias("block"), F.posexplode(lines).alias("position", "line"))
+        wanted = is_among("_metadata.file_path", uris)
+        place = ["_metadata.file_path AS uri", "_metadata.file_block_start AS block"]
+        if not multiline:
+            return self._text.where(wanted).selectExpr(*place, "monotonically_increasing_id() position", "value line")
+        files = self.spark.read.text(self._folders, wholetext=True, recursiveFileLookup=True).where(wanted)
+        ended = r"if(endswith(value, '\n'), value, value || '\n')"
+        # Matching would replace bytes that are no UTF-8, so such a file is cut plainly, for its fault to show.
+        records = rf"""if(is_valid_utf8(value), regexp_extract_all({ended}, {sql_text(_MULTILINE_RECORD)}),
+                          array('', value))"""
+        return files.selectExpr(*place, f"posexplode({records}) AS (position, line)")
+
+
+def assign_feeds(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Add ``file_name``, and the ``source_system`` and ``table_name`` of the feed that claims the file."""
 
+    def claim(feed: Feed) -> str:
+        pattern = rf"\A{re.escape(f'{feed.folder}/{feed.file_prefix}')}[^/]*{re.escape(FILE_SUFFIX)}\z"
+        identity = f"struct('{feed.source_system}' AS source_system, '{feed.bronze_table}' AS table_name)"
+        return f"WHEN file_path RLIKE {sql_text(pattern)} THEN {identity}"
 
-def assign_feeds(files: DataFrame) -> DataFrame:
-    """Add ``file_name``, and the ``source_system`` and ``table_name`` of the feed that claims the file."""
-    claims = [
-        F.when(
-            F.rlike("file_path", F.lit(rf"\A{feed.folder}/{feed.file_prefix}[^/]*{re.escape(FILE_SUFFIX)}\z")),
-            F.expr(f"struct('{feed.source_system}' AS source_system, '{feed.bronze_table}' AS table_name)"),
-        )
-        for feed in FEEDS
-    ]
-    claimed = files.withColumn("feed", F.coalesce(*claims))
+    claimed = files.selectExpr("*", f"CASE {' '.join(map(claim, feeds))} END AS feed")
     return claimed.selectExpr(*files.columns, "substring_index(file_path, '/', -1) AS file_name", "feed.*")
 
 
-def decide_files(files: DataFrame, file_log: DataFrame) -> DataFrame:
-    """Assign files to feeds and add a ``decision``: ``ignored``, ``skipped``, ``retry`` or ``new``.
+def waiting_files(files: DataFrame, file_log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The files that a feed claims and the log does not list as loaded.
 
     A file is known by its name alone, so an edited file stays skipped and a renamed copy is new.
     """
+    loaded = file_log.where(f"status = '{LOADED}'")
+    return assign_feeds(files, feeds).where("table_name IS NOT NULL").join(loaded, list(FILE_IDENTITY), "left_anti")
+
+
+def decide_files(files: DataFrame, file_log: DataFrame) -> DataFrame:
+    """Every file with its feed and a ``decision``: ``new`` or ``retry`` if it waits, else ``skipped`` or ``ignored``."""
     attempts = file_log.groupBy(*FILE_IDENTITY).agg(F.expr(f"bool_or(status = '{LOADED}') AS loaded"))
     decision = F.expr(
-        "CASE WHEN table_name IS NULL THEN 'ignored' WHEN loaded THEN 'skipped' "
-        "WHEN NOT loaded THEN 'retry' ELSE 'new' END"
+        """CASE WHEN table_name IS NULL THEN 'ignored'
+                WHEN loaded THEN 'skipped'
+                WHEN NOT loaded THEN 'retry'
+                ELSE 'new' END"""
     )
-    return assign_feeds(files).join(attempts, list(FILE_IDENTITY), "left").withColumn("decision", decision).drop("loaded")
+    tried = assign_feeds(files).join(attempts, list(FILE_IDENTITY), "left")
+    return tried.withColumn("decision", decision).drop("loaded")
 
 
 def judge_files(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
@@ -96,13 +109,13 @@ def judge_files(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     the ``header_position``. The lines are read once: the good ones of a block collapse into one
     row before the shuffle, and only the faulty ones are given a line number.
     """
-    of_block = Window.partitionBy("file_id", "block")
+    of_block = Window.partitionBy("uri", "block")
     bad_record = "fault IS NOT NULL AND NOT (block = 0 AND offset = 0)"
     blocks = (
-        parsed_lines.groupBy("file_id", "block", "fault", F.expr("if(fault IS NULL, NULL, position)"))
+        parsed_lines.groupBy("uri", "block", "fault", F.expr("if(fault IS NULL, NULL, position)"))
         .agg(F.expr("min(position) AS position"), F.expr("count(*) AS lines"))
         .withColumn("offset", F.col("position") - F.min("position").over(of_block))
-        .groupBy("file_id", "block")
+        .groupBy("uri", "block")
         .agg(
             F.expr("min(position) AS position"),
             F.expr("sum(lines) AS lines"),
@@ -110,10 +123,10 @@ def judge_files(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
             F.expr(f"min(struct(offset, fault)) FILTER (WHERE {bad_record}) AS first_bad"),
         )
     )
-    first_line = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block")) - F.expr("lines - 1")
+    first_line = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.expr("lines - 1")
     verdicts = (
         blocks.withColumn("first_bad_line", first_line + F.col("first_bad.offset"))
-        .groupBy("file_id")
+        .groupBy("uri")
         .agg(
             F.expr("sum(lines) - 1 AS records"),
             F.expr("sum(bad_records) AS bad_records"),
@@ -122,5 +135,5 @@ def judge_files(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
             F.expr("min_by(position, block) AS header_position"),
         )
     )
-    judged = files.join(verdicts, "file_id", "left").fillna(0, ["records", "bad_records"])
+    judged = files.join(verdicts, "uri", "left").fillna(0, ["records", "bad_records"])
     return judged.withColumn("is_valid", F.expr("bad_records = 0"))

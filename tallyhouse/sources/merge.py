@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import all_present
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, fits_broadcast
 from tallyhouse.session import materialize
-from tallyhouse.sources.files import Folder, file_uris, path_of
+from tallyhouse.sources.files import file_uris, path_of
 from tallyhouse.sources.warehouse import Change
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -30,32 +32,36 @@ def merge_into(
     keys: Sequence[str],
     combine: Combine,
     cluster_by: Column | None = None,
-    affected_groups: Combine | None = None,
+    related_by: Sequence[str] = (),
 ) -> Rewrite:
     """Replace the table's rows by ``combine(stored rows, source)``.
 
-    Of a large table only the key columns are scanned in full. Files that hold none of the source's
-    keys stay as they are, and ``combine`` gets the rows of the others. ``cluster_by`` gathers rows
-    that tend to change together in the same files, which keeps those few.
+    ``combine`` must leave alone the stored rows that share neither their ``keys`` with a source row
+    nor, if given, their ``related_by`` columns with a row that changes. A small table is simply
+    rewritten. Of a large one:
 
-    Where a source row also changes stored rows of other keys, ``affected_groups(stored, source)``
-    names the groups that ``combine`` must see whole, by their distinct column values.
+    1. only the key columns are scanned, to find the affected rows and their files;
+    2. only the affected rows are shuffled and combined with the source;
+    3. the other rows of their files are copied, and all other files stay as they are.
+
+    ``cluster_by`` gathers rows that tend to change together in the same files, which keeps those few.
     """
     change.ensure(table, source.schema)
     stored = change.read(table)
-    if _is_small(change, table):
-        return Rewrite(stored, change.overwrite(table, clustered(combine(stored, source), cluster_by)))
-
-    source = materialize(source)
-    if affected_groups is None:
-        removed, kept = _split_files(change, table, source.where(all_present(keys)).select(*keys))
-        rows = combine(removed, source)
-    else:
-        groups = materialize(affected_groups(stored, source))
-        removed, kept = _split_files(change, table, groups)
-        members, bystanders = (join_null_safe(removed, groups, groups.columns, how) for how in ("semi", "anti"))
-        rows = combine(members, source).unionByName(bystanders)
-    return Rewrite(removed, change.overwrite(table, clustered(rows, cluster_by), keep=kept))
+    if change.warehouse.is_small(stored):
+        rows = clustered(combine(stored, source), None if change.warehouse.is_small(source) else cluster_by)
+        return Rewrite(stored, change.overwrite(table, rows))
+
+    hits = _find(stored, source.where(all_present(keys)), keys)
+    if related_by:
+        resent, _ = _split(change, table, hits)
+        hits = _find(stored, resent.select(*related_by).union(source.select(*related_by)), related_by)
+    affected, bystanders = _split(change, table, hits, cluster_by)
+    untouched = _paths_without(change, table, hits.files)
+    added = change.overwrite(table, clustered(combine(affected, source), cluster_by), keep=untouched)
+    if not bystanders.isEmpty():
+        change.append(table, bystanders)
+    return Rewrite(affected, added)
 
 
 def clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
@@ -65,19 +71,42 @@ def clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
     return rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster").drop("_cluster")
 
 
-def _is_small(change: Change, table: str) -> bool:
-    size = 0
-    for path in change.paths(table):
-        size += Folder(change.spark, path).size()
-        if size > change.warehouse.small_table_bytes:
-            return False
-    return True
+class _Hits(NamedTuple):
+    """Stored rows, known by the ``digest`` of some columns: those digests, and how many rows each file holds."""
 
+    digest: Column
+    digests: DataFrame
+    files: dict[str, int]
 
-def _split_files(change: Change, table: str, wanted: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rows of the files that hold any of the ``wanted`` values, and the paths of the other files."""
-    stored = change.read(table)
-    hits = join_null_safe(stored.select(*wanted.columns, "_metadata.file_path"), wanted, wanted.columns, "semi")
-    touched = {row.file_path for row in hits.select("file_path").distinct().collect()}
-    kept = [path_of(uri) for uri in file_uris(stored) if uri not in touched]
-    return change.read(table, map(path_of, sorted(touched))), kept
+
+def _find(stored: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> _Hits:
+    """Find the stored rows that agree with a ``wanted`` row in the columns. One count per file is collected.
+
+    Rows are compared by a 64-bit digest, which is much less to move than the columns. A row that
+    matches by chance does no harm: it is only combined when it could have been copied.
+    """
+    digest = F.xxhash64(*columns)
+    sought = materialize(wanted.select(digest.alias("_digest")))
+    located = stored.select(digest.alias("_digest"), "_metadata.file_path")
+    found = materialize(located.join(broadcast_if_small(sought, sought.count()), "_digest", "left_semi"))
+    files = {path_of(uri): rows for uri, rows in found.groupBy("file_path").count().collect()}
+    return _Hits(digest, found.select("_digest"), files)
+
+
+def _split(change: Change, table: str, hits: _Hits, cluster_by: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that were found, and the other rows of their files.
+
+    If the digests can be broadcast, the others are not shuffled and so stay clustered as they are.
+    """
+    rows, found = change.read(table, sorted(hits.files)), sum(hits.files.values())
+    digests, is_hit = broadcast_if_small(hits.digests, found), hits.digest == F.col("_digest")
+    others = clustered(rows.join(digests, is_hit, "left_anti"), None if fits_broadcast(digests, found) else cluster_by)
+    return rows.join(digests, is_hit, "left_semi"), others
+
+
+def _paths_without(change: Change, table: str, files: Collection[str]) -> list[str]:
+    """The table's paths, less the given files. Only the folders that lose a file are listed file by file."""
+    losing = {*files, *map(posixpath.dirname, files)}
+    paths = change.paths(table)
+    listed = map(path_of, file_uris(change.read(table, [path for path in paths if path in losing])))
+    return [path for path in (*paths, *listed) if path not in losing]

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import SCHEMAS
 from tallyhouse.session import local_table
-from tallyhouse.sources.files import Folder, literal_path
+from tallyhouse.sources.files import Folder, estimated_bytes, literal_path
 
 _COMMIT_LOCK = threading.Lock()
 
@@ -113,7 +113,7 @@ class Warehouse:
     a larger one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int = 256 * 2**20):
+    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int = 128 * 2**20):
         self.spark = spark
         self.small_table_bytes = small_table_bytes
         self._folder = Folder(spark, root)
@@ -122,6 +122,10 @@ class Warehouse:
     def exists(self) -> bool:
         return self._is_committed(1)
 
+    def is_small(self, rows: DataFrame) -> bool:
+        """Whether there are too few rows to be worth keeping apart in files."""
+        return estimated_bytes(rows) <= self.small_table_bytes
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of the given commit, by default the newest."""
         version = self._newest_version() if version is None else version

@@ -15,7 +15,7 @@ from tallyhouse.loads.setup import create_tables
 from tallyhouse.loads.silver import load_silver
 from tallyhouse.operators.tallies import union_all
 from tallyhouse.sources.files import literal_path
-from tallyhouse.sources.landing import FOLDERS, Landing
+from tallyhouse.sources.landing import Landing, folders_of
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 from tallyhouse.streaming.sink import start
 
@@ -44,14 +44,15 @@ def load_on_arrival(
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .load(literal_path(f"{landing_dir}/{folder}"), recursiveFileLookup=True, **options)
-        .selectExpr("_metadata.file_name AS file_id")
-        for folder in FOLDERS
+        .selectExpr("_metadata.file_path AS uri")
+        for folder in folders_of()
     )
 
     def on_batch(arrived: DataFrame, _: int) -> None:
         landing, stamp = Landing(spark, landing_dir), run_time or utc_now()
         # A stream never shows a file of no bytes, so those go with whichever batch finds them.
-        files = landing.files().join(arrived, "file_id", "left_semi").unionByName(landing.empty_files()).distinct()
+        of_other_batches = landing.filled_files().join(arrived, "uri", "left_anti")
+        files = landing.files().join(of_other_batches, "uri", "left_anti")
         load_files(warehouse, landing, files, stamp, allow_backdated=run_time is not None)
         load_silver(warehouse, stamp, redo_from=run_start)
         load_gold(warehouse)

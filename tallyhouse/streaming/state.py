@@ -25,24 +25,25 @@ def absorb(change: Change, table: str, model: SilverModel, bronze: DataFrame) ->
     """Upsert a batch of bronze rows into ``table``, which has the silver columns and the two winners."""
     source = _resolve(model, _candidates(model, bronze))
     combine = partial(_combine, model)
-    return merge_into(change, table, source, model.keys, combine, model.cluster_by(), model.affected_groups)
+    return merge_into(change, table, source, model.keys, combine, model.cluster_by(), model.related_by)
 
 
 def _candidates(model: SilverModel, bronze: DataFrame) -> DataFrame:
     """Each raw row with its cleaned key, as a candidate for both winners."""
-    cleaned, seniority, raw = model.cleaned(), model.seniority(), _raw_columns(model)
+    priority, raw = model.priority(), _raw_columns(model)
     # Columns after the last insert-only one only break ties between rows that agree on all of those.
     deciding = max((index + 1 for index, name in enumerate(raw) if name in model.insert_only), default=0)
-    in_load = [*seniority, "file_source"]
+    in_load = [*priority, "file_source"]
     earliness = F.expr("TIMESTAMP_NTZ '1970-01-01' - ingestion_timestamp AS earliness")
-    return bronze.withColumns(seniority).select(
-        *[cleaned.get(key, F.col(key)).alias(key) for key in model.keys],
+    return bronze.withColumns(priority).select(
+        *[model.rules.get(key, F.col(key)).alias(key) for key in model.keys],
         F.struct(earliness, *in_load, *raw[:deciding]).alias("dwh_first"),
         F.struct("ingestion_timestamp", *in_load, *raw).alias("dwh_last"),
     )
 
 
 def _combine(model: SilverModel, stored: DataFrame, source: DataFrame) -> DataFrame:
+    """Choose each key's two winners. Rows without a complete key match nothing and pass the shuffle by."""
     keyed = all_present(model.keys)
     rows = stored.select(*model.keys, *_WINNERS).unionByName(source.select(*model.keys, *_WINNERS))
     winners = rows.where(keyed).groupBy(*model.keys).agg(*[F.max(name).alias(name) for name in _WINNERS])
@@ -59,4 +60,4 @@ def _resolve(model: SilverModel, winners: DataFrame) -> DataFrame:
 
 def _raw_columns(model: SilverModel) -> list[str]:
     """The feed's columns, except for key columns that cleaning leaves as they are."""
-    return [name for name in model.feed.columns if name not in model.keys or name in model.cleaned()]
+    return [name for name in model.feed.columns if name not in model.keys or name in model.rules]

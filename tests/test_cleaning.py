@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import cleaning
 from tallyhouse.functions.common import is_among
@@ -59,14 +58,14 @@ def test_integer_dates(spark, ansi):
 def test_only_future_birthdates_are_dropped(spark):
     today = date(2025, 4, 1)
     cases = {date(2025, 4, 2): None, today: today, date(1900, 1, 1): date(1900, 1, 1)}
-    assert applied(spark, cleaning.not_after(F.col("day"), today), "day date", cases) == cases
+    assert applied(spark, cleaning.not_after("day", today), "day date", cases) == cases
 
 
 def test_amount_repair(spark):
     cases = {(amount, 2, 10): 20 for amount in (20, 25, 0, -5, None)} | {(amount, 2, None): None for amount in (0, -5, None)}
     cases |= {(20, 2, -10): 20, (25, 2, None): 25, (25, None, 10): 25, (20, 2, 0): 0, (20, -2, 10): -20}
     cases[1, 2**31 - 1, -(2**31)] = (2**31 - 1) * 2**31
-    rule = cleaning.repaired_amount(F.col("amount"), F.col("quantity"), F.col("price"))
+    rule = cleaning.repaired_amount("amount", "quantity", "price")
     assert applied(spark, rule, "amount int, quantity int, price int", cases) == cases
 
 

@@ -15,7 +15,7 @@ from tallyhouse.learning.demand import forecast_demand
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.learning.repeat_purchase import predict_repeat_purchase
 from tallyhouse.learning.segments import cluster_customers
-from tallyhouse.reports.customers import PURCHASE
+from tallyhouse.reports.measures import PURCHASE
 from tallyhouse.sql_definitions import sql_for
 from tests.support import bag, connect, run_each
 
