@@ -64,14 +64,12 @@ def integer_date(number: str, strict: bool = False) -> Column:
     """The day that an integer spells as YYYYMMDD, or null if it spells none.
 
     With ``strict``, eight digits that are no real day (20230230) fail the job instead. Arithmetic
-    is many times faster than formatting the number and parsing it again: the day is counted on from
-    the start of its month, and it is real if that count has not run over into another month.
+    takes a third of the time of formatting the number and parsing it again.
     """
-    year, month, day = f"{number} DIV 10000", f"{number} DIV 100 % 100", f"{number} % 100"
-    counted = f"date_add(make_date({year}, least(greatest({month}, 1), 12), 1), {day} - 1)"
-    otherwise = f"raise_error(concat('{number} is no real day: ', {number}))" if strict else "NULL"
-    real_day = f"if({month} BETWEEN 1 AND 12 AND day({counted}) = {day}, {counted}, {otherwise})"
-    return F.expr(f"if({number} BETWEEN 10000000 AND 99999999, {real_day}, NULL)")
+    day = f"try_make_timestamp_ntz({number} DIV 10000, {number} DIV 100 % 100, {number} % 100, 0, 0, 0)"
+    if strict:
+        day = f"coalesce({day}, raise_error(concat('{number} is no real day: ', {number})))"
+    return F.expr(f"if({number} BETWEEN 10000000 AND 99999999, date({day}), NULL)")
 
 
 def repaired_amount(amount: str, quantity: str, price: str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date, datetime
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tallyhouse.plans.star import LiveStar, Star, StoredStar
 from tallyhouse.schemas import STAR_TABLES
 from tallyhouse.session import scratch_path
 from tallyhouse.sources.catalog import publish_table
-from tallyhouse.sources.export import DEFAULT_RUN_TIME, Export
+from tallyhouse.sources.export import Export
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 from tallyhouse.sources.watermarks import read_watermarks
 
@@ -125,9 +125,9 @@ class ExportLayers(Layers):
     The export is never written to: results are published to a new warehouse in the shared folder.
     """
 
-    def __init__(self, export: Export, run_time: datetime = DEFAULT_RUN_TIME):
+    def __init__(self, export: Export):
         super().__init__(export)
-        self.as_of = run_time.date()
+        self.as_of = export.run_time.date()
 
     def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
         model, bronze = self.model(feed), self.bronze(feed)

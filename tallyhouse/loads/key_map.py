@@ -1,4 +1,7 @@
-"""Customer keys that stay the same from load to load, for systems that store them."""
+"""Help for systems that store surrogate keys, which every gold load numbers anew.
+
+They can either use customer keys that never change, or follow the changes between two loads.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BIGINT, CUSTOMERS, TIMESTAMP, schema_of
 from tallyhouse.functions.common import timestamp
-from tallyhouse.sources.watermarks import bronze_delta
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.plans.star import Star
+from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.watermarks import bronze_delta
 
 CUSTOMER_KEY_MAP = "gold.customer_key_map"
 
@@ -33,3 +38,22 @@ def load_customer_keys(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         if not entries.isEmpty():
             change.append(CUSTOMER_KEY_MAP, entries)
     return change.read(CUSTOMER_KEY_MAP)
+
+
+def key_changes(before: Star, after: Star) -> DataFrame:
+    """The customer and product ids whose surrogate key differs between two states of the star.
+
+    ``old_key`` is null for an id that is new, and ``new_key`` for a version that is no longer current.
+    """
+
+    def keys(star: Star) -> DataFrame:
+        customers, products = star.dimensions(["customer_id", "customer_key"], ["product_id", "product_key"])
+        both = customers.selectExpr("'customer'", "*").union(products.selectExpr("'product'", "*"))
+        return both.toDF("dimension", "source_id", "key").where("source_id IS NOT NULL")
+
+    old, new = concurrently(after.spark, keys, [before, after])
+    return (
+        old.withColumnRenamed("key", "old_key")
+        .join(new.withColumnRenamed("key", "new_key"), ["dimension", "source_id"], "full")
+        .where("old_key IS DISTINCT FROM new_key")
+    )

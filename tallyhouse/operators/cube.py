@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import all_present, total
+from tallyhouse.functions.common import total
 from tallyhouse.operators.tallies import union_all
 from tallyhouse.session import materialize
 
@@ -18,26 +18,40 @@ def cube_with_distinct_counts(
     """Sums and distinct counts for every subset of ``dimensions``, whose grouping id is ``rolled_up``.
 
     Spark's own cube copies each row once per subset and distinct count before its shuffle: 48
-    times for four dimensions and two counts. Here sums roll up from the finest cells. For a count,
-    each entity's distinct cells are shuffled to one task, and rolled up and deduplicated there. So
-    no copy is ever shuffled, and the hottest entity weighs no more than the cube has cells.
+    times for four dimensions and two counts. Here no copy is shuffled. Sums roll up from the
+    finest cells. For a count, each entity gathers the finest cells it occurs in, of which even the
+    hottest has no more than the cube does, and counts once in every cell that those roll up to.
+
+    A cell is known by a 64-bit number, the XOR of a hash of each of its values. Should two cells
+    ever get the same number, the job fails rather than mixing them up.
     """
     rows = materialize(rows.select(*dimensions, *sums.values(), *distinct.values()))
-    cell = ["rolled_up", *dimensions]
+    hashes = f"struct({', '.join(f'xxhash64({index}, {name}) AS {name}' for index, name in enumerate(dimensions))})"
+    subsets = [
+        [name for bit, name in enumerate(reversed(dimensions)) if not rolled_up >> bit & 1]
+        for rolled_up in range(2 ** len(dimensions))
+    ]
+    cell_ids = ", ".join(" ^ ".join(f"hashes.{name}" for name in subset) or "0L" for subset in subsets)
 
     def counted(name: str, entity: str) -> DataFrame:
-        visits = rows.where(all_present([entity])).select(entity, *dimensions).distinct().repartition(entity)
-        return _roll_up(visits, dimensions).distinct().groupBy(cell).agg(F.count("*").alias(name))
-
-    finest = rows.groupBy(*dimensions).agg(*[F.sum(column).alias(name) for name, column in sums.items()])
-    measures = union_all([_roll_up(finest, dimensions), *(counted(name, entity) for name, entity in distinct.items())])
-    return measures.groupBy(cell).agg(
-        *[F.sum(name).alias(name) for name in sums], *[total(name).alias(name) for name in distinct]
+        visited = rows.where(F.isnotnull(entity)).groupBy(entity).agg(F.expr(f"collect_set({hashes}) AS finest"))
+        cells = f"array_distinct(flatten(transform(finest, hashes -> array({cell_ids}))))"
+        return visited.selectExpr(f"explode({cells}) AS cell_id").groupBy("cell_id").agg(F.count("*").alias(name))
+
+    blanked = [f"if(getbit(rolled_up, {bit}) = 0, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions[::-1])]
+    summed = (
+        rows.groupBy(*dimensions)
+        .agg(*[F.sum(column).alias(name) for name, column in sums.items()], F.expr(f"{hashes} AS hashes"))
+        .selectExpr("*", f"posexplode(array({cell_ids})) AS (rolled_up, cell_id)")
+        .selectExpr("cell_id", f"struct(rolled_up, {', '.join(blanked[::-1])}) AS cell", *sums)
+    )
+    return (
+        union_all([summed, *(counted(name, entity) for name, entity in distinct.items())])
+        .groupBy("cell_id")
+        .agg(
+            F.expr("if(min(cell) = max(cell), min(cell), raise_error('Two cube cells share a number')) AS cell"),
+            *[F.sum(name).alias(name) for name in sums],
+            *[total(name).alias(name) for name in distinct],
+        )
+        .select("cell.*", *sums, *distinct)
     )
-
-
-def _roll_up(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each row once per subset of the dimensions, with those outside the subset set to null."""
-    subsets = ", ".join(map(str, range(2 ** len(dimensions))))
-    blanked = {name: F.expr(f"if(getbit(rolled_up, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(dimensions[::-1])}
-    return rows.withColumn("rolled_up", F.expr(f"explode(array({subsets}))")).withColumns(blanked)

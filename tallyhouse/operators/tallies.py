@@ -1,11 +1,11 @@
-"""Counts over several tables in one job."""
+"""Many counts in one job: over several tables, for several checks, or between two states of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import unique
@@ -33,6 +33,17 @@ def count_rows(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     return tagged.union(every_table.coalesce(1)).groupBy("table_name").agg(*counts)
 
 
+def scorecard(rows: DataFrame, checks: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """One row per ``check_name`` with its aggregates, all from one pass. ``checked_rows`` defaults to all rows."""
+
+    def result(check: str, aggregates: Mapping[str, Column]) -> Column:
+        columns = {"check_name": F.lit(check), "checked_rows": F.count("*"), **aggregates}
+        return F.struct(*[value.alias(name) for name, value in columns.items()])
+
+    results = F.array(*[result(check, aggregates) for check, aggregates in checks.items()])
+    return rows.agg(results.alias("results")).select(F.inline("results"))
+
+
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row that counts both sides and the rows that only one of them has, repeats included.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallyhouse.feeds import SALES
 from tallyhouse.functions.cleaning import CRM_GENDERS, MARITAL_STATUSES, PRODUCT_LINES, UNKNOWN
 from tallyhouse.functions.common import all_present, is_among, is_blank, total
 from tallyhouse.layers import open_layers
-from tallyhouse.operators.tallies import union_all
+from tallyhouse.operators.tallies import scorecard, union_all
 
 OLDEST_PLAUSIBLE_AGE = 120
 MAINTENANCE_FLAGS = ("Yes", "No")
@@ -35,7 +35,7 @@ def quality_identifiers(spark: SparkSession, location: str) -> DataFrame:
             name: {"null_rows": F.count_if(F.isnull(name)), "blank_rows": F.count_if(is_blank(name))}
             for name in rows.columns
         }
-        return _scorecard(rows, counts).withColumn("violations", F.expr("null_rows + blank_rows"))
+        return scorecard(rows, counts).withColumn("violations", F.expr("null_rows + blank_rows"))
 
     dimensions = star.dimensions(["customer_id", "customer_number"], ["product_id", "product_number"])
     return union_all(map(unpopulated, [*dimensions, star.sales("order_number")]))
@@ -62,7 +62,7 @@ def quality_domains(spark: SparkSession, location: str) -> DataFrame:
 
     dimensions = open_layers(spark, location).star.dimensions(list(customer_rules), list(product_rules))
     return union_all(
-        _scorecard(rows, {name: counts(name, rule) for name, rule in rules.items()})
+        scorecard(rows, {name: counts(name, rule) for name, rule in rules.items()})
         for rows, rules in zip(dimensions, (customer_rules, product_rules), strict=True)
     )
 
@@ -125,36 +125,26 @@ def quality_fact_grain(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.sum("rows").alias("rows"), F.expr("count(*) AS keys"), F.expr("count_if(rows > 1) AS repeated_keys"))
     )
     line_of_load = ["sls_ord_num", "sls_prd_key", "ingestion_timestamp"]
-    by_load = layers.bronze(SALES).where(all_present(line_of_load)).groupBy(line_of_load).agg(F.expr("count(*) AS rows"))
+    sent = layers.bronze(SALES).where(all_present(line_of_load))
+    by_load = sent.groupBy(line_of_load).agg(F.expr("count(*) AS rows"))
 
     def repeats(violations: str = "int(rows > 1)", groups: str = "1") -> dict[str, Column]:
         sums = {"checked_rows": "rows", "violations": violations, "surplus_rows": f"rows - {groups}"}
         return {name: total(F.expr(summand)) for name, summand in sums.items()}
 
     of_fact = {"fact_product_key": repeats("repeated_keys", "keys"), "fact_product_number": repeats()}
-    return _scorecard(by_number, of_fact).unionByName(_scorecard(by_load, {"feed_load": repeats()}))
-
-
-def _scorecard(rows: DataFrame, checks: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row per check with its aggregates, all from one pass. ``checked_rows`` defaults to all rows."""
-
-    def result(check: str, aggregates: Mapping[str, Column]) -> Column:
-        columns = {"check_name": F.lit(check), "checked_rows": F.count("*"), **aggregates}
-        return F.struct(*[value.alias(name) for name, value in columns.items()])
-
-    results = F.array(*[result(check, aggregates) for check, aggregates in checks.items()])
-    return rows.agg(results.alias("results")).select(F.inline("results"))
+    return scorecard(by_number, of_fact).unionByName(scorecard(by_load, {"feed_load": repeats()}))
 
 
 def _violations(rows: DataFrame, faults: Mapping[str, str]) -> DataFrame:
-    return _scorecard(rows, {check: {"violations": F.count_if(F.expr(fault))} for check, fault in faults.items()})
+    return scorecard(rows, {check: {"violations": F.count_if(F.expr(fault))} for check, fault in faults.items()})
 
 
 def _repeated_values(rows: DataFrame) -> DataFrame:
-    columns: Sequence[str] = rows.columns
+    columns = rows.columns
     values = rows.selectExpr(*[f"string({name}) AS {name}" for name in columns]).unpivot([], columns, "name", "value")
     holders = values.where("value IS NOT NULL").groupBy("name", "value").agg(F.expr("count(*) AS rows"))
-    return _scorecard(
+    return scorecard(
         holders,
         {
             name: {
@@ -169,4 +159,4 @@ def _repeated_values(rows: DataFrame) -> DataFrame:
 
 def _is_unpadded(column: str) -> Column:
     """Neither starting nor ending with a space, a tab or a no-break space."""
-    return ~F.rlike(column, F.lit(r"\A[ \t ]|[ \t ]\z"))
+    return ~F.rlike(column, F.lit(r"\A[ \t\xA0]|[ \t\xA0]\z"))

@@ -50,25 +50,30 @@ def audit_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
     The steps are deduplication, amount repair, products that are current twice and orphans.
     """
     layers = open_layers(spark, location)
-    model, bronze, star = layers.model(SALES), layers.bronze(SALES), layers.star
-    amounts = {
-        "bronze": bronze.select("sls_sales"),
-        "deduplicated": model.deduplicate(bronze).select("sls_sales"),
-        "silver": layers.silver(SALES).select("sls_sales"),
-        "fact": star.sales("sales_amount"),
-        "star": star.matched_sales("sales_amount"),
-    }
-    stages = union_all(
-        rows.toDF("amount").select(
-            F.lit(step).alias("step"),
+    bronze, star = layers.bronze(SALES), layers.star
+    fact = star.sales("sales_amount", star.customer, star.product)
+    amounts = union_all(
+        [
+            bronze.selectExpr("1 AS step", "sls_sales AS amount"),
+            layers.model(SALES).deduplicate(bronze).selectExpr("2 AS step", "sls_sales AS amount"),
+            layers.silver(SALES).selectExpr("3 AS step", "sls_sales AS amount"),
+            fact.withColumn("matched", all_present([star.customer, star.product])).selectExpr(
+                "4 AS step", "sales_amount AS amount", "matched"
+            ),
+        ]
+    )
+    stages = dict(bronze="step = 1", deduplicated="step = 2", silver="step = 3", fact="step = 4", star="matched")
+    revenues = [total(F.expr(f"if({belongs}, amount, 0)")) for belongs in stages.values()]
+    rows = [
+        F.struct(
             F.lit(stage).alias("stage"),
-            F.expr("count(*) AS row_count"),
-            total("amount").alias("total_sales"),
+            F.count_if(F.expr(belongs)).alias("row_count"),
+            revenue.alias("total_sales"),
+            (revenue - earlier).alias("sales_change"),
         )
-        for step, (stage, rows) in enumerate(amounts.items())
-    )
-    change = F.col("total_sales") - F.lag("total_sales").over(Window.orderBy("step"))
-    return stages.withColumn("sales_change", change).drop("step")
+        for (stage, belongs), revenue, earlier in zip(stages.items(), revenues, [None, *revenues])
+    ]
+    return amounts.agg(F.array(*rows).alias("stages")).select(F.inline("stages"))
 
 
 def audit_sales_changes(spark: SparkSession, location: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import PRODUCTS
 from tallyhouse.functions.common import all_present, ascii_upper
 from tallyhouse.layers import open_layers
+from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.near_match import within_one_edit
 
@@ -52,7 +54,8 @@ def quality_price_outliers(spark: SparkSession, location: str, factor: int = 3,
     prices = mark_middle(lines.groupBy(*group, "sls_price").count(), group, "sls_price", "count")
     of_group = Window.partitionBy(group)
     unusual = (
-        prices.withColumns({"median_price": F.avg("middle").over(of_group), "group_lines": F.sum("count").over(of_group)})
+        prices.withColumn("median_price", F.avg("middle").over(of_group))
+        .withColumn("group_lines", F.sum("count").over(of_group))
         .where(f"group_lines >= {min_lines:d}")
         .where(f"sls_price > {factor:d} * median_price OR {factor:d}L * sls_price < median_price")
     )
@@ -71,3 +74,27 @@ def quality_duplicate_customers(spark: SparkSession, location: str) -> DataFrame
     )
     pairs = within_one_edit(customers, "customer_id", "birthdate", names)
     return pairs.withColumnsRenamed({"a": "customer_id_a", "b": "customer_id_b"})
+
+
+def quality_product_versions(spark: SparkSession, location: str) -> DataFrame:
+    """Product versions whose validity cannot be right, each with the first ``finding`` that applies.
+
+    An ``undated`` version stays current for ever. One that is ``never_valid`` was replaced on the
+    day it started. One that ``doubles_sales`` is current next to another with the same number, so
+    that the fact holds each of the number's lines more than once.
+    """
+    versions = open_layers(spark, location).silver(PRODUCTS)
+    doubled = versions.where("prd_end_dt IS NULL").groupBy("prd_key").count().where("count > 1")
+    finding = """CASE
+        WHEN prd_start_dt IS NULL THEN 'undated'
+        WHEN prd_end_dt < prd_start_dt THEN 'never_valid'
+        WHEN prd_end_dt IS NULL AND count > 1 THEN 'doubles_sales'
+    END AS finding"""
+    judged = versions.join(splittable(doubled), "prd_key", "left").selectExpr(
+        "prd_id AS product_id",
+        "cat_id AS category_id",
+        "prd_key AS product_number",
+        "prd_start_dt AS start_date",
+        finding,
+    )
+    return judged.where("finding IS NOT NULL")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, FEEDS
+from tallyhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS
 from tallyhouse.functions.common import timestamp
 from tallyhouse.layers import ExportLayers, WarehouseLayers
 from tallyhouse.loads.gold import load_gold
-from tallyhouse.loads.key_map import load_customer_keys
+from tallyhouse.loads.key_map import key_changes, load_customer_keys
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.silver import load_silver
-from tallyhouse.sources.watermarks import read_watermarks
+from tallyhouse.plans.star import LiveStar
 from tallyhouse.rehearsals.stage import Stage
 from tallyhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SCHEMAS
 from tallyhouse.sources.export import Export
+from tallyhouse.sources.watermarks import read_watermarks
 
 
 def gold_dim_customers(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -60,6 +61,15 @@ def gold_stable_customer_keys(spark: SparkSession, export_dir: str) -> DataFrame
     return keys.select("customer_id", "customer_key", (F.col("dwh_create_date") > timestamp(watermark)).alias("is_new"))
 
 
+def gold_key_changes(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The surrogate keys that merging the pending rows would move, for remapping extracts that hold them."""
+    feeds = [CUSTOMERS, PRODUCTS]
+    stage = Stage(spark, export_dir, silver=feeds)
+    before = WarehouseLayers(stage.warehouse)
+    load_silver(stage.warehouse, stage.run_time, feeds)
+    return key_changes(LiveStar(before), LiveStar(WarehouseLayers(stage.warehouse)))
+
+
 def run_warehouse(spark: SparkSession, export_dir: str) -> DataFrame:
     """Carry the waiting files through bronze, silver and gold, and return the published fact."""
     stage = Stage(spark, export_dir, silver=FEEDS)

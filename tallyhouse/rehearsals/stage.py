@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager, suppress
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import Feed
 from tallyhouse.loads.setup import adopt_export
 from tallyhouse.session import scratch_path
-from tallyhouse.sources.export import DEFAULT_RUN_TIME, Export, unpack_landing
+from tallyhouse.sources.export import Export, unpack_landing
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -35,14 +34,12 @@ class FailingWarehouse(Warehouse):
 class Stage:
     """A warehouse in the shared folder that starts as the export, with the given ``silver`` tables restored."""
 
-    def __init__(
-        self, spark: SparkSession, export_dir: str, silver: Sequence[Feed] = (), run_time: datetime = DEFAULT_RUN_TIME
-    ):
+    def __init__(self, spark: SparkSession, export_dir: str, silver: Sequence[Feed] = ()):
         self.export = Export(spark, export_dir)
-        self.run_time = run_time
+        self.run_time = self.export.run_time
         self.folder = scratch_path(spark, "rehearsal")
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
-        adopt_export(self.warehouse, self.export, run_time.date(), silver)
+        adopt_export(self.warehouse, self.export, self.run_time.date(), silver)
 
     def deliver(self, files: DataFrame | None = None, to: str = "landing") -> str:
         """Put the export's landing files, or the given ones, into a landing folder and return its path."""

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.feeds import SALES
+from tallyhouse.functions.common import all_present
 from tallyhouse.layers import open_layers
-from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tallyhouse.session import materialize
+from tallyhouse.operators.itemsets import Baskets
 
 MIN_ORDERS = 5
 LARGEST_BUNDLE = 4
@@ -15,9 +15,8 @@ LARGEST_BUNDLE = 4
 
 def report_basket_pairs(spark: SparkSession, location: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence both ways and lift."""
-    items = _basket_items(spark, location)
-    pairs = frequent_pairs(items, min_orders).withColumn("orders", items.agg(F.count_distinct("basket")).scalar())
-    return pairs.selectExpr(
+    orders = _orders(spark, location)
+    return orders.frequent_pairs(min_orders).selectExpr(
         "a AS product_a",
         "b AS product_b",
         "support AS pair_orders",
@@ -25,17 +24,18 @@ def report_basket_pairs(spark: SparkSession, location: str, min_orders: int = MI
         "support_b AS orders_b",
         "support / support_a AS confidence_a_to_b",
         "support / support_b AS confidence_b_to_a",
-        "double(support) * orders / (double(support_a) * support_b) AS lift",
+        f"double(support) * {orders.count()} / (double(support_a) * support_b) AS lift",
     )
 
 
 def frequent_bundles(spark: SparkSession, location: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Sets of three or four products that at least ``min_orders`` orders hold in full."""
-    bundles = frequent_sets(_basket_items(spark, location), min_orders, LARGEST_BUNDLE)
+    bundles = _orders(spark, location).frequent_sets(min_orders, LARGEST_BUNDLE)
     members = [f"get(members, {index}) AS product_{index + 1}" for index in range(LARGEST_BUNDLE)]
     return bundles.selectExpr(*members, "support AS order_count")
 
 
-def _basket_items(spark: SparkSession, location: str) -> DataFrame:
-    lines = open_layers(spark, location).sales_lines("order_number", "product_number")
-    return materialize(lines.selectExpr("order_number AS basket", "product_number AS item"))
+def _orders(spark: SparkSession, location: str) -> Baskets:
+    """Resent lines do not change what an order holds, so the lines need no deduplication."""
+    lines = open_layers(spark, location).underlying(SALES).selectExpr("sls_ord_num AS basket", "sls_prd_key AS item")
+    return Baskets(lines.where(all_present(lines.columns)))

@@ -109,3 +109,36 @@ def report_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
         .withColumn("retention", F.expr("active_customers / cohort_size"))
         .select("cohort_month", "months_since", "cohort_size", "active_customers", "retention", "total_sales")
     )
+
+
+def report_customer_movements(spark: SparkSession, location: str, active_months: int = 6) -> DataFrame:
+    """How the customer base moves each month: who is new, who returns, who lapses and who is active.
+
+    A purchase keeps a customer active for ``active_months`` calendar months, its own included. So a
+    month's active customers are the last month's, plus the new and the returned, less the lapsed.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("order_month")
+    away = calendar_months(F.lag("order_month").over(in_time), "order_month")
+    # A purchase month speaks for the months until the next one, or until the customer lapses.
+    span = F.least(calendar_months("order_month", F.lead("order_month").over(in_time)), F.lit(active_months + 1))
+    spells = materialize(
+        open_layers(spark, location)
+        .sales_lines(*PURCHASE)
+        .select("customer_id", month_of("order_date").alias("order_month"))
+        .distinct()
+        .withColumns({"is_new": away.isNull(), "is_back": away > active_months, "span": span})
+        .groupBy("order_month", "is_new", "is_back", "span")
+        .count()
+    )
+    movements = {
+        "new_customers": "months_on = 0 AND is_new",
+        "returned_customers": "months_on = 0 AND is_back",
+        "lapsed_customers": f"months_on = {active_months:d}",
+        "active_customers": f"months_on < {active_months:d}",
+    }
+    return (
+        spells.withColumn("months_on", F.expr("explode(sequence(0, span - 1))"))
+        .groupBy(F.add_months("order_month", "months_on").alias("month"))
+        .agg(*[F.expr(f"sum(if({moves}, count, 0)) AS {name}") for name, moves in movements.items()])
+        .where(F.col("month") <= spells.agg(F.max("order_month")).scalar())
+    )

@@ -101,8 +101,9 @@ def report_open_backlog(spark: SparkSession, location: str) -> DataFrame:
                      shipping_date, -1, -sales_amount, -overdue) AS (day, {", ".join(measures)})"""
     ).where("open_lines != 0 OR overdue_lines != 0")
     daily = changes.groupBy("day").agg(*[total(measure).alias(measure) for measure in measures])
-    # One row per day is bounded by the calendar, not by the sales, so one window can take them all.
-    in_time = Window.orderBy("day")
-    unchanged_until = F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), "day")
-    levels = daily.withColumns({name: F.sum(name).over(in_time) for name in measures} | {"until": unchanged_until})
-    return levels.select(F.explode(F.sequence("day", "until")).alias("backlog_date"), *measures)
+    earlier = {f"earlier_{measure}": measure for measure in measures}
+    levels = with_preceding(daily, [], ["day"], sums=earlier, maxima={"previous_day": "day"})
+    # Each day with a change also stands for the quiet days before it.
+    days = levels.withColumn("backlog_date", F.expr("explode(sequence(coalesce(previous_day + 1, day), day))"))
+    on_the_day = [f"earlier_{measure} + if(backlog_date = day, {measure}, 0) AS {measure}" for measure in measures]
+    return days.selectExpr("backlog_date", *on_the_day)

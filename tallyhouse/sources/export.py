@@ -13,29 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import FEEDS, TEXT, TIMESTAMP, schema_of
 from tallyhouse.schemas import FILE_LOG, SCHEMAS, WATERMARKS
+from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder, literal_path
-from tallyhouse.sources.landing import folders_of
+from tallyhouse.sources.landing import Landing, folders_of
 from tallyhouse.sources.warehouse import Snapshot, Table
 
-#: The run that an export is taken to precede, unless a caller names another.
+#: The run that an export is taken to precede if it does not name one.
 DEFAULT_RUN_TIME = datetime(2025, 4, 1)
 
 LANDING_FILES = schema_of(file_path=TEXT, modified_at=TIMESTAMP, file_content=TEXT)
 
+_TABLES = (FILE_LOG, WATERMARKS, *(feed.bronze_table for feed in FEEDS))
+_RUN_TIME_FILE = "run_time.txt"
+
 
 class Export(Snapshot):
-    """Reads an export under the warehouse's table names."""
+    """Reads an export under the warehouse's table names. ``run_time`` is that of the run which comes next."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = Folder(spark, folder).path
-        tables = {
-            table: Table(SCHEMAS[table].json(), {f"{self.folder}/{table.partition('.')[2]}.parquet": None})
-            for table in (FILE_LOG, WATERMARKS, *(feed.bronze_table for feed in FEEDS))
-        }
+        root = Folder(spark, folder)
+        self.folder = root.path
+        stated = root.read_text(_RUN_TIME_FILE).strip() if root.holds(_RUN_TIME_FILE) else None
+        self.run_time = datetime.fromisoformat(stated) if stated else DEFAULT_RUN_TIME
+        tables = {table: Table(SCHEMAS[table].json(), {_path(self.folder, table): None}) for table in _TABLES}
         super().__init__(spark, 0, tables, {})
 
     def landing_files(self) -> DataFrame:
-        return self.spark.read.schema(LANDING_FILES).parquet(literal_path(f"{self.folder}/landing_files.parquet"))
+        return self.spark.read.schema(LANDING_FILES).parquet(literal_path(_path(self.folder, "landing_files")))
+
+
+def write_export(snapshot: Snapshot, landing_dir: str, export_dir: str, run_time: datetime) -> Export:
+    """Copy a warehouse's raw state and its landing folders into a new export for the run at ``run_time``."""
+    spark = snapshot.spark
+    folder = Folder(spark, export_dir)
+    tables = {table: snapshot.read(table) for table in _TABLES}
+    tables["landing_files"] = Landing(spark, landing_dir).contents().select(LANDING_FILES.names)
+    concurrently(spark, lambda table: tables[table].write.parquet(_path(folder.path, table)), tables)
+    folder.create_text(_RUN_TIME_FILE, run_time.isoformat())
+    return Export(spark, export_dir)
 
 
 def unpack_landing(landing_files: DataFrame, landing_dir: str) -> None:
@@ -64,3 +79,7 @@ def unpack_landing(landing_files: DataFrame, landing_dir: str) -> None:
     contained = landing_files.where("NOT arrays_overlap(split(file_path, '/'), array('', '.', '..'))")
     spread = contained.select("file_path", "file_content").hint("rebalance")
     spread.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+
+
+def _path(export_dir: str, table: str) -> str:
+    return f"{export_dir}/{table.rpartition('.')[2]}.parquet"

@@ -52,6 +52,10 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._fs.mkdirs(self._child(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

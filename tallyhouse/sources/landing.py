@@ -16,6 +16,7 @@ from tallyhouse.sources.files import Folder, estimated_bytes, file_uris, literal
 LOADED = "SUCCESS"
 FILE_IDENTITY = ("source_system", "table_name", "file_name")
 
+_BYTES_PER_TASK = 128 * 2**20
 # Everything up to the next line feed outside quotes.
 _MULTILINE_RECORD = r'((?:[^"\n]++|"[^"]*+"|")*+)\n'
 
@@ -43,11 +44,19 @@ class Landing:
 
     def filled_files(self) -> DataFrame:
         """The ``uri`` of each file that has any bytes. Spark's scans and streams never show the others."""
-        listed = self.spark.read.format("binaryFile").load(self._folders, recursiveFileLookup=True)
-        return listed.selectExpr("_metadata.file_path AS uri").coalesce(self.spark.sparkContext.defaultParallelism)
+        return self.packed(self._whole_files().selectExpr("_metadata.file_path AS uri"))
 
-    def total_bytes(self) -> int:
-        return estimated_bytes(self._text)
+    def contents(self) -> DataFrame:
+        """:meth:`files` with each one's ``file_content`` and ``modified_at``, which for an empty one is the present."""
+        filled = self._whole_files().selectExpr("_metadata.file_path AS uri", "modificationTime", "content")
+        modified_at = "convert_timezone(current_timezone(), 'UTC', coalesce(modificationTime, now())) AS modified_at"
+        files = self.files().join(self.packed(filled), "uri", "left")
+        return files.selectExpr("file_path", modified_at, "coalesce(string(content), '') AS file_content")
+
+    def packed(self, scan: DataFrame) -> DataFrame:
+        """A scan of these files in tasks of full size. Spark would start one per few dozen files, however small."""
+        full_tasks = estimated_bytes(self._text) // _BYTES_PER_TASK
+        return scan.coalesce(max(full_tasks, self.spark.sparkContext.defaultParallelism))
 
     def lines(self, uris: Collection[str], multiline: bool = False) -> DataFrame:
         """The lines of the given files. No other file is opened.
@@ -67,6 +76,9 @@ class Landing:
                           array('', value))"""
         return files.selectExpr(*place, f"posexplode({records}) AS (position, line)")
 
+    def _whole_files(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self._folders, recursiveFileLookup=True)
+
 
 def assign_feeds(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add ``file_name``, and the ``source_system`` and ``table_name`` of the feed that claims the file."""

@@ -1,10 +1,10 @@
--- Every record of every feed file, with its unquoted fields and its fault.
+-- Every record of every feed file, with its unquoted fields, its fault and the column that has it.
 WITH files AS (
-    SELECT file_path, field_types, split(regexp_replace(file_content, '\n\z', ''), chr(10)) AS lines
+    SELECT file_path, field_types, field_names, split(regexp_replace(file_content, '\n\z', ''), chr(10)) AS lines
     FROM ${assigned_files}
     WHERE table_name IS NOT NULL
 ), records AS (
-    SELECT file_path, field_types, generate_subscripts(lines, 1) AS line_number,
+    SELECT file_path, field_types, field_names, generate_subscripts(lines, 1) AS line_number,
            ',' || regexp_replace(unnest(lines), '\r\z', '') AS line
     FROM files
 ), parsed AS (
@@ -12,11 +12,10 @@ WITH files AS (
                FOR field IN regexp_extract_all(line, ',("([^"]|"")*"|[^",]*)')] AS fields
     FROM records
     WHERE line_number > 1
-)
-SELECT file_path, line_number, fields,
-       CASE
-           WHEN NOT regexp_full_match(line, '(,("([^"]|"")*"|[^",]*))+') OR len(fields) != len(field_types) THEN 'shape'
-           WHEN false IN [
+), checked AS (
+    SELECT *,
+           regexp_full_match(line, '(,("([^"]|"")*"|[^",]*))+') AND len(fields) = len(field_types) AS well_formed,
+           list_position([
                CASE field_types[i]
                    WHEN 'I' THEN regexp_full_match(field, ' *[+-]?\d+ *') AND try_cast(field AS INT) IS NOT NULL
                    WHEN 'B' THEN regexp_full_match(field, ' *[+-]?\d+ *') AND try_cast(field AS BIGINT) IS NOT NULL
@@ -25,7 +24,11 @@ SELECT file_path, line_number, fields,
                    WHEN 'S' THEN regexp_full_match(field, ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *')
                        AND (year(try_cast(trim(field) AS TIMESTAMP)) > 0) IS TRUE
                END OR field IS NULL
-               FOR field, i IN fields] THEN 'type'
-           WHEN true IN [field_types[i] = 'T' AND length(field) > 50 FOR field, i IN fields] THEN 'length'
-       END AS fault
-FROM parsed
+               FOR field, i IN fields], false) AS mistyped,
+           list_position([field_types[i] = 'T' AND length(field) > 50 FOR field, i IN fields], true) AS overlong
+    FROM parsed
+)
+SELECT file_path, line_number, line[2:] AS record, fields,
+       CASE WHEN NOT well_formed THEN 'shape' WHEN mistyped > 0 THEN 'type' WHEN overlong > 0 THEN 'length' END AS fault,
+       if(well_formed, field_names[coalesce(mistyped, overlong)], NULL) AS faulty_column
+FROM checked

@@ -3,23 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse import Warehouse, build_session
+from tallyhouse import Warehouse
 from tests import hostile
-from tests.support import write_export
+from tests.support import start_session, write_export
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        # Far from UTC, so that anything which leans on the session's zone goes wrong here.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    """The session that all modules share, started anew only after one that needed other settings."""
+    return start_session()
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse import Warehouse
+from tallyhouse import Warehouse, build_session
 from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.schemas import FILE_LOG, SCHEMAS, WATERMARKS, bronze_schema
 from tallyhouse.session import local_table
@@ -29,6 +29,20 @@ EXPORTED = {
 }
 
 
+def start_session(further_settings: Mapping[str, str] | None = None) -> SparkSession:
+    usual = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        # Far from UTC, so that anything which leans on the session's zone goes wrong here.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("local[*]", {**usual, **(further_settings or {})})
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     records = [dict(zip(EXPORTED[name].fieldNames(), row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cube import cube_with_distinct_counts
 from tallyhouse.operators.dedup import keep_greatest
-from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tallyhouse.operators.itemsets import Baskets
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.near_match import within_one_edit
 from tallyhouse.operators.ordering import number_rows, rank_descending, with_preceding
@@ -131,10 +131,12 @@ def test_frequent_itemsets_are_exact_with_and_without_large_baskets(spark, chanc
         grown = {(*key, item): found & holders[item] for key, found in levels[-1].items() for item in holders if item > key[-1]}
         levels.append({key: found for key, found in grown.items() if len(found) >= 3})
 
-    items = spark.createDataFrame([(number, item) for item in holders for number in holders[item]], "basket int, item int")
-    pairs = frequent_pairs(items, 3).select("a", "b", "support", "support_a", "support_b")
+    lines = [(number, item) for item in holders for number in holders[item]]
+    prepared = Baskets(spark.createDataFrame(lines + lines[::3], "basket int, item int"))
+    assert prepared.count() == len(baskets)
+    pairs = prepared.frequent_pairs(3).select("a", "b", "support", "support_a", "support_b")
     assert bag(pairs) == bag((a, b, len(found), len(holders[a]), len(holders[b])) for (a, b), found in levels[1].items())
-    sets = Counter((tuple(row.members), row.support) for row in frequent_sets(items, 3, 4).collect())
+    sets = Counter((tuple(row.members), row.support) for row in prepared.frequent_sets(3, 4).collect())
     assert sets == Counter((key, len(found)) for key, found in (levels[2] | levels[3]).items())
 
 
