@@ -1,27 +1,37 @@
 """Tallyhouse: an incremental sales warehouse on PySpark."""
 
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.layers import open_layers
 from tallyhouse.loads.bronze import load_bronze
-from tallyhouse.loads.gold import load_gold
+from tallyhouse.loads.gold import create_gold_views, load_gold
+from tallyhouse.loads.maintenance import compact_table, obsolete_files
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.setup import adopt_export, create_tables
 from tallyhouse.loads.silver import load_silver, reload_silver
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import publish_all
-from tallyhouse.sources.export import Export
+from tallyhouse.sources.export import Export, write_export
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.arrivals import load_on_arrival
 
 __all__ = [
+    "FEEDS",
     "Export",
+    "Feed",
     "Warehouse",
     "adopt_export",
     "build_session",
+    "compact_table",
+    "create_gold_views",
     "create_tables",
     "load_bronze",
     "load_gold",
+    "load_on_arrival",
     "load_silver",
     "load_warehouse",
+    "obsolete_files",
     "open_layers",
     "publish_all",
     "reload_silver",
+    "write_export",
 ]

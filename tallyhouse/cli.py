@@ -11,15 +11,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.jobs import all_jobs
+from tallyhouse.jobs import all_jobs, parse_parameters
 from tallyhouse.loads.bronze import BronzeLoad, load_bronze
 from tallyhouse.loads.gold import load_gold
+from tallyhouse.loads.key_map import load_customer_keys
+from tallyhouse.loads.maintenance import compact_table, obsolete_files
 from tallyhouse.loads.run import load_warehouse, utc_now
 from tallyhouse.loads.setup import adopt_export, create_tables
 from tallyhouse.loads.silver import load_silver, reload_silver
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import publish_all
-from tallyhouse.sources.export import Export
+from tallyhouse.sources.export import Export, write_export
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.arrivals import load_on_arrival
 
@@ -38,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def run(args: Arguments) -> int:
     """Load new files into bronze, merge silver and refresh gold."""
-    return _report_rejected(load_warehouse(_warehouse(args), args.landing, args.run_time, args.strict).bronze)
+    result = load_warehouse(_warehouse(args), args.landing, args.run_time, args.strict, strict_dates=args.strict_dates)
+    return _report_rejected(result.bronze)
 
 
 def bronze(args: Arguments) -> int:
@@ -50,17 +53,12 @@ def bronze(args: Arguments) -> int:
 
 def silver(args: Arguments) -> None:
     """Merge the bronze rows behind the watermarks into silver."""
-    load_silver(_warehouse(args), args.run_time, strict_dates=args.strict_dates)
-
-
-def rebuild(args: Arguments) -> None:
-    """Recreate silver from all of bronze."""
-    reload_silver(_warehouse(args), args.run_time, strict_dates=args.strict_dates)
+    load_silver(_existing_warehouse(args), args.run_time, strict_dates=args.strict_dates)
 
 
 def gold(args: Arguments) -> None:
     """Refresh the star schema from silver."""
-    load_gold(_warehouse(args))
+    load_gold(_existing_warehouse(args))
 
 
 def watch(args: Arguments) -> None:
@@ -68,22 +66,31 @@ def watch(args: Arguments) -> None:
     load_on_arrival(_warehouse(args), args.landing, args.every).awaitTermination()
 
 
-def adopt(args: Arguments) -> None:
-    """Start a warehouse from an export of an existing one."""
-    warehouse = _warehouse(args)
-    adopt_export(warehouse, Export(warehouse.spark, args.export), args.run_time.date())
+def rebuild(args: Arguments) -> None:
+    """Recreate silver from all of bronze."""
+    reload_silver(_existing_warehouse(args), args.run_time, strict_dates=args.strict_dates)
+
+
+def keys(args: Arguments) -> None:
+    """Give new customers their lasting keys."""
+    load_customer_keys(_existing_warehouse(args), args.run_time)
 
 
 def sql(args: Arguments) -> None:
     """Run a query over the warehouse's tables by name."""
-    warehouse = _warehouse(args)
+    warehouse = _existing_warehouse(args)
     publish_all(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
 def job(args: Arguments) -> None:
     """Run a report, check, audit, model or rehearsal."""
-    _deliver(all_jobs()[args.name](build_session(), args.location), args)
+    function = all_jobs()[args.name]
+    try:
+        parameters = parse_parameters(function, args.set)
+    except ValueError as error:
+        sys.exit(f"{args.name}: {error}")
+    _deliver(function(build_session(), args.location, **parameters), args)
 
 
 def jobs(_: Arguments) -> None:
@@ -92,6 +99,30 @@ def jobs(_: Arguments) -> None:
         print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def export(args: Arguments) -> None:
+    """Copy the raw state of a warehouse into a new export."""
+    write_export(_existing_warehouse(args).snapshot(), args.landing, args.export, args.run_time)
+
+
+def adopt(args: Arguments) -> None:
+    """Start a warehouse from an export of an existing one."""
+    warehouse = _warehouse(args)
+    adopt_export(warehouse, Export(warehouse.spark, args.export), args.run_time.date())
+
+
+def compact(args: Arguments) -> None:
+    """Rewrite the small files of every table as few larger ones."""
+    warehouse = _existing_warehouse(args)
+    for table in warehouse.snapshot().tables:
+        compact_table(warehouse, table)
+    publish_all(warehouse)
+
+
+def obsolete(args: Arguments) -> None:
+    """List the files that recent commits no longer use."""
+    _deliver(obsolete_files(_existing_warehouse(args)), args)
+
+
 def _parser() -> argparse.ArgumentParser:
     options = {
         "warehouse": {"help": "root folder of the warehouse"},
@@ -104,20 +135,25 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"help": "hold back a whole feed if one of its files is invalid", "action": "store_true"},
         "--strict-dates": {"help": "fail on an impossible sales date instead of storing null", "action": "store_true"},
         "--every": {"help": "keep watching at this interval, such as '5 minutes'; by default stop when caught up"},
+        "--set": {"help": "a parameter of the job", "metavar": "NAME=VALUE", "action": "append", "default": []},
         "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
         "--rows": {"help": "how many rows to show", "type": int, "default": 50},
     }
     commands: dict[Callable, list[str]] = {
-        run: ["warehouse", "landing", "--run-time", "--strict"],
+        run: ["warehouse", "landing", "--run-time", "--strict", "--strict-dates"],
         bronze: ["warehouse", "landing", "--run-time", "--strict"],
         silver: ["warehouse", "--run-time", "--strict-dates"],
-        rebuild: ["warehouse", "--run-time", "--strict-dates"],
         gold: ["warehouse"],
         watch: ["warehouse", "landing", "--every"],
-        adopt: ["warehouse", "export", "--run-time"],
+        rebuild: ["warehouse", "--run-time", "--strict-dates"],
+        keys: ["warehouse", "--run-time"],
         sql: ["warehouse", "statement", "--output", "--rows"],
-        job: ["name", "location", "--output", "--rows"],
+        job: ["name", "location", "--set", "--output", "--rows"],
         jobs: [],
+        export: ["warehouse", "landing", "export", "--run-time"],
+        adopt: ["warehouse", "export", "--run-time"],
+        compact: ["warehouse"],
+        obsolete: ["warehouse", "--output", "--rows"],
     }
     parser = argparse.ArgumentParser(prog="tallyhouse", description="An incremental sales warehouse on PySpark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -138,6 +174,14 @@ def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _existing_warehouse(args: Arguments) -> Warehouse:
+    """For commands that must not take a mistyped path for an empty warehouse."""
+    warehouse = _warehouse(args)
+    if not warehouse.exists():
+        sys.exit(f"{args.warehouse} holds no warehouse")
+    return warehouse
+
+
 def _report_rejected(load: BronzeLoad) -> int:
     for file in load.rejected.toLocalIterator():
         print(f"rejected {file.file_path}: {file.fault} fault in line {file.first_bad_line}", file=sys.stderr)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,18 @@ def needs_export(job: Job) -> bool:
     return _input_of(job) == "export_dir"
 
 
+def parse_parameters(job: Job, settings: Iterable[str]) -> dict[str, object]:
+    """Turn texts such as ``top=5`` or ``cutoff=2024-07-01`` into keyword arguments, typed like the job's defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    types = {each.name: type(each.default) for each in parameters if each.default is not each.empty}
+    parsed = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in types:
+            raise ValueError(f"no parameter {name!r}; it has {', '.join(types) or 'none'}")
+        parsed[name] = date.fromisoformat(text) if types[name] is date else types[name](text)
+    return parsed
+
+
 def _input_of(function: Callable) -> str | None:
     first, second, *_ = [*inspect.signature(function).parameters, None, None]
     return second if first == "spark" else None

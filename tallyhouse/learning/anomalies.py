@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import open_layers
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import Lookup, broadcast_if_small, look_up, splittable
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.reports.measures import PURCHASE
@@ -22,6 +20,9 @@ _PRICE_SPREAD = 0.25
 _MIN_QUANTITY_SPREAD = 0.25
 
 _ASPECTS = ("product", "quantity", "price")
+_ORDER = ("order_number", "customer_id")
+#: What habits are made of: lines, lines with a quantity, and the sum and sum of squares of its logarithm.
+_HABITS = ("lines", "sized", "sizes", "squares")
 
 
 def learn_order_anomalies(spark: SparkSession, location: str) -> DataFrame:
@@ -42,46 +43,44 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
     the same; and at its price, given the product's median price. An order is left out of the
     habits by which it is judged, or a large odd order would make itself look usual.
     """
-    lines = materialize(
-        lines.selectExpr(
-            "customer_id",
-            "order_number",
-            "order_date",
-            "product_number",
-            "sales_amount",
-            "price",
-            "coalesce(category_id, '') AS category_id",
-            "month(order_date) AS season",
-            "signum(quantity) * log1p(abs(double(quantity))) AS size",
-        )
-    )
-    line_score = " + ".join(f"{aspect}_score" for aspect in _ASPECTS)
-    parts = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS reason)" for aspect in _ASPECTS)
+    score = " + ".join(f"{aspect}_score" for aspect in _ASPECTS)
+    reasons = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS reason)" for aspect in _ASPECTS)
     orders = (
-        _with_surprises(lines)
-        .groupBy("order_number", "customer_id")
+        _judged_by_habits(_order_parts(lines))
+        .groupBy(*_ORDER)
         .agg(
             F.expr("min(order_date) AS order_date"),
             F.expr("sum(lines) AS line_count"),
             F.expr("sum(sales_amount) AS total_sales"),
             *[F.expr(f"round(max({aspect}_score), 6) AS {aspect}_score") for aspect in _ASPECTS],
-            F.expr(f"max(struct({line_score}, product_number)).product_number AS product_number"),
+            F.expr(f"max(struct({score}, product_number)).product_number AS product_number"),
         )
-        .withColumns({"anomaly_score": F.expr(line_score), "main_reason": F.expr(f"greatest({parts}).reason")})
+        .withColumns({"anomaly_score": F.expr(score), "main_reason": F.expr(f"greatest({reasons}).reason")})
     )
-    return number_rows(orders, [F.desc("anomaly_score"), "order_number", "customer_id"], "position")
+    return number_rows(orders, [F.desc("anomaly_score"), *_ORDER], "position")
 
 
-def _with_surprises(lines: DataFrame) -> DataFrame:
-    """One row per order and category, with the three surprises of its lines."""
-    price_ratio = "(signum(price) * log1p(abs(double(price))) - log1p(usual_price))"
-    parts = materialize(
-        lines.join(splittable(_median_prices(lines)), "product_number", "left")
-        .withColumn("price_score", F.expr(f"coalesce(pow({price_ratio} / {_PRICE_SPREAD}, 2) / 2, 0)"))
-        .groupBy("customer_id", "order_number", "category_id")
+def _order_parts(lines: DataFrame) -> DataFrame:
+    """One row per order and category, with its share of the habits and the surprise at its prices."""
+    lines = materialize(
+        lines.select(
+            *_ORDER,
+            "order_date",
+            "product_number",
+            "sales_amount",
+            "price",
+            F.expr("coalesce(category_id, '') AS category_id"),
+            _signed_log("quantity").alias("size"),
+        )
+    )
+    price_deviation = (_signed_log("price") - _signed_log("usual_price")) / _PRICE_SPREAD
+    return materialize(
+        look_up(lines, "product_number", _median_prices(lines))
+        .withColumn("price_score", F.zeroifnull(price_deviation**2 / 2))
+        .groupBy(*_ORDER, "category_id")
         .agg(
             F.expr("min(order_date) AS order_date"),
-            F.expr("min(season) AS season"),
+            F.expr("month(min(order_date)) AS season"),
             F.expr("sum(sales_amount) AS sales_amount"),
             F.expr("count(*) AS lines"),
             F.expr("count(size) AS sized"),
@@ -93,33 +92,44 @@ def _with_surprises(lines: DataFrame) -> DataFrame:
             F.expr("max(struct(price_score, size, product_number)).product_number AS product_number"),
         )
     )
-    of_order = Window.partitionBy("customer_id", "order_number")
+
+
+def _judged_by_habits(parts: DataFrame) -> DataFrame:
+    """Add the surprise at each part's category and at its quantities."""
+    seasons = materialize(_habits(parts, "season", "all"))
     judged = (
-        parts.withColumns({f"order_{name}": F.sum(name).over(of_order) for name in ("lines", "sized", "sizes")})
-        .join(_habits(parts, "customer_id", "own"), ["customer_id", "category_id"])
-        .join(_habits(parts, "season", "all"), ["season", "category_id"])
+        parts.join(splittable(_habits(parts, "customer_id", "own")), ["customer_id", "category_id"])
+        .withColumns({f"order_{name}": F.sum(name).over(Window.partitionBy(*_ORDER)) for name in _HABITS})
+        .join(broadcast_if_small(seasons, seasons.count()), ["season", "category_id"])
     )
-    share = _blend("own_in_category - lines", "own_lines - order_lines", "all_in_category / all_lines")
-    usual_size = _blend("own_sizes - order_sizes", "own_sized - order_sized", "try_divide(all_sizes, all_sized)")
-    variance = f"greatest(try_divide(all_squares, all_sized) - pow(try_divide(all_sizes, all_sized), 2), {_MIN_QUANTITY_SPREAD**2})"
+    seasonal_size = F.try_divide("all_sizes", "all_sized")
+    variance = F.greatest(F.try_divide("all_squares", "all_sized") - seasonal_size**2, F.lit(_MIN_QUANTITY_SPREAD**2))
+    usual_size = _blend("own_sizes - order_sizes", "own_sized - order_sized", seasonal_size)
     deviation = F.greatest(F.col("greatest_size") - usual_size, usual_size - F.col("least_size"))
+    share = _blend("own_in_category - lines", "own_lines - order_lines", F.expr("all_in_category / all_lines"))
     return judged.withColumns(
-        {"product_score": -F.log(share), "quantity_score": F.zeroifnull(F.pow(deviation, 2) / F.expr(f"2 * {variance}"))}
+        {"product_score": -F.log(share), "quantity_score": F.zeroifnull(deviation**2 / (2 * variance))}
     )
 
 
 def _habits(parts: DataFrame, key: str, prefix: str) -> DataFrame:
     """Per key and category: the lines in the category, and the key's sums over all categories."""
-    sums: Sequence[str] = ("lines", "sized", "sizes", "squares")
-    by_category = parts.groupBy(key, "category_id").agg(*[F.sum(name).alias(name) for name in sums])
-    overall = [F.sum(name).over(Window.partitionBy(key)).alias(f"{prefix}_{name}") for name in sums]
-    return splittable(by_category.select(key, "category_id", F.col("lines").alias(f"{prefix}_in_category"), *overall))
+    by_category = parts.groupBy(key, "category_id").agg(*[F.sum(name).alias(name) for name in _HABITS])
+    overall = [F.sum(name).over(Window.partitionBy(key)).alias(f"{prefix}_{name}") for name in _HABITS]
+    return by_category.select(key, "category_id", F.col("lines").alias(f"{prefix}_in_category"), *overall)
+
+
+def _blend(own_sum: str, own_count: str, seasonal_mean: Column) -> Column:
+    return (F.expr(own_sum) + _PRIOR_LINES * seasonal_mean) / (F.expr(own_count) + _PRIOR_LINES)
 
 
-def _blend(own_sum: str, own_count: str, seasonal_mean: str) -> Column:
-    return F.expr(f"({own_sum} + {_PRIOR_LINES} * {seasonal_mean}) / ({own_count} + {_PRIOR_LINES})")
+def _median_prices(lines: DataFrame) -> Lookup:
+    prices = lines.where("price > 0").groupBy("product_number", "price").count()
+    middles = mark_middle(prices, ["product_number"], "price", "count")
+    medians = materialize(middles.groupBy("product_number").agg(F.avg("middle").alias("usual_price")))
+    return Lookup(medians, "product_number", medians.count())
 
 
-def _median_prices(lines: DataFrame) -> DataFrame:
-    prices = mark_middle(lines.where("price > 0").groupBy("product_number", "price").count(), ["product_number"], "price", "count")
-    return prices.groupBy("product_number").agg(F.avg("middle").alias("usual_price"))
+def _signed_log(column: str) -> Column:
+    """A logarithmic scale that also has room for zero and negative values."""
+    return F.expr(f"signum({column}) * log1p(abs(double({column})))")

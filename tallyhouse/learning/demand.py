@@ -26,7 +26,8 @@ def learn_demand_forecast(
 ) -> DataFrame:
     """Forecast and actual units per category for ``months`` months from ``first_month``."""
     sales = open_layers(spark, location).star.product_sales("category", "order_date", "quantity")
-    return forecast_demand(sales.where(all_present(["category", "order_date"])).where("quantity > 0"), first_month, months)
+    demand = sales.where(all_present(["category", "order_date"])).where("quantity > 0")
+    return forecast_demand(demand, first_month, months)
 
 
 def forecast_demand(sales: DataFrame, first_month: date, months: int) -> DataFrame:
@@ -51,10 +52,11 @@ def forecast_demand(sales: DataFrame, first_month: date, months: int) -> DataFra
         F.expr(f"sum(if(month >= {-_RECENT_MONTHS}, units, 0)) / least({_RECENT_MONTHS}, -min(month)) AS recent"),
     )
     series = monthly.groupBy("category").agg(F.expr("map_from_entries(collect_list(struct(month, units))) AS units"))
+    overall_growth = trends.selectExpr("coalesce(try_divide(sum(this_year), sum(last_year)), 1)")
     growth = f"(this_year + {_POOLING_UNITS} * overall) / (last_year + {_POOLING_UNITS})"
     grown = "coalesce(units[month - 12 * years], 0) * pow(growth, years)"
     return (
-        trends.withColumn("overall", trends.selectExpr("coalesce(try_divide(sum(this_year), sum(last_year)), 1)").scalar())
+        trends.withColumn("overall", overall_growth.scalar())
         .withColumn("growth", F.expr(f"least(greatest({growth}, 1 / {_MAX_GROWTH}D), {_MAX_GROWTH}D)"))
         .join(series, "category")
         .withColumn("month", F.expr(f"explode(sequence(0, {months - 1:d}))"))

@@ -28,16 +28,17 @@ def load_warehouse(
     run_time: datetime | None = None,
     strict: bool = False,
     allow_backdated: bool = False,
+    strict_dates: bool = False,
 ) -> Run:
     """Load new files into bronze, merge the deltas into silver and refresh gold.
 
     Each layer commits on its own and skips what is done, so after a stop at any point the run is
     started again and ends as if it had not stopped. ``run_time`` defaults to now; the other
-    options are those of :func:`load_bronze`.
+    options are those of :func:`load_bronze` and :func:`load_silver`.
     """
     run_time = run_time or utc_now()
     create_tables(warehouse, run_time)
     bronze = load_bronze(warehouse, landing_dir, run_time, strict=strict, allow_backdated=allow_backdated)
-    silver = load_silver(warehouse, run_time)
+    silver = load_silver(warehouse, run_time, strict_dates=strict_dates)
     load_gold(warehouse)
     return Run(bronze, silver)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import all_present, salt
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import Lookup, look_up
 
 _SHARDS_PER_DAY = 64
 # The years 1 to 9999 have fewer than 2**22 days.
@@ -37,20 +37,24 @@ def close_versions(
     )
 
 
-def join_as_of(events: DataFrame, versions: DataFrame, key: str, day: str, start: str) -> DataFrame:
+def join_as_of(
+    events: DataFrame, versions: Lookup, day: str, start: str, similar_rows: DataFrame | None = None
+) -> DataFrame:
     """Give each event the columns of its key's last version that started by its ``day``, or nulls.
 
     Of versions that start on the same day, the greatest by the other columns in order counts.
 
     A range join would test every event against every version of its key, and shuffle the events
-    again to pick one. Here a key's versions become one sorted timeline, which the calendar bounds.
-    That makes it a many-to-one equi-join, after which each event bisects its timeline.
+    again to pick one. Here a key's versions become one sorted timeline, with at most one entry per
+    calendar day. That makes it a plain :func:`look_up`, after which each event bisects its timeline.
     """
-    version = F.struct(start, *[column for column in versions.columns if column not in (key, start)])
-    daily = versions.where(all_present([key, start])).groupBy(key, start).agg(F.max(version).alias("version"))
+    key = versions.key
+    version = F.struct(start, *[column for column in versions.rows.columns if column not in (key, start)])
+    daily = versions.rows.where(all_present([key, start])).groupBy(key, start).agg(F.max(version).alias("version"))
     timelines = daily.groupBy(key).agg(F.sort_array(F.collect_list("version")).alias("_timeline"))
-    search = events.join(splittable(timelines), key, "left").withColumn("_at", F.lit(-1))
+    search = look_up(events, key, versions._replace(rows=timelines), similar_rows).withColumn("_at", F.lit(-1))
     # Unrolled, because a lambda over the array would leave generated code and copy it for each row.
     for step in (2**bit for bit in reversed(range(_CALENDAR_BITS))):
-        search = search.withColumn("_at", F.expr(f"if(get(_timeline, _at + {step}).{start} <= {day}, _at + {step}, _at)"))
+        further = f"_at + {step}"
+        search = search.withColumn("_at", F.expr(f"if(get(_timeline, {further}).{start} <= {day}, {further}, _at)"))
     return search.withColumn("_version", F.expr("get(_timeline, _at)")).select(*events.columns, "_version.*")

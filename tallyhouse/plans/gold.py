@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import preferred_gender
 from tallyhouse.functions.common import all_present
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import Lookup, look_up, splittable
 from tallyhouse.operators.ordering import number_rows
 
 # Business names of the gold columns, in table order, and the silver column behind each.
@@ -52,17 +51,16 @@ LINE_COLUMNS = {
 FACT_GRAIN = ("order_number", "product_key")
 
 
-def integrate_customers(customers: DataFrame, *erp_tables: DataFrame) -> DataFrame:
-    """CRM customers with what the ERP tables hold for their number.
+def integrate_customers(
+    customers: DataFrame, erp_tables: Sequence[Lookup], similar_rows: DataFrame | None = None
+) -> DataFrame:
+    """CRM customers with what the ERP tables hold for their number, which many of them may share.
 
     ``erp_tables`` are silver demographics, locations or both; the columns of one that is left out
-    are left out too. They are put together first, so that customers, many of whom may share a
-    number, go through a single join that Spark can split.
+    are left out too. ``similar_rows`` is as for :func:`look_up`.
     """
-    if erp_tables:
-        numbered = [table.where("cid IS NOT NULL") for table in erp_tables]
-        erp = reduce(lambda one, other: one.join(other, "cid", "full"), numbered)
-        customers = customers.join(splittable(erp), F.expr("cst_key = cid"), "left")
+    for erp in erp_tables:
+        customers = look_up(customers, "cst_key", erp, similar_rows).drop(erp.key)
     if "gen" in customers.columns:
         customers = customers.withColumn("gen", preferred_gender("cst_gndr", "gen"))
     return _business_names(customers, CUSTOMER_COLUMNS)

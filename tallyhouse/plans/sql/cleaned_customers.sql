@@ -2,7 +2,8 @@
 SELECT batch, cst_id, cst_key,
        trim(cst_firstname, ' ') AS cst_firstname,
        trim(cst_lastname, ' ') AS cst_lastname,
-       coalesce(MAP {'s': 'Single', 'm': 'Married'}[lower(trim(cst_material_status, ' '))], 'n/a') AS cst_material_status,
+       coalesce(MAP {'s': 'Single', 'm': 'Married'}[lower(trim(cst_material_status, ' '))], 'n/a')
+           AS cst_material_status,
        coalesce(MAP {'f': 'Female', 'm': 'Male'}[lower(trim(cst_gndr, ' '))], 'n/a') AS cst_gndr,
        cst_create_date
 FROM (

@@ -4,7 +4,8 @@ SELECT batch, prd_id,
        prd_key[7:] AS prd_key,
        prd_nm,
        ifnull(prd_cost, 0) AS prd_cost,
-       coalesce(MAP {'m': 'Mountain', 'r': 'Road', 's': 'Other Sales', 't': 'Touring'}[lower(trim(prd_line, ' '))], 'n/a')
+       coalesce(MAP {'m': 'Mountain', 'r': 'Road', 's': 'Other Sales', 't': 'Touring'}[lower(trim(prd_line, ' '))],
+       'n/a')
            AS prd_line,
        prd_start_dt::DATE AS prd_start_dt
 FROM (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,6 +147,7 @@ class LiveStar(Star):
     customer = "customer_id"
     product = "product_number"
 
+    _COLUMNS = {product: SCHEMAS[DIM_PRODUCTS].names, customer: SCHEMAS[DIM_CUSTOMERS].names}
     #: What sales call the keys by which they name a dimension's rows, known to it or not.
     _REFERENCES = {customer: "ordering_customer", product: "ordered_product"}
     #: The dimension columns that come from a further silver table.
@@ -156,31 +157,23 @@ class LiveStar(Star):
     def __init__(self, source: SilverTables):
         self.spark = source.spark
         self._source = source
+        self._underlying = cache(source.underlying)
+        self._max_rows = cache(lambda feed: self._underlying(feed).count())
         self._numbered: dict[str, DataFrame] = {}
 
-    @cached_property
+    @property
     def max_customers(self) -> int:
-        return self._source.underlying(CUSTOMERS).count()
+        return self._max_rows(CUSTOMERS)
 
-    @cached_property
+    @property
     def max_products(self) -> int:
-        return self._source.underlying(PRODUCTS).count()
+        return self._max_rows(PRODUCTS)
 
     def customers(self, *columns: str) -> DataFrame:
-        def integrate() -> DataFrame:
-            feeds = [feed for feed, given in self._ERP_COLUMNS.items() if _among(columns, given)]
-            erp_tables = [self._source.silver(feed, keyed=True) for feed in feeds]
-            return gold.integrate_customers(self._source.silver(CUSTOMERS), *erp_tables)
-
-        return self._dimension(columns, integrate, "customer_key", gold.number_customers)
+        return self._dimension(columns, self._integrated_customers, "customer_key", gold.number_customers)
 
     def products(self, *columns: str) -> DataFrame:
-        def current() -> DataFrame:
-            categorized = _among(columns, self._CATEGORY_COLUMNS)
-            categories = self._source.silver(CATEGORIES, keyed=True) if categorized else None
-            return gold.current_products(self._source.silver(PRODUCTS), categories)
-
-        return self._dimension(columns, current, "product_key", gold.number_products)
+        return self._dimension(columns, self._current_products, "product_key", gold.number_products)
 
     def sales(self, *columns: str) -> DataFrame:
         # The product is always looked up: a number that is current twice doubles its lines.
@@ -190,21 +183,30 @@ class LiveStar(Star):
         others = [other for other in self._keys_behind([self.product, *columns]) if other != key]
         return self._lines_with(others, columns).selectExpr(f"{self._REFERENCES[key]} AS {key}", *columns)
 
-    def _dimension(
-        self, columns: Sequence[str], build: Callable[[], DataFrame], key: str, number: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def _integrated_customers(self, columns: Sequence[str]) -> DataFrame:
+        def erp_table(feed: Feed) -> Lookup:
+            return Lookup(self._source.silver(feed, keyed=True), "cid", self._max_rows(feed))
+
+        wanted = [partial(erp_table, feed) for feed, given in self._ERP_COLUMNS.items() if _among(columns, given)]
+        customers, *erp_tables = side_by_side(self.spark, partial(self._source.silver, CUSTOMERS), *wanted)
+        return gold.integrate_customers(customers, erp_tables, self._underlying(CUSTOMERS))
+
+    def _current_products(self, columns: Sequence[str]) -> DataFrame:
+        categories = self._source.silver(CATEGORIES, keyed=True) if _among(columns, self._CATEGORY_COLUMNS) else None
+        return gold.current_products(self._source.silver(PRODUCTS), categories)
+
+    def _dimension(self, columns: Sequence[str], build: Callable, key: str, number: Callable) -> DataFrame:
         """Columns of a dimension. Once it has been numbered, those rows serve again if they have the columns."""
         rows = self._numbered.get(key)
         if rows is None or not set(columns) <= set(rows.columns):
-            rows = build()
+            rows = build(columns)
             if key in columns:
                 rows = self._numbered[key] = number(rows)
         return rows.selectExpr(*columns)
 
     def _keys_behind(self, columns: Sequence[str]) -> list[str]:
         """The business keys of the dimensions that any of the columns belong to."""
-        tables = {self.product: DIM_PRODUCTS, self.customer: DIM_CUSTOMERS}
-        return [key for key, table in tables.items() if _among(columns, SCHEMAS[table].names)]
+        return [key for key, of_dimension in self._COLUMNS.items() if _among(columns, of_dimension)]
 
     def _lines_with(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Sales lines with those ``columns`` that the dimensions of the given business keys have."""
@@ -215,7 +217,7 @@ class LiveStar(Star):
         lines, stored_lines, *lookups = side_by_side(
             self.spark,
             lambda: referring(self._source.silver(SALES)),
-            lambda: referring(self._source.underlying(SALES)),
+            lambda: referring(self._underlying(SALES)),
             *[partial(self._lookup, key, columns) for key in keys],
         )
         for lookup in lookups:
@@ -223,9 +225,10 @@ class LiveStar(Star):
         return lines
 
     def _lookup(self, key: str, columns: Sequence[str]) -> Lookup:
-        if key == self.product:
-            return Lookup(self.products(*_among([key, *columns], SCHEMAS[DIM_PRODUCTS].names)), key, self.max_products)
-        return Lookup(self.customers(*_among([key, *columns], SCHEMAS[DIM_CUSTOMERS].names)), key, self.max_customers)
+        dimension, feed = (self.products, PRODUCTS) if key == self.product else (self.customers, CUSTOMERS)
+        wanted = _among([key, *columns], self._COLUMNS[key])
+        rows, at_most = side_by_side(self.spark, partial(dimension, *wanted), partial(self._max_rows, feed))
+        return Lookup(rows, key, at_most)
 
 
 def _among(columns: Sequence[str], known: Collection[str]) -> list[str]:

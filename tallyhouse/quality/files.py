@@ -53,7 +53,8 @@ def audit_file_history(spark: SparkSession, location: str) -> DataFrame:
     """The file log, newest first, with the duration of each load."""
     log = open_layers(spark, location).snapshot.read(FILE_LOG)
     history = number_rows(log, [F.desc("started_at"), F.desc("log_id")], "position")
-    return history.withColumn("duration_micros", F.expr("bigint(CAST(completed_at - started_at AS DECIMAL(20, 6)) * 1000000)"))
+    seconds = F.expr("CAST(completed_at - started_at AS DECIMAL(20, 6))")
+    return history.withColumn("duration_micros", (seconds * 1_000_000).cast("bigint"))
 
 
 def audit_log_reconciliation(spark: SparkSession, location: str) -> DataFrame:
@@ -105,8 +106,8 @@ def audit_duplicate_drops(spark: SparkSession, location: str) -> DataFrame:
     content = ["table_name", "row_count", "fingerprint"]
     originals = (
         files.groupBy(content)
-        .agg(F.expr("min_by(file_source, struct(loaded_at, file_source)) AS original_file"), F.expr("count(*) AS files"))
-        .where("files > 1")
+        .agg(F.expr("min_by(file_source, struct(loaded_at, file_source)) AS original_file"), F.count("*").alias("n"))
+        .where("n > 1")
     )
     copies = files.join(splittable(originals), content).where("file_source != original_file")
     return copies.select("table_name", "file_source", "original_file", "row_count")
@@ -117,7 +118,7 @@ def _bad_records_by_file(landing_files: DataFrame) -> DataFrame:
     lines = r"split(file_content, '\r?\n')"
     after_header = r"slice(lines, 2, greatest(size(lines) - if(endswith(file_content, '\n'), 2, 1), 0))"
     by_feed = [F.when(F.col("table_name") == feed.bronze_table, findings("records", feed)) for feed in FEEDS]
-    numbered = "transform(findings, (finding, index) -> struct(index + 2L AS line_number, finding, records[index] record))"
+    numbered = "transform(findings, (finding, i) -> struct(i + 2L AS line_number, finding, records[i] AS record))"
     return (
         assign_feeds(landing_files)
         .where("table_name IS NOT NULL")

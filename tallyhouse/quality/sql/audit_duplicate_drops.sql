@@ -5,7 +5,8 @@ WITH files AS (
     GROUP BY ALL
 )
 SELECT table_name, file_source,
-       first_value(file_source) OVER (PARTITION BY table_name, contents ORDER BY loaded_at, file_source) AS original_file,
+       first_value(file_source) OVER (PARTITION BY table_name, contents ORDER BY loaded_at, file_source)
+           AS original_file,
        row_count
 FROM files
 QUALIFY file_source != original_file

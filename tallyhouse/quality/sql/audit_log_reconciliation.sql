@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT 'bronze.' || name AS table_name, file_source AS file_name, count(*) AS stored_rows FROM ${bronze_rows} GROUP BY ALL
+    SELECT 'bronze.' || name AS table_name, file_source AS file_name, count(*) AS stored_rows
+    FROM ${bronze_rows} GROUP BY ALL
 ), logged AS (
     FROM file_processing_log log
     SEMI JOIN ${feed_list} feed ON table_name = 'bronze.' || name AND log.source_system = feed.source_system

@@ -1,4 +1,5 @@
-WITH delta AS (SELECT *, 0 AS batch FROM crm_sales_details), fact AS ${star}, stages (step, stage, row_count, amount) AS (
+WITH delta AS (SELECT *, 0 AS batch FROM crm_sales_details), fact AS ${star},
+    stages (step, stage, row_count, amount) AS (
     SELECT 1, 'bronze', count(*), sum(sls_sales) FROM crm_sales_details
     UNION ALL SELECT 2, 'deduplicated', count(*), sum(sls_sales) FROM ${deduplicated_sales}
     UNION ALL SELECT 3, 'silver', count(*), sum(sls_sales) FROM ${load_silver_sales}

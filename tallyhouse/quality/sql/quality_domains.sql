@@ -10,13 +10,15 @@ WITH customers AS ${gold_dim_customers}, products AS ${gold_dim_products}, cells
 ), rules (check_name, shortest, allowed) AS (
     VALUES ('first_name', 0, NULL), ('last_name', 0, NULL), ('country', 4, NULL), ('product_name', 0, NULL),
            ('marital_status', 0, ['Single', 'Married']), ('gender', 0, ['Female', 'Male']),
-           ('product_line', 0, ['Mountain', 'Road', 'Other Sales', 'Touring']), ('maintenance_required', 0, ['Yes', 'No'])
+           ('product_line', 0, ['Mountain', 'Road', 'Other Sales', 'Touring']),
+           ('maintenance_required', 0, ['Yes', 'No'])
 )
 SELECT check_name,
        count(cells.check_name) AS checked_rows,
        checked_rows - count(nullif(value, 'n/a')) AS unknown_rows,
        count(*) FILTER (value != 'n/a' AND (
-           value != trim(value, ' ' || chr(9) || chr(160)) OR length(value) < shortest OR NOT list_contains(allowed, value)
+           value != trim(value, ' ' || chr(9) || chr(160)) OR length(value) < shortest
+               OR NOT list_contains(allowed, value)
        )) AS violations
 FROM rules LEFT JOIN cells USING (check_name)
 GROUP BY check_name

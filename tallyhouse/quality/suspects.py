@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import PRODUCTS
 from tallyhouse.functions.common import all_present, ascii_upper
 from tallyhouse.layers import open_layers
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import Lookup, look_up
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.near_match import within_one_edit
 
@@ -83,14 +83,15 @@ def quality_product_versions(spark: SparkSession, location: str) -> DataFrame:
     day it started. One that ``doubles_sales`` is current next to another with the same number, so
     that the fact holds each of the number's lines more than once.
     """
-    versions = open_layers(spark, location).silver(PRODUCTS)
+    layers = open_layers(spark, location)
+    versions = layers.silver(PRODUCTS)
     doubled = versions.where("prd_end_dt IS NULL").groupBy("prd_key").count().where("count > 1")
     finding = """CASE
         WHEN prd_start_dt IS NULL THEN 'undated'
         WHEN prd_end_dt < prd_start_dt THEN 'never_valid'
         WHEN prd_end_dt IS NULL AND count > 1 THEN 'doubles_sales'
     END AS finding"""
-    judged = versions.join(splittable(doubled), "prd_key", "left").selectExpr(
+    judged = look_up(versions, "prd_key", Lookup(doubled, "prd_key", layers.underlying(PRODUCTS).count())).selectExpr(
         "prd_id AS product_id",
         "cat_id AS category_id",
         "prd_key AS product_number",

@@ -1,5 +1,6 @@
 SELECT attempt, table_name,
-       CASE WHEN attempt < due THEN 'failed' WHEN attempt = due AND valid_files > 0 THEN 'loaded' ELSE 'idle' END AS outcome,
+       CASE WHEN attempt < due THEN 'failed'
+           WHEN attempt = due AND valid_files > 0 THEN 'loaded' ELSE 'idle' END AS outcome,
        if(attempt = 1, invalid_files, 0) AS invalid_files,
        if(attempt = due, valid_files, 0) AS files_loaded,
        if(attempt = due, valid_records, 0) AS rows_loaded

@@ -13,6 +13,7 @@ WITH rebuilt AS (
 SELECT table_name,
        (SELECT count(*) FROM old_rows r WHERE r.table_name = t.table_name) AS rows_before,
        (SELECT count(*) FROM new_rows r WHERE r.table_name = t.table_name) AS rows_after,
-       (SELECT count(*) FROM (FROM old_rows EXCEPT ALL FROM new_rows) r WHERE r.table_name = t.table_name) AS rows_removed,
+       (SELECT count(*) FROM (FROM old_rows EXCEPT ALL FROM new_rows) r WHERE r.table_name = t.table_name)
+           AS rows_removed,
        (SELECT count(*) FROM (FROM new_rows EXCEPT ALL FROM old_rows) r WHERE r.table_name = t.table_name) AS rows_added
 FROM ${silver_watermarks} t

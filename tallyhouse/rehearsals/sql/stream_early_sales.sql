@@ -1,4 +1,5 @@
-SELECT sls_cust_id AS customer_id, count(*) AS early_rows, min(ingestion_timestamp) AS first_sale_at, customer_arrived_at,
+SELECT sls_cust_id AS customer_id, count(*) AS early_rows, min(ingestion_timestamp) AS first_sale_at,
+       customer_arrived_at,
        (customer_arrived_at::DATE - first_sale_at::DATE)::INT AS waited_days
 FROM crm_sales_details
 LEFT JOIN (SELECT cst_id, min(ingestion_timestamp) AS customer_arrived_at FROM crm_cust_info GROUP BY ALL)

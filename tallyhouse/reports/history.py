@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, PRODUCTS
+from tallyhouse.feeds import CUSTOMERS, PRODUCTS, SALES
 from tallyhouse.functions.common import is_blank
 from tallyhouse.layers import open_layers
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import Lookup, splittable
 from tallyhouse.operators.validity import join_as_of
+from tallyhouse.plans.gold import sales_lines
 from tallyhouse.session import materialize
 
 TRACKED_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr")
@@ -27,11 +28,11 @@ def gold_sales_at_version(spark: SparkSession, location: str) -> DataFrame:
     versions = (
         layers.silver(PRODUCTS)
         .where("prd_end_dt IS NULL OR prd_end_dt >= prd_start_dt")
-        .selectExpr(
-            "prd_key AS product_number", "prd_id AS product_id", "prd_start_dt AS version_start", "prd_cost AS unit_cost"
-        )
+        .select("prd_key", "prd_id", "prd_start_dt", "prd_cost")
+        .toDF("product_number", "product_id", "version_start", "unit_cost")
     )
-    return join_as_of(lines, versions, "product_number", "order_date", "version_start").selectExpr(
+    history = Lookup(versions, "product_number", at_most=layers.underlying(PRODUCTS).count())
+    return join_as_of(lines, history, "order_date", "version_start", sales_lines(layers.underlying(SALES))).selectExpr(
         *lines.columns,
         "product_id",
         "version_start",

@@ -112,7 +112,9 @@ def report_product_abc(spark: SparkSession, location: str) -> DataFrame:
     )
     best_first = [F.desc("total_sales"), "product_number"]
     ranked = with_preceding(sold, [], best_first, sums={"better_products": F.lit(1), "better_sales": "total_sales"})
-    classes = [F.when(F.expr(f"better_sales * 100BD < revenue * {limit}BD"), name) for name, limit in ABC_LIMITS.items()]
+    classes = [
+        F.when(F.expr(f"better_sales * 100BD < revenue * {percent}BD"), name) for name, percent in ABC_LIMITS.items()
+    ]
     return ranked.withColumn("revenue", ranked.agg(F.sum("total_sales")).scalar()).select(
         "product_number",
         "total_sales",

@@ -1,4 +1,5 @@
-SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_order_dt AS order_date, sls_sales AS sales_amount,
+SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_order_dt AS order_date,
+       sls_sales AS sales_amount,
        sls_quantity AS quantity, prd_id AS product_id, prd_start_dt AS version_start, prd_cost AS unit_cost,
        sls_sales - sls_quantity::BIGINT * prd_cost AS profit
 FROM (SELECT *, row_number() OVER () AS line FROM ${load_silver_sales})

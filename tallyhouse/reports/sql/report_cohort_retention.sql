@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month FROM ${purchases}
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    FROM ${purchases}
 )
 SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since, cohort_size,
        count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,

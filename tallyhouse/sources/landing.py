@@ -102,7 +102,7 @@ def waiting_files(files: DataFrame, file_log: DataFrame, feeds: Sequence[Feed] =
 
 
 def decide_files(files: DataFrame, file_log: DataFrame) -> DataFrame:
-    """Every file with its feed and a ``decision``: ``new`` or ``retry`` if it waits, else ``skipped`` or ``ignored``."""
+    """Every file with its feed and a ``decision``: ``ignored``, ``skipped``, or waiting as ``retry`` or ``new``."""
     attempts = file_log.groupBy(*FILE_IDENTITY).agg(F.expr(f"bool_or(status = '{LOADED}') AS loaded"))
     decision = F.expr(
         """CASE WHEN table_name IS NULL THEN 'ignored'

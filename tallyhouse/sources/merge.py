@@ -57,8 +57,8 @@ def merge_into(
         resent, _ = _split(change, table, hits)
         hits = _find(stored, resent.select(*related_by).union(source.select(*related_by)), related_by)
     affected, bystanders = _split(change, table, hits, cluster_by)
-    untouched = _paths_without(change, table, hits.files)
-    added = change.overwrite(table, clustered(combine(affected, source), cluster_by), keep=untouched)
+    change.retain(table, paths_without(change, table, hits.files))
+    added = change.append(table, clustered(combine(affected, source), cluster_by))
     if not bystanders.isEmpty():
         change.append(table, bystanders)
     return Rewrite(affected, added)
@@ -71,6 +71,14 @@ def clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
     return rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster").drop("_cluster")
 
 
+def paths_without(change: Change, table: str, files: Collection[str]) -> list[str]:
+    """The table's paths, less the given files. Only the folders that lose a file are listed file by file."""
+    losing = {*files, *map(posixpath.dirname, files)}
+    paths = change.paths(table)
+    listed = map(path_of, file_uris(change.read(table, [path for path in paths if path in losing])))
+    return [path for path in (*paths, *listed) if path not in losing]
+
+
 class _Hits(NamedTuple):
     """Stored rows, known by the ``digest`` of some columns: those digests, and how many rows each file holds."""
 
@@ -102,11 +110,3 @@ def _split(change: Change, table: str, hits: _Hits, cluster_by: Column | None =
     digests, is_hit = broadcast_if_small(hits.digests, found), hits.digest == F.col("_digest")
     others = clustered(rows.join(digests, is_hit, "left_anti"), None if fits_broadcast(digests, found) else cluster_by)
     return rows.join(digests, is_hit, "left_semi"), others
-
-
-def _paths_without(change: Change, table: str, files: Collection[str]) -> list[str]:
-    """The table's paths, less the given files. Only the folders that lose a file are listed file by file."""
-    losing = {*files, *map(posixpath.dirname, files)}
-    paths = change.paths(table)
-    listed = map(path_of, file_uris(change.read(table, [path for path in paths if path in losing])))
-    return [path for path in (*paths, *listed) if path not in losing]

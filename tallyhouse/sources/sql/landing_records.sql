@@ -29,6 +29,7 @@ WITH files AS (
     FROM parsed
 )
 SELECT file_path, line_number, line[2:] AS record, fields,
-       CASE WHEN NOT well_formed THEN 'shape' WHEN mistyped > 0 THEN 'type' WHEN overlong > 0 THEN 'length' END AS fault,
+       CASE WHEN NOT well_formed THEN 'shape' WHEN mistyped > 0 THEN 'type'
+           WHEN overlong > 0 THEN 'length' END AS fault,
        if(well_formed, field_names[coalesce(mistyped, overlong)], NULL) AS faulty_column
 FROM checked

@@ -9,6 +9,7 @@ leaves nothing to undo.
 from __future__ import annotations
 
 import json
+import posixpath
 import threading
 import uuid
 from bisect import bisect_left
@@ -33,7 +34,7 @@ class ConcurrentLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A manifest entry. ``parts`` maps folders or files to the load time of their rows, if they share one."""
+    """A manifest entry. ``parts`` maps folders or files to the latest load time of their rows, if it is known."""
 
     schema: str
     parts: dict[str, str | None] = field(default_factory=dict)
@@ -89,6 +90,7 @@ class Change(Snapshot):
         self.tables[table] = Table(schema.json(), dict.fromkeys(paths))
 
     def ensure(self, table: str, schema: StructType) -> None:
+        """Create the table, empty, unless it exists. A declared table has its declared schema."""
         if table not in self.tables:
             self.create(table, SCHEMAS.get(table, schema))
 
@@ -100,11 +102,17 @@ class Change(Snapshot):
         self.tables[table] = replace(self.tables[table], parts=parts)
         return self.read(table, [path])
 
-    def overwrite(self, table: str, rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-        """Make ``rows`` the table's content, next to its files in ``keep``. Returns them as stored."""
-        self.create(table, SCHEMAS.get(table, rows.schema), keep)
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's content, and return them as stored."""
+        self.create(table, SCHEMAS.get(table, rows.schema))
         return self.append(table, rows)
 
+    def retain(self, table: str, paths: Iterable[str]) -> None:
+        """Cut a table down to some of its folders and files. The others stay on disk for earlier snapshots."""
+        parts = self.tables[table].parts
+        kept = {path: parts.get(path) or parts.get(posixpath.dirname(path)) for path in paths}
+        self.tables[table] = replace(self.tables[table], parts=kept)
+
 
 class Warehouse:
     """The tables under one root folder.

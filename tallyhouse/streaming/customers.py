@@ -6,7 +6,7 @@ late. So each side is kept in a table, and a batch revisits only the customers t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -16,15 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, Feed
 from tallyhouse.functions.common import all_present
+from tallyhouse.operators.joins import Lookup, broadcast_if_small
 from tallyhouse.operators.tallies import union_all
 from tallyhouse.operators.upsert import replace_by_key
 from tallyhouse.plans.gold import integrate_customers
 from tallyhouse.plans.silver import MODELS
-from tallyhouse.schemas import bronze_schema
-from tallyhouse.session import concurrently
+from tallyhouse.schemas import DIM_CUSTOMERS, SCHEMAS, bronze_schema
+from tallyhouse.session import concurrently, materialize, side_by_side
 from tallyhouse.sources.merge import merge_into
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
-from tallyhouse.streaming.sink import start_once_per_batch
+from tallyhouse.streaming.sink import create_table, start_once_per_batch
 from tallyhouse.streaming.state import absorb
 
 LIVE_CUSTOMERS = "live.customers"
@@ -41,6 +42,7 @@ def maintain_customers(
     ``streams`` holds the bronze rows of the customer, demographics and location feeds. Birthdates
     are judged by ``as_of``, by default the day of each batch.
     """
+    create_table(warehouse, LIVE_CUSTOMERS, SCHEMAS[DIM_CUSTOMERS][1:])
     feeds = (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
     tagged = union_all(
         streams[feed].where(all_present(MODELS[feed].keys)).withColumn("feed", F.lit(feed.name)) for feed in feeds
@@ -48,15 +50,17 @@ def maintain_customers(
 
     def apply(change: Change, batch: DataFrame) -> None:
         def update(feed: Feed) -> tuple[DataFrame, DataFrame]:
+            """The feed's table after this batch, and the keys that the batch names."""
             model, table = MODELS[feed](as_of or datetime.now(UTC).date()), f"{LIVE_CUSTOMERS}_{feed.name}"
-            arrived = batch.where(f"feed = '{feed.name}'").select(bronze_schema(feed).fieldNames())
-            absorb(change, table, model, arrived)
-            return change.read(table).select(model.columns), model.clean(arrived).select(*model.keys)
-
-        (crm, new_ids), (demographics, born), (locations, moved) = concurrently(warehouse.spark, update, feeds)
-        relinked = crm.join(born.union(moved), F.expr("cst_key = cid"), "left_semi").select("cst_id")
-        changed = crm.join(new_ids.union(relinked), "cst_id", "left_semi")
-        records = integrate_customers(changed, demographics, locations)
+            arrived = batch.where(f"feed = '{feed.name}'").select(bronze_schema(feed).names)
+            _, rows = side_by_side(warehouse.spark, partial(absorb, change, table, model, arrived), arrived.count)
+            named = model.clean(arrived).select(*model.keys).distinct()
+            return change.read(table).select(model.columns), broadcast_if_small(named, rows)
+
+        (crm, new_ids), *erp = concurrently(warehouse.spark, update, feeds)
+        relinked = [crm.join(numbers, F.expr("cst_key = cid"), "left_semi") for _, numbers in erp]
+        changed = materialize(union_all([crm.join(new_ids, "cst_id", "left_semi"), *relinked]).distinct())
+        records = _integrate(changed, [table for table, _ in erp])
         merge_into(change, LIVE_CUSTOMERS, records, _CUSTOMER, partial(replace_by_key, keys=_CUSTOMER))
 
     return start_once_per_batch(warehouse, LIVE_CUSTOMERS, tagged, apply, every)
@@ -70,9 +74,9 @@ def maintain_customer_waits(
     ``live.customer_waits`` has a row per customer and load time, up to the arrival of the customer.
     That arrival can only move to an earlier time, so later sales are forgotten at once.
     """
-    events = sales.selectExpr("sls_cust_id AS customer_id", "ingestion_timestamp", "1L AS sales", "false AS arrived").union(
-        customers.selectExpr("cst_id", "ingestion_timestamp", "0L", "true")
-    )
+    sold = sales.selectExpr("sls_cust_id AS customer_id", "ingestion_timestamp", "1L AS sales", "false AS arrived")
+    events = sold.union(customers.selectExpr("cst_id", "ingestion_timestamp", "0L", "true"))
+    create_table(warehouse, CUSTOMER_WAITS, events.schema)
 
     def apply(change: Change, batch: DataFrame) -> None:
         merge_into(change, CUSTOMER_WAITS, _per_load(batch.where(all_present(_CUSTOMER))), _CUSTOMER, _until_arrival)
@@ -95,6 +99,14 @@ def early_sales(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def _integrate(customers: DataFrame, erp_tables: Sequence[DataFrame]) -> DataFrame:
+    """Integrate a few customers without shuffling the ERP rows of all the others."""
+    count = customers.count()
+    numbers = broadcast_if_small(customers.selectExpr("cst_key AS cid").distinct(), count)
+    theirs = [Lookup(table.join(numbers, "cid", "left_semi"), "cid", count) for table in erp_tables]
+    return materialize(integrate_customers(customers, theirs))
+
+
 def _per_load(events: DataFrame) -> DataFrame:
     return events.groupBy(*_CUSTOMER, "ingestion_timestamp").agg(
         F.sum("sales").alias("sales"), F.bool_or("arrived").alias("arrived")

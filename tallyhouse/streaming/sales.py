@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.feeds import BIGINT, DATE, schema_of
 from tallyhouse.functions.common import all_present, total
 from tallyhouse.operators.upsert import replace_by_key
 from tallyhouse.plans.silver import SALES_DATES, Sales
 from tallyhouse.session import materialize
 from tallyhouse.sources.merge import merge_into
 from tallyhouse.sources.warehouse import Change, Warehouse
-from tallyhouse.streaming.sink import start, start_once_per_batch
+from tallyhouse.streaming.sink import create_table, start, start_once_per_batch
 from tallyhouse.streaming.state import absorb
 
 DAILY_SALES = "live.daily_sales"
@@ -30,6 +31,7 @@ def maintain_daily_sales(warehouse: Warehouse, sales: DataFrame, every: str | No
     between the rows that each merge wrote and those it replaced, not summed up again.
     """
     measures = {"line_count": "1", "total_sales": "sls_sales", "total_quantity": "sls_quantity"}
+    create_table(warehouse, DAILY_SALES, schema_of(order_date=DATE, **dict.fromkeys(measures, BIGINT)))
 
     def contribution(lines: DataFrame, sign: str) -> DataFrame:
         signed = [f"{sign}bigint({value}) AS {name}" for name, value in measures.items()]
@@ -38,7 +40,6 @@ def maintain_daily_sales(warehouse: Warehouse, sales: DataFrame, every: str | No
     def apply(change: Change, batch: DataFrame) -> None:
         rewrite = absorb(change, _DAILY_SALES_LINES, Sales(), batch)
         differences = contribution(rewrite.added, "+").unionByName(contribution(rewrite.removed, "-"))
-        change.ensure(DAILY_SALES, differences.schema)
         days = change.read(DAILY_SALES).unionByName(differences).groupBy("order_date")
         change.overwrite(DAILY_SALES, days.agg(*[total(name).alias(name) for name in measures]).where("line_count > 0"))
 
@@ -58,6 +59,7 @@ def maintain_load_monitor(warehouse: Warehouse, sales: DataFrame, every: str | N
         F.count_if(~all_present(SALES_DATES)).alias("bad_date_rows"),
         F.expr("count_if(sls_sales IS DISTINCT FROM stated_sales) AS repaired_rows"),
     )
+    create_table(warehouse, LOAD_MONITOR, days.schema)
 
     def store(changed_days: DataFrame, _: int) -> None:
         with warehouse.change() as change:

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.feeds import Feed
 from tallyhouse.plans.silver import SilverModel
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sink import start_once_per_batch
-from tallyhouse.streaming.state import absorb
+from tallyhouse.sources.warehouse import Change, Warehouse
+from tallyhouse.streaming.sink import create_table, start_once_per_batch
+from tallyhouse.streaming.state import absorb, state_schema
 
 
 def live_table(feed: Feed) -> str:
@@ -21,4 +21,9 @@ def maintain_silver(
 ) -> StreamingQuery:
     """Keep ``live.<feed>`` as silver would be if it were merged after every single load."""
     table = live_table(model.feed)
-    return start_once_per_batch(warehouse, table, bronze, lambda change, batch: absorb(change, table, model, batch), every)
+    create_table(warehouse, table, state_schema(model, bronze))
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        absorb(change, table, model, batch)
+
+    return start_once_per_batch(warehouse, table, bronze, apply, every)

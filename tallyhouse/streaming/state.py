@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.common import all_present
 from tallyhouse.plans.silver import SilverModel
@@ -21,6 +22,11 @@ from tallyhouse.sources.warehouse import Change
 _WINNERS = ("dwh_first", "dwh_last")
 
 
+def state_schema(model: SilverModel, bronze: DataFrame) -> StructType:
+    """The schema of the table that :func:`absorb` keeps for such bronze rows."""
+    return _resolve(model, _candidates(model, bronze)).schema
+
+
 def absorb(change: Change, table: str, model: SilverModel, bronze: DataFrame) -> Rewrite:
     """Upsert a batch of bronze rows into ``table``, which has the silver columns and the two winners."""
     source = _resolve(model, _candidates(model, bronze))

@@ -23,10 +23,18 @@ SALES_DATES = [None, 0, -20230101, 2023011, 202301010, 20230230, 20231301, 99999
 IDS = [None, -1, 0, 2**62, *range(1, 60)]
 
 VALUES = {
-    CUSTOMERS: [IDS, NUMBERS, NAMES, NAMES[1:6], [None, "S", " m ", "Single", "S\t"], [None, "f", "M ", "Female"], DAYS],
+    CUSTOMERS: [
+        IDS,
+        NUMBERS,
+        NAMES,
+        NAMES[1:6],
+        [None, "S", " m ", "Single", "S\t"],
+        [None, "f", "M ", "Female"],
+        DAYS,
+    ],
     PRODUCTS: [
         [None, None, *range(40)],
-        [None, "AA", "AA-BB", *(f"{head}-{number}" for head in ("AA-BB", "AA_BB", "CC-DD") for number in PRODUCT_NUMBERS)],
+        [None, "AA", "AA-BB", *(f"{head}-{tail}" for head in ("AA-BB", "AA_BB", "CC-DD") for tail in PRODUCT_NUMBERS)],
         NAMES,
         [None, 0, -3, 7, 7, 1000],
         [None, "M ", "r", "S", " t", "X", ""],
@@ -50,7 +58,7 @@ VALUES = {
         [None, "", "F", " female ", "MALE", "m", "x"],
     ],
     LOCATIONS: [
-        [None, "-", "K–1", *(number.replace("K", spelling) for spelling in ("K", "K-", "-K--") for number in NUMBERS[5:])],
+        [None, "-", "K–1", *(number.replace("K", start) for start in ("K", "K-", "-K--") for number in NUMBERS[5:])],
         [None, "", "  ", "DE", " US", "USA ", "de", "USA\t", "Chile ", "n/a"],
     ],
     CATEGORIES: [[None, "AA_BB", "AA_BB ", "AA"], [None, "Camp", "Hike"], [None, "", "Tents"], [None, "Yes", "no"]],

@@ -70,7 +70,7 @@ def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
         rows = rows.collect()
     elif isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns), strict=True)
-    return Counter(tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def drop_file(landing: Path, feed: Feed, suffix: str, *records: str) -> Path:

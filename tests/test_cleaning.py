@@ -36,7 +36,8 @@ def test_codes_are_spelt_out(spark, labels, cases):
         (cleaning.country_name, {"  ": "n/a", None: "n/a", "France ": "France", "USA\t": "USA\t"}),
         (cleaning.category_id, {"AA-BB-X-1": "AA_BB", "AA-B": "AA_B", None: None}),
         (cleaning.product_number, {"AA-BB-X-1": "X-1", "AA-B": "", "😀😀-BB-é": "é", None: None}),
-        (cleaning.without_erp_prefix, {"NASC1": "C1", "NASNAS1": "NAS1", "nasC1": "nasC1", " NAS1": " NAS1", "NAS": ""}),
+        (cleaning.without_erp_prefix, {"NASC1": "C1", "NASNAS1": "NAS1", "NAS": ""}),
+        (cleaning.without_erp_prefix, {"nasC1": "nasC1", " NAS1": " NAS1"}),
         (cleaning.without_hyphens, {"C-00-1": "C001", "C–1": "C–1", None: None}),
     ],
 )
@@ -62,7 +63,8 @@ def test_only_future_birthdates_are_dropped(spark):
 
 
 def test_amount_repair(spark):
-    cases = {(amount, 2, 10): 20 for amount in (20, 25, 0, -5, None)} | {(amount, 2, None): None for amount in (0, -5, None)}
+    cases = {(amount, 2, 10): 20 for amount in (20, 25, 0, -5, None)}
+    cases |= {(amount, 2, None): None for amount in (0, -5, None)}
     cases |= {(20, 2, -10): 20, (25, 2, None): 25, (25, None, 10): 25, (20, 2, 0): 0, (20, -2, 10): -20}
     cases[1, 2**31 - 1, -(2**31)] = (2**31 - 1) * 2**31
     rule = cleaning.repaired_amount("amount", "quantity", "price")

@@ -27,7 +27,8 @@ def test_active_customers(spark, export):
     exact = connect(export).execute(
         f"""WITH lines AS (
                 SELECT country, date_trunc('month', sls_order_dt)::DATE AS month, customer_id
-                FROM ({sql_for("load_silver_sales")}) JOIN ({sql_for("gold_dim_customers")}) ON customer_id = sls_cust_id
+                FROM ({sql_for("load_silver_sales")})
+                JOIN ({sql_for("gold_dim_customers")}) ON customer_id = sls_cust_id
                 WHERE month IS NOT NULL)
             SELECT country, month, count(*), count(DISTINCT customer_id),
                    (SELECT count(DISTINCT customer_id) FROM lines year
@@ -46,7 +47,7 @@ def test_order_value_quantiles(spark, export):
     )
     months = dict(exact.fetchall())
     rows = approx_order_value_quantiles(spark, export).collect()
-    assert {row.order_month: row.order_count for row in rows} == {month: len(values) for month, values in months.items()}
+    assert dict(row[:2] for row in rows) == {month: len(values) for month, values in months.items()}
     for row in rows:
         values = sorted(months[row.order_month])
         for name, share in ORDER_VALUE_QUANTILES.items():

@@ -53,7 +53,8 @@ def squared_distances(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def test_segments_are_settled_and_nearly_as_tight_as_the_best_of_many_starts(learned, db):
     result = learned("learn_customer_clusters")
     measures = ["recency_days", "frequency", "monetary"]
-    expected = db.execute(f"SELECT customer_id, {', '.join(measures)} FROM ({sql_for('report_customer_rfm')})").fetchall()
+    scored = sql_for("report_customer_rfm")
+    expected = db.execute(f"SELECT customer_id, {', '.join(measures)} FROM ({scored})").fetchall()
     assert bag(result[["customer_id", *measures]].to_numpy().tolist()) == bag(expected)
     assert set(result.segment) == {1, 2, 3, 4, 5}
 
@@ -139,7 +140,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(learn
 def test_suggested_categories_match_the_known_ones(learned, db):
     result = learned("learn_missing_category")
     expected = db.execute(
-        f"""SELECT product_key, product_name, if(category IS NULL, NULL, category_id) FROM ({sql_for("gold_dim_products")})
+        f"""SELECT product_key, product_name, if(category IS NULL, NULL, category_id)
+            FROM ({sql_for("gold_dim_products")})
             WHERE (category IS NOT NULL AND start_date < '2024-01-01') IS NOT TRUE"""
     ).fetchall()
     assert bag(result.drop(columns="predicted_category_id").itertuples(index=False)) == bag(expected)
@@ -150,7 +152,8 @@ def test_suggested_categories_match_the_known_ones(learned, db):
 
 def test_every_order_is_ranked_and_price_slips_come_first(learned, db):
     result = learned("learn_order_anomalies")
-    orders = db.execute(f"SELECT order_number, customer_id, count(*) FROM ({sql_for('purchases')}) GROUP BY ALL").fetchall()
+    purchases = sql_for("purchases")
+    orders = db.execute(f"SELECT order_number, customer_id, count(*) FROM ({purchases}) GROUP BY ALL").fetchall()
     assert bag(result[["order_number", "customer_id", "line_count"]].itertuples(index=False)) == bag(orders)
     assert list(result.position) == list(range(1, len(result) + 1))
     assert result.anomaly_score.is_monotonic_decreasing and np.isfinite(result.anomaly_score).all()
@@ -215,7 +218,8 @@ def test_recommendations_follow_companions_and_reach_the_end_of_the_catalog(spar
 def test_category_suggestions_ignore_case_and_survive_missing_names(spark):
     schema = "product_name string, cost int, product_line string, category_id string"
     examples = spark.createDataFrame([("Écru Tent", 90, "Road", "TENT"), ("Red Stove", 9, "Road", "STOVE")], schema)
-    products = spark.createDataFrame([("ÉCRU", 30, "n/a", None), ("sTOVE", 30, "n/a", None), (None, 9, "n/a", None)], schema)
+    unlabelled = [("ÉCRU", 30, "n/a", None), ("sTOVE", 30, "n/a", None), (None, 9, "n/a", None)]
+    products = spark.createDataFrame(unlabelled, schema)
     suggested = suggest_categories(examples, products).select("product_name", "predicted_category_id")
     assert dict(suggested.collect()) == {"ÉCRU": "TENT", "sTOVE": "STOVE", None: "STOVE"}
 
@@ -225,7 +229,8 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
         return order, customer, date(2024, 1, 1) + timedelta(days=day), product, category, quantity, price, 20
 
     rows = [line(f"O{customer}-{day}", customer, day, price=9 + day % 3) for customer in range(8) for day in range(30)]
-    rows += [line("price", 1, 3, price=100), line("quantity", 2, 4, quantity=60), line("product", 3, 5, "kayak", "water")]
+    rows += [line("price", 1, 3, price=100), line("quantity", 2, 4, quantity=60)]
+    rows += [line("product", 3, 5, "kayak", "water")]
     rows += [line("bare", 4, 6, None, "camp", None, None)]
     schema = "order_number string, customer_id long, order_date date, product_number string, category_id string"
     lines = spark.createDataFrame(rows, f"{schema}, quantity int, price int, sales_amount long")

@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations, groupby
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cube import cube_with_distinct_counts
 from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.operators.itemsets import Baskets
+from tallyhouse.operators.joins import Lookup, look_up
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.near_match import within_one_edit
 from tallyhouse.operators.ordering import number_rows, rank_descending, with_preceding
@@ -20,6 +21,7 @@ from tallyhouse.operators.pairs import TILE_SIZE
 from tallyhouse.operators.tallies import compare_rows
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.operators.validity import close_versions, join_as_of
+from tallyhouse.session import MAX_BROADCAST_BYTES
 from tests.support import bag, settings
 
 
@@ -41,7 +43,8 @@ def day(number):
 
 def test_keep_greatest_ranks_null_lowest_and_breaks_ties_by_the_other_columns(spark):
     rows = [(1, "a", None), (1, "b", 1), (1, "c", 1), (1, None, 1), (None, "x", 2), (None, "y", 1)]
-    kept = keep_greatest(spark.createDataFrame(rows, "id int, name string, load int"), ["id"], ["load"], sent=F.count("*"))
+    frame = spark.createDataFrame(rows, "id int, name string, load int")
+    kept = keep_greatest(frame, ["id"], ["load"], sent=F.count("*"))
     assert bag(kept) == bag([(1, "c", 1, 4), (None, "x", 2, 2)])
 
 
@@ -53,6 +56,18 @@ def test_upsert_takes_nulls_keeps_insert_only_columns_and_never_matches_null_key
     assert bag(upsert(target, source, ["id"], insert_only=["since"])) == bag(expected)
 
 
+@pytest.mark.parametrize("rows", [0, 3000])
+@pytest.mark.parametrize(("limit", "is_salted"), [(2**20, False), (100, True)])
+def test_look_up_is_a_left_join_whether_broadcast_or_salted(spark, chance, rows, limit, is_salted):
+    wanted = [(chance.choice([None, 0, 0, 1, chance.randrange(80)]), chance.randrange(3)) for _ in range(rows)]
+    facts = spark.createDataFrame(wanted, "wanted long, value int")
+    names = spark.createDataFrame([(key, f"name {key}") for key in (None, 0, *range(50))], "id long, name string")
+    with settings(spark, {MAX_BROADCAST_BYTES: limit}):
+        joined = look_up(facts, "wanted", Lookup(names, "id", at_most=52))
+    assert ("_salt" in joined._jdf.queryExecution().optimizedPlan().toString()) == is_salted
+    assert bag(joined) == bag(facts.join(names, facts.wanted == names.id, "left"))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 500])
 def test_number_rows_has_no_gaps_and_keeps_the_order(spark, chance, count):
     values = [chance.choice([0, chance.randrange(1000)]) for _ in range(count)]
@@ -89,24 +104,27 @@ def test_medians_are_exact(spark, chance):
 
 
 def test_close_versions_matches_a_plain_window(spark, chance):
+    starts = [None, 0, 0, 0, 1, 30]
     rows = [
-        (chance.choice([None, "hot", "hot", "a"]), day(chance.choice([None, 0, 0, 0, 1, 30])), chance.choice([None, index]))
+        (chance.choice([None, "hot", "hot", "a"]), day(chance.choice(starts)), chance.choice([None, index]))
         for index in range(900)
     ]
     frame = spark.createDataFrame(rows, "product string, start date, id int")
-    expected = frame.selectExpr("*", "lead(start) OVER (PARTITION BY product ORDER BY start NULLS LAST, id NULLS LAST) - 1")
+    end = "lead(start) OVER (PARTITION BY product ORDER BY start NULLS LAST, id NULLS LAST) - 1"
+    expected = frame.selectExpr("*", end)
     assert bag(close_versions(frame, ["product"], "start", ["id"], "end")) == bag(expected)
 
 
 def test_join_as_of_finds_the_last_started_version(spark, chance):
     versions = [(chance.choice([None, "hot", "hot", "a"]), day(chance.randrange(300)), index) for index in range(400)]
     events = [(key, day(number)) for key in (None, "hot", "a", "unknown") for number in (None, *range(-2, 303))]
-    expected = [
-        (key, when, *max((row[1:] for row in versions if key and when and row[0] == key and row[1] <= when), default=[None] * 2))
-        for key, when in events
-    ]
+    expected = []
+    for key, when in events:
+        started = [row[1:] for row in versions if key and when and row[0] == key and row[1] <= when]
+        expected.append((key, when, *max(started, default=[None] * 2)))
     known = spark.createDataFrame([*versions, ("a", None, -1)], "key string, start date, id int")
-    assert bag(join_as_of(spark.createDataFrame(events, "key string, day date"), known, "key", "day", "start")) == bag(expected)
+    dated = spark.createDataFrame(events, "key string, day date")
+    assert bag(join_as_of(dated, Lookup(known, "key", known.count()), "day", "start")) == bag(expected)
 
 
 def test_connected_components_joins_long_chains_hubs_and_cycles(spark, chance):
@@ -121,21 +139,23 @@ def test_connected_components_joins_long_chains_hubs_and_cycles(spark, chance):
 @pytest.mark.parametrize("large_baskets", [0, 2, 5])
 def test_frequent_itemsets_are_exact_with_and_without_large_baskets(spark, chance, large_baskets):
     baskets = [set(chance.choices(range(25), range(25, 0, -1), k=chance.randrange(1, 7))) for _ in range(150)]
-    baskets += [{*chance.sample(range(14), 9), *chance.sample(range(1000), TILE_SIZE + 9)} for _ in range(large_baskets)]
+    for _ in range(large_baskets):
+        baskets.append({*chance.sample(range(14), 9), *chance.sample(range(1000), TILE_SIZE + 9)})
     holders = defaultdict(set)
     for number, basket in enumerate(baskets):
         for item in basket:
             holders[item].add(number)
     levels = [{(item,): found for item, found in holders.items()}]
     for _ in range(3):
-        grown = {(*key, item): found & holders[item] for key, found in levels[-1].items() for item in holders if item > key[-1]}
+        last = levels[-1]
+        grown = {(*key, item): last[key] & holders[item] for key in last for item in holders if item > key[-1]}
         levels.append({key: found for key, found in grown.items() if len(found) >= 3})
 
     lines = [(number, item) for item in holders for number in holders[item]]
     prepared = Baskets(spark.createDataFrame(lines + lines[::3], "basket int, item int"))
     assert prepared.count() == len(baskets)
     pairs = prepared.frequent_pairs(3).select("a", "b", "support", "support_a", "support_b")
-    assert bag(pairs) == bag((a, b, len(found), len(holders[a]), len(holders[b])) for (a, b), found in levels[1].items())
+    assert bag(pairs) == bag((a, b, len(levels[1][a, b]), len(holders[a]), len(holders[b])) for a, b in levels[1])
     sets = Counter((tuple(row.members), row.support) for row in prepared.frequent_sets(3, 4).collect())
     assert sets == Counter((key, len(found)) for key, found in (levels[2] | levels[3]).items())
 
@@ -159,13 +179,15 @@ def test_within_one_edit_finds_every_pair_once(spark, chance):
         for (a, one), (b, other) in combinations(enumerate(people), 2)
         if one[0] == other[0] and (distance := sum(map(edit_distance, one[1:], other[1:]))) <= 1
     ]
-    records = spark.createDataFrame([(n, *row) for n, row in enumerate(people)], "n int, born int, first string, last string")
+    numbered = [(number, *person) for number, person in enumerate(people)]
+    records = spark.createDataFrame(numbered, "n int, born int, first string, last string")
     assert bag(within_one_edit(records, "n", "born", ["first", "last"])) == bag(expected)
 
 
 def test_cube_matches_the_built_in_cube(spark, chance):
     choices = [[None, 1, 2], [None, "x"], [None, 3, 4], [None, 0, 0, 0, *range(30)]]
-    rows = spark.createDataFrame([tuple(map(chance.choice, choices)) for _ in range(300)], "a int, b string, v int, who int")
+    values = [tuple(map(chance.choice, choices)) for _ in range(300)]
+    rows = spark.createDataFrame(values, "a int, b string, v int, who int")
     expected = rows.cube("a", "b").agg(F.grouping_id().alias("rolled_up"), F.sum("v"), F.count_distinct("who"))
     cube = cube_with_distinct_counts(rows, ["a", "b"], {"total": "v"}, {"people": "who"})
     assert bag(cube.select("a", "b", "rolled_up", "total", "people")) == bag(expected)

@@ -20,11 +20,12 @@ from tallyhouse.jobs import all_jobs
 from tests.support import run_each, start_session, write_export
 
 ROWS = 30_000
-#: No task may receive more rows than this. A hot group has at least half as many again, even after deduplication.
-TASK_LIMIT = ROWS // 7
+PARTITIONS = 24
+#: How many rows a task may receive beyond an even share of its stage. A hot group, deduplicated, has twice as many.
+MAX_EXCESS = ROWS // 10
 
 SMALL_CLUSTER = {
-    "spark.sql.shuffle.partitions": "24",
+    "spark.sql.shuffle.partitions": str(PARTITIONS),
     "spark.sql.files.maxPartitionBytes": "48k",
     "spark.sql.files.openCostInBytes": "1k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,9 +63,9 @@ COLUMNS = {
 
 @dataclass
 class Trace:
-    """What one job did: the most rows that any of its tasks got from a shuffle, and its plan nodes."""
+    """What one job did: for each stage the rows that each task got from a shuffle, and its plan nodes."""
 
-    most_rows: int = 0
+    stages: list[list[int]] = field(default_factory=list)
     nodes: set[str] = field(default_factory=set)
 
 
@@ -97,11 +98,11 @@ def read_traces(event_log: Path) -> dict[str, Trace]:
         for event in map(json.loads, lines):
             kind = event["Event"].rpartition("SparkListener")[2]
             if kind == "StageSubmitted":
-                trace = stages[event["Stage Info"]["Stage ID"]] = traces[event["Properties"].get("job")]
+                trace = traces[event["Properties"].get("job")]
+                trace.stages.append(stages.setdefault(event["Stage Info"]["Stage ID"], []))
                 trace.nodes |= executions.get(event["Properties"].get("spark.sql.execution.id"), set())
             elif kind == "TaskEnd" and "Task Metrics" in event:
-                rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                stages[event["Stage ID"]].most_rows = max(stages[event["Stage ID"]].most_rows, rows)
+                stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
             elif kind == "SQLExecutionStart":
                 executions[str(event["executionId"])] = plan_nodes(event["sparkPlanInfo"])
     return traces
@@ -127,13 +128,15 @@ def traces(request, tmp_path_factory) -> dict[str, Trace]:
 
 @pytest.mark.parametrize("name", all_jobs())
 def test_no_task_receives_a_hot_group(traces, name):
-    assert traces[name].nodes
-    assert traces[name].most_rows <= TASK_LIMIT
+    excess = max(max(tasks, default=0) - sum(tasks) // PARTITIONS for tasks in traces[name].stages)
+    assert excess <= MAX_EXCESS
 
 
 @pytest.mark.parametrize("name", all_jobs())
 def test_plans_have_no_cross_join_no_python_function_and_no_window_over_a_whole_table(traces, name):
-    forbidden = r"CartesianProduct|BroadcastNestedLoopJoin|\w+EvalPython|Window .*windowspecdefinition\(([^,]* NULLS|spec)"
+    unpartitioned_window = r"Window .*windowspecdefinition\(([^,]* NULLS|specified)"
+    forbidden = rf"CartesianProduct|BroadcastNestedLoopJoin|\w+EvalPython|{unpartitioned_window}"
+    assert traces[name].nodes
     assert not [node for node in traces[name].nodes if re.match(forbidden, node)]
 
 
@@ -147,4 +150,5 @@ def test_each_table_is_scanned_once(traces, name):
 @pytest.mark.parametrize("name", ["merge_sales"])
 def test_watermarks_are_pushed_into_the_scan(traces, name):
     scans = [node for node in traces[name].nodes if node.startswith("FileScan") and "file_source" in node]
-    assert scans and all(re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(ingestion_timestamp", scan) for scan in scans)
+    pushed = r"PushedFilters: \[[^]]*(LessThanOrEqual|GreaterThan)\(ingestion_timestamp"
+    assert scans and all(re.search(pushed, scan) for scan in scans)

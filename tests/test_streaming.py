@@ -72,9 +72,11 @@ def shuffled_results(spark, tmp_path_factory):
         (start, read), folder = STREAMS[name], folders[name]
         warehouse = Warehouse(spark, str(folder / "warehouse"), small_table_bytes=0)
         for delivery in range(DELIVERIES):
+            rows = {}
             for feed in feeds:
-                write_table(folder / feed.name / f"{delivery}.parquet", feed.name, tables[feed.name][delivery::DELIVERIES])
-            rows = {feed: spark.readStream.schema(bronze_schema(feed)).parquet(str(folder / feed.name)) for feed in feeds}
+                inbox = folder / feed.name
+                write_table(inbox / f"{delivery}.parquet", feed.name, tables[feed.name][delivery::DELIVERIES])
+                rows[feed] = spark.readStream.schema(bronze_schema(feed)).parquet(str(inbox))
             start(warehouse, rows).awaitTermination()
             if delivery == 1:
                 forget_last_batch(folder / "warehouse", delivery)
@@ -96,8 +98,9 @@ def test_arriving_files_reach_gold_once_across_a_failure(spark, tmp_path, landin
     drop_file(landing, CUSTOMERS, " 1%", "1,K1,Newer,Li,S,F,2024-01-01")
     drop_file(landing, CUSTOMERS, "_invalid", "1;K1")
     drop_file(landing, LOCATIONS, "_empty").write_bytes(b"")
+    failing = FailingWarehouse(warehouse, [DIM_CUSTOMERS])
     with pytest.raises(StreamingQueryException):
-        load_on_arrival(FailingWarehouse(warehouse, [DIM_CUSTOMERS]), str(landing), run_time=run_time).awaitTermination()
+        load_on_arrival(failing, str(landing), run_time=run_time).awaitTermination()
 
     copied_in_late = drop_file(landing, CUSTOMERS, "_2", "1,K1,Later,Li,S,F,2020-01-01")
     os.utime(copied_in_late, (10**9, 10**9))

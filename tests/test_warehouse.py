@@ -4,11 +4,24 @@ from datetime import date
 
 import pytest
 
-from tallyhouse import Export, adopt_export, create_tables, load_gold, load_warehouse, publish_all
+from tallyhouse import (
+    Export,
+    Warehouse,
+    adopt_export,
+    create_gold_views,
+    create_tables,
+    load_bronze,
+    load_gold,
+    load_silver,
+    load_warehouse,
+    publish_all,
+    write_export,
+)
 from tallyhouse.cli import FILES_REJECTED, main
 from tallyhouse.feeds import CATEGORIES, CUSTOMERS, FEEDS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.loads.gold import FactGrainError
 from tallyhouse.loads.key_map import load_customer_keys
+from tallyhouse.rehearsals.gold import gold_dim_products, run_warehouse
 from tallyhouse.rehearsals.stage import FailingWarehouse, Outage
 from tallyhouse.reports.sales import kpi_sales_summary, report_sales_monthly, sales_by_country_category
 from tallyhouse.schemas import DIM_PRODUCTS, FACT_SALES, FILE_LOG, SCHEMAS, WATERMARKS
@@ -16,7 +29,8 @@ from tallyhouse.sources.warehouse import ConcurrentLoadError
 from tallyhouse.sources.watermarks import NEVER_LOADED, read_watermarks
 from tests.support import DAY_1, DAY_2, DAY_3, add_bronze, bag, drop_file
 
-BUYERS = "SELECT order_number, customer_key, customer_id FROM gold.fact_sales LEFT JOIN gold.dim_customers USING (customer_key)"
+BUYERS = """SELECT order_number, customer_key, customer_id
+            FROM gold.fact_sales LEFT JOIN gold.dim_customers USING (customer_key)"""
 
 
 @pytest.fixture
@@ -37,7 +51,8 @@ def test_a_run_carries_files_to_gold_and_orphans_count_only_in_the_totals(spark,
     assert kpi_sales_summary(spark, warehouse.root).collect() == [(27, 3, 8.5, 9.0)]
 
     report_sales_monthly(spark, warehouse.root)
-    assert bag(spark.table("gold.report_sales_monthly")) == bag([(date(2023, 1, 1), 1, 20, 2, 1, 1), (None, 1, 7, 1, 0, 0)])
+    months = [(date(2023, 1, 1), 1, 20, 2, 1, 1), (None, 1, 7, 1, 0, 0)]
+    assert bag(spark.table("gold.report_sales_monthly")) == bag(months)
 
 
 def test_a_run_stopped_at_every_write_in_turn_ends_like_an_undisturbed_one(spark, warehouse, landing):
@@ -61,6 +76,36 @@ def test_keys_shift_for_a_lower_id_but_never_in_one_table_alone(spark, warehouse
     assert ("O1", 1, 5) in reader.collect()
 
 
+def test_gold_views_show_silver_before_gold_is_refreshed(spark, warehouse, landing):
+    load_bronze(warehouse, str(landing), DAY_1)
+    load_silver(warehouse, DAY_1)
+    create_gold_views(warehouse)
+    assert bag(spark.sql(BUYERS.replace("gold.", ""))) == bag([("O1", 1, 5), (None, None, None)])
+    assert warehouse.read(FACT_SALES).isEmpty()
+
+
+def test_a_dimension_published_alone_rejoins_the_star_with_the_next_load(spark, warehouse, landing, hostile_export):
+    load_warehouse(warehouse, str(landing), DAY_1)
+    assert bag(gold_dim_products(spark, hostile_export)) == bag(spark.table(DIM_PRODUCTS))
+    load_gold(warehouse)
+    assert [row.product_name for row in spark.table(DIM_PRODUCTS).collect()] == ["Tent"]
+
+
+def test_a_rehearsal_on_an_export_foretells_the_next_run(spark, warehouse, landing, tmp_path):
+    load_warehouse(warehouse, str(landing), DAY_1)
+    drop_file(landing, SALES, " 2+%", "O1,P1,5,0,0,0,,3,10\r", 'é,"P1",5,20230107,0,0,4,,')
+    drop_file(landing, SALES, "_empty").write_bytes(b"")
+    export = write_export(warehouse.snapshot(), str(landing), str(tmp_path / "export [1]"), DAY_2)
+    files = {str(path.relative_to(landing)): path.read_bytes().decode() for path in landing.glob("*/*")}
+    assert dict(export.landing_files().drop("modified_at").collect()) == files
+    assert export.run_time == DAY_2
+
+    foretold = bag(run_warehouse(spark, export.folder))
+    load_warehouse(warehouse, str(landing), DAY_2)
+    assert foretold == bag(warehouse.read(FACT_SALES))
+    assert foretold.total() == 3
+
+
 def test_a_fact_with_a_repeated_line_is_not_published(warehouse, landing):
     load_warehouse(warehouse, str(landing), DAY_1)
     with warehouse.change() as change:
@@ -133,3 +178,20 @@ def test_the_command_line_runs_a_load_and_reports_rejected_files(spark, landing,
     assert spark.read.parquet(output).collect() == [(2, 2)]
     assert main(["jobs"]) == 0
     assert "report_sales_monthly" in capsys.readouterr().out
+
+
+def test_the_command_line_runs_each_step_and_refuses_mistakes(spark, landing, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("tallyhouse.cli.build_session", lambda: spark)
+    first, export, second = (str(tmp_path / name) for name in ("first", "export", "second"))
+    with pytest.raises(SystemExit, match="holds no warehouse"):
+        main(["silver", first])
+    commands = [["bronze", first, str(landing)], ["export", first, str(landing), export], ["adopt", second, export]]
+    commands += [[name, second] for name in ("silver", "rebuild", "gold", "keys", "compact", "obsolete")]
+    assert [main(command) for command in commands] == [0] * len(commands)
+    assert Warehouse(spark, second).read(FACT_SALES).count() == 2
+
+    capsys.readouterr()
+    assert main(["job", "learn_demand_forecast", second, "--set", "first_month=2023-02-01", "--set", "months=1"]) == 0
+    assert capsys.readouterr().out.count("|2023-") == 1
+    with pytest.raises(SystemExit, match="it has top"):
+        main(["job", "report_top_products", second, "--set", "best=3"])
