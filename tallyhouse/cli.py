@@ -57,8 +57,8 @@ def silver(args: Arguments) -> None:
 
 
 def gold(args: Arguments) -> None:
-    """Refresh the star schema from silver."""
-    load_gold(_existing_warehouse(args))
+    """Rebuild the star schema from silver."""
+    load_gold(_existing_warehouse(args), force=True)
 
 
 def watch(args: Arguments) -> None:

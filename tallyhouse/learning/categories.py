@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import open_layers
+from tallyhouse.operators.joins import Lookup, look_up
+from tallyhouse.session import materialize
+
+#: Imagined products of no category that every term occurs in, which temper what a rare term seems to say.
+_PRIOR_PRODUCTS = 2
+#: A weaker vote is noise, as from a colour or a brand that occurs in every category.
+_MIN_VOTE = 0.1
 
 
 def learn_missing_category(spark: SparkSession, location: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
@@ -31,30 +35,36 @@ def learn_missing_category(spark: SparkSession, location: str, cutoff: date = da
 
 
 def suggest_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``predicted_category_id`` to ``products``, by naive Bayes on the ``category_id`` of ``examples``."""
-    if examples.isEmpty():
-        return products.withColumn("predicted_category_id", F.lit(None).cast("string"))
-    steps = [
-        StringIndexer(inputCol="category_id", outputCol="label", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="description", outputCol="terms", pattern=r"[^\p{L}\p{M}\p{N}_]+"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.1),
-    ]
-    model = Pipeline(stages=steps).fit(_described(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category_id", labels=model.stages[0].labels)
-    predicted = _described(products)
-    for step in [*model.stages[1:], naming]:
-        predicted = step.transform(predicted)
-    return predicted.select(*products.columns, "predicted_category_id")
-
-
-def _described(products: DataFrame) -> DataFrame:
-    """The name, with the line and the cost as further words. Two staggered cost bands blur their edges."""
+    """Add ``predicted_category_id`` to ``products``, as learned from the ``category_id`` of ``examples``.
+
+    Each term of a product votes for the categories of the examples that have it, in proportion.
+    Unlike in naive Bayes, a term that was never seen in a category does not speak against it, which
+    matters with few examples per category. Without any vote, the largest category is suggested.
+    """
+    ballots = look_up(products.select("product_key", _terms()), "term", _votes(examples)).where("vote IS NOT NULL")
+    winners = (
+        ballots.groupBy("product_key", "category_id")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("product_key")
+        .agg(F.expr("max(struct(votes, category_id)).category_id AS winner"))
+    )
+    largest = examples.groupBy("category_id").count().selectExpr("max(struct(count, category_id)).category_id")
+    suggestion = F.coalesce("winner", largest.scalar()).alias("predicted_category_id")
+    return products.join(winners, "product_key", "left").select(*products.columns, suggestion)
+
+
+def _votes(examples: DataFrame) -> Lookup:
+    """The vote of each term for each category. Votes are decimals, so their sums do not depend on row order."""
+    in_all_categories = F.sum("count").over(Window.partitionBy("term"))
+    vote = (F.col("count") / (in_all_categories + _PRIOR_PRODUCTS)).cast("decimal(7, 6)")
+    counted = examples.select(_terms(), "category_id").groupBy("term", "category_id").count()
+    votes = materialize(counted.select("term", "category_id", vote.alias("vote")).where(F.col("vote") >= _MIN_VOTE))
+    return Lookup(votes, "term", votes.count())
+
+
+def _terms() -> Column:
+    """One row for each word of the name, for the line, and for two staggered cost bands that blur their edges."""
+    words = F.regexp_extract_all(F.upper(F.lower("product_name")), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
     magnitude = "log2(greatest(cost, 0) + 1D)"
-    words = [
-        "product_name",
-        "concat('line_', replace(product_line, ' ', '_'))",
-        f"concat('cost_', floor({magnitude}))",
-        f"concat('about_', floor({magnitude} + 0.5))",
-    ]
-    return products.withColumn("description", F.concat_ws(" ", *map(F.expr, words)))
+    traits = f"array('line ' || product_line, 'cost ' || floor({magnitude}), 'about ' || floor({magnitude} + 0.5))"
+    return F.explode(F.array_union(F.coalesce(words, F.array()), F.expr(traits))).alias("term")

@@ -147,9 +147,10 @@ class LiveStar(Star):
     customer = "customer_id"
     product = "product_number"
 
+    #: The columns of each dimension, by its business key.
     _COLUMNS = {product: SCHEMAS[DIM_PRODUCTS].names, customer: SCHEMAS[DIM_CUSTOMERS].names}
-    #: What sales call the keys by which they name a dimension's rows, known to it or not.
-    _REFERENCES = {customer: "ordering_customer", product: "ordered_product"}
+    #: The same keys as sales state them, whether or not the dimension knows them.
+    _SALES_KEYS = {customer: "ordering_customer", product: "ordered_product"}
     #: The dimension columns that come from a further silver table.
     _ERP_COLUMNS = {DEMOGRAPHICS: {"gender", "birthdate"}, LOCATIONS: {"country"}}
     _CATEGORY_COLUMNS = {"category", "subcategory", "maintenance_required"}
@@ -180,8 +181,9 @@ class LiveStar(Star):
         return self._lines_with(self._keys_behind([self.product, *columns]), columns).selectExpr(*columns)
 
     def _sales_naming(self, key: str, columns: Sequence[str]) -> DataFrame:
+        """The dimension of ``key`` is not looked up here, as the caller joins it after aggregating."""
         others = [other for other in self._keys_behind([self.product, *columns]) if other != key]
-        return self._lines_with(others, columns).selectExpr(f"{self._REFERENCES[key]} AS {key}", *columns)
+        return self._lines_with(others, columns).selectExpr(f"{self._SALES_KEYS[key]} AS {key}", *columns)
 
     def _integrated_customers(self, columns: Sequence[str]) -> DataFrame:
         def erp_table(feed: Feed) -> Lookup:
@@ -211,17 +213,17 @@ class LiveStar(Star):
     def _lines_with(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Sales lines with those ``columns`` that the dimensions of the given business keys have."""
 
-        def referring(sales: DataFrame) -> DataFrame:
-            return gold.sales_lines(sales).withColumnsRenamed(self._REFERENCES)
+        def as_lines(sales: DataFrame) -> DataFrame:
+            return gold.sales_lines(sales).withColumnsRenamed(self._SALES_KEYS)
 
         lines, stored_lines, *lookups = side_by_side(
             self.spark,
-            lambda: referring(self._source.silver(SALES)),
-            lambda: referring(self._underlying(SALES)),
+            lambda: as_lines(self._source.silver(SALES)),
+            lambda: as_lines(self._underlying(SALES)),
             *[partial(self._lookup, key, columns) for key in keys],
         )
         for lookup in lookups:
-            lines = look_up(lines, self._REFERENCES[lookup.key], lookup, similar_rows=stored_lines)
+            lines = look_up(lines, self._SALES_KEYS[lookup.key], lookup, similar_rows=stored_lines)
         return lines
 
     def _lookup(self, key: str, columns: Sequence[str]) -> Lookup:

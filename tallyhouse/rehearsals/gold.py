@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS
 from tallyhouse.functions.common import timestamp
 from tallyhouse.layers import ExportLayers, WarehouseLayers
-from tallyhouse.loads.gold import load_gold
+from tallyhouse.loads.gold import load_gold, write_star
 from tallyhouse.loads.key_map import key_changes, load_customer_keys
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.silver import load_silver
 from tallyhouse.plans.star import LiveStar
 from tallyhouse.rehearsals.stage import Stage
 from tallyhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SCHEMAS
+from tallyhouse.sources.catalog import publish_layer
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.watermarks import read_watermarks
 
@@ -34,7 +35,9 @@ def gold_dim_products(spark: SparkSession, export_dir: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, export_dir: str) -> DataFrame:
     """Build and publish the whole star that all of bronze gives, and return its fact."""
     layers = ExportLayers(Export(spark, export_dir))
-    load_gold(layers.output, source=layers)
+    with layers.output.change() as change:
+        write_star(change, layers.star)
+    publish_layer(layers.output, "gold")
     return layers.output.read(FACT_SALES)
 
 

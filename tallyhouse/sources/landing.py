@@ -16,6 +16,14 @@ from tallyhouse.sources.files import Folder, estimated_bytes, file_uris, literal
 LOADED = "SUCCESS"
 FILE_IDENTITY = ("source_system", "table_name", "file_name")
 
+SCAN_OPTIONS = {
+    # Keeps Spark from taking a subfolder such as "year=2024" for a partition.
+    "recursiveFileLookup": "true",
+    # Drops on a mounted share have no checksum files, and looking for one fails if the name holds a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _BYTES_PER_TASK = 128 * 2**20
 # Everything up to the next line feed outside quotes.
 _MULTILINE_RECORD = r'((?:[^"\n]++|"[^"]*+"|")*+)\n'
@@ -34,8 +42,7 @@ class Landing:
         if not present:
             raise FileNotFoundError(f"{root} holds none of the landing folders {', '.join(folders_of(feeds))}")
         self.spark, self.feeds, self._root, self._folders = spark, feeds, folder.path, present
-        # A recursive lookup keeps Spark from taking a subfolder such as "year=2024" for a partition.
-        self._text = spark.read.text(present, lineSep="\n", recursiveFileLookup=True)
+        self._text = spark.read.load(present, "text", lineSep="\n", **SCAN_OPTIONS)
 
     def files(self) -> DataFrame:
         """Every file's ``file_path`` below the root, and the ``uri`` by which Spark's scans name it."""
@@ -69,7 +76,7 @@ class Landing:
         place = ["_metadata.file_path AS uri", "_metadata.file_block_start AS block"]
         if not multiline:
             return self._text.where(wanted).selectExpr(*place, "monotonically_increasing_id() position", "value line")
-        files = self.spark.read.text(self._folders, wholetext=True, recursiveFileLookup=True).where(wanted)
+        files = self.spark.read.load(self._folders, "text", wholetext=True, **SCAN_OPTIONS).where(wanted)
         ended = r"if(endswith(value, '\n'), value, value || '\n')"
         # Matching would replace bytes that are no UTF-8, so such a file is cut plainly, for its fault to show.
         records = rf"""if(is_valid_utf8(value), regexp_extract_all({ended}, {sql_text(_MULTILINE_RECORD)}),
@@ -77,7 +84,7 @@ class Landing:
         return files.selectExpr(*place, f"posexplode({records}) AS (position, line)")
 
     def _whole_files(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self._folders, recursiveFileLookup=True)
+        return self.spark.read.load(self._folders, "binaryFile", **SCAN_OPTIONS)
 
 
 def assign_feeds(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.loads.setup import create_tables
 from tallyhouse.loads.silver import load_silver
 from tallyhouse.operators.tallies import union_all
 from tallyhouse.sources.files import literal_path
-from tallyhouse.sources.landing import Landing, folders_of
+from tallyhouse.sources.landing import SCAN_OPTIONS, Landing, folders_of
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 from tallyhouse.streaming.sink import start
 
@@ -43,7 +43,7 @@ def load_on_arrival(
     arrivals = union_all(
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .load(literal_path(f"{landing_dir}/{folder}"), recursiveFileLookup=True, **options)
+        .load(literal_path(f"{landing_dir}/{folder}"), **SCAN_OPTIONS, **options)
         .selectExpr("_metadata.file_path AS uri")
         for folder in folders_of()
     )

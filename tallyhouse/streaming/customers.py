@@ -21,8 +21,8 @@ from tallyhouse.operators.tallies import union_all
 from tallyhouse.operators.upsert import replace_by_key
 from tallyhouse.plans.gold import integrate_customers
 from tallyhouse.plans.silver import MODELS
-from tallyhouse.schemas import DIM_CUSTOMERS, SCHEMAS, bronze_schema
-from tallyhouse.session import concurrently, materialize, side_by_side
+from tallyhouse.schemas import DIM_CUSTOMERS, SCHEMAS
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources.merge import merge_into
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tallyhouse.streaming.sink import create_table, start_once_per_batch
@@ -44,18 +44,18 @@ def maintain_customers(
     """
     create_table(warehouse, LIVE_CUSTOMERS, SCHEMAS[DIM_CUSTOMERS][1:])
     feeds = (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
-    tagged = union_all(
-        streams[feed].where(all_present(MODELS[feed].keys)).withColumn("feed", F.lit(feed.name)) for feed in feeds
-    )
+    tagged = union_all(streams[feed].withColumn("feed", F.lit(feed.name)) for feed in feeds)
 
     def apply(change: Change, batch: DataFrame) -> None:
+        batch_rows = batch.count()
+
         def update(feed: Feed) -> tuple[DataFrame, DataFrame]:
             """The feed's table after this batch, and the keys that the batch names."""
             model, table = MODELS[feed](as_of or datetime.now(UTC).date()), f"{LIVE_CUSTOMERS}_{feed.name}"
-            arrived = batch.where(f"feed = '{feed.name}'").select(bronze_schema(feed).names)
-            _, rows = side_by_side(warehouse.spark, partial(absorb, change, table, model, arrived), arrived.count)
+            arrived = batch.where(f"feed = '{feed.name}'").where(all_present(model.keys))
+            absorb(change, table, model, arrived)
             named = model.clean(arrived).select(*model.keys).distinct()
-            return change.read(table).select(model.columns), broadcast_if_small(named, rows)
+            return change.read(table).select(model.columns), broadcast_if_small(named, batch_rows)
 
         (crm, new_ids), *erp = concurrently(warehouse.spark, update, feeds)
         relinked = [crm.join(numbers, F.expr("cst_key = cid"), "left_semi") for _, numbers in erp]

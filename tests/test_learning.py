@@ -147,7 +147,7 @@ def test_suggested_categories_match_the_known_ones(learned, db):
     assert bag(result.drop(columns="predicted_category_id").itertuples(index=False)) == bag(expected)
     assert result.predicted_category_id.notna().all()
     known = result.dropna(subset="known_category_id")
-    assert (known.known_category_id == known.predicted_category_id).mean() >= (0.75 if len(known) > 500 else 0.5)
+    assert (known.known_category_id == known.predicted_category_id).mean() >= (0.85 if len(known) > 500 else 0.75)
 
 
 def test_every_order_is_ranked_and_price_slips_come_first(learned, db):
@@ -216,12 +216,13 @@ def test_recommendations_follow_companions_and_reach_the_end_of_the_catalog(spar
 
 
 def test_category_suggestions_ignore_case_and_survive_missing_names(spark):
-    schema = "product_name string, cost int, product_line string, category_id string"
-    examples = spark.createDataFrame([("Écru Tent", 90, "Road", "TENT"), ("Red Stove", 9, "Road", "STOVE")], schema)
-    unlabelled = [("ÉCRU", 30, "n/a", None), ("sTOVE", 30, "n/a", None), (None, 9, "n/a", None)]
-    products = spark.createDataFrame(unlabelled, schema)
+    traits = "product_name string, cost int, product_line string"
+    known = [("Écru Tent", 90, "Road", "TENT"), ("Red Stove", 9, "Road", "STOVE"), *[("Red", 1, "Road", "PEG")] * 2]
+    unknown = [("ÉCRU", 30, "n/a", 1), ("sTOVE", 30, "n/a", 2), (None, 9, "n/a", 3), ("Unheard of", 30, "n/a", 4)]
+    examples = spark.createDataFrame(known, f"{traits}, category_id string")
+    products = spark.createDataFrame(unknown, f"{traits}, product_key long")
     suggested = suggest_categories(examples, products).select("product_name", "predicted_category_id")
-    assert dict(suggested.collect()) == {"ÉCRU": "TENT", "sTOVE": "STOVE", None: "STOVE"}
+    assert dict(suggested.collect()) == {"ÉCRU": "TENT", "sTOVE": "STOVE", None: "STOVE", "Unheard of": "PEG"}
 
 
 def test_planted_anomalies_rank_first_for_the_right_reason(spark):

@@ -76,6 +76,16 @@ def test_keys_shift_for_a_lower_id_but_never_in_one_table_alone(spark, warehouse
     assert ("O1", 1, 5) in reader.collect()
 
 
+def test_a_run_without_new_files_writes_nothing_but_the_watermarks(warehouse, landing):
+    load_warehouse(warehouse, str(landing), DAY_1)
+    before = warehouse.snapshot()
+    load_warehouse(warehouse, str(landing), DAY_2)
+    assert [table for table in SCHEMAS if warehouse.snapshot().paths(table) != before.paths(table)] == [WATERMARKS]
+    load_gold(warehouse, force=True)
+    assert warehouse.snapshot().paths(FACT_SALES) != before.paths(FACT_SALES)
+    assert bag(warehouse.read(FACT_SALES)) == bag(before.read(FACT_SALES))
+
+
 def test_gold_views_show_silver_before_gold_is_refreshed(spark, warehouse, landing):
     load_bronze(warehouse, str(landing), DAY_1)
     load_silver(warehouse, DAY_1)
