@@ -16,14 +16,15 @@ from tallyhouse.loads.bronze import BronzeLoad, load_bronze
 from tallyhouse.loads.gold import load_gold
 from tallyhouse.loads.key_map import load_customer_keys
 from tallyhouse.loads.maintenance import compact_table, obsolete_files
-from tallyhouse.loads.run import load_warehouse, utc_now
+from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.setup import adopt_export, create_tables
 from tallyhouse.loads.silver import load_silver, reload_silver
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, utc_now
 from tallyhouse.sources.catalog import publish_all
 from tallyhouse.sources.export import Export, write_export
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.arrivals import load_on_arrival
+from tallyhouse.streaming.inbox import LIVE_TABLES, follow_inbox
 
 #: The exit status of a load that finished but rejected files.
 FILES_REJECTED = 3
@@ -66,6 +67,11 @@ def watch(args: Arguments) -> None:
     load_on_arrival(_warehouse(args), args.landing, args.every).awaitTermination()
 
 
+def follow(args: Arguments) -> None:
+    """Keep a live table current from an inbox of bronze rows."""
+    follow_inbox(_warehouse(args), args.table, args.inbox, args.every).awaitTermination()
+
+
 def rebuild(args: Arguments) -> None:
     """Recreate silver from all of bronze."""
     reload_silver(_existing_warehouse(args), args.run_time, strict_dates=args.strict_dates)
@@ -128,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "root folder of the warehouse"},
         "landing": {"help": "folder that holds source_crm and source_erp"},
         "export": {"help": "folder of an export"},
+        "inbox": {"help": "folder that holds a folder of Parquet files per feed"},
+        "table": {"help": "the table to keep current", "choices": LIVE_TABLES},
         "statement": {"help": "Spark SQL, such as: SELECT * FROM gold.fact_sales"},
         "name": {"help": "a name that the command 'jobs' lists", "choices": all_jobs(), "metavar": "name"},
         "location": {"help": "root folder of a warehouse, or folder of an export"},
@@ -145,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         silver: ["warehouse", "--run-time", "--strict-dates"],
         gold: ["warehouse"],
         watch: ["warehouse", "landing", "--every"],
+        follow: ["warehouse", "inbox", "table", "--every"],
         rebuild: ["warehouse", "--run-time", "--strict-dates"],
         keys: ["warehouse", "--run-time"],
         sql: ["warehouse", "statement", "--output", "--rows"],

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from tallyhouse.loads.bronze import BronzeLoad, load_bronze
 from tallyhouse.loads.gold import load_gold
 from tallyhouse.loads.setup import create_tables
 from tallyhouse.loads.silver import SilverLoad, load_silver
+from tallyhouse.session import utc_now
 from tallyhouse.sources.warehouse import Warehouse
 
 
 class Run(NamedTuple):
+    """What the bronze and the silver load of a run did."""
+
     bronze: BronzeLoad
     silver: SilverLoad
 
 
-def utc_now() -> datetime:
-    """The present as the warehouse stores times: in UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def load_warehouse(
     warehouse: Warehouse,
     landing_dir: str,

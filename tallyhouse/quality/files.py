@@ -86,7 +86,7 @@ def audit_log_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 def audit_duplicate_drops(spark: SparkSession, location: str) -> DataFrame:
     """Files whose rows had already been loaded under another name, which a log of names cannot prevent.
 
-    Files are compared by their row count and a 128-bit sum of row hashes. A sum ignores row order
+    Files are compared by their row count and sums of 126-bit row hashes. A sum ignores row order
     and is built up inside each task, so only one row per file is shuffled, however large the file.
     """
     layers = open_layers(spark, location)
@@ -100,7 +100,7 @@ def audit_duplicate_drops(spark: SparkSession, location: str) -> DataFrame:
         rows.groupBy("table_name", "file_source").agg(
             F.expr("min(ingestion_timestamp) AS loaded_at"),
             F.expr("count(*) AS row_count"),
-            F.expr("struct(sum(hash_1), sum(hash_2)) AS fingerprint"),
+            _fingerprint().alias("fingerprint"),
         )
     )
     content = ["table_name", "row_count", "fingerprint"]
@@ -130,7 +130,12 @@ def _bad_records_by_file(landing_files: DataFrame) -> DataFrame:
 
 
 def _row_hashes(feed: Feed) -> list[Column]:
-    """Two independent hashes of a row, as decimals, whose sums cannot overflow."""
-    # The hash skips nulls, so a flag per column says where they were.
+    """Two independent hashes of a row. The hash skips nulls, so a flag per column says where they were."""
     values = ", ".join(f"{column} IS NULL, {column}" for column in feed.columns)
-    return [F.expr(f"CAST(xxhash64({seed}, {values}) AS DECIMAL(28)) AS hash_{seed}") for seed in (1, 2)]
+    return [F.expr(f"xxhash64({seed}, {values}) AS hash_{seed}") for seed in (1, 2)]
+
+
+def _fingerprint() -> Column:
+    """Sums of the row hashes, taken in pieces of 21 bits so that trillions of rows cannot overflow them."""
+    pieces = [f"shiftright(hash_{seed}, {shift}) & {2**21 - 1}" for seed in (1, 2) for shift in (0, 21, 42)]
+    return F.array(*[F.sum(F.expr(piece)) for piece in pieces])

@@ -77,7 +77,10 @@ def audit_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_sales_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Every correction that a later load made to a sales line, with its effect on revenue."""
+    """Every correction that a later load made to a sales line, with its effect on revenue.
+
+    Rows are reduced to one per load first, so the window sees a line's loads, however often it was sent.
+    """
     layers = open_layers(spark, location)
     model = layers.model(SALES)
     tracked = ["cust_id", "sales", "quantity", "price"]

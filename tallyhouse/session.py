@@ -7,10 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from functools import lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def utc_now() -> datetime:
+    """The present as the warehouse stores times: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a job may broadcast; negative in a session that has broadcast joins turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -53,13 +60,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _checkpoint_into(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -95,3 +96,15 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """:func:`concurrently` for jobs that differ."""
     return concurrently(spark, operator.call, jobs)
+
+
+@lru_cache(maxsize=1)
+def _checkpoint_into(context: SparkContext, configured: str | None) -> str:
+    """Make the configured folder the place for checkpoints. Only a single machine may do without one."""
+    if configured:
+        context.setCheckpointDir(configured)
+    elif context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()

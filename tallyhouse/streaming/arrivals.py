@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.feeds import FILE_SUFFIX
 from tallyhouse.loads.bronze import load_files
 from tallyhouse.loads.gold import load_gold
-from tallyhouse.loads.run import utc_now
 from tallyhouse.loads.setup import create_tables
 from tallyhouse.loads.silver import load_silver
 from tallyhouse.operators.tallies import union_all
+from tallyhouse.session import utc_now
 from tallyhouse.sources.files import literal_path
 from tallyhouse.sources.landing import SCAN_OPTIONS, Landing, folders_of
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
-from tallyhouse.streaming.sink import start
+from tallyhouse.streaming.sink import ANY_FILE_AGE, start
 
 
 def load_on_arrival(
@@ -38,8 +38,7 @@ def load_on_arrival(
     spark = warehouse.spark
     create_tables(warehouse, run_time or utc_now())
     run_start = run_time and _start_of_run(warehouse, run_time)
-    # Copied files keep their old modification time, and Spark would by default ignore them after a week.
-    options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
+    options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "maxFilesPerTrigger": max_files, **ANY_FILE_AGE}
     arrivals = union_all(
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")

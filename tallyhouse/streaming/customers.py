@@ -7,7 +7,7 @@ late. So each side is kept in a table, and a batch revisits only the customers t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -22,7 +22,7 @@ from tallyhouse.operators.upsert import replace_by_key
 from tallyhouse.plans.gold import integrate_customers
 from tallyhouse.plans.silver import MODELS
 from tallyhouse.schemas import DIM_CUSTOMERS, SCHEMAS
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently, materialize, utc_now
 from tallyhouse.sources.merge import merge_into
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tallyhouse.streaming.sink import create_table, start_once_per_batch
@@ -31,6 +31,9 @@ from tallyhouse.streaming.state import absorb
 LIVE_CUSTOMERS = "live.customers"
 CUSTOMER_WAITS = "live.customer_waits"
 
+#: The feeds that an integrated customer record is made of.
+FEEDS = (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
+
 _CUSTOMER = ["customer_id"]
 
 
@@ -43,21 +46,20 @@ def maintain_customers(
     are judged by ``as_of``, by default the day of each batch.
     """
     create_table(warehouse, LIVE_CUSTOMERS, SCHEMAS[DIM_CUSTOMERS][1:])
-    feeds = (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
-    tagged = union_all(streams[feed].withColumn("feed", F.lit(feed.name)) for feed in feeds)
+    tagged = union_all(streams[feed].withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
 
     def apply(change: Change, batch: DataFrame) -> None:
         batch_rows = batch.count()
 
         def update(feed: Feed) -> tuple[DataFrame, DataFrame]:
             """The feed's table after this batch, and the keys that the batch names."""
-            model, table = MODELS[feed](as_of or datetime.now(UTC).date()), f"{LIVE_CUSTOMERS}_{feed.name}"
+            model, table = MODELS[feed](as_of or utc_now().date()), f"{LIVE_CUSTOMERS}_{feed.name}"
             arrived = batch.where(f"feed = '{feed.name}'").where(all_present(model.keys))
             absorb(change, table, model, arrived)
             named = model.clean(arrived).select(*model.keys).distinct()
             return change.read(table).select(model.columns), broadcast_if_small(named, batch_rows)
 
-        (crm, new_ids), *erp = concurrently(warehouse.spark, update, feeds)
+        (crm, new_ids), *erp = concurrently(warehouse.spark, update, FEEDS)
         relinked = [crm.join(numbers, F.expr("cst_key = cid"), "left_semi") for _, numbers in erp]
         changed = materialize(union_all([crm.join(new_ids, "cst_id", "left_semi"), *relinked]).distinct())
         records = _integrate(changed, [table for table, _ in erp])

@@ -7,17 +7,19 @@ few kilobytes make a partition. In every table, single keys hold a third of the
 import json
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.feeds import FEEDS, SALES
 from tallyhouse.jobs import all_jobs
-from tests.support import run_each, start_session, write_export
+from tallyhouse.sql_definitions import defined_names, sql_for
+from tests.support import bag, connect, run_each, start_session, write_export
 
 ROWS = 30_000
 PARTITIONS = 24
@@ -63,10 +65,11 @@ COLUMNS = {
 
 @dataclass
 class Trace:
-    """What one job did: for each stage the rows that each task got from a shuffle, and its plan nodes."""
+    """What one job did: for each stage the rows that each task got from a shuffle, its plans and result."""
 
     stages: list[list[int]] = field(default_factory=list)
     nodes: set[str] = field(default_factory=set)
+    result: pa.Table | None = None
 
 
 def write_skewed_export(folder: Path) -> str:
@@ -109,21 +112,32 @@ def read_traces(event_log: Path) -> dict[str, Trace]:
 
 
 @pytest.fixture(scope="module")
-def traces(request, tmp_path_factory) -> dict[str, Trace]:
+def export(tmp_path_factory) -> str:
+    return write_skewed_export(tmp_path_factory.mktemp("skewed"))
+
+
+@pytest.fixture(scope="module")
+def traces(request, export, tmp_path_factory) -> dict[str, Trace]:
     names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    export, events = write_skewed_export(tmp_path_factory.mktemp("skewed")), tmp_path_factory.mktemp("events")
+    events = tmp_path_factory.mktemp("events")
     logged = {"enabled": "true", "dir": str(events), "compress": "false", "rolling.enabled": "false"}
     if shared := SparkSession.getActiveSession():
         shared.stop()
     with start_session(SMALL_CLUSTER | {f"spark.eventLog.{key}": value for key, value in logged.items()}) as spark:
 
-        def run(name: str) -> None:
+        def run(name: str) -> pa.Table:
             spark.sparkContext.setLocalProperty("job", name)
-            all_jobs()[name](spark, export).write.format("noop").mode("overwrite").save()
+            return all_jobs()[name](spark, export).toArrow()
+
+        results = run_each(run, sorted(names))
+    logged_traces = read_traces(next(events.glob("local-*")))
+    return {name: replace(logged_traces[name], result=results[name].result()) for name in names}
+
 
-        for future in run_each(run, sorted(names)).values():
-            future.result()
-    return read_traces(next(events.glob("local-*")))
+# The statement for duplicate customers compares all pairs of a birthdate, which takes minutes on these tables.
+@pytest.mark.parametrize("name", sorted(all_jobs().keys() & defined_names() - {"quality_duplicate_customers"}))
+def test_salted_and_split_jobs_return_the_stated_rows(traces, export, name):
+    assert bag(traces[name].result) == bag(connect(export).sql(sql_for(name)).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", all_jobs())

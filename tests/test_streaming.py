@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Warehouse
-from tallyhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.cli import main
+from tallyhouse.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.plans.silver import Products, Sales
 from tallyhouse.rehearsals.stage import FailingWarehouse
 from tallyhouse.schemas import DIM_CUSTOMERS, FILE_LOG, bronze_schema
@@ -16,6 +17,7 @@ from tallyhouse.sources.export import DEFAULT_RUN_TIME
 from tallyhouse.sql_definitions import sql_for
 from tallyhouse.streaming.arrivals import load_on_arrival
 from tallyhouse.streaming.customers import LIVE_CUSTOMERS, early_sales, maintain_customer_waits, maintain_customers
+from tallyhouse.streaming.inbox import LIVE_TABLES
 from tallyhouse.streaming.sales import DAILY_SALES, LOAD_MONITOR, maintain_daily_sales, maintain_load_monitor
 from tallyhouse.streaming.silver import live_table, maintain_silver
 from tests import hostile
@@ -110,3 +112,14 @@ def test_arriving_files_reach_gold_once_across_a_failure(spark, tmp_path, landin
     assert logged == bag([("cust_info 1%.csv", 1), ("cust_info_2.csv", 1), ("LOC_A101_empty.csv", 0)])
     assert warehouse.read(CUSTOMERS.bronze_table).count() == 2
     assert [row.first_name for row in warehouse.read(DIM_CUSTOMERS).collect()] == [winner]
+
+
+def test_every_live_table_can_be_followed_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.cli.build_session", lambda: spark)
+    root, inbox, tables = str(tmp_path / "warehouse"), tmp_path / "inbox", hostile.tables(seed=1)
+    for feed in FEEDS:
+        write_table(inbox / feed.name / "rows.parquet", feed.name, tables[feed.name])
+    statuses = run_each(lambda table: main(["follow", root, str(inbox), table]), LIVE_TABLES)
+    for table in LIVE_TABLES:
+        assert statuses[table].result() == 0
+        assert not Warehouse(spark, root).read(table).isEmpty()

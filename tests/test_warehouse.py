@@ -1,5 +1,6 @@
 """Whole runs, the gold load, commits and reading by name."""
 
+import re
 from datetime import date
 
 import pytest
@@ -137,6 +138,14 @@ def test_every_table_is_readable_by_name(spark, warehouse, landing, hostile_expo
         adopt_export(warehouse, Export(spark, hostile_export), DAY_1.date())
 
 
+def test_reading_a_table_by_name_scans_only_what_the_query_needs(spark, warehouse, landing, capsys):
+    load_warehouse(warehouse, str(landing), DAY_1)
+    spark.sql("SELECT sum(price) FROM gold.fact_sales WHERE quantity > 1").explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<quantity:int,price:int>"]
+    assert "GreaterThan(quantity,1)" in plan
+
+
 def test_creating_tables_seeds_watermarks_once(warehouse):
     for now in (DAY_1, DAY_2):
         create_tables(warehouse, now)
