@@ -7,14 +7,20 @@ follow from these. Exports serve to move a warehouse here, and to analyse or reh
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, TEXT, TIMESTAMP, schema_of
 from tallyhouse.schemas import FILE_LOG, SCHEMAS, WATERMARKS
 from tallyhouse.session import concurrently
-from tallyhouse.sources.files import Folder, literal_path
+from tallyhouse.sources.files import Folder, file_uris, literal_path, path_of
 from tallyhouse.sources.landing import Landing, folders_of
 from tallyhouse.sources.warehouse import Snapshot, Table
 
@@ -25,6 +31,8 @@ LANDING_FILES = schema_of(file_path=TEXT, modified_at=TIMESTAMP, file_content=TE
 
 _TABLES = (FILE_LOG, WATERMARKS, *(feed.bronze_table for feed in FEEDS))
 _RUN_TIME_FILE = "run_time.txt"
+#: How many files are moved at a time; on an object store each move takes a while.
+_MOVERS = 16
 
 
 class Export(Snapshot):
@@ -58,27 +66,47 @@ def unpack_landing(landing_files: DataFrame, landing_dir: str) -> None:
 
     A path that would lead out of the folder is passed over; no feed claims such a file.
     """
-    spark = landing_files.sparkSession
-    folder = Folder(spark, landing_dir)
+    folder = Folder(landing_files.sparkSession, landing_dir)
     for name in folders_of():
         folder.make_folder(name)
-    root = folder.path
+    contained = landing_files.where("NOT arrays_overlap(split(file_path, '/'), array('', '.', '..'))")
+    write = _write_to_mount if folder.path.startswith("file:") else _write_with_spark
+    write(contained.select("file_path", "file_content").hint("rebalance"), folder)
 
-    def write_files(batches):
-        from pyarrow import fs
 
-        file_system, base = fs.FileSystem.from_uri(root.removeprefix("file:").replace("s3a://", "s3://", 1))
+def _write_to_mount(files: DataFrame, folder: Folder) -> None:
+    """Write to a folder that all machines have mounted."""
+    root = Path(folder.path.removeprefix("file:"))
+
+    def write_files(batches):
         for batch in batches:
             for path, content in zip(batch["file_path"], batch["file_content"], strict=True):
-                target = f"{base}/{path.as_py()}"
-                file_system.create_dir(target.rpartition("/")[0])
-                with file_system.open_output_stream(target, compression=None) as out:
-                    out.write(content.as_buffer())
+                target = root / path.as_py()
+                target.parent.mkdir(parents=True, exist_ok=True)
+                target.write_bytes(content.as_buffer())
         yield from ()
 
-    contained = landing_files.where("NOT arrays_overlap(split(file_path, '/'), array('', '.', '..'))")
-    spread = contained.select("file_path", "file_content").hint("rebalance")
-    spread.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+    files.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+
+
+def _write_with_spark(files: DataFrame, folder: Folder) -> None:
+    """Write to a store that only Spark has the settings for.
+
+    Spark names its files itself, so each is written into a folder that spells its path, and then
+    moved there. A last line without a line feed gets one, which no load can tell.
+    """
+    spark, parts = files.sparkSession, f"{folder.path}/unpacking-{uuid.uuid4().hex}"
+    unended = files.withColumn("file_content", F.regexp_replace("file_content", r"\n\z", ""))
+    unended.write.partitionBy("file_path").text(parts, compression="none")
+    written = file_uris(spark.read.text(literal_path(parts), recursiveFileLookup=True))
+
+    def move(uris: Sequence[str]) -> None:
+        for part in (path_of(uri).removeprefix(f"{folder.path}/") for uri in uris):
+            path = unquote(part.split("/")[-2].removeprefix("file_path="))
+            folder.make_folder(posixpath.dirname(path))
+            folder.move(part, path)
+
+    concurrently(spark, move, [written[start::_MOVERS] for start in range(_MOVERS)])
 
 
 def _path(export_dir: str, table: str) -> str:

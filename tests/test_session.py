@@ -1,5 +1,7 @@
 """The shared folder, concurrent jobs and the list of jobs."""
 
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -8,18 +10,35 @@ import pytest
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.session import concurrently, materialize, shared_folder
-from tests.support import settings
+from tallyhouse.sql_definitions import sql_for
+from tests.support import bag, connect, settings
 
 
-def test_materialized_rows_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+@contextmanager
+def shared_at(spark, folder):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {"spark.checkpoint.dir": tmp_path}):
-            rows = materialize(spark.range(0, 5, numPartitions=2))
-            assert shared_folder(spark).startswith(f"file:{tmp_path}/")
+        with settings(spark, {"spark.checkpoint.dir": folder}):
+            yield
+
+
+def test_materialized_rows_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    with shared_at(spark, tmp_path):
+        rows = materialize(spark.range(0, 5, numPartitions=2))
+        assert shared_folder(spark).startswith(f"file:{tmp_path}/")
     assert len(list(tmp_path.glob("*/rdd-*/part-*"))) == 2
     assert rows.count() == 5
 
 
+@pytest.mark.parametrize("name", ["load_bronze_erp", "stream_load_on_arrival", "stream_merge_sales"])
+def test_jobs_run_on_a_shared_folder_that_only_spark_can_reach(spark, tmp_path, hostile_export, name):
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./shared", tmp_path.as_uri())
+    with shared_at(spark, f"viewfs://{store}/shared"):
+        rows = bag(all_jobs()[name](spark, hostile_export))
+    assert rows == bag(connect(hostile_export).sql(sql_for(name)).to_arrow_table())
+    assert list(tmp_path.glob("*/rehearsal-*/warehouse/_commits"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
