@@ -5,6 +5,7 @@ from tallyhouse.layers import open_layers
 from tallyhouse.loads.bronze import load_bronze
 from tallyhouse.loads.gold import create_gold_views, load_gold
 from tallyhouse.loads.maintenance import compact_table, obsolete_files
+from tallyhouse.loads.retract import retract_files
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.setup import adopt_export, create_tables
 from tallyhouse.loads.silver import load_silver, reload_silver
@@ -33,5 +34,6 @@ __all__ = [
     "open_layers",
     "publish_all",
     "reload_silver",
+    "retract_files",
     "write_export",
 ]

@@ -11,15 +11,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.feeds import FEEDS, TEXT, schema_of
 from tallyhouse.jobs import all_jobs, parse_parameters
 from tallyhouse.loads.bronze import BronzeLoad, load_bronze
 from tallyhouse.loads.gold import load_gold
 from tallyhouse.loads.key_map import load_customer_keys
 from tallyhouse.loads.maintenance import compact_table, obsolete_files
+from tallyhouse.loads.retract import retract_files
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.setup import adopt_export, create_tables
 from tallyhouse.loads.silver import load_silver, reload_silver
-from tallyhouse.session import build_session, utc_now
+from tallyhouse.session import build_session, local_table, utc_now
 from tallyhouse.sources.catalog import publish_all
 from tallyhouse.sources.export import Export, write_export
 from tallyhouse.sources.warehouse import Warehouse
@@ -77,6 +79,16 @@ def rebuild(args: Arguments) -> None:
     reload_silver(_existing_warehouse(args), args.run_time, strict_dates=args.strict_dates)
 
 
+def retract(args: Arguments) -> None:
+    """Take files back out of bronze and silver."""
+    warehouse = _existing_warehouse(args)
+    claimed = {name: feed.bronze_table for name in args.files for feed in FEEDS if name.startswith(feed.file_prefix)}
+    if strays := [name for name in args.files if name not in claimed]:
+        sys.exit(f"No feed has files named like {', '.join(strays)}")
+    files = local_table(warehouse.spark, claimed.items(), schema_of(file_name=TEXT, table_name=TEXT))
+    retract_files(warehouse, files, args.run_time)
+
+
 def keys(args: Arguments) -> None:
     """Give new customers their lasting keys."""
     load_customer_keys(_existing_warehouse(args), args.run_time)
@@ -136,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         "export": {"help": "folder of an export"},
         "inbox": {"help": "folder that holds a folder of Parquet files per feed"},
         "table": {"help": "the table to keep current", "choices": LIVE_TABLES},
+        "files": {"help": "names of loaded files, without their folder", "nargs": "+"},
         "statement": {"help": "Spark SQL, such as: SELECT * FROM gold.fact_sales"},
         "name": {"help": "a name that the command 'jobs' lists", "choices": all_jobs(), "metavar": "name"},
         "location": {"help": "root folder of a warehouse, or folder of an export"},
@@ -155,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         watch: ["warehouse", "landing", "--every"],
         follow: ["warehouse", "inbox", "table", "--every"],
         rebuild: ["warehouse", "--run-time", "--strict-dates"],
+        retract: ["warehouse", "files", "--run-time"],
         keys: ["warehouse", "--run-time"],
         sql: ["warehouse", "statement", "--output", "--rows"],
         job: ["name", "location", "--set", "--output", "--rows"],

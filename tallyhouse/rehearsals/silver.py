@@ -1,4 +1,4 @@
-"""Rehearsals of first loads, merges and rebuilds of the silver layer."""
+"""Rehearsals of first loads, merges, rebuilds and repairs of the silver layer."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed
 from tallyhouse.functions.common import timestamp
-from tallyhouse.layers import WarehouseLayers
+from tallyhouse.layers import Layers, WarehouseLayers
+from tallyhouse.loads.retract import retract_files
 from tallyhouse.loads.silver import load_silver, reload_silver
 from tallyhouse.operators.tallies import compare_rows, union_all
+from tallyhouse.quality.files import audit_duplicate_drops
 from tallyhouse.rehearsals.stage import Stage
 from tallyhouse.schemas import WATERMARKS
 from tallyhouse.sources.warehouse import Snapshot
@@ -105,9 +107,25 @@ def rebuild_silver(spark: SparkSession, export_dir: str) -> DataFrame:
     load_silver(stage.warehouse, stage.run_time)
     merged = WarehouseLayers(stage.warehouse)
     reload_silver(stage.warehouse, stage.run_time)
-    rebuilt = WarehouseLayers(stage.warehouse)
+    return _differences(merged, WarehouseLayers(stage.warehouse))
+
+
+def retract_duplicate_drops(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Retract the files that were loaded again under another name, and count the silver rows that this changes.
+
+    A late copy of an old file overwrites the corrections in between, and repeats its keyless rows.
+    """
+    stage = Stage(spark, export_dir)
+    reload_silver(stage.warehouse, stage.run_time)
+    with_copies = WarehouseLayers(stage.warehouse)
+    copies = audit_duplicate_drops(spark, export_dir).withColumnRenamed("file_source", "file_name")
+    retract_files(stage.warehouse, copies, stage.run_time)
+    return _differences(with_copies, WarehouseLayers(stage.warehouse))
+
+
+def _differences(before: Layers, after: Layers) -> DataFrame:
     return union_all(
-        compare_rows(merged.silver(feed), rebuilt.silver(feed)).selectExpr(f"'{feed.silver_table}' AS table_name", "*")
+        compare_rows(before.silver(feed), after.silver(feed)).selectExpr(f"'{feed.silver_table}' AS table_name", "*")
         for feed in FEEDS
     )
 

@@ -1,19 +1,2 @@
-WITH rebuilt AS (
-    SELECT 'silver.crm_cust_info' AS table_name, to_json(t) AS content FROM ${load_silver_customers} t
-    UNION ALL SELECT 'silver.crm_prd_info', to_json(t) FROM ${load_silver_products} t
-    UNION ALL SELECT 'silver.crm_sales_details', to_json(t) FROM ${load_silver_sales} t
-    UNION ALL SELECT 'silver.erp_cust_az12', to_json(t) FROM ${load_silver_demographics} t
-    UNION ALL SELECT 'silver.erp_loc_a101', to_json(t) FROM ${load_silver_locations} t
-    UNION ALL SELECT 'silver.erp_px_cat_g1v2', to_json(t) FROM ${load_silver_categories} t
-), old_rows AS (
-    SELECT table_name, content FROM ${merged_rows}
-), new_rows AS (
-    SELECT table_name, content::TEXT FROM rebuilt
-)
-SELECT table_name,
-       (SELECT count(*) FROM old_rows r WHERE r.table_name = t.table_name) AS rows_before,
-       (SELECT count(*) FROM new_rows r WHERE r.table_name = t.table_name) AS rows_after,
-       (SELECT count(*) FROM (FROM old_rows EXCEPT ALL FROM new_rows) r WHERE r.table_name = t.table_name)
-           AS rows_removed,
-       (SELECT count(*) FROM (FROM new_rows EXCEPT ALL FROM old_rows) r WHERE r.table_name = t.table_name) AS rows_added
-FROM ${silver_watermarks} t
+WITH old_rows AS (SELECT table_name, content FROM ${merged_rows}), new_rows AS ${first_loaded_rows}
+FROM ${silver_differences}

@@ -1,0 +1,11 @@
+WITH copies AS (SELECT table_name || '/' || file_source FROM ${audit_duplicate_drops}),
+     old_rows AS ${first_loaded_rows},
+     crm_cust_info AS (FROM crm_cust_info WHERE 'bronze.crm_cust_info/' || file_source NOT IN (FROM copies)),
+     crm_prd_info AS (FROM crm_prd_info WHERE 'bronze.crm_prd_info/' || file_source NOT IN (FROM copies)),
+     crm_sales_details AS (
+         FROM crm_sales_details WHERE 'bronze.crm_sales_details/' || file_source NOT IN (FROM copies)),
+     erp_cust_az12 AS (FROM erp_cust_az12 WHERE 'bronze.erp_cust_az12/' || file_source NOT IN (FROM copies)),
+     erp_loc_a101 AS (FROM erp_loc_a101 WHERE 'bronze.erp_loc_a101/' || file_source NOT IN (FROM copies)),
+     erp_px_cat_g1v2 AS (FROM erp_px_cat_g1v2 WHERE 'bronze.erp_px_cat_g1v2/' || file_source NOT IN (FROM copies)),
+     new_rows AS ${first_loaded_rows}
+FROM ${silver_differences}

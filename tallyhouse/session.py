@@ -37,7 +37,9 @@ SETTINGS = {
 
 #: The session setting for how many bytes a table of known size may have and still be broadcast.
 MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 128 * 2**20
+#: The session setting for how many bytes a table may have and still be rewritten whole by a merge.
+SMALL_TABLE_BYTES = "spark.tallyhouse.smallTableBytes"
+_DEFAULT_BYTES = {MAX_BROADCAST_BYTES: 128 * 2**20, SMALL_TABLE_BYTES: 128 * 2**20}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,11 +53,15 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def configured_bytes(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_BYTES[setting])))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a job may broadcast; negative in a session that has broadcast joins turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return configured_bytes(spark, MAX_BROADCAST_BYTES)
 
 
 def shared_folder(spark: SparkSession) -> str:

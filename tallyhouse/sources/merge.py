@@ -80,7 +80,7 @@ def paths_without(change: Change, table: str, files: Collection[str]) -> list[st
 
 
 class _Hits(NamedTuple):
-    """Stored rows, known by the ``digest`` of some columns: those digests, and how many rows each file holds."""
+    """Stored rows, known by the ``digest`` of some columns: those digests, and how many each file holds."""
 
     digest: Column
     digests: DataFrame
@@ -94,10 +94,10 @@ def _find(stored: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> _Hits
     matches by chance does no harm: it is only combined when it could have been copied.
     """
     digest = F.xxhash64(*columns)
-    sought = materialize(wanted.select(digest.alias("_digest")))
+    sought = materialize(wanted.select(digest.alias("_digest")).distinct())
     located = stored.select(digest.alias("_digest"), "_metadata.file_path")
-    found = materialize(located.join(broadcast_if_small(sought, sought.count()), "_digest", "left_semi"))
-    files = {path_of(uri): rows for uri, rows in found.groupBy("file_path").count().collect()}
+    found = materialize(located.join(broadcast_if_small(sought, sought.count()), "_digest", "left_semi").distinct())
+    files = {path_of(uri): count for uri, count in found.groupBy("file_path").count().collect()}
     return _Hits(digest, found.select("_digest"), files)
 
 

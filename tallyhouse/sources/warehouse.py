@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import SCHEMAS
-from tallyhouse.session import local_table
+from tallyhouse.session import SMALL_TABLE_BYTES, configured_bytes, local_table
 from tallyhouse.sources.files import Folder, estimated_bytes, literal_path
 
 _COMMIT_LOCK = threading.Lock()
@@ -118,10 +118,12 @@ class Warehouse:
     """The tables under one root folder.
 
     A merge rewrites a table of up to ``small_table_bytes`` whole, and only the affected files of
-    a larger one.
+    a larger one. By default the session says how many that is.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int = 128 * 2**20):
+    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int | None = None):
+        if small_table_bytes is None:
+            small_table_bytes = configured_bytes(spark, SMALL_TABLE_BYTES)
         self.spark = spark
         self.small_table_bytes = small_table_bytes
         self._folder = Folder(spark, root)

@@ -2,8 +2,9 @@
 
 Merging load after load takes a key's insert-only columns from its earliest load and the others
 from its latest. A stream may deliver loads out of order, or split one across batches. So each row
-also keeps the raw winners of its earliest and latest load, as ``dwh_first`` and ``dwh_last``. Both
-are maxima, which can be combined in any order, and no row is ever too late.
+also keeps the raw winner of its latest load, as ``dwh_last``, and that of its earliest, as
+``dwh_first``, if that is another load. Both are maxima, which can be combined in any order, and no
+row is ever too late.
 """
 
 from __future__ import annotations
@@ -19,49 +20,67 @@ from tallyhouse.plans.silver import SilverModel
 from tallyhouse.sources.merge import Rewrite, merge_into
 from tallyhouse.sources.warehouse import Change
 
-_WINNERS = ("dwh_first", "dwh_last")
+#: Of two loads, this is greater for the earlier one.
+_EARLINESS = "(TIMESTAMP_NTZ '1970-01-01' - dwh_last.ingestion_timestamp)"
 
 
 def state_schema(model: SilverModel, bronze: DataFrame) -> StructType:
     """The schema of the table that :func:`absorb` keeps for such bronze rows."""
-    return _resolve(model, _candidates(model, bronze)).schema
+    return _resolve(model, _candidates(model, bronze).withColumn("dwh_first", F.expr(_as_first(model)))).schema
 
 
 def absorb(change: Change, table: str, model: SilverModel, bronze: DataFrame) -> Rewrite:
     """Upsert a batch of bronze rows into ``table``, which has the silver columns and the two winners."""
-    source = _resolve(model, _candidates(model, bronze))
-    combine = partial(_combine, model)
+    if table not in change.tables:
+        change.create(table, state_schema(model, bronze))
+    source, combine = _candidates(model, bronze), partial(_combine, model)
     return merge_into(change, table, source, model.keys, combine, model.cluster_by(), model.related_by)
 
 
 def _candidates(model: SilverModel, bronze: DataFrame) -> DataFrame:
-    """Each raw row with its cleaned key, as a candidate for both winners."""
-    priority, raw = model.priority(), _raw_columns(model)
-    # Columns after the last insert-only one only break ties between rows that agree on all of those.
-    deciding = max((index + 1 for index, name in enumerate(raw) if name in model.insert_only), default=0)
-    in_load = [*priority, "file_source"]
-    earliness = F.expr("TIMESTAMP_NTZ '1970-01-01' - ingestion_timestamp AS earliness")
+    """Each raw row as a candidate for ``dwh_last``, with the cleaned columns by which it finds stored rows."""
+    priority = model.priority()
     return bronze.withColumns(priority).select(
-        *[model.rules.get(key, F.col(key)).alias(key) for key in model.keys],
-        F.struct(earliness, *in_load, *raw[:deciding]).alias("dwh_first"),
-        F.struct("ingestion_timestamp", *in_load, *raw).alias("dwh_last"),
+        *[model.rules.get(name, F.col(name)).alias(name) for name in (*model.keys, *model.related_by)],
+        F.struct("ingestion_timestamp", *priority, "file_source", *_raw_columns(model)).alias("dwh_last"),
     )
 
 
-def _combine(model: SilverModel, stored: DataFrame, source: DataFrame) -> DataFrame:
+def _as_first(model: SilverModel) -> str:
+    """SQL for ``dwh_last`` as a candidate for ``dwh_first``."""
+    raw = _raw_columns(model)
+    # Columns after the last insert-only one only break ties between rows that agree on all of those.
+    deciding = max((index + 1 for index, name in enumerate(raw) if name in model.insert_only), default=0)
+    in_load = ", ".join(f"dwh_last.{name} AS {name}" for name in (*model.priority(), "file_source", *raw[:deciding]))
+    return f"struct({_EARLINESS} AS earliness, {in_load})"
+
+
+def _combine(model: SilverModel, stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Choose each key's two winners. Rows without a complete key match nothing and pass the shuffle by."""
-    keyed = all_present(model.keys)
-    rows = stored.select(*model.keys, *_WINNERS).unionByName(source.select(*model.keys, *_WINNERS))
-    winners = rows.where(keyed).groupBy(*model.keys).agg(*[F.max(name).alias(name) for name in _WINNERS])
-    return model.relate(_resolve(model, winners.unionByName(rows.where(~keyed))))
+    keyed, as_first = all_present(model.keys), _as_first(model)
+    rows = stored.selectExpr(*model.keys, "dwh_first", "dwh_last").union(
+        candidates.selectExpr(*model.keys, "NULL", "dwh_last")
+    )
+    first, last = F.expr(f"max(coalesce(dwh_first, {as_first})) AS dwh_first"), F.expr("max(dwh_last) AS dwh_last")
+    winners = rows.where(keyed).groupBy(*model.keys).agg(first, last)
+    return model.relate(_resolve(model, winners.union(rows.where(~keyed))))
 
 
 def _resolve(model: SilverModel, winners: DataFrame) -> DataFrame:
     """Put together the raw row that the two winners stand for, and clean it."""
-    raw = [f"{'dwh_first' if name in model.insert_only else 'dwh_last'}.{name}" for name in _raw_columns(model)]
-    keys = [name for name in model.keys if name not in _raw_columns(model)]
-    rows = winners.selectExpr(*keys, *raw, "dwh_last.ingestion_timestamp AS dwh_create_date", *_WINNERS)
-    return model.clean(rows, "dwh_create_date", *_WINNERS)
+
+    def raw_value(name: str) -> str:
+        if name in model.insert_only:
+            return f"if(dwh_first IS NULL, dwh_last.{name}, dwh_first.{name}) AS {name}"
+        return f"dwh_last.{name}" if name in _raw_columns(model) else name
+
+    rows = winners.selectExpr(
+        *map(raw_value, model.feed.columns),
+        "dwh_last.ingestion_timestamp AS dwh_create_date",
+        f"if(dwh_first.earliness > {_EARLINESS}, dwh_first, NULL) AS dwh_first",
+        "dwh_last",
+    )
+    return model.clean(rows, "dwh_create_date", "dwh_first", "dwh_last")
 
 
 def _raw_columns(model: SilverModel) -> list[str]:

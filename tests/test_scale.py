@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.feeds import FEEDS, SALES
 from tallyhouse.jobs import all_jobs
+from tallyhouse.session import SMALL_TABLE_BYTES
 from tallyhouse.sql_definitions import defined_names, sql_for
 from tests.support import bag, connect, run_each, start_session, write_export
 
@@ -37,6 +38,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    SMALL_TABLE_BYTES: "16384",
 }
 
 # Made-up rows. hot(n) picks a third of them, independently for each n; pick(n, size) is a number below size.
