@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import zlib
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import all_present
-from tallyhouse.operators.joins import broadcast_if_small, fits_broadcast
+from tallyhouse.operators.joins import Lookup, fits_broadcast, look_up
 from tallyhouse.session import materialize
 from tallyhouse.sources.files import file_uris, path_of
 from tallyhouse.sources.warehouse import Change
@@ -25,6 +26,15 @@ class Rewrite(NamedTuple):
     added: DataFrame
 
 
+class _Found(NamedTuple):
+    """The ``files`` in which stored ``rows`` were found, and the ``other_rows`` of those files."""
+
+    files: list[str]
+    rows: DataFrame
+    other_rows: DataFrame
+    others_are_shuffled: bool
+
+
 def merge_into(
     change: Change,
     table: str,
@@ -37,8 +47,8 @@ def merge_into(
     """Replace the table's rows by ``combine(stored rows, source)``.
 
     ``combine`` must leave alone the stored rows that share neither their ``keys`` with a source row
-    nor, if given, their ``related_by`` columns with a row that changes. A small table is simply
-    rewritten. Of a large one:
+    nor, if given, their ``related_by`` columns with a row that changes. Nulls are equal in the latter
+    only. A small table is simply rewritten. Of a large one:
 
     1. only the key columns are scanned, to find the affected rows and their files;
     2. only the affected rows are shuffled and combined with the source;
@@ -52,16 +62,15 @@ def merge_into(
         rows = clustered(combine(stored, source), None if change.warehouse.is_small(source) else cluster_by)
         return Rewrite(stored, change.overwrite(table, rows))
 
-    hits = _find(stored, source.where(all_present(keys)), keys)
+    found = _find(change, table, source, F.when(all_present(keys), F.xxhash64(*keys)), may_be_hot=False)
     if related_by:
-        resent, _ = _split(change, table, hits)
-        hits = _find(stored, resent.select(*related_by).union(source.select(*related_by)), related_by)
-    affected, bystanders = _split(change, table, hits, cluster_by)
-    change.retain(table, paths_without(change, table, hits.files))
-    added = change.append(table, clustered(combine(affected, source), cluster_by))
-    if not bystanders.isEmpty():
-        change.append(table, bystanders)
-    return Rewrite(affected, added)
+        changing = found.rows.select(*related_by).union(source.select(*related_by))
+        found = _find(change, table, changing, F.xxhash64(*related_by), may_be_hot=True)
+    change.retain(table, paths_without(change, table, found.files))
+    added = change.append(table, clustered(combine(found.rows, source), cluster_by))
+    if found.files:
+        change.append(table, clustered(found.other_rows, cluster_by if found.others_are_shuffled else None))
+    return Rewrite(found.rows, added)
 
 
 def clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
@@ -79,34 +88,34 @@ def paths_without(change: Change, table: str, files: Collection[str]) -> list[st
     return [path for path in (*paths, *listed) if path not in losing]
 
 
-class _Hits(NamedTuple):
-    """Stored rows, known by the ``digest`` of some columns: those digests, and how many each file holds."""
-
-    digest: Column
-    digests: DataFrame
-    files: dict[str, int]
-
-
-def _find(stored: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> _Hits:
-    """Find the stored rows that agree with a ``wanted`` row in the columns. One count per file is collected.
+def _find(change: Change, table: str, wanted: DataFrame, digest: Column, may_be_hot: bool) -> _Found:
+    """Find the stored rows that have the ``digest`` of a ``wanted`` row. One count per file is collected.
 
-    Rows are compared by a 64-bit digest, which is much less to move than the columns. A row that
-    matches by chance does no harm: it is only combined when it could have been copied.
+    A row travels as two numbers, its digest and a checksum of its file's name. A chance match in
+    either does no harm: a row is combined, or a file copied, that could have been left alone. With
+    ``may_be_hot``, the table is first searched for digests that very many of its rows share.
     """
-    digest = F.xxhash64(*columns)
-    sought = materialize(wanted.select(digest.alias("_digest")).distinct())
-    located = stored.select(digest.alias("_digest"), "_metadata.file_path")
-    found = materialize(located.join(broadcast_if_small(sought, sought.count()), "_digest", "left_semi").distinct())
-    files = {path_of(uri): count for uri, count in found.groupBy("file_path").count().collect()}
-    return _Hits(digest, found.select("_digest"), files)
-
-
-def _split(change: Change, table: str, hits: _Hits, cluster_by: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """The rows that were found, and the other rows of their files.
-
-    If the digests can be broadcast, the others are not shuffled and so stay clustered as they are.
-    """
-    rows, found = change.read(table, sorted(hits.files)), sum(hits.files.values())
-    digests, is_hit = broadcast_if_small(hits.digests, found), hits.digest == F.col("_digest")
-    others = clustered(rows.join(digests, is_hit, "left_anti"), None if fits_broadcast(digests, found) else cluster_by)
-    return rows.join(digests, is_hit, "left_semi"), others
+    stored = change.read(table)
+    located = stored.select(digest.alias("_digest"), F.expr("crc32(_metadata.file_path) AS file"))
+    sought = materialize(wanted.select(digest.alias("_sought")).distinct())
+    similar_rows = located if may_be_hot else sought.toDF("_digest")
+    matched = look_up(located, "_digest", Lookup(sought, "_sought", sought.count()), similar_rows)
+    hits = materialize(matched.where("_sought IS NOT NULL").select("_sought", "file").distinct())
+    per_file = dict(hits.groupBy("file").count().collect())
+
+    files = _files_with_checksum(stored, per_file.keys())
+    digests = Lookup(hits.select("_sought").distinct(), "_sought", sum(per_file.values()))
+    rows = look_up(change.read(table, files).withColumn("_digest", digest), "_digest", digests, similar_rows)
+    return _Found(
+        files,
+        rows.where("_sought IS NOT NULL").select(stored.columns),
+        rows.where("_sought IS NULL").select(stored.columns),
+        others_are_shuffled=not fits_broadcast(digests.rows, digests.at_most),
+    )
+
+
+def _files_with_checksum(scan: DataFrame, checksums: Collection[int]) -> list[str]:
+    listed = {path_of(uri): zlib.crc32(uri.encode()) for uri in file_uris(scan)}
+    if not set(checksums) <= set(listed.values()):
+        raise RuntimeError("A scan read a file that its listing does not name.")
+    return sorted(path for path, checksum in listed.items() if checksum in checksums)
