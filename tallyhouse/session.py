@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,8 @@ MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 SMALL_TABLE_BYTES = "spark.tallyhouse.smallTableBytes"
 _DEFAULT_BYTES = {MAX_BROADCAST_BYTES: 128 * 2**20, SMALL_TABLE_BYTES: 128 * 2**20}
 
+_CHECKPOINT_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the warehouse. The jobs give the same results in any other session."""
@@ -54,6 +57,7 @@ def utc_now() -> datetime:
 
 
 def configured_bytes(spark: SparkSession, setting: str) -> int:
+    """One of the two size settings above."""
     return int(spark.conf.get(setting, str(_DEFAULT_BYTES[setting])))
 
 
@@ -66,7 +70,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    return _checkpoint_into(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+    with _CHECKPOINT_LOCK:
+        return _checkpoint_into(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -84,7 +84,8 @@ class Landing:
         return files.selectExpr(*place, f"posexplode({records}) AS (position, line)")
 
     def _whole_files(self) -> DataFrame:
-        return self.spark.read.load(self._folders, "binaryFile", **SCAN_OPTIONS)
+        """A row per file. One that is archived while the scan runs is passed over."""
+        return self.spark.read.load(self._folders, "binaryFile", ignoreMissingFiles=True, **SCAN_OPTIONS)
 
 
 def assign_feeds(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

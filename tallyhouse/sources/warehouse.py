@@ -15,7 +15,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,7 +142,7 @@ class Warehouse:
         if version == 0:
             return Snapshot(self.spark, 0, {}, {})
         manifest = json.loads(self._folder.read_text(_manifest_name(version)))
-        tables = {name: Table(**entry) for name, entry in manifest["tables"].items()}
+        tables = {name: self._from_entry(entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, version, tables, manifest["notes"])
 
     def read(self, table: str) -> DataFrame:
@@ -171,10 +171,19 @@ class Warehouse:
                 newest = self.snapshot()
                 if contested := tables.keys() & _differences(newest.tables, change.base.tables).keys():
                     raise ConcurrentLoadError(f"Another load changed {', '.join(sorted(contested))}; run again.")
-                entries = {name: asdict(table) for name, table in (newest.tables | tables).items()}
+                entries = {name: self._to_entry(table) for name, table in (newest.tables | tables).items()}
                 manifest = json.dumps({"tables": entries, "notes": newest.notes | notes}, indent=1)
                 committed = self._folder.create_text(_manifest_name(newest.version + 1), manifest)
 
+    def _to_entry(self, table: Table) -> dict:
+        """Paths below the root are stored without it, so that a warehouse can be copied or moved."""
+        parts = {path.removeprefix(f"{self.root}/"): loaded_at for path, loaded_at in table.parts.items()}
+        return {"schema": table.schema, "parts": parts}
+
+    def _from_entry(self, entry: dict) -> Table:
+        parts = entry["parts"]
+        return Table(entry["schema"], {path if ":/" in path else f"{self.root}/{path}": parts[path] for path in parts})
+
     def _is_committed(self, version: int) -> bool:
         return self._folder.holds(_manifest_name(version))
 

@@ -1,6 +1,7 @@
 """Whole runs, the gold load, commits and reading by name."""
 
 import re
+import shutil
 from datetime import date
 
 import pytest
@@ -174,6 +175,13 @@ def test_every_commit_is_found_and_stays_readable(warehouse):
     assert warehouse.snapshot(7).notes == {"number": 7}
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    add_bronze(warehouse, LOCATIONS, DAY_1, ("K1", "DE"))
+    copy = Warehouse(spark, str(shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "copy")))
+    assert [path.startswith(copy.root) for path in copy.snapshot().paths(LOCATIONS.bronze_table)] == [True]
+    assert bag(copy.read(LOCATIONS.bronze_table)) == bag(warehouse.read(LOCATIONS.bronze_table))
+
+
 def test_lasting_customer_keys_never_change(warehouse):
     def keys_after(at, *ids):
         add_bronze(warehouse, CUSTOMERS, at, *[(customer_id, *[None] * 6) for customer_id in ids])
