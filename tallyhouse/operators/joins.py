@@ -56,7 +56,8 @@ def look_up(rows: DataFrame, key: str, lookup: Lookup, similar_rows: DataFrame |
 
     A lookup that is small enough is broadcast, so that ``rows`` are not shuffled at all. A larger
     one is joined with the hot keys salted. Finding those takes a scan of the key column; if
-    ``rows`` are costly to compute, pass ``similar_rows`` whose keys are distributed alike.
+    ``rows`` are costly to compute, pass ``similar_rows`` whose keys are distributed alike. The salt
+    reads every column of ``rows``, so select the needed ones first.
     """
     found = lookup.rows.withColumnRenamed(lookup.key, "_key")
     if fits_broadcast(found, lookup.at_most):
@@ -87,10 +88,11 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 def _join_salted(rows: DataFrame, key: str, found: DataFrame, hot_keys: DataFrame) -> DataFrame:
     """Deal the rows of each hot key into pieces, and copy only that key's lookup rows for each piece.
 
-    The piece follows from the partition that a row is in, so equal rows spread too, and a task
+    The piece follows from a row's values and its partition, so equal rows spread too, and a task
     that is retried deals them the same way. Null keys match nothing and spread without copies.
     """
-    salt = f"if({key} IS NULL, spark_partition_id(), spark_partition_id() % coalesce(_pieces, 1)) AS _salt"
+    spread = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
+    salt = f"CASE WHEN {key} IS NULL THEN {spread} WHEN _pieces > 1 THEN pmod({spread}, _pieces) ELSE 0 END AS _salt"
     every_salt = "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _copy"
     dealt = rows.join(F.broadcast(hot_keys), F.expr(f"{key} = _hot"), "left").selectExpr(*rows.columns, salt)
     copies = found.join(F.broadcast(hot_keys), F.expr("_key = _hot"), "left").selectExpr(*found.columns, every_salt)

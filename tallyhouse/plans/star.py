@@ -128,13 +128,14 @@ class StoredStar(Star):
         return self._products.select(*columns)
 
     def sales(self, *columns: str) -> DataFrame:
-        rows = self._fact
+        lookups = []
         if wanted := _among(columns, gold.PRODUCT_COLUMNS):
-            products = Lookup(self.products(self.product, *wanted), self.product, self.max_products)
-            rows = look_up(rows, self.product, products)
+            lookups.append(Lookup(self.products(self.product, *wanted), self.product, self.max_products))
         if wanted := _among(columns, gold.CUSTOMER_COLUMNS):
-            customers = Lookup(self.customers(self.customer, *wanted), self.customer, self.max_customers)
-            rows = look_up(rows, self.customer, customers, similar_rows=self._fact)
+            lookups.append(Lookup(self.customers(self.customer, *wanted), self.customer, self.max_customers))
+        rows = self._fact.select(_among([*columns, *(lookup.key for lookup in lookups)], self._fact.columns))
+        for lookup in lookups:
+            rows = look_up(rows, lookup.key, lookup, similar_rows=self._fact)
         return rows.select(*columns)
 
 
@@ -183,7 +184,8 @@ class LiveStar(Star):
     def _sales_naming(self, key: str, columns: Sequence[str]) -> DataFrame:
         """The dimension of ``key`` is not looked up here, as the caller joins it after aggregating."""
         others = [other for other in self._keys_behind([self.product, *columns]) if other != key]
-        return self._lines_with(others, columns).selectExpr(f"{self._SALES_KEYS[key]} AS {key}", *columns)
+        stated = self._SALES_KEYS[key]
+        return self._lines_with(others, [stated, *columns]).selectExpr(f"{stated} AS {key}", *columns)
 
     def _integrated_customers(self, columns: Sequence[str]) -> DataFrame:
         def erp_table(feed: Feed) -> Lookup:
@@ -211,7 +213,7 @@ class LiveStar(Star):
         return [key for key, of_dimension in self._COLUMNS.items() if _among(columns, of_dimension)]
 
     def _lines_with(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Sales lines with those ``columns`` that the dimensions of the given business keys have."""
+        """The ``columns`` that sales lines have themselves, or find in the dimensions of these business keys."""
 
         def as_lines(sales: DataFrame) -> DataFrame:
             return gold.sales_lines(sales).withColumnsRenamed(self._SALES_KEYS)
@@ -222,6 +224,7 @@ class LiveStar(Star):
             lambda: as_lines(self._underlying(SALES)),
             *[partial(self._lookup, key, columns) for key in keys],
         )
+        lines = lines.selectExpr(*_among([*columns, *map(self._SALES_KEYS.get, keys)], lines.columns))
         for lookup in lookups:
             lines = look_up(lines, self._SALES_KEYS[lookup.key], lookup, similar_rows=stored_lines)
         return lines

@@ -20,7 +20,8 @@ def approx_active_customers(spark: SparkSession, location: str) -> DataFrame:
     The yearly figure is the union of twelve monthly sketches, so the lines are read once.
     """
     layers = open_layers(spark, location)
-    lines = layers.with_customers(layers.sales_lines("order_date"), "country").where("is_known_customer")
+    dated = layers.sales_lines("order_date").select("customer_id", "order_date")
+    lines = layers.with_customers(dated, "country").where("is_known_customer")
     monthly = lines.groupBy("country", month_of("order_date").alias("order_month")).agg(
         F.expr("count(*) AS line_count"), distinct_sketch("customer_id").alias("buyers")
     )

@@ -36,8 +36,7 @@ def start_session(further_settings: Mapping[str, str] | None = None) -> SparkSes
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.stage.maxConsecutiveAttempts": "100",
-        # On small inputs the JVM's optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, so that anything which leans on the session's zone goes wrong here.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

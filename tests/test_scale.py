@@ -14,7 +14,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from tallyhouse.feeds import FEEDS, SALES
 from tallyhouse.jobs import all_jobs
@@ -123,8 +122,8 @@ def traces(request, export, tmp_path_factory) -> dict[str, Trace]:
     names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     events = tmp_path_factory.mktemp("events")
     logged = {"enabled": "true", "dir": str(events), "compress": "false", "rolling.enabled": "false"}
-    if shared := SparkSession.getActiveSession():
-        shared.stop()
+    # The JVM keeps the settings of its first session as defaults, so that must be the usual one.
+    start_session().stop()
     with start_session(SMALL_CLUSTER | {f"spark.eventLog.{key}": value for key, value in logged.items()}) as spark:
 
         def run(name: str) -> pa.Table:
