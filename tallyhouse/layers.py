@@ -16,7 +16,7 @@ from tallyhouse.plans.gold import sales_lines
 from tallyhouse.plans.silver import MODELS, SilverModel
 from tallyhouse.plans.star import LiveStar, Star, StoredStar
 from tallyhouse.schemas import STAR_TABLES
-from tallyhouse.session import scratch_path
+from tallyhouse.session import materialize, scratch_path
 from tallyhouse.sources.catalog import publish_table
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
@@ -68,6 +68,10 @@ class Layers(ABC):
         lines = sales_lines(self.silver(SALES, keyed={"order_number", "product_number"} <= set(required)))
         return lines.where(all_present(required)) if required else lines
 
+    def for_rereading(self, rows: DataFrame) -> DataFrame:
+        """Prepare silver rows that a job reads more than once. Stored ones are simply scanned again."""
+        return rows
+
     def with_customers(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Add to sales lines these columns of their customer, and ``is_known_customer``, null for an unknown one."""
         customers = self.star.customers("customer_id", *columns).withColumn("is_known_customer", F.lit(True))
@@ -136,6 +140,9 @@ class ExportLayers(Layers):
     def underlying(self, feed: Feed) -> DataFrame:
         return self.bronze(feed)
 
+    def for_rereading(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
     @cached_property
     def star(self) -> Star:
         return LiveStar(self)

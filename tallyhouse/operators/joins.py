@@ -7,16 +7,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import broadcast_limit, materialize
 
-# Bytes that a broadcast row takes: for its place in the hash table, per column, and for the content of a text.
-_ROW_BYTES, _COLUMN_BYTES, _TEXT_BYTES = 32, 8, 56
+# Bytes that a broadcast row takes: for its place in the hash table, per value, and for a text of 50 characters.
+_ROW_BYTES, _VALUE_BYTES, _TEXT_BYTES = 24, 8, 56
 #: A hot key is cut into pieces of about this fraction of an average join partition.
 _PIECE_OF_PARTITION = 1 / 4
-#: No smaller share of the rows counts as hot, however many partitions there are. This bounds the hot keys.
+#: No smaller share of the rows counts as hot, so there are at most 20,000 hot keys, few enough to broadcast.
 _MIN_HOT_SHARE = 1e-4
 
 
@@ -30,9 +30,7 @@ class Lookup(NamedTuple):
 
 def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
     """Whether ``at_most`` rows with these columns are few enough to send to every executor."""
-    texts = sum(isinstance(field.dataType, StringType) for field in rows.schema)
-    row_bytes = _ROW_BYTES + _COLUMN_BYTES * len(rows.columns) + _TEXT_BYTES * texts
-    return at_most * row_bytes <= broadcast_limit(rows.sparkSession)
+    return at_most * (_ROW_BYTES + _bytes_of(rows.schema)) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -74,15 +72,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _bytes_of(data_type: DataType) -> int:
+    """The size of a value. An array counts as one element, so a bound on rows must count every element."""
+    if isinstance(data_type, StructType):
+        return _VALUE_BYTES + sum(_bytes_of(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _VALUE_BYTES + _bytes_of(data_type.elementType)
+    return _VALUE_BYTES + (_TEXT_BYTES if isinstance(data_type, StringType) else 0)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that are too much for one join partition, and how many ``_pieces`` each needs.
+    """The hashes of the keys that are too much for one join partition, and how many ``_pieces`` each needs.
 
     They are estimated, so they are materialized for both sides of the join to see the same ones.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = max(_PIECE_OF_PARTITION / partitions, _MIN_HOT_SHARE)
     pieces = F.ceil(F.col("estimated_rows") / F.col("total_rows") / piece)
-    return materialize(frequent_values(rows, key, piece).select(F.col(key).alias("_hot"), pieces.alias("_pieces")))
+    frequent = frequent_values(rows.selectExpr(f"xxhash64({key}) AS _hot"), "_hot", piece)
+    return materialize(frequent.select("_hot", pieces.alias("_pieces")))
 
 
 def _join_salted(rows: DataFrame, key: str, found: DataFrame, hot_keys: DataFrame) -> DataFrame:
@@ -94,6 +102,7 @@ def _join_salted(rows: DataFrame, key: str, found: DataFrame, hot_keys: DataFram
     spread = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
     salt = f"CASE WHEN {key} IS NULL THEN {spread} WHEN _pieces > 1 THEN pmod({spread}, _pieces) ELSE 0 END AS _salt"
     every_salt = "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _copy"
-    dealt = rows.join(F.broadcast(hot_keys), F.expr(f"{key} = _hot"), "left").selectExpr(*rows.columns, salt)
-    copies = found.join(F.broadcast(hot_keys), F.expr("_key = _hot"), "left").selectExpr(*found.columns, every_salt)
+    hot = F.broadcast(hot_keys)
+    dealt = rows.join(hot, F.expr(f"xxhash64({key}) = _hot"), "left").selectExpr(*rows.columns, salt)
+    copies = found.join(hot, F.expr("xxhash64(_key) = _hot"), "left").selectExpr(*found.columns, every_salt)
     return dealt.join(copies, F.expr(f"{key} = _key AND _salt = _copy"), "left").drop("_salt", "_copy")

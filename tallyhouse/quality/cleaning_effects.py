@@ -25,8 +25,8 @@ CODED_COLUMNS = {
 def audit_cleaning_rules(spark: SparkSession, location: str) -> DataFrame:
     """For every feed column that has a cleaning rule: how many raw values it empties, fills in or alters.
 
-    A value is emptied if it was sent and comes out null or ``n/a``, and filled in if it is the other
-    way round. Parsing a date alters nothing. A jump in these counts is the first sign that a source
+    A value is emptied if it was sent and comes out null or ``n/a``, and filled in if the
+    opposite holds. Parsing a date alters nothing. A jump in these counts is the first sign that a source
     has changed its format. Each bronze table is scanned once, and no row is shuffled.
     """
     layers = open_layers(spark, location)

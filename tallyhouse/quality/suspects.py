@@ -11,6 +11,7 @@ from tallyhouse.layers import open_layers
 from tallyhouse.operators.joins import Lookup, look_up
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.near_match import within_one_edit
+from tallyhouse.session import materialize
 
 
 def quality_orphans(spark: SparkSession, location: str) -> DataFrame:
@@ -41,25 +42,28 @@ def quality_price_outliers(spark: SparkSession, location: str, factor: int = 3,
     """Lines priced over ``factor`` times above or below their product's median price of that year.
 
     Amount repair trusts the price, so it cannot catch these. Products with fewer than
-    ``min_lines`` lines in a year are not judged.
+    ``min_lines`` lines in a year are not judged. The unusual prices are found in a histogram first,
+    and only those are looked up for the lines.
     """
+    layers = open_layers(spark, location)
     group = ["sls_prd_key", "order_year"]
-    lines = (
-        open_layers(spark, location)
-        .sales_lines("order_number", "product_number", "order_date")
+    lines = layers.for_rereading(
+        layers.sales_lines("order_number", "product_number", "order_date")
         .where("price > 0")
         .select("order_number", "product_number", F.year("order_date"), "price")
         .toDF("sls_ord_num", *group, "sls_price")
     )
     prices = mark_middle(lines.groupBy(*group, "sls_price").count(), group, "sls_price", "count")
-    of_group = Window.partitionBy(group)
-    unusual = (
+    of_group, priced = Window.partitionBy(group), F.struct(*group, "sls_price").alias("priced")
+    unusual = materialize(
         prices.withColumn("median_price", F.avg("middle").over(of_group))
         .withColumn("group_lines", F.sum("count").over(of_group))
         .where(f"group_lines >= {min_lines:d}")
         .where(f"sls_price > {factor:d} * median_price OR {factor:d}L * sls_price < median_price")
+        .select(priced, "median_price", "group_lines")
     )
-    return lines.join(unusual, [*group, "sls_price"]).select(*lines.columns, "median_price", "group_lines")
+    judged = look_up(lines.select("*", priced), "priced", Lookup(unusual, "priced", unusual.count()))
+    return judged.where("group_lines IS NOT NULL").drop("priced")
 
 
 def quality_duplicate_customers(spark: SparkSession, location: str) -> DataFrame:

@@ -40,7 +40,9 @@ SETTINGS = {
 MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 #: The session setting for how many bytes a table may have and still be rewritten whole by a merge.
 SMALL_TABLE_BYTES = "spark.tallyhouse.smallTableBytes"
-_DEFAULT_BYTES = {MAX_BROADCAST_BYTES: 128 * 2**20, SMALL_TABLE_BYTES: 128 * 2**20}
+_DEFAULT_BYTES = 128 * 2**20
+#: A job may hold a few broadcasts at once, each in several copies, so by default one gets only this part of a heap.
+_BROADCAST_SHARE_OF_HEAP = 1 / 32
 
 _CHECKPOINT_LOCK = threading.Lock()
 
@@ -56,16 +58,19 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def configured_bytes(spark: SparkSession, setting: str) -> int:
-    """One of the two size settings above."""
-    return int(spark.conf.get(setting, str(_DEFAULT_BYTES[setting])))
+def configured_bytes(spark: SparkSession, setting: str, default: int = _DEFAULT_BYTES) -> int:
+    """A size setting, written as Spark writes sizes: ``1048576``, ``1024k`` or ``1m``."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting, str(default)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a job may broadcast; negative in a session that has broadcast joins turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return configured_bytes(spark, MAX_BROADCAST_BYTES)
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not spark._jsc.isLocal():
+        heap = min(heap, spark._jsc.sc().executorMemory() * 2**20)
+    return configured_bytes(spark, MAX_BROADCAST_BYTES, min(_DEFAULT_BYTES, int(heap * _BROADCAST_SHARE_OF_HEAP)))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -37,7 +37,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    SMALL_TABLE_BYTES: "16384",
+    SMALL_TABLE_BYTES: "16k",
 }
 
 # Made-up rows. hot(n) picks a third of them, independently for each n; pick(n, size) is a number below size.

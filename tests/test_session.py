@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.session import concurrently, materialize, shared_folder
+from tallyhouse.session import MAX_BROADCAST_BYTES, broadcast_limit, concurrently, materialize, shared_folder
 from tallyhouse.sql_definitions import sql_for
 from tests.support import bag, connect, settings
 
@@ -45,6 +45,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_broadcast_limit_follows_the_session_and_the_smallest_heap(spark):
+    assert broadcast_limit(spark) == 128 * 2**20
+    with settings(spark, {MAX_BROADCAST_BYTES: "2k"}):
+        assert broadcast_limit(spark) == 2048
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert broadcast_limit(spark) < 0
+    with_default_executors = SimpleNamespace(isLocal=lambda: False, sc=spark._jsc.sc)
+    assert broadcast_limit(SimpleNamespace(conf=spark.conf, _jvm=spark._jvm, _jsc=with_default_executors)) == 2**25
+
+
 def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     finished = []
 
