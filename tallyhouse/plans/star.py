@@ -133,7 +133,9 @@ class StoredStar(Star):
             lookups.append(Lookup(self.products(self.product, *wanted), self.product, self.max_products))
         if wanted := _among(columns, gold.CUSTOMER_COLUMNS):
             lookups.append(Lookup(self.customers(self.customer, *wanted), self.customer, self.max_customers))
-        rows = self._fact.select(_among([*columns, *(lookup.key for lookup in lookups)], self._fact.columns))
+        needed = _among([*columns, *(lookup.key for lookup in lookups)], self._fact.columns)
+        # In few columns, many rows are equal. Their place in the stored files lets a salt tell them apart.
+        rows = self._fact.select(*needed, F.monotonically_increasing_id().alias("_place"))
         for lookup in lookups:
             rows = look_up(rows, lookup.key, lookup, similar_rows=self._fact)
         return rows.select(*columns)

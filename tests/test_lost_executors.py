@@ -5,6 +5,7 @@ partitions as before. The jobs here number, salt and spread rows by their place
 """
 
 import threading
+from collections import Counter
 
 import pytest
 
@@ -12,37 +13,45 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.sql_definitions import sql_for
 from tests.support import bag, connect, settings
 
-MANY_SHUFFLES = {
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
-MAX_LOSSES = 6
+MANY_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-def lose_shuffle_output(spark, done: threading.Event, losses: list[int]) -> None:
-    """Drop all shuffle output while a stage is partly finished, once per Spark job."""
-    tracker, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
-    while len(losses) < MAX_LOSSES and not done.wait(0.005):
-        for job in set(tracker.getActiveJobsIds()) - set(losses):
-            last = tracker.getStageInfo(max(stages := tracker.getJobInfo(job).stageIds))
-            if len(stages) > 1 and last and 0 < last.numCompletedTasks < last.numTasks / 2:
-                outputs.removeOutputsOnHost(spark._jsc.sc().env().blockManager().blockManagerId().host())
-                losses.append(job)
+def lose_shuffle_output(spark, done: threading.Event, struck: set[int]) -> None:
+    """Drop all shuffle output whenever a job's last stage is partly finished, and note that stage."""
+    tracker, environment = spark.sparkContext.statusTracker(), spark._jsc.sc().env()
+    outputs, host = environment.mapOutputTracker(), environment.blockManager().blockManagerId().host()
+    while not done.wait(0.002):
+        for job in tracker.getActiveJobsIds():
+            *earlier, last = sorted(tracker.getJobInfo(job).stageIds)
+            stage = tracker.getStageInfo(last)
+            if earlier and last not in struck and stage and 0 < stage.numCompletedTasks < stage.numTasks:
+                outputs.removeOutputsOnHost(host)
+                struck.add(last)
 
 
-@pytest.mark.parametrize("name", ["merge_sales", "gold_dim_products", "kpi_sales_summary", "report_order_sequence"])
-def test_recomputed_shuffles_neither_lose_nor_double_rows(spark, hostile_export, name):
-    several_waves = {"spark.sql.shuffle.partitions": 5 * spark.sparkContext.defaultParallelism}
-    done, losses = threading.Event(), []
-    saboteur = threading.Thread(target=lose_shuffle_output, args=(spark, done, losses))
+def run_with_losses(spark, name: str, export: str, waves: int) -> tuple[Counter, bool]:
+    """A job's rows, and whether any of its stages had to be attempted again."""
+    partitions = {"spark.sql.shuffle.partitions": waves * spark.sparkContext.defaultParallelism}
+    done, struck = threading.Event(), set()
+    saboteur = threading.Thread(target=lose_shuffle_output, args=(spark, done, struck))
     saboteur.start()
     try:
-        with settings(spark, MANY_SHUFFLES | several_waves):
-            rows = bag(all_jobs()[name](spark, hostile_export))
+        with settings(spark, MANY_SHUFFLES | partitions):
+            rows = bag(all_jobs()[name](spark, export))
     finally:
         done.set()
         saboteur.join()
-    tracker = spark.sparkContext.statusTracker()
-    retried = [job for job in losses if tracker.getStageInfo(max(tracker.getJobInfo(job).stageIds)).currentAttemptId]
-    assert retried
-    assert rows == bag(connect(hostile_export).sql(sql_for(name)).to_arrow_table())
+    stages = map(spark.sparkContext.statusTracker().getStageInfo, struck)
+    return rows, any(stage and stage.currentAttemptId for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["merge_sales", "gold_dim_products", "kpi_sales_summary", "report_order_sequence"])
+def test_recomputed_shuffles_neither_lose_nor_double_rows(spark, hostile_export, name):
+    expected = bag(connect(hostile_export).sql(sql_for(name)).to_arrow_table())
+    # A stage can end before the loss reaches it. Then the job is run again with longer stages.
+    for waves in (8, 32, 128, 512):
+        rows, was_retried = run_with_losses(spark, name, hostile_export, waves)
+        assert rows == expected
+        if was_retried:
+            break
+    assert was_retried

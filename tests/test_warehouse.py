@@ -16,6 +16,7 @@ from tallyhouse import (
     load_gold,
     load_silver,
     load_warehouse,
+    open_layers,
     publish_all,
     write_export,
 )
@@ -139,13 +140,18 @@ def test_every_table_is_readable_by_name(spark, warehouse, landing, hostile_expo
         adopt_export(warehouse, Export(spark, hostile_export), DAY_1.date())
 
 
-def test_reading_a_table_by_name_scans_only_what_the_query_needs(spark, warehouse, landing, capsys):
+def test_reading_gold_scans_only_what_the_query_needs(spark, warehouse, landing, capsys):
     load_warehouse(warehouse, str(landing), DAY_1)
     spark.sql("SELECT sum(price) FROM gold.fact_sales WHERE quantity > 1").explain("formatted")
     plan = capsys.readouterr().out
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<quantity:int,price:int>"]
     assert "GreaterThan(quantity,1)" in plan
 
+    open_layers(spark, warehouse.root).star.sales("country", "quantity").where("quantity > 1").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<customer_key:bigint,quantity:int>" in plan
+    assert "GreaterThan(quantity,1)" in plan
+
 
 def test_creating_tables_seeds_watermarks_once(warehouse):
     for now in (DAY_1, DAY_2):
