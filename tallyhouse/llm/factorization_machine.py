@@ -12,8 +12,10 @@ import numpy as np
 
 from tallyhouse.llm.text import owners_of, ranges
 
-_BATCH_ROWS = 128
+_BATCH_ROWS, _STEPS, _TRIAL_STEPS = 128, 2000, 800
 _LEARNING_RATE = 0.02
+#: Factors start near zero, where they have no slope, so their penalty sets in over so many steps.
+_GRACE_STEPS = 300
 
 
 class FactorizationMachine(NamedTuple):
@@ -36,60 +38,77 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_machine(
-    features: np.ndarray,
-    bounds: np.ndarray,
-    labels: np.ndarray,
-    strengths: np.ndarray,
-    rank: int,
-    steps: int = 2000,
-    sparsity: float = 1e-4,
-    factor_sparsity: float = 2e-3,
-) -> FactorizationMachine:
-    """Minimize logistic loss, with both classes weighing the same, by Adam with a proximal step.
+def fit_machine(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rank: int) -> FactorizationMachine:
+    """Fit to consecutive sets of feature numbers and their labels, with both labels weighing the same.
 
-    The penalty takes the weight and the factors of a feature to exactly zero unless they earn
-    their keep, so the thousands of harmless features of a long text add up to nothing. It is the
-    milder for a feature the greater its prior ``strengths``.
+    Rare features that tell on their own want a mild penalty on weights. But under a mild penalty
+    the weights learn a small sample by heart before any pair is found. So both kinds of penalty
+    are tried, and every fourth row of each label decides between them.
     """
-    random = np.random.default_rng(0)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    targets = np.repeat(np.float32([0, 1]), _BATCH_ROWS // 2)
-    values = np.append(strengths, 1).astype(np.float32)
+    tried_on = [np.delete(rows, slice(3, None, 4)) for rows in classes]
+
+    def error(favour_pairs: bool) -> float:
+        machine = _descend(features, bounds, tried_on, rank, favour_pairs, _TRIAL_STEPS)
+        squared = np.square(sigmoid(machine.logits(features, bounds)) - labels)
+        return sum(squared[rows[3::4]].sum() / len(rows) for rows in classes)
+
+    return _descend(features, bounds, classes, rank, min([False, True], key=error), _STEPS)
+
+
+def _descend(
+    features: np.ndarray, bounds: np.ndarray, classes: list[np.ndarray], rank: int, favour_pairs: bool, steps: int
+) -> FactorizationMachine:
+    """Minimize logistic loss on the rows of the two ``classes``, by Adam with a proximal step.
+
+    The penalties take the weight and the factors of a feature to exactly zero unless they earn
+    their keep, so the thousands of harmless features of a long text add up to nothing.
+    """
+    random, sizes, width = np.random.default_rng(0), np.diff(bounds), features.max(initial=-1) + 1
+    noise = min(map(len, classes)) ** -0.5
+    weight_penalty, factor_penalty = (0.05 * noise, 0.1 * noise) if favour_pairs else (1e-4, 0.15 * noise)
     # One row per feature and a last for the bias; one column for the weight and the others for the factors.
-    model = np.zeros((len(values), 1 + rank), np.float32)
-    model[:-1, 1:] = random.normal(0, 0.02, (len(strengths), rank))
-    momentum, energy = np.zeros_like(model), np.zeros_like(model)
+    model, momentum, energy = np.zeros((3, width + 1, 1 + rank), np.float32)
+    model[:-1, 1:] = random.normal(0, 0.03, (width, rank))
+    units = np.ones_like(model)
+    if not favour_pairs:
+        holders = [np.bincount(features[ranges(bounds[rows], sizes[rows])], minlength=width) for rows in classes]
+        units[:-1, 0] = _strengths(*holders, len(classes[1]) / sum(map(len, classes)))
 
+    targets = np.repeat(np.float32([0, 1]), _BATCH_ROWS // 2)
     for step in range(1, steps + 1):
         rows = np.concatenate([random.choice(members, _BATCH_ROWS // 2) for members in classes])
-        counts = bounds[rows + 1] - bounds[rows]
-        present = features[ranges(bounds[rows], counts)]
-        batch = np.zeros((len(rows), len(values)), np.float32)
-        batch[np.repeat(np.arange(len(rows)), counts), present] = values[present]
+        batch = np.zeros((len(rows), width + 1), np.float32)
+        batch[np.repeat(np.arange(len(rows)), sizes[rows]), features[ranges(bounds[rows], sizes[rows])]] = 1
         batch[:, -1] = 1
 
-        gradient = _gradient(model, batch, targets)
+        gradient = _gradient(model * units, batch, targets) * units
         momentum += 0.1 * (gradient - momentum)
         energy += max(0.001, 1 / step) * (np.square(gradient) - energy)
         pace = _LEARNING_RATE * (1 - step / (steps + 1)) / (np.sqrt(energy) + 1e-4)
         model -= pace * momentum
         model[-1, 1:] = 0
-        _shrink(model[:-1, :1], sparsity * pace[:-1, :1])
-        _shrink(model[:-1, 1:], factor_sparsity * pace[:-1, 1:])
+        _shrink(model[:-1, :1], weight_penalty * pace[:-1, :1])
+        _shrink(model[:-1, 1:], factor_penalty * min(1, step / _GRACE_STEPS) * pace[:-1, 1:])
 
-    model = model.astype(float) * values[:, None]
+    model = model.astype(float) * units
     return FactorizationMachine(model[-1, 0], model[:-1, 0], model[:-1, 1:])
 
 
+def _strengths(negatives: np.ndarray, positives: np.ndarray, positive_share: float) -> np.ndarray:
+    """How freely each weight may grow: most for a feature that several rows have, all of them positive."""
+    holders = negatives + positives
+    purity = (positives - holders * positive_share) / (holders + 2) / (1 - positive_share)
+    return 0.2 + 8 * np.maximum(purity, 0) ** 3
+
+
 def _gradient(model: np.ndarray, batch: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    factors, squares = model[:, 1:], np.square(batch)
-    sums = batch @ model
-    logits = sums[:, 0] + (np.square(sums[:, 1:]).sum(axis=1) - squares @ np.square(factors).sum(axis=1)) / 2
+    factors, sums = model[:, 1:], batch @ model
+    logits = sums[:, 0] + (np.square(sums[:, 1:]).sum(axis=1) - batch @ np.square(factors).sum(axis=1)) / 2
     errors = (sigmoid(logits) - targets) / len(targets)
     sums[:, 0] = 1
     gradient = batch.T @ (sums * errors[:, None])
-    gradient[:, 1:] -= factors * (errors @ squares)[:, None]
+    gradient[:, 1:] -= factors * gradient[:, :1]
     return gradient
 
 

@@ -53,12 +53,12 @@ def train_toxicity(
         constant = FactorizationMachine(math.log((toxic + 0.5) / (clean + 0.5)), np.empty(0), np.empty((0, rank)))
         return ToxicityModel(np.empty(0, np.uint64), constant)
 
-    terms, strengths = _choose_terms(sample.rows, toxic / (clean + toxic), max_terms)
+    terms = _choose_terms(sample.rows, toxic / (clean + toxic), max_terms)
     table = _numbering(terms)
     features = text_function(lambda texts: list_array(*_features(texts, table)), "array<int>")
     examples = sample.rows.select("draw", "label", features("text").alias("features")).toArrow().sort_by("draw")
     sets = examples["features"].combine_chunks()
-    machine = fit_machine(sets.values.to_numpy(), sets.offsets.to_numpy(), examples["label"].to_numpy(), strengths, rank)
+    machine = fit_machine(sets.values.to_numpy(), sets.offsets.to_numpy(), examples["label"].to_numpy(), rank)
     used = (machine.weights != 0) | machine.factors.any(axis=1)
     return ToxicityModel(terms[used], FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used]))
 
@@ -99,14 +99,10 @@ def _term_sets(texts: Texts) -> pa.Array:
     return list_array(hashes.view(np.int64), bounds)
 
 
-def _choose_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to learn, and their prior strengths, which are highest for those found only in toxic texts."""
+def _choose_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
     occurrences = sample.select("label", F.explode(text_function(_term_sets, "array<long>")("text")).alias("term"))
     counts = occurrences.groupBy("term").agg(F.expr("sum(label) AS toxic"), F.expr("count(*) AS texts"))
-    counts = materialize(counts.where("toxic > 1").withColumn("excess", F.col("toxic") - F.col("texts") * toxic_share))
-    leaning = counts.orderBy(F.expr("-excess / sqrt(texts + 1)"), "term").limit(max_terms // 2)
-    frequent = counts.orderBy(F.desc("toxic"), "term").limit(max_terms // 2)
-    chosen = leaning.union(frequent).toArrow()
-    terms, firsts = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
-    purity = chosen["excess"].to_numpy() / (chosen["texts"].to_numpy() + 2) / (1 - toxic_share)
-    return terms, 0.2 + 8 * np.maximum(purity[firsts], 0) ** 3
+    counts = materialize(counts.where("toxic > 1"))
+    excess = (F.col("toxic") - F.col("texts") * toxic_share) / F.sqrt(F.col("texts") + 1)
+    leaning, frequent = (counts.orderBy(F.desc(merit), "term").limit(max_terms // 2) for merit in (excess, "toxic"))
+    return np.unique(leaning.union(frequent).toArrow()["term"].to_numpy().view(np.uint64))
