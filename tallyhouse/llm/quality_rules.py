@@ -27,8 +27,8 @@ Counts = Mapping[str, np.ndarray]
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 #: The ratios that each forest sees.
 FAMILIES = {
-    "symbols": (("n_symbols", "n_words"), ("n_symbols", "word_chars"), ("n_marks", "word_chars")),
-    "spelling": (("word_chars", "n_words"), ("n_capitals", "word_chars")),
+    "symbols": (("n_symbols", "n_words"), ("n_symbols", "word_chars")),
+    "spelling": (("word_chars", "n_words"), ("n_capitals", "word_chars"), ("n_marks", "word_chars")),
     "repetition": (("n_repeat_words", "n_words"), ("n_dup_lines", "n_lines")),
 }
 #: Anomalies are counted in so many steps from 0 to 1.

@@ -45,7 +45,7 @@ def test_labels_decide_which_anomalies_are_rejected(spark):
     plain = [prose(rng, rng.randrange(60, 400)) for _ in range(600)]
     with_refrain = [f"{text}\n{'la le li lo lu\n' * 3}" for text in plain[:40]]
     # Deliberately corrupted for the test.
-    littered = [text.replace(" ", " ## ") for text in plain[:40]]
+    littered = [text.replace(" ", "## ") for text in plain[:40]]
     texts = [*littered, *with_refrain, *plain, prose(rng, 20_000), "short", None]
     labels = [None if index % 2 else int(index >= 40) for index in range(680)]
     docs = with_clashes(documents(spark, texts))
