@@ -53,7 +53,7 @@ def train_quality_classifier(
     sample, (bad, good) = sample_labelled(docs, labels, rows_per_label)
     builds = F.expr("xxhash64(text) % 2 = 0")
     if sample.select("label", builds).distinct().count() < 4:
-        return CompressionClassifier((b"", b""), np.array([math.log((good + 0.5) / (bad + 0.5)), 0, 0]))
+        return CompressionClassifier((b"", b""), np.array([math.log((good + 0.5) / (bad + 0.5)), 0, 0, 0]))
 
     excerpt = F.substring(F.col("text").cast("binary"), 1, _EXCERPT_BYTES)
     excerpts = sorted(sample.where(builds).select("draw", "label", excerpt).collect())
@@ -82,10 +82,14 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _signals(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text: 1, the bytes that the good dictionary saves over the bad per byte of text, and how short it is."""
+    """Per text: 1, what the good dictionary saves over the bad per byte, how short the text is, and their product.
+
+    The last two let short texts, whose sizes are coarse, have a calibration of their own.
+    """
     with_bad, with_good = (_compressed_sizes(texts, dictionary) for dictionary in dictionaries)
     sizes = texts.sizes + _PRIOR_BYTES
-    return np.column_stack([np.ones(len(texts)), (with_bad - with_good) / sizes, _PRIOR_BYTES / sizes])
+    saved, shortness = (with_bad - with_good) / sizes, _PRIOR_BYTES / sizes
+    return np.column_stack([np.ones(len(texts)), saved, shortness, saved * shortness])
 
 
 def _compressed_sizes(texts: Texts, dictionary: bytes) -> np.ndarray:
