@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-#: Patterns are made of so many of the most frequent lengths. Any others are packed with the residual.
+#: Patterns are made of so many lengths, those that hold most tokens. Any others are packed with the residual.
 _PATTERN_LENGTHS = 1024
 #: The share of a sequence that a pattern may leave empty, unless its first piece needs a sequence anyway.
 _MAX_PADDING = 1 / 64
@@ -32,8 +32,9 @@ class Pattern(NamedTuple):
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly the pieces of the histogram, whose lengths run from 1 to ``capacity``."""
-    left = Counter(dict(sorted(histogram.items())))
-    lengths = np.array([0, *sorted(length for length, _ in left.most_common(_PATTERN_LENGTHS))])
+    left = Counter(histogram)
+    weightiest = sorted(left, key=lambda length: (length * left[length], length))[-_PATTERN_LENGTHS:]
+    lengths = np.array([0, *sorted(weightiest)])
     triples = _enumerate(lengths, capacity)
     chosen, fitted = fit_repeats(triples, np.array([left[length] for length in lengths], float))
 
