@@ -9,7 +9,6 @@ from tallyhouse.layers import open_layers
 from tallyhouse.operators.joins import Lookup, broadcast_if_small, look_up, splittable
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.reports.measures import PURCHASE
 from tallyhouse.session import materialize
 
 #: A customer's habits start as this many lines of the season's, so that a newcomer is judged by the season.
@@ -18,21 +17,25 @@ _PRIOR_LINES = 10
 _PRICE_SPREAD = 0.25
 #: The least standard deviation assumed for the logarithm of the quantity.
 _MIN_QUANTITY_SPREAD = 0.25
+#: A product's price in a quarter starts as this many lines at its price of all time.
+_PRIOR_PRICES = 3
+#: The season of an order without a date, which is judged by the habits of the whole year.
+_ALL_YEAR = 0
 
 _ASPECTS = ("product", "quantity", "price")
 _ORDER = ("order_number", "customer_id")
-#: What habits are made of: lines, lines with a quantity, and the sum and sum of squares of its logarithm.
-_HABITS = ("lines", "sized", "sizes", "squares")
+#: What habits are made of: lines, lines with a quantity, the sum and sum of squares of its logarithm, and markups.
+_HABITS = ("lines", "sized", "sizes", "squares", "markups")
 
 
 def learn_order_anomalies(spark: SparkSession, location: str) -> DataFrame:
-    """All orders with a customer and a date, the most unusual first, to be looked at before reporting.
+    """All orders, the most unusual first, to be looked at before reporting.
 
     Each has its ``anomaly_score``, that score's three parts, the largest part as ``main_reason``
     and the product of its most unusual line.
     """
     layers = open_layers(spark, location)
-    return rank_unusual_orders(layers.with_category_id(layers.sales_lines(*PURCHASE)))
+    return rank_unusual_orders(layers.with_category_id(layers.sales_lines("order_number")))
 
 
 def rank_unusual_orders(lines: DataFrame) -> DataFrame:
@@ -40,8 +43,10 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
 
     Each part is the surprise, in nats, of the order's most unusual line: at its category, given
     what the customer otherwise buys and what sells in that calendar month; at its quantity, given
-    the same; and at its price, given the product's median price. An order is left out of the
-    habits by which it is judged, or a large odd order would make itself look usual.
+    the same; and at its price, given the product's median in that quarter and the customer's usual
+    discount. An order is left out of the habits by which it is judged, or a large odd order would
+    make itself look usual. One without a customer is judged by the season alone, and one without
+    a date by the whole year.
     """
     score = " + ".join(f"{aspect}_score" for aspect in _ASPECTS)
     reasons = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS reason)" for aspect in _ASPECTS)
@@ -61,7 +66,7 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
 
 
 def _order_parts(lines: DataFrame) -> DataFrame:
-    """One row per order and category, with its share of the habits and the surprise at its prices."""
+    """One row per order and category, with its share of the habits and how far its prices stray."""
     lines = materialize(
         lines.select(
             *_ORDER,
@@ -71,16 +76,18 @@ def _order_parts(lines: DataFrame) -> DataFrame:
             "price",
             F.expr("coalesce(category_id, '') AS category_id"),
             _signed_log("quantity").alias("size"),
+            F.expr("struct(product_number, trunc(order_date, 'quarter') AS quarter) AS offer"),
         )
     )
-    price_deviation = (_signed_log("price") - _signed_log("usual_price")) / _PRICE_SPREAD
+    # Only an ordinary discount becomes a habit; a slip does not.
+    habitual = f"least(greatest(nvl(markup, 0), -{_PRICE_SPREAD}D), {_PRICE_SPREAD}D)"
     return materialize(
-        look_up(lines, "product_number", _median_prices(lines))
-        .withColumn("price_score", F.zeroifnull(price_deviation**2 / 2))
+        look_up(lines, "offer", _usual_prices(lines))
+        .withColumn("markup", _signed_log("price") - F.col("usual_price"))
         .groupBy(*_ORDER, "category_id")
         .agg(
             F.expr("min(order_date) AS order_date"),
-            F.expr("month(min(order_date)) AS season"),
+            F.expr(f"nvl(month(min(order_date)), {_ALL_YEAR}) AS season"),
             F.expr("sum(sales_amount) AS sales_amount"),
             F.expr("count(*) AS lines"),
             F.expr("count(size) AS sized"),
@@ -88,17 +95,23 @@ def _order_parts(lines: DataFrame) -> DataFrame:
             F.expr("sum(size * size) AS squares"),
             F.expr("min(size) AS least_size"),
             F.expr("max(size) AS greatest_size"),
-            F.expr("max(price_score) AS price_score"),
-            F.expr("max(struct(price_score, size, product_number)).product_number AS product_number"),
+            F.expr(f"sum({habitual}) AS markups"),
+            F.expr("min(markup) AS least_markup"),
+            F.expr("max(markup) AS greatest_markup"),
+            F.expr("max(struct(abs(markup), size, product_number)).product_number AS product_number"),
         )
     )
 
 
 def _judged_by_habits(parts: DataFrame) -> DataFrame:
-    """Add the surprise at each part's category and at its quantities."""
-    seasons = materialize(_habits(parts, "season", "all"))
+    """Add the surprise at each part's category, at its quantities and at its prices."""
+    in_seasons = parts.withColumn("season", F.expr(f"explode(array_distinct(array(season, {_ALL_YEAR})))"))
+    seasons = materialize(_habits(in_seasons, "season", "all"))
+    # An order without a customer is a buyer of its own, with no other orders to be compared with.
+    buyer = F.expr("struct(customer_id, if(customer_id IS NULL, order_number, NULL) AS alone)")
+    parts = parts.withColumn("buyer", buyer)
     judged = (
-        parts.join(splittable(_habits(parts, "customer_id", "own")), ["customer_id", "category_id"])
+        parts.join(splittable(_habits(parts, "buyer", "own")), ["buyer", "category_id"])
         .withColumns({f"order_{name}": F.sum(name).over(Window.partitionBy(*_ORDER)) for name in _HABITS})
         .join(broadcast_if_small(seasons, seasons.count()), ["season", "category_id"])
     )
@@ -107,8 +120,14 @@ def _judged_by_habits(parts: DataFrame) -> DataFrame:
     usual_size = _blend("own_sizes - order_sizes", "own_sized - order_sized", seasonal_size)
     deviation = F.greatest(F.col("greatest_size") - usual_size, usual_size - F.col("least_size"))
     share = _blend("own_in_category - lines", "own_lines - order_lines", F.expr("all_in_category / all_lines"))
+    usual_markup = _blend("own_markups - order_markups", "own_lines - order_lines", F.lit(0))
+    stray = F.greatest(F.col("greatest_markup") - usual_markup, usual_markup - F.col("least_markup"))
     return judged.withColumns(
-        {"product_score": -F.log(share), "quantity_score": F.zeroifnull(deviation**2 / (2 * variance))}
+        {
+            "product_score": -F.log(share),
+            "quantity_score": F.zeroifnull(deviation**2 / (2 * variance)),
+            "price_score": F.zeroifnull((stray / _PRICE_SPREAD) ** 2 / 2),
+        }
     )
 
 
@@ -123,11 +142,20 @@ def _blend(own_sum: str, own_count: str, seasonal_mean: Column) -> Column:
     return (F.expr(own_sum) + _PRIOR_LINES * seasonal_mean) / (F.expr(own_count) + _PRIOR_LINES)
 
 
-def _median_prices(lines: DataFrame) -> Lookup:
-    prices = lines.where("price > 0").groupBy("product_number", "price").count()
-    middles = mark_middle(prices, ["product_number"], "price", "count")
-    medians = materialize(middles.groupBy("product_number").agg(F.avg("middle").alias("usual_price")))
-    return Lookup(medians, "product_number", medians.count())
+def _usual_prices(lines: DataFrame) -> Lookup:
+    """The logarithm of the price of each ``offer``, a product in a quarter: its median, drawn to that of all time."""
+    priced = lines.where("product_number IS NOT NULL").withColumn("price", F.expr("if(price > 0, price, NULL)"))
+    prices = materialize(priced.groupBy("offer", "product_number", "price").count())
+
+    def medians(key: str) -> DataFrame:
+        histogram = prices.groupBy(key, "price").agg(F.expr("sum(count) AS count"))
+        middles = mark_middle(histogram, [key], "price", "count").groupBy(key)
+        return middles.agg(F.expr(f"log1p(avg(middle)) AS of_{key}"), F.expr(f"sum(count) - 1 AS others_of_{key}"))
+
+    both = medians("offer").join(medians("product_number"), F.expr("offer.product_number = product_number"))
+    pull = f"nvl(of_offer - of_product_number, 0) * others_of_offer / (others_of_offer + {_PRIOR_PRICES})"
+    usual = materialize(both.selectExpr("offer", f"of_product_number + {pull} AS usual_price"))
+    return Lookup(usual, "offer", usual.count())
 
 
 def _signed_log(column: str) -> Column:

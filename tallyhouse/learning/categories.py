@@ -13,8 +13,6 @@ from tallyhouse.session import materialize
 
 #: Imagined products of no category that every term occurs in, which temper what a rare term seems to say.
 _PRIOR_PRODUCTS = 2
-#: A weaker vote is noise, as from a colour or a brand that occurs in every category.
-_MIN_VOTE = 0.1
 
 
 def learn_missing_category(spark: SparkSession, location: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
@@ -58,7 +56,7 @@ def _votes(examples: DataFrame) -> Lookup:
     in_all_categories = F.sum("count").over(Window.partitionBy("term"))
     vote = (F.col("count") / (in_all_categories + _PRIOR_PRODUCTS)).cast("decimal(7, 6)")
     counted = examples.select(_terms(), "category_id").groupBy("term", "category_id").count()
-    votes = materialize(counted.select("term", "category_id", vote.alias("vote")).where(F.col("vote") >= _MIN_VOTE))
+    votes = materialize(counted.select("term", "category_id", vote.alias("vote")))
     return Lookup(votes, "term", votes.count())
 
 

@@ -15,8 +15,10 @@ from tallyhouse.session import materialize
 _POOLING_UNITS = 5000
 #: Yearly growth beyond this factor, up or down, is taken for a start-up or a wind-down that will not go on.
 _MAX_GROWTH = 2.0
-#: The same month of this many earlier years informs a forecast.
-_SEASONS = 3
+#: No year is grown by more than this factor in all, or a sale with a mistyped century would decide the forecast.
+_MAX_TOTAL_GROWTH = 8.0
+#: The same month of every earlier year informs a forecast, with this part of the following year's weight.
+_YEARLY_DECAY = 0.75
 #: Without any such month, the mean of this many recent ones is the forecast.
 _RECENT_MONTHS = 3
 
@@ -33,7 +35,7 @@ def learn_demand_forecast(
 def forecast_demand(sales: DataFrame, first_month: date, months: int) -> DataFrame:
     """A seasonal model with growth, learned from the sales before ``first_month``.
 
-    A month's forecast is the mean of the same month in earlier years, each grown to the present.
+    A month's forecast is a weighted mean of the same month in all earlier years, each grown to the present.
     Growth compares the last twelve months with the twelve before. In a small category it is
     mostly noise, so it is pulled towards the growth of all categories.
     """
@@ -54,18 +56,17 @@ def forecast_demand(sales: DataFrame, first_month: date, months: int) -> DataFra
     series = monthly.groupBy("category").agg(F.expr("map_from_entries(collect_list(struct(month, units))) AS units"))
     overall_growth = trends.selectExpr("coalesce(try_divide(sum(this_year), sum(last_year)), 1)")
     growth = f"(this_year + {_POOLING_UNITS} * overall) / (last_year + {_POOLING_UNITS})"
-    grown = "coalesce(units[month - 12 * years], 0) * pow(growth, years)"
+    grown = f"coalesce(units[int(month - 12 * years)], 0) * least(pow(growth, years), {_MAX_TOTAL_GROWTH}D)"
+    weight = f"if(month - 12 * years BETWEEN since AND -1, pow({_YEARLY_DECAY}D, years), 0)"
     return (
         trends.withColumn("overall", overall_growth.scalar())
         .withColumn("growth", F.expr(f"least(greatest({growth}, 1 / {_MAX_GROWTH}D), {_MAX_GROWTH}D)"))
         .join(series, "category")
         .withColumn("month", F.expr(f"explode(sequence(0, {months - 1:d}))"))
-        .withColumn("years", F.expr(f"explode(sequence(1, {_SEASONS}))"))
+        .withColumn("years", F.expr("explode(sequence(0, (month - since) div 12))"))
         .groupBy("category", F.add_months(F.lit(first_month.replace(day=1)), "month").alias("forecast_month"))
         .agg(
             F.expr("coalesce(max(units[month]), 0) AS actual_units"),
-            F.expr(
-                f"coalesce(avg({grown}) FILTER (WHERE month - 12 * years BETWEEN since AND -1), max(recent))"
-            ).alias("forecast_units"),
+            F.expr(f"coalesce(try_divide(sum({weight} * {grown}), sum({weight})), max(recent)) AS forecast_units"),
         )
     )

@@ -152,9 +152,9 @@ def test_suggested_categories_match_the_known_ones(learned, db):
 
 def test_every_order_is_ranked_and_price_slips_come_first(learned, db):
     result = learned("learn_order_anomalies")
-    purchases = sql_for("purchases")
-    orders = db.execute(f"SELECT order_number, customer_id, count(*) FROM ({purchases}) GROUP BY ALL").fetchall()
-    assert bag(result[["order_number", "customer_id", "line_count"]].itertuples(index=False)) == bag(orders)
+    orders = db.sql("SELECT sls_ord_num, ifnull(sls_cust_id, -1), count(sls_ord_num) n FROM sales GROUP BY ALL")
+    ranked = result[["order_number", "customer_id", "line_count"]].fillna(-1).astype({"customer_id": int})
+    assert bag(ranked.itertuples(index=False)) == bag(orders.filter("n > 0").fetchall())
     assert list(result.position) == list(range(1, len(result) + 1))
     assert result.anomaly_score.is_monotonic_decreasing and np.isfinite(result.anomaly_score).all()
     slips = db.execute(sql_for("quality_price_outliers")).df().sls_ord_num
@@ -237,3 +237,24 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     lines = spark.createDataFrame(rows, f"{schema}, quantity int, price int, sales_amount long")
     first = rank_unusual_orders(lines).where("position <= 3").select("order_number", "main_reason")
     assert dict(first.collect()) == {reason: reason for reason in ("price", "quantity", "product")}
+
+
+def test_a_price_is_judged_by_its_season_also_without_a_customer_and_by_all_time_without_a_date(spark):
+    def line(order, customer, month, price):
+        return order, customer, month and date(2024, month, 1), "ski", "snow", 1, price, price
+
+    rows = [line(f"O{number}", number, 1 + number % 9, 40 if number % 9 > 5 else 100) for number in range(180)]
+    rows += [line("summer price in winter", None, 1, 40), line("winter price in summer", 1, 8, 100)]
+    rows += [line("undated slip", 2, None, 1000)]
+    schema = "order_number string, customer_id long, order_date date, product_number string, category_id string"
+    lines = spark.createDataFrame(rows, f"{schema}, quantity int, price int, sales_amount long")
+    unusual = rank_unusual_orders(lines).where("price_score > 1").select("order_number")
+    assert bag(unusual) == bag(row[:1] for row in rows[180:])
+
+
+def test_forecast_draws_on_every_earlier_year(spark):
+    rows = [("Tents", date(2019, 1, 9), 1000), *[("Tents", date(year, 6, 9), 10) for year in range(2019, 2024)]]
+    sales = spark.createDataFrame(rows, "category string, order_date date, quantity int")
+    weights = [0.75**years for years in range(1, 6)]
+    forecast = forecast_demand(sales, date(2024, 1, 1), 1).first().forecast_units
+    assert forecast == pytest.approx(1000 * weights[-1] / sum(weights))
