@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, TEXT, TIMESTAMP, schema_of
 from tallyhouse.schemas import FILE_LOG, SCHEMAS, WATERMARKS
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources.files import Folder, file_uris, literal_path, path_of
 from tallyhouse.sources.landing import Landing, folders_of
 from tallyhouse.sources.warehouse import Snapshot, Table
@@ -31,8 +31,8 @@ LANDING_FILES = schema_of(file_path=TEXT, modified_at=TIMESTAMP, file_content=TE
 
 _TABLES = (FILE_LOG, WATERMARKS, *(feed.bronze_table for feed in FEEDS))
 _RUN_TIME_FILE = "run_time.txt"
-#: How many files are moved at a time; on an object store each move takes a while.
-_MOVERS = 16
+#: How many writes or moves run at a time; on an object store each takes a while.
+_LANES = 16
 
 
 class Export(Snapshot):
@@ -93,20 +93,35 @@ def _write_with_spark(files: DataFrame, folder: Folder) -> None:
     """Write to a store that only Spark has the settings for.
 
     Spark names its files itself, so each is written into a folder that spells its path, and then
-    moved there. A last line without a line feed gets one, which no load can tell.
+    moved there. It also ends every file with a line separator, so each file's own last character
+    serves as that.
     """
     spark, parts = files.sparkSession, f"{folder.path}/unpacking-{uuid.uuid4().hex}"
-    unended = files.withColumn("file_content", F.regexp_replace("file_content", r"\n\z", ""))
-    unended.write.partitionBy("file_path").text(parts, compression="none")
-    written = file_uris(spark.read.text(literal_path(parts), recursiveFileLookup=True))
-
-    def move(uris: Sequence[str]) -> None:
-        for part in (path_of(uri).removeprefix(f"{folder.path}/") for uri in uris):
-            path = unquote(part.split("/")[-2].removeprefix("file_path="))
-            folder.make_folder(posixpath.dirname(path))
+    body, ending = "left(file_content, length(file_content) - 1) AS body", "right(file_content, 1) AS ending"
+    split = materialize(files.selectExpr("file_path", body, ending))
+    endings = [row.ending for row in split.select("ending").distinct().collect()]
+
+    def write(last: str) -> None:
+        writer = split.where(F.col("ending") == last).drop("ending").write.partitionBy("file_path")
+        writer.text(f"{parts}/{last.encode().hex() or 'empty'}", compression="none", lineSep=last or None)
+
+    def move(uri: str) -> None:
+        part = path_of(uri).removeprefix(f"{folder.path}/")
+        _, kind, named, _ = part.split("/")
+        path = unquote(named.removeprefix("file_path="))
+        folder.make_folder(posixpath.dirname(path))
+        if kind == "empty":
+            folder.create_text(path, "")
+        else:
             folder.move(part, path)
 
-    concurrently(spark, move, [written[start::_MOVERS] for start in range(_MOVERS)])
+    if endings:
+        _in_lanes(spark, write, endings)
+        _in_lanes(spark, move, file_uris(spark.read.text(literal_path(parts), recursiveFileLookup=True)))
+
+
+def _in_lanes(spark: SparkSession, step: Callable[[str], None], items: Sequence[str]) -> None:
+    concurrently(spark, lambda lane: [step(item) for item in lane], [items[start::_LANES] for start in range(_LANES)])
 
 
 def _path(export_dir: str, table: str) -> str:

@@ -10,6 +10,7 @@ import pytest
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.session import MAX_BROADCAST_BYTES, broadcast_limit, concurrently, materialize, shared_folder
+from tallyhouse.sources.export import unpack_landing
 from tallyhouse.sql_definitions import sql_for
 from tests.support import bag, connect, settings
 
@@ -39,6 +40,17 @@ def test_jobs_run_on_a_shared_folder_that_only_spark_can_reach(spark, tmp_path,
     assert list(tmp_path.glob("*/rehearsal-*/warehouse/_commits"))
 
 
+def test_landing_files_get_the_same_bytes_on_a_mount_and_in_a_store(spark, tmp_path):
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./shared", tmp_path.as_uri())
+    contents = ["", "\n", "h\n1", "h\r\n1\r\n", "h\n1\r", "\N{BYTE ORDER MARK}h\né😀", "h\n\n", " "]
+    files = {f"source_crm/{number} +%.csv": content for number, content in enumerate(contents)}
+    rows = spark.createDataFrame(list(files.items()), "file_path string, file_content string")
+    for name, root in (("mount", tmp_path), ("store", f"viewfs://{store}/shared")):
+        unpack_landing(rows, f"{root}/{name}")
+        assert {path: (tmp_path / name / path).read_bytes().decode() for path in files} == files
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
