@@ -116,6 +116,7 @@ def report_customer_movements(spark: SparkSession, location: str, active_months:
 
     A purchase keeps a customer active for ``active_months`` calendar months, its own included. So a
     month's active customers are the last month's, plus the new and the returned, less the lapsed.
+    A month in which nobody is active or lapses has no row.
     """
     in_time = Window.partitionBy("customer_id").orderBy("order_month")
     away = calendar_months(F.lag("order_month").over(in_time), "order_month")

@@ -24,7 +24,8 @@ def report_product_performance(spark: SparkSession, location: str) -> DataFrame:
         ["product_key", "product_number", "category"],
         ["order_number", star.customer, "order_date", *MEASURES],
         *totals(),
-        F.count_distinct("order_number").alias("order_count"),
+        # An order holds a product once, and a second distinct count would make Spark copy every row.
+        F.count("order_number").alias("order_count"),
         F.count_distinct(star.customer).alias("buyer_count"),
         F.max("order_date").alias("last_order_date"),
     )
