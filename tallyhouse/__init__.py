@@ -9,6 +9,7 @@ from tallyhouse.loads.retract import retract_files
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.setup import adopt_export, create_tables
 from tallyhouse.loads.silver import load_silver, reload_silver
+from tallyhouse.loads.stable_fact import load_stable_fact
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import publish_all
 from tallyhouse.sources.export import Export, write_export
@@ -29,6 +30,7 @@ __all__ = [
     "load_gold",
     "load_on_arrival",
     "load_silver",
+    "load_stable_fact",
     "load_warehouse",
     "obsolete_files",
     "open_layers",

@@ -7,20 +7,21 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.feeds import FEEDS, TEXT, schema_of
 from tallyhouse.jobs import all_jobs, parse_parameters
-from tallyhouse.loads.bronze import BronzeLoad, load_bronze
-from tallyhouse.loads.gold import load_gold
+from tallyhouse.loads.bronze import load_bronze
+from tallyhouse.loads.gold import create_gold_views, load_gold
 from tallyhouse.loads.key_map import load_customer_keys
 from tallyhouse.loads.maintenance import compact_table, obsolete_files
 from tallyhouse.loads.retract import retract_files
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.setup import adopt_export, create_tables
 from tallyhouse.loads.silver import load_silver, reload_silver
+from tallyhouse.loads.stable_fact import load_stable_fact
 from tallyhouse.session import build_session, local_table, utc_now
 from tallyhouse.sources.catalog import publish_all
 from tallyhouse.sources.export import Export, write_export
@@ -44,14 +45,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def run(args: Arguments) -> int:
     """Load new files into bronze, merge silver and refresh gold."""
     result = load_warehouse(_warehouse(args), args.landing, args.run_time, args.strict, strict_dates=args.strict_dates)
-    return _report_rejected(result.bronze)
+    return _report_rejected(result.bronze.rejected)
 
 
 def bronze(args: Arguments) -> int:
     """Load new files into bronze."""
     warehouse = _warehouse(args)
     create_tables(warehouse, args.run_time)
-    return _report_rejected(load_bronze(warehouse, args.landing, args.run_time, strict=args.strict))
+    return _report_rejected(load_bronze(warehouse, args.landing, args.run_time, strict=args.strict).rejected)
 
 
 def silver(args: Arguments) -> None:
@@ -61,12 +62,24 @@ def silver(args: Arguments) -> None:
 
 def gold(args: Arguments) -> None:
     """Rebuild the star schema from silver."""
-    load_gold(_existing_warehouse(args), force=True)
+    load_gold(_existing_warehouse(args), force=True, quarantine=args.quarantine)
 
 
-def watch(args: Arguments) -> None:
+def views(args: Arguments) -> None:
+    """Make the star's names views that follow silver, or stored tables again."""
+    create_gold_views(_existing_warehouse(args), live=not args.stored)
+
+
+def fact(args: Arguments) -> None:
+    """Merge what silver has gained into the fact with lasting keys."""
+    load_stable_fact(_existing_warehouse(args))
+
+
+def watch(args: Arguments) -> int:
     """Carry files through to gold as they arrive."""
-    load_on_arrival(_warehouse(args), args.landing, args.every).awaitTermination()
+    pause = timedelta(minutes=args.refresh_minutes)
+    load = load_on_arrival(_warehouse(args), args.landing, args.every, refresh_every=pause)
+    return _report_rejected(load.awaitTermination())
 
 
 def follow(args: Arguments) -> None:
@@ -133,7 +146,6 @@ def compact(args: Arguments) -> None:
     warehouse = _existing_warehouse(args)
     for table in warehouse.snapshot().tables:
         compact_table(warehouse, table)
-    publish_all(warehouse)
 
 
 def obsolete(args: Arguments) -> None:
@@ -156,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"help": "hold back a whole feed if one of its files is invalid", "action": "store_true"},
         "--strict-dates": {"help": "fail on an impossible sales date instead of storing null", "action": "store_true"},
         "--every": {"help": "keep watching at this interval, such as '5 minutes'; by default stop when caught up"},
+        "--refresh-minutes": {"help": "with --every, how often silver and gold follow", "type": float, "default": 60},
+        "--quarantine": {"help": "also split the fact into accepted and quarantined rows", "action": "store_true"},
+        "--stored": {"help": "go back to the tables that gold loads store", "action": "store_true"},
         "--set": {"help": "a parameter of the job", "metavar": "NAME=VALUE", "action": "append", "default": []},
         "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
         "--rows": {"help": "how many rows to show", "type": int, "default": 50},
@@ -164,8 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         run: ["warehouse", "landing", "--run-time", "--strict", "--strict-dates"],
         bronze: ["warehouse", "landing", "--run-time", "--strict"],
         silver: ["warehouse", "--run-time", "--strict-dates"],
-        gold: ["warehouse"],
-        watch: ["warehouse", "landing", "--every"],
+        gold: ["warehouse", "--quarantine"],
+        views: ["warehouse", "--stored"],
+        fact: ["warehouse"],
+        watch: ["warehouse", "landing", "--every", "--refresh-minutes"],
         follow: ["warehouse", "inbox", "table", "--every"],
         rebuild: ["warehouse", "--run-time", "--strict-dates"],
         retract: ["warehouse", "files", "--run-time"],
@@ -205,10 +222,12 @@ def _existing_warehouse(args: Arguments) -> Warehouse:
     return warehouse
 
 
-def _report_rejected(load: BronzeLoad) -> int:
-    for file in load.rejected.toLocalIterator():
+def _report_rejected(rejected: DataFrame) -> int:
+    status = 0
+    for file in rejected.toLocalIterator():
         print(f"rejected {file.file_path}: {file.fault} fault in line {file.first_bad_line}", file=sys.stderr)
-    return FILES_REJECTED if any(feed.invalid_files for feed in load.feeds) else 0
+        status = FILES_REJECTED
+    return status
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:

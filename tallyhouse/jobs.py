@@ -48,7 +48,7 @@ def parse_parameters(job: Job, settings: Iterable[str]) -> dict[str, object]:
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in types:
             raise ValueError(f"no parameter {name!r}; it has {', '.join(types) or 'none'}")
-        parsed[name] = date.fromisoformat(text) if types[name] is date else types[name](text)
+        parsed[name] = types[name].fromisoformat(text) if issubclass(types[name], date) else types[name](text)
     return parsed
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from tallyhouse.session import materialize, scratch_path
 from tallyhouse.sources.catalog import publish_table
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
-from tallyhouse.sources.watermarks import read_watermarks
+from tallyhouse.sources.watermarks import bronze_delta, read_watermarks
 
 
 def open_layers(spark: SparkSession, location: str) -> Layers:
@@ -53,6 +53,10 @@ class Layers(ABC):
     def underlying(self, feed: Feed) -> DataFrame:
         """The stored rows behind a silver table: at least as many, with like keys, and cheap to scan."""
 
+    @abstractmethod
+    def merged(self, feed: Feed) -> tuple[DataFrame, datetime]:
+        """The keyed rows of a silver table as its merges leave them, and up to when they have read bronze."""
+
     @property
     @abstractmethod
     def star(self) -> Star:
@@ -114,6 +118,9 @@ class WarehouseLayers(Layers):
     def underlying(self, feed: Feed) -> DataFrame:
         return self.snapshot.read(feed.silver_table)
 
+    def merged(self, feed: Feed) -> tuple[DataFrame, datetime]:
+        return self.silver(feed, keyed=True), read_watermarks(self.snapshot)[feed.silver_table]
+
     @cached_property
     def star(self) -> Star:
         return StoredStar(*map(self.snapshot.read, STAR_TABLES))
@@ -131,6 +138,7 @@ class ExportLayers(Layers):
 
     def __init__(self, export: Export):
         super().__init__(export)
+        self.run_time = export.run_time
         self.as_of = export.run_time.date()
 
     def silver(self, feed: Feed, keyed: bool = False) -> DataFrame:
@@ -140,6 +148,13 @@ class ExportLayers(Layers):
     def underlying(self, feed: Feed) -> DataFrame:
         return self.bronze(feed)
 
+    def merged(self, feed: Feed) -> tuple[DataFrame, datetime]:
+        """Unlike :meth:`silver`, this is the table at its watermark with the export's next run merged into it."""
+        model, mark = self.model(feed), read_watermarks(self.snapshot)[feed.silver_table]
+        periods = [(None, mark), (mark, self.run_time)]
+        stored, source = (model.keyed(bronze_delta(self.snapshot, feed, *period)) for period in periods)
+        return model.merge(stored, source), max(mark, self.run_time)
+
     def for_rereading(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
@@ -149,4 +164,4 @@ class ExportLayers(Layers):
 
     @cached_property
     def output(self) -> Warehouse:
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
+        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"), named=False)

@@ -1,6 +1,6 @@
 """Help for systems that store surrogate keys, which every gold load numbers anew.
 
-They can either use customer keys that never change, or follow the changes between two loads.
+They can either use keys that never change, or follow the changes between two loads.
 """
 
 from __future__ import annotations
@@ -10,34 +10,60 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import BIGINT, CUSTOMERS, TIMESTAMP, schema_of
+from tallyhouse.feeds import BIGINT, CUSTOMERS, PRODUCTS, TEXT, TIMESTAMP, schema_of
 from tallyhouse.functions.common import timestamp
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.star import Star
 from tallyhouse.session import concurrently
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Change, Warehouse
 from tallyhouse.sources.watermarks import bronze_delta
 
 CUSTOMER_KEY_MAP = "gold.customer_key_map"
+PRODUCT_KEY_MAP = "gold.product_key_map"
 
 
 def load_customer_keys(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Give the customers first ingested by ``run_time`` the next free keys, in id order, and return the map.
+    """Commit :func:`extend_customer_keys`, and return the map."""
+    with warehouse.change() as change:
+        extend_customer_keys(change, run_time)
+    return change.read(CUSTOMER_KEY_MAP)
+
+
+def extend_customer_keys(change: Change, run_time: datetime) -> int:
+    """Give the customers first ingested by ``run_time`` the next free keys, in id order. Returns the last key.
 
     The map is only ever appended to. Its newest entry tells how far bronze has been read.
     """
-    with warehouse.change() as change:
-        change.ensure(CUSTOMER_KEY_MAP, schema_of(customer_id=BIGINT, customer_key=BIGINT, dwh_create_date=TIMESTAMP))
-        known = change.read(CUSTOMER_KEY_MAP)
-        last_key, read_until = known.agg(F.max("customer_key"), F.max("dwh_create_date")).first()
-        arrived = bronze_delta(change, CUSTOMERS, read_until, run_time).selectExpr("cst_id AS customer_id")
-        unknown = arrived.where("customer_id IS NOT NULL").distinct().join(known, "customer_id", "left_anti")
-        entries = number_rows(unknown, ["customer_id"], "number").withColumns(
-            {"customer_key": F.expr(f"number + {last_key or 0}"), "dwh_create_date": timestamp(run_time)}
-        )
-        if not entries.isEmpty():
-            change.append(CUSTOMER_KEY_MAP, entries)
-    return change.read(CUSTOMER_KEY_MAP)
+    change.ensure(CUSTOMER_KEY_MAP, schema_of(customer_id=BIGINT, customer_key=BIGINT, dwh_create_date=TIMESTAMP))
+    known = change.read(CUSTOMER_KEY_MAP)
+    last_key, read_until = known.agg(F.max("customer_key"), F.max("dwh_create_date")).first()
+    arrived = bronze_delta(change, CUSTOMERS, read_until, run_time).selectExpr("cst_id AS customer_id")
+    unknown = arrived.where("customer_id IS NOT NULL").distinct().join(known, "customer_id", "left_anti")
+    entries = number_rows(unknown, ["customer_id"], "customer_key").withColumn("dwh_create_date", timestamp(run_time))
+    return _append_keys(change, CUSTOMER_KEY_MAP, entries, last_key or 0)
+
+
+def extend_product_keys(change: Change) -> int:
+    """Give the new products of silver the next free keys, by their latest start. Returns the last key.
+
+    A product is a number in a category, so its key outlasts its versions.
+    """
+    product = ["product_number", "category_id"]
+    change.ensure(PRODUCT_KEY_MAP, schema_of(product_number=TEXT, category_id=TEXT, product_key=BIGINT))
+    known = change.read(PRODUCT_KEY_MAP)
+    versions = change.read(PRODUCTS.silver_table).select("prd_key", "cat_id", "prd_start_dt").toDF(*product, "start")
+    products = versions.dropna(subset=product).groupBy(product).agg(F.expr("max(start) AS start"))
+    unknown = products.join(known, product, "left_anti")
+    entries = number_rows(unknown, [F.asc_nulls_last("start"), *product], "product_key")
+    return _append_keys(change, PRODUCT_KEY_MAP, entries, known.count())
+
+
+def _append_keys(change: Change, table: str, entries: DataFrame, last_key: int) -> int:
+    """Append entries whose first column numbers them from 1, continuing from ``last_key`` instead."""
+    key = entries.columns[0]
+    if count := entries.count():
+        change.append(table, entries.withColumn(key, F.col(key) + last_key))
+    return last_key + count
 
 
 def key_changes(before: Star, after: Star) -> DataFrame:

@@ -3,41 +3,45 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import TEXT, schema_of
 from tallyhouse.plans.silver import MODELS
 from tallyhouse.session import local_table
-from tallyhouse.sources.files import literal_path, path_of
-from tallyhouse.sources.merge import clustered, paths_without
+from tallyhouse.sources.files import estimated_bytes, literal_path, path_of
 from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def compact_table(warehouse: Warehouse, table: str, small_file_bytes: int = 16 * 2**20) -> int:
-    """Rewrite a table's small files as few larger ones, and return how many were replaced.
+def compact_table(
+    warehouse: Warehouse, table: str, small_file_bytes: int = 16 * 2**20, file_bytes: int = 128 * 2**20
+) -> int:
+    """Rewrite a table's small files as files of about ``file_bytes``, and return how many were replaced.
 
-    The rows stay the same, and larger files are not even opened. Bronze rows stay together by load
+    The rows stay the same, and larger files stay as they are. Bronze rows stay together by load
     and silver rows as their model clusters them, so deltas and merges skip as much as before.
     """
     with warehouse.change() as change:
-        files = _small_files(change.read(table), small_file_bytes) if change.paths(table) else []
-        if len(files) < 2:
+        if not change.paths(table):
             return 0
-        rows = change.read(table, files)
-        if "ingestion_timestamp" in rows.columns:
-            cluster_by, (loaded_at,) = F.col("ingestion_timestamp"), rows.agg(F.max("ingestion_timestamp")).first()
-        else:
-            models = [model() for feed, model in MODELS.items() if table.endswith(f".{feed.name}")]
-            cluster_by, loaded_at = models[0].cluster_by() if models else None, None
-        change.retain(table, paths_without(change, table, files))
-        change.append(table, rows.hint("rebalance") if cluster_by is None else clustered(rows, cluster_by), loaded_at)
-    logger.info("%s: compacted %d small files", table, len(files))
-    return len(files)
+        stored, is_small = change.read(table), F.col("_metadata.file_size") < small_file_bytes
+        loaded_at = "ingestion_timestamp" if "ingestion_timestamp" in stored.columns else "NULL"
+        files = stored.where(is_small).groupBy("_metadata.file_path", "_metadata.file_size")
+        summary = files.agg(F.expr(f"max({loaded_at}) AS last")).selectExpr("count(*)", "sum(file_size)", "max(last)")
+        count, size, last_load = summary.first()
+        if count < 2:
+            return 0
+        change.retain(table, _files(stored.where(~is_small)) if size < estimated_bytes(stored) else [])
+        order, parts = _storage_order(table, stored), math.ceil(size / file_bytes)
+        rows = stored.where(is_small).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        change.append(table, rows, last_load)
+    logger.info("%s: compacted %d small files", table, count)
+    return count
 
 
 def obsolete_files(warehouse: Warehouse, keep_commits: int = 100, min_age: timedelta = timedelta(days=7)) -> DataFrame:
@@ -61,6 +65,14 @@ def obsolete_files(warehouse: Warehouse, keep_commits: int = 100, min_age: timed
     )
 
 
-def _small_files(scan: DataFrame, limit: int) -> list[str]:
-    uris = scan.where(f"_metadata.file_size < {limit:d}").select("_metadata.file_path").distinct()
-    return sorted(path_of(uri) for (uri,) in uris.collect())
+def _files(scan: DataFrame) -> list[str]:
+    return sorted(path_of(uri) for (uri,) in scan.select("_metadata.file_path").distinct().collect())
+
+
+def _storage_order(table: str, rows: DataFrame) -> list[Column | str]:
+    """What keeps a table's related rows together, and then a hash, by which any crowd of them can be cut."""
+    spread = F.xxhash64(*rows.columns)
+    if "ingestion_timestamp" in rows.columns:
+        return ["ingestion_timestamp", rows.columns[0], spread]
+    clusters = [model().cluster_by() for feed, model in MODELS.items() if table.endswith(f".{feed.name}")]
+    return [*(cluster for cluster in clusters if cluster is not None), rows.columns[0], spread]

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, Feed
-from tallyhouse.functions.common import timestamp
+from tallyhouse.functions.common import all_present, timestamp
+from tallyhouse.loads.silver import note_rewrite
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.operators.upsert import replace_by_key
 from tallyhouse.plans.silver import MODELS, SilverModel
@@ -28,6 +29,9 @@ def retract_files(warehouse: Warehouse, files: DataFrame, run_time: datetime) ->
 
     ``files`` has a bronze ``table_name`` and a ``file_name``. A repaired record is what the remaining
     bronze rows give as one delta, and disappears if there are none; other records are left alone.
+    The columns that keep their first value stay as stored, unless only retracted rows had sent
+    those values; then they come from the record's earliest remaining load.
+
     The files stay in the log with no rows, so that they are not loaded again. All of this is one
     commit. Gold follows with its next load.
     """
@@ -63,11 +67,25 @@ def _repair_silver(change: Change, model: SilverModel, withdrawn: DataFrame, wat
     repaired = materialize(model.reduce(remaining))
 
     def replace(stored: DataFrame, _: DataFrame) -> DataFrame:
-        stamped = repaired.withColumn("dwh_create_date", timestamp(watermark))
+        records = _with_first_values(model, repaired, remaining, stored) if model.insert_only else repaired
+        stamped = records.withColumn("dwh_create_date", timestamp(watermark))
         return model.relate(_without(stored, keys).unionByName(stamped))
 
     table, touched = model.feed.silver_table, named.unionByName(repaired)
     merge_into(change, table, touched, model.keys, replace, model.cluster_by(), model.related_by or model.keys)
+    note_rewrite(change, model.feed)
+
+
+def _with_first_values(model: SilverModel, repaired: DataFrame, remaining: DataFrame, stored: DataFrame) -> DataFrame:
+    """Set the insert-only columns of the repaired records that have a complete key."""
+    keys, columns, keyed = list(model.keys), [*model.keys, *model.insert_only], all_present(model.keys)
+    sent = model.clean(remaining).select(columns).distinct()
+    still_sent = join_null_safe(stored.where(keyed), sent, columns, "left_semi")
+    # Stored values count as loaded before any other, as null sorts first.
+    candidates = model.per_load(remaining).unionByName(still_sent.select(columns), allowMissingColumns=True)
+    firsts = candidates.groupBy(keys).agg(F.min(F.struct("ingestion_timestamp", *model.insert_only)).alias("first"))
+    settled = repaired.join(firsts, keys).withColumns({name: F.col(f"first.{name}") for name in model.insert_only})
+    return repaired.where(~keyed).unionByName(settled.drop("first"))
 
 
 def _mark_in_log(change: Change, files: DataFrame, run_time: datetime) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -84,13 +85,15 @@ def load_silver(
         due = [feed for feed in feeds if marks[feed] < run_time]
 
         def merge_delta(feed: Feed) -> None:
-            if redo_from:
-                change.create(feed.silver_table, SCHEMAS[feed.silver_table], redo_from.paths(feed.silver_table))
+            table = feed.silver_table
+            if change.paths(table) != before.paths(table):
+                change.create(table, SCHEMAS[table], before.paths(table))
+                note_rewrite(change, feed)
             delta = bronze_delta(change, feed, marks[feed], run_time)
-            if not delta.isEmpty():
+            loaded_since, loaded_later = (change.paths(feed.bronze_table, time) for time in (marks[feed], run_time))
+            if loaded_since != loaded_later or not delta.isEmpty():
                 model = MODELS[feed](run_time.date(), strict_dates)
                 source = _stamped(model.reduce(delta), run_time)
-                table = feed.silver_table
                 merge_into(change, table, source, model.keys, model.merge, model.cluster_by(), model.related_by)
                 logger.info("%s: merged the rows ingested after %s", table, marks[feed])
 
@@ -129,8 +132,21 @@ def reset_silver(change: Change, feeds: Sequence[Feed], now: datetime) -> None:
 
 def write_silver(change: Change, model: SilverModel, bronze: DataFrame, written_at: datetime) -> None:
     """Store the silver table that ``bronze`` gives as one delta."""
-    cluster_by = None if change.warehouse.is_small(bronze) else model.cluster_by()
-    change.overwrite(model.feed.silver_table, clustered(_stamped(model.build(bronze), written_at), cluster_by))
+    rows = _stamped(model.build(bronze), written_at)
+    if not change.warehouse.is_small(bronze):
+        rows = clustered(rows, model.cluster_by(), (model.related_by or model.keys)[:1])
+    change.overwrite(model.feed.silver_table, rows)
+    note_rewrite(change, model.feed)
+
+
+def note_rewrite(change: Change, feed: Feed) -> None:
+    """Record that a silver table changed in a way that the stamps on its rows do not show."""
+    change.notes[f"rewrite of {feed.silver_table}"] = uuid.uuid4().hex
+
+
+def last_rewrite(snapshot: Snapshot, feed: Feed) -> str | None:
+    """A mark that stays the same as long as the silver table is only merged into."""
+    return snapshot.notes.get(f"rewrite of {feed.silver_table}")
 
 
 def _stamped(rows: DataFrame, written_at: datetime) -> DataFrame:

@@ -34,6 +34,8 @@ class SilverModel:
     insert_only: tuple[str, ...] = ()
     #: What rows share if a change to one of them can change the others.
     related_by: tuple[str, ...] = ()
+    #: Columns that :meth:`relate` sets, whatever the feed sends in them.
+    derived: tuple[str, ...] = ()
 
     def __init__(self, as_of: date = date.max, strict_dates: bool = False):
         self.as_of = as_of
@@ -140,6 +142,7 @@ class Products(SilverModel):
     keys = ("prd_id",)
     insert_only = ("cat_id", "prd_key", "prd_start_dt")
     related_by = ("cat_id", "prd_key")
+    derived = ("prd_end_dt",)
 
     @cached_property
     def rules(self) -> dict[str, Column]:

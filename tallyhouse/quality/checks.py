@@ -12,6 +12,7 @@ from tallyhouse.functions.cleaning import CRM_GENDERS, MARITAL_STATUSES, PRODUCT
 from tallyhouse.functions.common import all_present, is_among, is_blank, total
 from tallyhouse.layers import open_layers
 from tallyhouse.operators.tallies import scorecard, union_all
+from tallyhouse.plans.quarantine import MEASURE_FAULTS
 
 OLDEST_PLAUSIBLE_AGE = 120
 MAINTENANCE_FLAGS = ("Yes", "No")
@@ -95,16 +96,7 @@ def quality_dates(spark: SparkSession, location: str) -> DataFrame:
 
 def quality_measures(spark: SparkSession, location: str) -> DataFrame:
     """Whether quantity, price and amount in the fact are present, positive and consistent."""
-    faults = {
-        "quantity_missing": "quantity IS NULL",
-        "price_missing": "price IS NULL",
-        "amount_missing": "sales_amount IS NULL",
-        "quantity_not_positive": "quantity <= 0",
-        "price_not_positive": "price <= 0",
-        "amount_not_positive": "sales_amount <= 0",
-        "amount_inconsistent": "sales_amount != bigint(quantity) * price",
-    }
-    return _violations(open_layers(spark, location).star.sales("sales_amount", "quantity", "price"), faults)
+    return _violations(open_layers(spark, location).star.sales("sales_amount", "quantity", "price"), MEASURE_FAULTS)
 
 
 def quality_fact_grain(spark: SparkSession, location: str) -> DataFrame:

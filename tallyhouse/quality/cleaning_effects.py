@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, DATE, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, TEXT
 from tallyhouse.functions.cleaning import UNKNOWN
-from tallyhouse.layers import open_layers
+from tallyhouse.functions.common import all_present
+from tallyhouse.layers import Layers, open_layers
+from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.operators.tallies import scorecard, union_all
 from tallyhouse.plans.silver import SilverModel
 from tallyhouse.quality.checks import LONGEST_COUNTRY_CODE
 from tallyhouse.schemas import silver_schema
+from tallyhouse.sources.watermarks import bronze_delta
 
 #: The raw columns that hold a code for the cleaning rules to spell out.
 CODED_COLUMNS = {
@@ -27,7 +30,8 @@ def audit_cleaning_rules(spark: SparkSession, location: str) -> DataFrame:
 
     A value is emptied if it was sent and comes out null or ``n/a``, and filled in if the
     opposite holds. Parsing a date alters nothing. A jump in these counts is the first sign that a source
-    has changed its format. Each bronze table is scanned once, and no row is shuffled.
+    has changed its format. The end date of a product is not listed, as it is derived from other rows
+    rather than cleaned. Each bronze table is scanned once, and no row is shuffled.
     """
     layers = open_layers(spark, location)
     models = [model for model in map(layers.model, FEEDS) if model.rules]
@@ -38,9 +42,11 @@ def audit_unmapped_codes(spark: SparkSession, location: str) -> DataFrame:
     """The codes that the sources send and the rules do not know, how often and since when.
 
     They end up as ``n/a``, or in the case of countries as a code among names, so the frequent ones
-    are candidates for the code lists. Blank values are no codes.
+    are candidates for the code lists. Blank values are no codes. A country is a code rather than a
+    name if it is as short as one without its spaces, tabs and no-break spaces.
     """
     layers = open_layers(spark, location)
+    letters = F.length(F.translate("code", " \t\N{NO-BREAK SPACE}", ""))
 
     def codes(model: SilverModel) -> DataFrame:
         mapped = [
@@ -53,7 +59,7 @@ def audit_unmapped_codes(spark: SparkSession, location: str) -> DataFrame:
     return (
         union_all(codes(layers.model(feed)) for feed in CODED_COLUMNS)
         .where(f"code NOT IN ('', '{UNKNOWN}')")
-        .where(f"label = '{UNKNOWN}' OR label = code AND length(code) <= {LONGEST_COUNTRY_CODE}")
+        .where((F.col("label") == UNKNOWN) | (F.expr("label = code") & (letters <= LONGEST_COUNTRY_CODE)))
         .groupBy("table_name", "column_name", "code")
         .agg(
             F.expr("count(*) AS row_count"),
@@ -67,17 +73,18 @@ def audit_ignored_corrections(spark: SparkSession, location: str) -> DataFrame:
     """Corrections that a merge does not apply, because they concern a column that keeps its first value.
 
     These are the dates of a sale, a customer's creation date, and the key and start of a product
-    version. There is one row per record and column whose latest load differs from its earliest.
-    Rebuilding silver is the way to apply them.
+    version. There is one row per record and column in which silver differs from the latest load
+    that it has read. For an export, that is silver after the next merge. Rebuilding silver applies
+    the corrections, except where a customer's record loses to one with a later creation date.
     """
     layers = open_layers(spark, location)
     models = [model for model in map(layers.model, FEEDS) if model.insert_only]
-    return union_all(_ignored_corrections(model, layers.bronze(model.feed)) for model in models)
+    return union_all(_ignored_corrections(layers, model) for model in models)
 
 
 def _rule_effects(model: SilverModel, bronze: DataFrame) -> DataFrame:
     feed, stored = model.feed, silver_schema(model.feed)
-    ruled = [name for name in feed.columns if name in model.rules]
+    ruled = [name for name in feed.columns if name in model.rules and name not in model.derived]
 
     def effects(name: str) -> dict[str, Column]:
         raw, cleaned = name, f"cleaned_{name}"
@@ -95,12 +102,15 @@ def _rule_effects(model: SilverModel, bronze: DataFrame) -> DataFrame:
     return counts.selectExpr(f"'{feed.bronze_table}' AS table_name", "*")
 
 
-def _ignored_corrections(model: SilverModel, bronze: DataFrame) -> DataFrame:
-    load = F.struct("ingestion_timestamp", *model.insert_only)
-    ends = model.per_load(bronze).groupBy(*model.keys).agg(F.min(load).alias("first"), F.max(load).alias("last"))
-    values = ", ".join(f"'{name}', string(first.{name}), string(last.{name})" for name in model.insert_only)
+def _ignored_corrections(layers: Layers, model: SilverModel) -> DataFrame:
+    stored, read_until = layers.merged(model.feed)
+    sent = bronze_delta(layers.snapshot, model.feed, None, read_until).where(all_present(model.keys))
+    priority = model.priority()
+    latest = keep_greatest(sent.withColumns(priority), model.keys, ["ingestion_timestamp", *priority, "file_source"])
+    values = ", ".join(f"'{name}', string(kept.{name}), string(last.{name})" for name in model.insert_only)
     return (
-        ends.where("first.ingestion_timestamp < last.ingestion_timestamp")
+        stored.alias("kept")
+        .join(model.clean(latest, "ingestion_timestamp").alias("last"), list(model.keys))
         .selectExpr(
             f"'{model.feed.silver_table}' AS table_name",
             f"concat_ws(' / ', {', '.join(model.keys)}) AS business_key",

@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.functions.csv_records import findings
 from tallyhouse.layers import open_layers
+from tallyhouse.loads.bronze import LANDING_FOLDER
 from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.tallies import union_all
 from tallyhouse.schemas import FILE_LOG
 from tallyhouse.session import materialize
 from tallyhouse.sources.export import Export
-from tallyhouse.sources.landing import LOADED, assign_feeds, decide_files, waiting_files
+from tallyhouse.sources.landing import LOADED, Landing, assign_feeds, decide_files, waiting_files
+from tallyhouse.sources.warehouse import Snapshot
 
 
-def ingest_discover_files(spark: SparkSession, export_dir: str) -> DataFrame:
-    """For each landing file of an export: its feed, and whether the next load would take it."""
-    export = Export(spark, export_dir)
-    decided = decide_files(export.landing_files().select("file_path"), export.read(FILE_LOG))
+def ingest_discover_files(spark: SparkSession, location: str, landing_dir: str = "") -> DataFrame:
+    """For each landing file: its feed, and whether the next load would take it.
+
+    The files are those in ``landing_dir``. By default they are those that an export holds, or
+    those in the folder from which a warehouse was last loaded.
+    """
+    snapshot = open_layers(spark, location).snapshot
+    decided = decide_files(_landing_files(snapshot, landing_dir, with_content=False), snapshot.read(FILE_LOG))
     return decided.select("file_path", "file_name", "source_system", "table_name", "decision")
 
 
-def ingest_validate_files(spark: SparkSession, export_dir: str) -> DataFrame:
-    """For each feed file of an export: its records, and where and why a load would reject it."""
-    return _bad_records_by_file(Export(spark, export_dir).landing_files()).selectExpr(
+def ingest_validate_files(spark: SparkSession, location: str, landing_dir: str = "") -> DataFrame:
+    """For each feed file, loaded or not: its records, and where and why a load would reject it."""
+    return _bad_records_by_file(_landing_files(open_layers(spark, location).snapshot, landing_dir)).selectExpr(
         "file_path",
         "bigint(size(records)) AS records",
         "bigint(size(bad)) AS bad_records",
@@ -36,16 +42,17 @@ def ingest_validate_files(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
-def ingest_rejected_records(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Every record that keeps a waiting file of an export from loading, for its sender to put right.
+def ingest_rejected_records(spark: SparkSession, location: str, landing_dir: str = "") -> DataFrame:
+    """Every record that keeps a waiting file from loading, for its sender to put right.
 
     Each has its line number, its fault, the column at fault if there is one, and its whole text.
     """
-    export = Export(spark, export_dir)
-    files = export.landing_files()
-    waiting = waiting_files(files.select("file_path"), export.read(FILE_LOG)).select("file_path", "table_name")
+    snapshot = open_layers(spark, location).snapshot
+    names = _landing_files(snapshot, landing_dir, with_content=False)
+    waiting = waiting_files(names, snapshot.read(FILE_LOG)).select("file_path", "table_name")
+    checked = _bad_records_by_file(_landing_files(snapshot, landing_dir))
     # An outer explode, as for a plain one Spark would first test for an empty array and so check each file twice.
-    bad = _bad_records_by_file(files).select("file_path", F.inline_outer("bad")).where("finding IS NOT NULL")
+    bad = checked.select("file_path", F.inline_outer("bad")).where("finding IS NOT NULL")
     return bad.join(waiting, "file_path").select("table_name", "file_path", "line_number", "finding.*", "record")
 
 
@@ -113,16 +120,29 @@ def audit_duplicate_drops(spark: SparkSession, location: str) -> DataFrame:
     return copies.select("table_name", "file_source", "original_file", "row_count")
 
 
+def _landing_files(snapshot: Snapshot, landing_dir: str, with_content: bool = True) -> DataFrame:
+    """Each file's ``file_path``, and if asked for its ``file_content``."""
+    if folder := landing_dir or snapshot.notes.get(LANDING_FOLDER):
+        landing = Landing(snapshot.spark, folder)
+        return landing.contents() if with_content else landing.files()
+    if not isinstance(snapshot, Export):
+        raise ValueError("This warehouse has not loaded any folder yet, so landing_dir must name one.")
+    return snapshot.landing_files() if with_content else snapshot.landing_files().select("file_path")
+
+
 def _bad_records_by_file(landing_files: DataFrame) -> DataFrame:
     """The ``records`` of each feed file, and the ``bad`` ones among them. This takes one scan and no shuffle."""
     lines = r"split(file_content, '\r?\n')"
     after_header = r"slice(lines, 2, greatest(size(lines) - if(endswith(file_content, '\n'), 2, 1), 0))"
     by_feed = [F.when(F.col("table_name") == feed.bronze_table, findings("records", feed)) for feed in FEEDS]
-    numbered = "transform(findings, (finding, i) -> struct(i + 2L AS line_number, finding, records[i] AS record))"
+    # Splitting turns bytes that are no UTF-8 into replacement characters.
+    garbled = "NOT is_text AND contains(records[i], '\N{REPLACEMENT CHARACTER}')"
+    finding = f"if({garbled}, struct('encoding' AS fault, string(NULL) AS faulty_column), found) AS finding"
+    numbered = f"transform(findings, (found, i) -> struct(i + 2L AS line_number, {finding}, records[i] AS record))"
     return (
         assign_feeds(landing_files)
         .where("table_name IS NOT NULL")
-        .withColumn("lines", F.expr(lines))
+        .withColumns({"lines": F.expr(lines), "is_text": F.is_valid_utf8("file_content")})
         .withColumn("records", F.expr(after_header))
         .withColumn("findings", F.coalesce(*by_feed))
         .selectExpr("file_path", "records", f"filter({numbered}, line -> line.finding IS NOT NULL) AS bad")

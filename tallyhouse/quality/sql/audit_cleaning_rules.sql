@@ -19,7 +19,7 @@ WITH customers AS MATERIALIZED (SELECT *, row_number() OVER () AS batch FROM crm
          SELECT name, unnest(names) AS column_name
          FROM (VALUES
              ('crm_cust_info', ['cst_firstname', 'cst_lastname', 'cst_material_status', 'cst_gndr']),
-             ('crm_prd_info', ['prd_key', 'prd_cost', 'prd_line', 'prd_start_dt', 'prd_end_dt']),
+             ('crm_prd_info', ['prd_key', 'prd_cost', 'prd_line', 'prd_start_dt']),
              ('crm_sales_details', ['sls_order_dt', 'sls_ship_dt', 'sls_due_dt', 'sls_sales']),
              ('erp_cust_az12', ['cid', 'bdate', 'gen']),
              ('erp_loc_a101', ['cid', 'cntry'])) rules (name, names)),

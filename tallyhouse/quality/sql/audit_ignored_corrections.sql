@@ -1,21 +1,22 @@
-WITH customers AS (WITH delta AS (SELECT *, ingestion_timestamp AS batch FROM crm_cust_info) FROM ${cleaned_customers}),
-     products AS (WITH delta AS (SELECT *, ingestion_timestamp AS batch FROM crm_prd_info) FROM ${cleaned_products}),
-     sales AS (WITH delta AS (SELECT *, ingestion_timestamp AS batch FROM crm_sales_details) FROM ${cleaned_sales}),
-     sent (table_name, key_parts, batch, column_name, value) AS (
-         SELECT 'silver.crm_cust_info', [cst_id::TEXT], batch, 'cst_create_date', cst_create_date::TEXT
-         FROM customers WHERE cst_id IS NOT NULL
-         UNION ALL
-         SELECT 'silver.crm_prd_info', [prd_id::TEXT], batch,
-                unnest(['cat_id', 'prd_key', 'prd_start_dt']), unnest([cat_id, prd_key, prd_start_dt::TEXT])
-         FROM products WHERE prd_id IS NOT NULL
-         UNION ALL
-         SELECT 'silver.crm_sales_details', [sls_ord_num, sls_prd_key], batch,
-                unnest(['sls_order_dt', 'sls_ship_dt', 'sls_due_dt']),
-                unnest([sls_order_dt, sls_ship_dt, sls_due_dt])::TEXT
-         FROM sales WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL)
+WITH read_until AS (
+         SELECT map(list(table_name), list(greatest(watermark, TIMESTAMP '2025-04-01'))) AS of_table
+         FROM ${silver_watermarks}),
+     kept AS (
+         WITH customers AS (SELECT *, NULL AS batch FROM ${merge_customers}),
+              products AS (SELECT *, NULL AS batch FROM ${merge_products}),
+              sales AS (SELECT *, NULL AS batch FROM ${merge_sales})
+         FROM ${first_kept_values}),
+     sent AS (
+         WITH customers AS (
+                  WITH delta AS (SELECT *, ingestion_timestamp AS batch FROM crm_cust_info) FROM ${cleaned_customers}),
+              products AS (
+                  WITH delta AS (SELECT *, ingestion_timestamp AS batch FROM crm_prd_info) FROM ${cleaned_products}),
+              sales AS (
+                  WITH delta AS (SELECT *, ingestion_timestamp AS batch FROM crm_sales_details) FROM ${cleaned_sales})
+         FROM ${first_kept_values}
+         WHERE batch <= (SELECT of_table FROM read_until)[table_name]
+         QUALIFY batch = max(batch) OVER (PARTITION BY table_name, key_parts))
 SELECT table_name, array_to_string(key_parts, ' / ') AS business_key, column_name,
-       list(value ORDER BY batch)[1] AS kept_value, list(value ORDER BY batch)[-1] AS ignored_value,
-       max(batch) AS resent_at
-FROM sent
-GROUP BY table_name, key_parts, column_name
-HAVING kept_value IS DISTINCT FROM ignored_value
+       kept.value AS kept_value, sent.value AS ignored_value, sent.batch AS resent_at
+FROM kept JOIN sent USING (table_name, key_parts, column_name)
+WHERE kept.value IS DISTINCT FROM sent.value

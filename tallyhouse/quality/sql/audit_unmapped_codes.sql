@@ -8,7 +8,8 @@ WITH codes (table_name, column_name, sent, known, ingestion_timestamp) AS (
     UNION ALL SELECT 'bronze.erp_cust_az12', 'gen', gen, ['f', 'female', 'm', 'male'], ingestion_timestamp
     FROM erp_cust_az12
     UNION ALL SELECT 'bronze.erp_loc_a101', 'cntry', cntry, [], ingestion_timestamp
-    FROM erp_loc_a101 WHERE length(trim(cntry, ' ')) <= 3 AND trim(cntry, ' ') NOT IN ('DE', 'US', 'USA')
+    FROM erp_loc_a101
+    WHERE length(regexp_replace(cntry, '[ \t\xA0]', '', 'g')) <= 3 AND trim(cntry, ' ') NOT IN ('DE', 'US', 'USA')
 )
 SELECT table_name, column_name, trim(sent, ' ') AS code, count(*) AS row_count,
        min(ingestion_timestamp) AS first_seen_at, max(ingestion_timestamp) AS last_seen_at

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import BIGINT, CUSTOMERS, FEEDS, INT, PRODUCTS, SALES, TEXT, Feed, schema_of
+from tallyhouse.feeds import BIGINT, CUSTOMERS, DATE, FEEDS, INT, PRODUCTS, SALES, TEXT, Feed, schema_of
+from tallyhouse.functions.common import timestamp
 from tallyhouse.loads.bronze import load_bronze
+from tallyhouse.loads.maintenance import compact_table
 from tallyhouse.operators.tallies import count_rows, union_all
-from tallyhouse.rehearsals.stage import Stage
-from tallyhouse.schemas import FILE_LOG, LINEAGE_COLUMNS
-from tallyhouse.session import local_table
+from tallyhouse.rehearsals.stage import EARLIER_RUN, Stage
+from tallyhouse.schemas import FILE_LOG, LINEAGE_COLUMNS, REJECTED_FILES
+from tallyhouse.session import concurrently, local_table
+from tallyhouse.sources.files import file_uris
 from tallyhouse.sources.landing import FILE_IDENTITY, LOADED
 from tallyhouse.sources.warehouse import Snapshot
+from tallyhouse.sources.watermarks import read_watermarks
+from tallyhouse.streaming.arrivals import load_on_arrival
 
 # A rehearsal shows what a run would do at its run time, wherever the exported watermarks stand.
 _load = partial(load_bronze, allow_backdated=True)
+_ROWS_PER_FILE = 1_000_000
 
 
 def load_bronze_all(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -48,9 +54,7 @@ def load_bronze_sales(spark: SparkSession, export_dir: str) -> DataFrame:
 def load_bronze_erp(spark: SparkSession, export_dir: str) -> DataFrame:
     """The rows that the ERP folder adds to its three bronze tables, told apart by ``table_name``."""
     feeds = [feed for feed in FEEDS if feed.source_system == "ERP"]
-    appended = _appended_rows(spark, export_dir, feeds)
-    rows = union_all(appended[feed].withColumn("table_name", F.lit(feed.bronze_table)) for feed in feeds)
-    return rows.select("table_name", *dict.fromkeys(name for feed in feeds for name in feed.columns), *LINEAGE_COLUMNS)
+    return _in_one_table(_appended_rows(spark, export_dir, feeds))
 
 
 def load_bronze_strict(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -84,6 +88,57 @@ def load_bronze_restart(spark: SparkSession, export_dir: str) -> DataFrame:
     return union_all(phases)
 
 
+def ingest_rejection_log(spark: SparkSession, export_dir: str, first_run: datetime = EARLIER_RUN) -> DataFrame:
+    """Load the earlier files in a batch and then all as a stream, and return the rejections that both stored."""
+    stage = Stage(spark, export_dir)
+    runs = stage.two_runs(first_run)
+    _load(stage.warehouse, *next(runs))
+    landing_dir, run_time = next(runs)
+    load_on_arrival(stage.warehouse, landing_dir, run_time=run_time).bronze.awaitTermination()
+    return stage.warehouse.read(REJECTED_FILES)
+
+
+def compact_bronze(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store bronze in a file per night, compact it, and return its rows with whether they are pending.
+
+    ``stored_files`` counts the files of the row's table afterwards.
+    """
+    warehouse = Stage(spark, export_dir).warehouse
+    tables = [feed.bronze_table for feed in FEEDS]
+    with warehouse.change() as change:
+        concurrently(spark, lambda table: change.overwrite(table, _by_night(change.read(table))), tables)
+    concurrently(spark, partial(compact_table, warehouse), tables)
+
+    compacted = warehouse.snapshot()
+    marks = read_watermarks(compacted)
+
+    def stored_rows(feed: Feed) -> DataFrame:
+        rows = compacted.read(feed.bronze_table)
+        is_pending = F.col("ingestion_timestamp") > timestamp(marks[feed.silver_table])
+        return rows.withColumns({"is_pending": is_pending, "stored_files": F.expr(f"{len(file_uris(rows))}L")})
+
+    return _in_one_table({feed: stored_rows(feed) for feed in FEEDS}, "is_pending", "stored_files")
+
+
+def _by_night(bronze: DataFrame) -> DataFrame:
+    """The rows in partitions of one ingestion date each, a large night in several. One count per date is collected."""
+    dated = bronze.withColumn("night", F.to_date("ingestion_timestamp"))
+    nights, first = [], 0
+    for night, rows in dated.groupBy("night").count().collect():
+        nights.append((night, first, -(-rows // _ROWS_PER_FILE)))
+        first += nights[-1][2]
+    files = F.broadcast(local_table(bronze.sparkSession, nights, schema_of(night=DATE, first=INT, files=INT)))
+    place = F.col("first") + F.pmod(F.hash(*bronze.columns), F.col("files"))
+    return dated.join(files, "night").repartitionById(max(first, 1), place)
+
+
+def _in_one_table(rows: Mapping[Feed, DataFrame], *further: str) -> DataFrame:
+    """The bronze rows of several feeds, told apart by ``table_name``. Columns that a feed lacks are null."""
+    together = union_all(rows[feed].withColumn("table_name", F.lit(feed.bronze_table)) for feed in rows)
+    columns = dict.fromkeys(name for feed in rows for name in feed.columns)
+    return together.select("table_name", *columns, *LINEAGE_COLUMNS, *further)
+
+
 def _appended_rows(spark: SparkSession, export_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
     stage = Stage(spark, export_dir)
     _load(stage.warehouse, stage.deliver(), stage.run_time, feeds)

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS
+from tallyhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES
 from tallyhouse.functions.common import timestamp
 from tallyhouse.layers import ExportLayers, WarehouseLayers
 from tallyhouse.loads.gold import load_gold, write_star
 from tallyhouse.loads.key_map import key_changes, load_customer_keys
 from tallyhouse.loads.run import load_warehouse
 from tallyhouse.loads.silver import load_silver
+from tallyhouse.loads.stable_fact import load_stable_fact
+from tallyhouse.operators.tallies import union_all
 from tallyhouse.plans.star import LiveStar
+from tallyhouse.quality.lineage import restatements
 from tallyhouse.rehearsals.stage import Stage
-from tallyhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SCHEMAS
+from tallyhouse.schemas import ACCEPTED_SALES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, QUARANTINED_SALES, SCHEMAS
 from tallyhouse.sources.catalog import publish_layer
 from tallyhouse.sources.export import Export
+from tallyhouse.sources.warehouse import Snapshot
 from tallyhouse.sources.watermarks import read_watermarks
 
 
@@ -34,11 +38,32 @@ def gold_dim_products(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, export_dir: str) -> DataFrame:
     """Build and publish the whole star that all of bronze gives, and return its fact."""
-    layers = ExportLayers(Export(spark, export_dir))
-    with layers.output.change() as change:
-        write_star(change, layers.star)
-    publish_layer(layers.output, "gold")
-    return layers.output.read(FACT_SALES)
+    return _published_star(spark, export_dir, quarantine=False).read(FACT_SALES)
+
+
+def gold_quarantine_sales(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Publish the star with its fact split into accepted and quarantined rows, and return both with their flags."""
+    gold = _published_star(spark, export_dir, quarantine=True)
+    tables = (QUARANTINED_SALES, ACCEPTED_SALES)
+    parts = [gold.read(table).withColumn("is_quarantined", F.lit(table == QUARANTINED_SALES)) for table in tables]
+    return union_all(parts).fillna(False)
+
+
+def merge_fact_sales(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The fact under lasting keys after the next merge has been carried into it, with each row's ``change``."""
+    feeds = [CUSTOMERS, PRODUCTS, SALES]
+    stage = Stage(spark, export_dir, silver=feeds)
+    load_stable_fact(stage.warehouse)
+    load_silver(stage.warehouse, stage.run_time, feeds)
+    return load_stable_fact(stage.warehouse)
+
+
+def audit_restatements(spark: SparkSession, export_dir: str) -> DataFrame:
+    """How the next merge restates monthly sales by country and category: master data, corrections and new lines."""
+    stage = Stage(spark, export_dir, silver=FEEDS)
+    before = WarehouseLayers(stage.warehouse)
+    load_silver(stage.warehouse, stage.run_time)
+    return restatements(before, WarehouseLayers(stage.warehouse))
 
 
 def gold_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -78,3 +103,11 @@ def run_warehouse(spark: SparkSession, export_dir: str) -> DataFrame:
     stage = Stage(spark, export_dir, silver=FEEDS)
     load_warehouse(stage.warehouse, stage.deliver(), stage.run_time, allow_backdated=True)
     return stage.warehouse.read(FACT_SALES)
+
+
+def _published_star(spark: SparkSession, export_dir: str, quarantine: bool) -> Snapshot:
+    layers = ExportLayers(Export(spark, export_dir))
+    with layers.output.change() as change:
+        write_star(change, layers, quarantine)
+    publish_layer(layers.output, "gold")
+    return layers.output.snapshot()

@@ -111,12 +111,12 @@ def rebuild_silver(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def retract_duplicate_drops(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Retract the files that were loaded again under another name, and count the silver rows that this changes.
+    """Retract the files that were loaded again under another name, and count the merged rows that this changes.
 
     A late copy of an old file overwrites the corrections in between, and repeats its keyless rows.
     """
-    stage = Stage(spark, export_dir)
-    reload_silver(stage.warehouse, stage.run_time)
+    stage = Stage(spark, export_dir, silver=FEEDS)
+    load_silver(stage.warehouse, stage.run_time)
     with_copies = WarehouseLayers(stage.warehouse)
     copies = audit_duplicate_drops(spark, export_dir).withColumnRenamed("file_source", "file_name")
     retract_files(stage.warehouse, copies, stage.run_time)

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
+from tallyhouse.functions.common import timestamp
 from tallyhouse.loads.setup import adopt_export
 from tallyhouse.session import scratch_path
 from tallyhouse.sources.export import Export, unpack_landing
 from tallyhouse.sources.warehouse import Warehouse
 
+#: When the first run takes place, unless another time is given, in the rehearsals that have two.
+EARLIER_RUN = datetime(2025, 3, 15)
+
 
 class Outage(OSError):
     """A write that a recovery drill made fail."""
@@ -22,7 +28,7 @@ class FailingWarehouse(Warehouse):
     """A warehouse on which writing any of the ``failing`` tables fails."""
 
     def __init__(self, warehouse: Warehouse, failing: Collection[str]):
-        super().__init__(warehouse.spark, warehouse.root, warehouse.small_table_bytes)
+        super().__init__(warehouse.spark, warehouse.root, warehouse.small_table_bytes, warehouse.named)
         self.failing = failing
 
     def write_part(self, table: str, rows: DataFrame) -> str:
@@ -38,7 +44,7 @@ class Stage:
         self.export = Export(spark, export_dir)
         self.run_time = self.export.run_time
         self.folder = scratch_path(spark, "rehearsal")
-        self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
+        self.warehouse = Warehouse(spark, f"{self.folder}/warehouse", named=False)
         adopt_export(self.warehouse, self.export, self.run_time.date(), silver)
 
     def deliver(self, files: DataFrame | None = None, to: str = "landing") -> str:
@@ -47,6 +53,12 @@ class Stage:
         unpack_landing(self.export.landing_files() if files is None else files, landing_dir)
         return landing_dir
 
+    def two_runs(self, first_run: datetime) -> Iterator[tuple[str, datetime]]:
+        """Yield the landing folder and a run time twice: with the files from before ``first_run``, then with all."""
+        files, is_early = self.export.landing_files(), F.col("modified_at") < timestamp(first_run)
+        yield self.deliver(files.where(is_early)), first_run
+        yield self.deliver(files.where(~is_early)), self.run_time
+
     @contextmanager
     def outage(self, *tables: str) -> Iterator[Warehouse]:
         """The warehouse, except that a load in the block stops where it tries to write one of ``tables``."""

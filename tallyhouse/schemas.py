@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import BooleanType, DataType, StructType
 
 from tallyhouse.feeds import BIGINT, DATE, FEEDS, INT, PRODUCTS, SALES, TEXT, TIMESTAMP, Feed, schema_of
 
 FILE_LOG = "control.file_processing_log"
 WATERMARKS = "control.etl_watermark"
+REJECTED_FILES = "control.rejected_files"
 DIM_CUSTOMERS = "gold.dim_customers"
 DIM_PRODUCTS = "gold.dim_products"
 FACT_SALES = "gold.fact_sales"
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
+ACCEPTED_SALES = "gold.accepted_sales"
+QUARANTINED_SALES = "gold.quarantined_sales"
+QUARANTINE_FLAGS = ("unknown_customer", "unknown_product", "no_order_number", "bad_measures", "bad_dates", "doubled")
 
 LINEAGE_COLUMNS = ("ingestion_timestamp", "file_source")
 
@@ -41,16 +45,16 @@ _RESHAPED = {
 }
 
 
-def _extended(schema: StructType, **columns: DataType) -> StructType:
+def extended(schema: StructType, **columns: DataType) -> StructType:
     return StructType(schema.fields + schema_of(**columns).fields)
 
 
 def bronze_schema(feed: Feed) -> StructType:
-    return _extended(feed.schema, ingestion_timestamp=TIMESTAMP, file_source=TEXT)
+    return extended(feed.schema, ingestion_timestamp=TIMESTAMP, file_source=TEXT)
 
 
 def silver_schema(feed: Feed) -> StructType:
-    return _extended(_RESHAPED.get(feed, feed.schema), dwh_create_date=TIMESTAMP)
+    return extended(_RESHAPED.get(feed, feed.schema), dwh_create_date=TIMESTAMP)
 
 
 SCHEMAS: dict[str, StructType] = {
@@ -66,6 +70,15 @@ SCHEMAS: dict[str, StructType] = {
         error_message=TEXT,
     ),
     WATERMARKS: schema_of(table_name=TEXT, last_loaded_timestamp=TIMESTAMP, updated_at=TIMESTAMP),
+    REJECTED_FILES: schema_of(
+        file_path=TEXT,
+        table_name=TEXT,
+        records=BIGINT,
+        bad_records=BIGINT,
+        first_bad_line=BIGINT,
+        fault=TEXT,
+        first_rejected_at=TIMESTAMP,
+    ),
     **{feed.bronze_table: bronze_schema(feed) for feed in FEEDS},
     **{feed.silver_table: silver_schema(feed) for feed in FEEDS},
     DIM_CUSTOMERS: schema_of(
@@ -105,3 +118,5 @@ SCHEMAS: dict[str, StructType] = {
         price=INT,
     ),
 }
+SCHEMAS[ACCEPTED_SALES] = SCHEMAS[FACT_SALES]
+SCHEMAS[QUARANTINED_SALES] = extended(SCHEMAS[FACT_SALES], **dict.fromkeys(QUARANTINE_FLAGS, BooleanType()))

@@ -5,72 +5,84 @@ from __future__ import annotations
 import posixpath
 import threading
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from typing import TYPE_CHECKING
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 from tallyhouse.functions.common import sql_text
+from tallyhouse.plans.views import star_views
 from tallyhouse.schemas import SCHEMAS
 from tallyhouse.sources.files import literal_path
-from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
-LAYERS = ("control", "bronze", "silver", "gold")
+if TYPE_CHECKING:
+    from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
-_CATALOG_LOCK = threading.Lock()
+#: The layers whose tables are joined with each other, and so have to change names together.
+JOINED_LAYERS = ("silver", "gold")
+#: The note that is true while the star's names are views over silver rather than stored tables.
+GOLD_IS_LIVE = "gold follows silver"
+
+#: Whoever holds this is the only thread that defines names.
+NAMES_LOCK = threading.RLock()
+#: The query that this process last gave each view.
+_DEFINED: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 
 
 def publish_table(warehouse: Warehouse, table: str) -> None:
     """Point the view of that name at the table's newest rows."""
-    with _database(warehouse, table.partition(".")[0]) as spark:
-        _define_view(spark, table, _rows_sql(warehouse.snapshot(), table))
+    with NAMES_LOCK:
+        _define_view(warehouse, table, _rows_sql(warehouse.snapshot(), table))
 
 
 def publish_layer(warehouse: Warehouse, layer: str) -> None:
-    """Switch the views of all declared tables of a layer to their newest rows in one step.
+    """Switch the views of all declared tables of a layer to their newest rows in one step."""
+    with NAMES_LOCK:
+        _define_layer(warehouse, warehouse.snapshot(), layer)
+
+
+def publish_all(warehouse: Warehouse) -> None:
+    """Make every table of the warehouse readable by name. Views that are current are left alone."""
+    with NAMES_LOCK:
+        snapshot = warehouse.snapshot()
+        joined = [table for layer in JOINED_LAYERS for table in _define_layer(warehouse, snapshot, layer)]
+        for table in {*SCHEMAS, *snapshot.tables}.difference(joined):
+            _define_view(warehouse, table, _rows_sql(snapshot, table))
+
+
+def _define_layer(warehouse: Warehouse, snapshot: Snapshot, layer: str) -> list[str]:
+    """Define the layer's declared tables, and return their names.
 
     A catalog changes one view at a time. So the tables are branches of a single view,
     ``<layer>.dwh_release``, and each table's own view is a fixed selection from it, whose other
     branches the optimizer drops. A fact is thus never read next to dimensions of another load.
     """
     release, tables = f"{layer}.dwh_release", [table for table in SCHEMAS if table.startswith(f"{layer}.")]
-    with _database(warehouse, layer) as spark:
-        if not _is_view(spark, release):
-            _define_view(spark, release, _release_sql(warehouse.snapshot(0), tables))
-        for table in tables:
-            if not (_is_view(spark, table) and release in _definition(spark, table)):
-                _define_view(spark, table, f"SELECT {_slot(table)}.* FROM {release} WHERE dwh_table = '{table}'")
-        _define_view(spark, release, _release_sql(warehouse.snapshot(), tables))
+    if not _exists(warehouse, release):
+        # Spark opens the files behind a view to define another on it, so the first release has none.
+        _define_view(warehouse, release, _release_sql(warehouse.snapshot(0), tables))
+    live = star_views() if snapshot.notes.get(GOLD_IS_LIVE) else {}
+    for table in tables:
+        stored = f"SELECT {_slot(table)}.* FROM {release} WHERE dwh_table = '{table}'"
+        _define_view(warehouse, table, live.get(table, stored))
+    _define_view(warehouse, release, _release_sql(snapshot, tables))
+    return tables
 
 
-def publish_all(warehouse: Warehouse) -> None:
-    """Make every table of the warehouse readable by name."""
-    for layer in LAYERS:
-        publish_layer(warehouse, layer)
-    for table in warehouse.snapshot().tables.keys() - SCHEMAS.keys():
-        publish_table(warehouse, table)
+def _exists(warehouse: Warehouse, view: str) -> bool:
+    return warehouse.spark._jsparkSession.sharedState().externalCatalog().tableExists(*view.split("."))
 
 
-@contextmanager
-def _database(warehouse: Warehouse, layer: str) -> Iterator[SparkSession]:
-    """The session, with the layer's database in place and no other thread defining views."""
-    with _CATALOG_LOCK:
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {sql_text(f'{warehouse.root}/{layer}')}")
-        yield warehouse.spark
-
-
-def _define_view(spark: SparkSession, view: str, query: str) -> None:
+def _define_view(warehouse: Warehouse, view: str, query: str) -> None:
     """Create the view, or alter it in place; replacing it would drop it for a moment."""
-    spark.sql(f"{'ALTER' if _is_view(spark, view) else 'CREATE'} VIEW {view} AS {query}")
-
-
-def _is_view(spark: SparkSession, table: str) -> bool:
-    layer, _, name = table.partition(".")
-    return any(not view.isTemporary for view in spark.sql(f"SHOW VIEWS IN {layer} LIKE '{name}'").collect())
-
-
-def _definition(spark: SparkSession, view: str) -> str:
-    return spark.sql(f"SHOW CREATE TABLE {view}").collect()[0][0]
+    spark, layer = warehouse.spark, view.partition(".")[0]
+    defined = _DEFINED.setdefault(spark.sparkContext, {})
+    if not (exists := _exists(warehouse, view)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {sql_text(f'{warehouse.root}/{layer}')}")
+    if not exists or defined.get(view) != query:
+        spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS {query}")
+        defined[view] = query
 
 
 def _slot(table: str) -> str:

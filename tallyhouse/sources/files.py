@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import scratch_path
 
@@ -25,6 +26,24 @@ def file_uris(scan: DataFrame) -> list[str]:
     return [uri.replace(":///", ":/", 1) for uri in listing.split("\n") if uri]
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """:func:`file_uris` as a column ``uri``, made from Spark's own listing without a copy in Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(uris, spark).selectExpr("regexp_replace(value, '^([^/]*):///', '$1:/') AS uri")
+
+
+def is_from(files: DataFrame) -> Column:
+    """A filter with which a scan opens only the files that have their ``uri`` in ``files``.
+
+    Spark prunes its listing by a hash set of those names, which never leave the JVM.
+    """
+    strings = files.sparkSession._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = getattr(files.select("uri")._jdf, "as")(strings).collectAsList()
+    return Column(F.col("_metadata.file_path")._jc.isInCollection(uris))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the rows, from the files behind them. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

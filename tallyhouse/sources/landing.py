@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS, FILE_SUFFIX, TEXT, Feed, schema_of
-from tallyhouse.functions.common import is_among, sql_text, unique
-from tallyhouse.session import local_table
-from tallyhouse.sources.files import Folder, estimated_bytes, file_uris, literal_path, path_of
+from tallyhouse.feeds import FEEDS, FILE_SUFFIX, Feed
+from tallyhouse.functions.common import sql_text, unique
+from tallyhouse.sources.files import Folder, estimated_bytes, is_from, listed_files, literal_path
 
 LOADED = "SUCCESS"
 FILE_IDENTITY = ("source_system", "table_name", "file_name")
@@ -41,13 +40,13 @@ class Landing:
         present = [literal_path(f"{folder.path}/{name}") for name in folders_of(feeds) if folder.holds(name)]
         if not present:
             raise FileNotFoundError(f"{root} holds none of the landing folders {', '.join(folders_of(feeds))}")
-        self.spark, self.feeds, self._root, self._folders = spark, feeds, folder.path, present
+        self.spark, self.feeds, self.root, self._folders = spark, feeds, folder.path, present
         self._text = spark.read.load(present, "text", lineSep="\n", **SCAN_OPTIONS)
 
     def files(self) -> DataFrame:
         """Every file's ``file_path`` below the root, and the ``uri`` by which Spark's scans name it."""
-        rows = [(path_of(uri).removeprefix(f"{self._root}/"), uri) for uri in file_uris(self._text)]
-        return local_table(self.spark, rows, schema_of(file_path=TEXT, uri=TEXT))
+        path = "url_decode(replace(uri, '+', '%2B'))"
+        return listed_files(self._text).selectExpr(f"substr({path}, {len(self.root) + 2}) AS file_path", "uri")
 
     def filled_files(self) -> DataFrame:
         """The ``uri`` of each file that has any bytes. Spark's scans and streams never show the others."""
@@ -65,15 +64,15 @@ class Landing:
         full_tasks = estimated_bytes(self._text) // _BYTES_PER_TASK
         return scan.coalesce(max(full_tasks, self.spark.sparkContext.defaultParallelism))
 
-    def lines(self, uris: Collection[str], multiline: bool = False) -> DataFrame:
-        """The lines of the given files. No other file is opened.
+    def lines(self, files: DataFrame, multiline: bool = False) -> DataFrame:
+        """The lines of the ``files``, without their line feeds. No other file is opened.
 
         A large file is read in parallel blocks. ``position`` counts up within each ``block``, from
         which :func:`judge_files` works out line numbers without sorting any lines. With
         ``multiline``, a file is one block, and a line feed within quotes does not end a line.
         """
-        wanted = is_among("_metadata.file_path", uris)
-        place = ["_metadata.file_path AS uri", "_metadata.file_block_start AS block"]
+        wanted = is_from(files)
+        place = ["_metadata.file_path AS uri", "_metadata.file_block_start AS block", "_metadata.file_size"]
         if not multiline:
             return self._text.where(wanted).selectExpr(*place, "monotonically_increasing_id() position", "value line")
         files = self.spark.read.load(self._folders, "text", wholetext=True, **SCAN_OPTIONS).where(wanted)
@@ -123,27 +122,40 @@ def decide_files(files: DataFrame, file_log: DataFrame) -> DataFrame:
 
 
 def judge_files(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
-    """Add each file's verdict, given its lines with their ``fault``. Line 1 is the header and may be anything.
+    """Add each file's verdict, given its lines as ``parse_lines`` gives them. Line 1 is the header.
 
     The verdict is ``records``, ``bad_records``, ``first_bad_line``, its ``fault``, ``is_valid`` and
     the ``header_position``. The lines are read once: the good ones of a block collapse into one
     row before the shuffle, and only the faulty ones are given a line number.
+
+    A line reader does not tell whether a line feed followed the last line, but the sizes do. Where
+    that line ends in a carriage return without one, ``bare_return`` holds its block and position.
     """
     of_block = Window.partitionBy("uri", "block")
     bad_record = "fault IS NOT NULL AND NOT (block = 0 AND offset = 0)"
     blocks = (
-        parsed_lines.groupBy("uri", "block", "fault", F.expr("if(fault IS NULL, NULL, position)"))
-        .agg(F.expr("min(position) AS position"), F.expr("count(*) AS lines"))
+        parsed_lines.groupBy("uri", "file_size", "block", "fault", F.expr("if(fault IS NULL, NULL, position)"))
+        .agg(
+            F.expr("min(position) AS position"),
+            F.expr("count(*) AS lines"),
+            F.expr("sum(bytes + 1) AS bytes"),
+            F.expr("max(if(had_return, position, NULL)) AS last_return"),
+        )
         .withColumn("offset", F.col("position") - F.min("position").over(of_block))
-        .groupBy("uri", "block")
+        .groupBy("uri", "file_size", "block")
         .agg(
             F.expr("min(position) AS position"),
             F.expr("sum(lines) AS lines"),
+            F.expr("sum(bytes) AS bytes"),
+            F.expr("max(last_return) AS last_return"),
             F.expr(f"count_if({bad_record}) AS bad_records"),
             F.expr(f"min(struct(offset, fault)) FILTER (WHERE {bad_record}) AS first_bad"),
         )
     )
     first_line = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.expr("lines - 1")
+    ending_return = "if(last_return = position + lines - 1, struct(block, last_return AS position), NULL)"
+    # The reader drops a byte-order mark, of three bytes.
+    is_unended = "max(file_size) - (sum(bytes) - 1) IN (0, 3)"
     verdicts = (
         blocks.withColumn("first_bad_line", first_line + F.col("first_bad.offset"))
         .groupBy("uri")
@@ -153,6 +165,7 @@ def judge_files(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
             F.expr("min(first_bad_line) AS first_bad_line"),
             F.expr("min_by(first_bad.fault, first_bad_line) AS fault"),
             F.expr("min_by(position, block) AS header_position"),
+            F.expr(f"if({is_unended}, max_by({ending_return}, block), NULL) AS bare_return"),
         )
     )
     judged = files.join(verdicts, "uri", "left").fillna(0, ["records", "bad_records"])

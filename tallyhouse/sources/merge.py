@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import all_present
 from tallyhouse.operators.joins import Lookup, fits_broadcast, look_up
+from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.session import materialize
 from tallyhouse.sources.files import file_uris, path_of
 from tallyhouse.sources.warehouse import Change
@@ -50,34 +51,38 @@ def merge_into(
     nor, if given, their ``related_by`` columns with a row that changes. Nulls are equal in the latter
     only. A small table is simply rewritten. Of a large one:
 
-    1. only the key columns are scanned, to find the affected rows and their files;
+    1. the source is computed once, and the ranges of its first key are pushed into a scan of the
+       stored keys, which finds the affected rows and their files and skips all other row groups;
     2. only the affected rows are shuffled and combined with the source;
     3. the other rows of their files are copied, and all other files stay as they are.
 
     ``cluster_by`` gathers rows that tend to change together in the same files, which keeps those few.
+    Files are sorted by key, which keeps the row groups few.
     """
     change.ensure(table, source.schema)
-    stored = change.read(table)
+    stored, order = change.read(table), (related_by or keys)[:1]
     if change.warehouse.is_small(stored):
-        rows = clustered(combine(stored, source), None if change.warehouse.is_small(source) else cluster_by)
-        return Rewrite(stored, change.overwrite(table, rows))
+        rows = combine(stored, source)
+        is_small = change.warehouse.is_small(source)
+        return Rewrite(stored, change.overwrite(table, rows if is_small else clustered(rows, cluster_by, order)))
 
-    found = _find(change, table, source, F.when(all_present(keys), F.xxhash64(*keys)), may_be_hot=False)
+    source = materialize(source)
+    found = _find(change, table, source.where(all_present(keys)), keys, may_be_hot=False)
     if related_by:
         changing = found.rows.select(*related_by).union(source.select(*related_by))
-        found = _find(change, table, changing, F.xxhash64(*related_by), may_be_hot=True)
+        found = _find(change, table, changing, related_by, may_be_hot=True)
     change.retain(table, paths_without(change, table, found.files))
-    added = change.append(table, clustered(combine(found.rows, source), cluster_by))
+    added = change.append(table, clustered(combine(found.rows, source), cluster_by, order))
     if found.files:
-        change.append(table, clustered(found.other_rows, cluster_by if found.others_are_shuffled else None))
+        change.append(table, clustered(found.other_rows, cluster_by if found.others_are_shuffled else None, order))
     return Rewrite(found.rows, added)
 
 
-def clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
-    """Bring rows with equal ``cluster_by`` together. Spark splits large clusters and packs small ones."""
-    if cluster_by is None:
-        return rows
-    return rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster").drop("_cluster")
+def clustered(rows: DataFrame, cluster_by: Column | None, order: Sequence[str]) -> DataFrame:
+    """Bring rows with equal ``cluster_by`` together, and sort each file. Spark splits and packs clusters to size."""
+    if cluster_by is not None:
+        rows = rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster").drop("_cluster")
+    return rows.sortWithinPartitions(*order)
 
 
 def paths_without(change: Change, table: str, files: Collection[str]) -> list[str]:
@@ -88,15 +93,17 @@ def paths_without(change: Change, table: str, files: Collection[str]) -> list[st
     return [path for path in (*paths, *listed) if path not in losing]
 
 
-def _find(change: Change, table: str, wanted: DataFrame, digest: Column, may_be_hot: bool) -> _Found:
-    """Find the stored rows that have the ``digest`` of a ``wanted`` row. One count per file is collected.
+def _find(change: Change, table: str, wanted: DataFrame, keys: Sequence[str], may_be_hot: bool) -> _Found:
+    """Find the stored rows that have the ``keys`` of a ``wanted`` row. One count per file is collected.
 
-    A row travels as two numbers, its digest and a checksum of its file's name. A chance match in
-    either does no harm: a row is combined, or a file copied, that could have been left alone. With
-    ``may_be_hot``, the table is first searched for digests that very many of its rows share.
+    A row travels as two numbers, a digest of its keys and a checksum of its file's name. A chance
+    match in either does no harm: a row is combined, or a file copied, that could have been left
+    alone. With ``may_be_hot``, keys may hold nulls, and very many stored rows may share one.
     """
-    stored = change.read(table)
-    located = stored.select(digest.alias("_digest"), F.expr("crc32(_metadata.file_path) AS file"))
+    stored, in_range, digest = change.read(table), covering_ranges(wanted, keys[0]), F.xxhash64(*keys)
+    if not may_be_hot:
+        in_range &= all_present(keys)
+    located = stored.where(in_range).select(digest.alias("_digest"), F.expr("crc32(_metadata.file_path) AS file"))
     sought = materialize(wanted.select(digest.alias("_sought")).distinct())
     similar_rows = located if may_be_hot else sought.toDF("_digest")
     matched = look_up(located, "_digest", Lookup(sought, "_sought", sought.count()), similar_rows)
@@ -105,11 +112,15 @@ def _find(change: Change, table: str, wanted: DataFrame, digest: Column, may_be_
 
     files = _files_with_checksum(stored, per_file.keys())
     digests = Lookup(hits.select("_sought").distinct(), "_sought", sum(per_file.values()))
-    rows = look_up(change.read(table, files).withColumn("_digest", digest), "_digest", digests, similar_rows)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return look_up(rows.withColumn("_digest", F.when(in_range, digest)), "_digest", digests, similar_rows)
+
+    touched = change.read(table, files)
     return _Found(
         files,
-        rows.where("_sought IS NOT NULL").select(stored.columns),
-        rows.where("_sought IS NULL").select(stored.columns),
+        marked(touched.where(in_range)).where("_sought IS NOT NULL").select(stored.columns),
+        marked(touched).where("_sought IS NULL").select(stored.columns),
         others_are_shuffled=not fits_broadcast(digests.rows, digests.at_most),
     )
 

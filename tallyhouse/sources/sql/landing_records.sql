@@ -1,11 +1,12 @@
 -- Every record of every feed file, with its unquoted fields, its fault and the column that has it.
 WITH files AS (
-    SELECT file_path, field_types, field_names, split(regexp_replace(file_content, '\n\z', ''), chr(10)) AS lines
+    SELECT file_path, field_types, field_names,
+           regexp_split_to_array(regexp_replace(file_content, '\r?\n\z', ''), '\r?\n') AS lines
     FROM ${assigned_files}
     WHERE table_name IS NOT NULL
 ), records AS (
     SELECT file_path, field_types, field_names, generate_subscripts(lines, 1) AS line_number,
-           ',' || regexp_replace(unnest(lines), '\r\z', '') AS line
+           ',' || unnest(lines) AS line
     FROM files
 ), parsed AS (
     SELECT *, [CASE WHEN field[2] = '"' THEN replace(field[3:-2], '""', '"') ELSE nullif(field[2:], '') END

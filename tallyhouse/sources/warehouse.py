@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import SCHEMAS
 from tallyhouse.session import SMALL_TABLE_BYTES, configured_bytes, local_table
+from tallyhouse.sources.catalog import publish_all
 from tallyhouse.sources.files import Folder, estimated_bytes, literal_path
 
 _COMMIT_LOCK = threading.Lock()
@@ -119,13 +120,17 @@ class Warehouse:
 
     A merge rewrites a table of up to ``small_table_bytes`` whole, and only the affected files of
     a larger one. By default the session says how many that is.
+
+    Each commit makes the session's table names, such as ``silver.crm_cust_info``, show its rows.
+    A scratch copy that should leave those names alone is opened with ``named`` off.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int | None = None, named: bool = True):
         if small_table_bytes is None:
             small_table_bytes = configured_bytes(spark, SMALL_TABLE_BYTES)
         self.spark = spark
         self.small_table_bytes = small_table_bytes
+        self.named = named
         self._folder = Folder(spark, root)
         self.root = self._folder.path
 
@@ -154,6 +159,8 @@ class Warehouse:
         change = Change(self, self.snapshot())
         yield change
         self._commit(change)
+        if self.named:
+            publish_all(self)
 
     def write_part(self, table: str, rows: DataFrame) -> str:
         """Write rows to a new folder of the table. No reader sees them yet."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import threading
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from tallyhouse.loads.gold import load_gold
 from tallyhouse.loads.setup import create_tables
 from tallyhouse.loads.silver import load_silver
 from tallyhouse.operators.tallies import union_all
+from tallyhouse.schemas import REJECTED_FILES
 from tallyhouse.session import utc_now
 from tallyhouse.sources.files import literal_path
 from tallyhouse.sources.landing import SCAN_OPTIONS, Landing, folders_of
@@ -20,43 +22,95 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse
 from tallyhouse.streaming.sink import ANY_FILE_AGE, start
 
 
+class ArrivalLoad:
+    """A running stream of files into bronze, and the silver and gold loads that follow it."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing_dir: str,
+        every: str | None,
+        run_time: datetime | None,
+        max_files: int,
+        refresh_every: timedelta,
+    ):
+        self._warehouse, self._landing_dir, self._run_time = warehouse, landing_dir, run_time
+        self._pause = refresh_every.total_seconds() if every else None
+        # Keeps a watermark from passing the stamp of a batch that is still being written.
+        self._one_load = threading.Lock()
+        self._had_batch = False
+        create_tables(warehouse, self._now())
+        self._run_start = run_time and _start_of_run(warehouse, run_time)
+        #: The stream into bronze. Waiting for it alone leaves silver and gold as they are.
+        self.bronze: StreamingQuery = start(warehouse, "landing", self._arrivals(max_files), self._on_batch, every)
+
+    def awaitTermination(self) -> DataFrame:
+        """Carry what arrives on to gold until the stream ends. Returns the files that stand rejected then."""
+        while self._pause and not self.bronze.awaitTermination(self._pause):
+            self._refresh()
+        self.bronze.awaitTermination()
+        self._refresh()
+        return self._warehouse.read(REJECTED_FILES)
+
+    def stop(self) -> None:
+        self.bronze.stop()
+
+    def _now(self) -> datetime:
+        return self._run_time or utc_now()
+
+    def _arrivals(self, max_files: int) -> DataFrame:
+        options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "maxFilesPerTrigger": max_files, **ANY_FILE_AGE}
+        return union_all(
+            self._warehouse.spark.readStream.format("binaryFile")
+            .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+            .load(literal_path(f"{self._landing_dir}/{folder}"), **SCAN_OPTIONS, **options)
+            .selectExpr("_metadata.file_path AS uri")
+            for folder in folders_of()
+        )
+
+    def _on_batch(self, arrived: DataFrame, _: int) -> None:
+        with self._one_load:
+            self._load(arrived)
+            self._had_batch = True
+
+    def _load(self, arrived: DataFrame | None) -> None:
+        """A stream never shows a file of no bytes, so those go with whichever load finds them."""
+        landing = Landing(self._warehouse.spark, self._landing_dir)
+        filled = landing.filled_files()
+        of_other_batches = filled if arrived is None else filled.join(arrived, "uri", "left_anti")
+        files = landing.files().join(of_other_batches, "uri", "left_anti")
+        load_files(self._warehouse, landing, files, self._now(), allow_backdated=self._run_time is not None)
+
+    def _refresh(self) -> None:
+        with self._one_load:
+            if not self._had_batch:
+                self._load(None)
+            self._had_batch = False
+            load_silver(self._warehouse, self._now(), redo_from=self._run_start)
+        load_gold(self._warehouse)
+
+
 def load_on_arrival(
     warehouse: Warehouse,
     landing_dir: str,
     every: str | None = None,
     run_time: datetime | None = None,
     max_files: int = 100_000,
-) -> StreamingQuery:
-    """Watch both landing folders, and carry each batch of new files through bronze and silver to gold.
+    refresh_every: timedelta = timedelta(hours=1),
+) -> ArrivalLoad:
+    """Watch both landing folders and append each batch of new files to bronze; silver and gold follow.
 
     A batch holds up to ``max_files`` files per folder, oldest first. It is read and checked as in a
     bronze load: an invalid file is rejected whole, and the file log makes a repeated batch harmless.
 
-    By default each batch is a run of its own, stamped with the present. With a fixed ``run_time``
-    all batches form one run, and silver ends as if they had been one delta.
-    """
-    spark = warehouse.spark
-    create_tables(warehouse, run_time or utc_now())
-    run_start = run_time and _start_of_run(warehouse, run_time)
-    options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "maxFilesPerTrigger": max_files, **ANY_FILE_AGE}
-    arrivals = union_all(
-        spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .load(literal_path(f"{landing_dir}/{folder}"), **SCAN_OPTIONS, **options)
-        .selectExpr("_metadata.file_path AS uri")
-        for folder in folders_of()
-    )
-
-    def on_batch(arrived: DataFrame, _: int) -> None:
-        landing, stamp = Landing(spark, landing_dir), run_time or utc_now()
-        # A stream never shows a file of no bytes, so those go with whichever batch finds them.
-        of_other_batches = landing.filled_files().join(arrived, "uri", "left_anti")
-        files = landing.files().join(of_other_batches, "uri", "left_anti")
-        load_files(warehouse, landing, files, stamp, allow_backdated=run_time is not None)
-        load_silver(warehouse, stamp, redo_from=run_start)
-        load_gold(warehouse)
+    Silver and gold cost far more than a batch, so ``awaitTermination`` loads them once, when the
+    stream has caught up, even if no file came. With ``every``, such as ``"5 minutes"``, the stream
+    keeps running, and they are loaded at intervals of ``refresh_every``.
 
-    return start(warehouse, "landing", arrivals, on_batch, every)
+    By default each batch is stamped with the present. With a fixed ``run_time`` all batches form
+    one run, also across restarts, and silver ends as if they had been one delta.
+    """
+    return ArrivalLoad(warehouse, landing_dir, every, run_time, max_files, refresh_every)
 
 
 def _start_of_run(warehouse: Warehouse, run_time: datetime) -> Snapshot:

@@ -6,11 +6,14 @@ import pytest
 
 from tallyhouse import Export, Warehouse, adopt_export, load_bronze, load_silver, open_layers, reload_silver
 from tallyhouse.cli import main
-from tallyhouse.feeds import FEEDS, PRODUCTS, SALES
+from tallyhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES
 from tallyhouse.loads.retract import retract_files
+from tallyhouse.plans.silver import MODELS
+from tallyhouse.quality.cleaning_effects import audit_ignored_corrections
 from tallyhouse.quality.files import audit_log_reconciliation
+from tallyhouse.rehearsals.silver import retract_duplicate_drops
 from tallyhouse.sources.export import DEFAULT_RUN_TIME
-from tests.support import DAY_1, DAY_2, DAY_3, bag, drop_file, settings
+from tests.support import DAY_1, DAY_2, DAY_3, bag, drop_file, settings, write_export
 
 
 def test_a_retracted_file_gives_back_what_it_overwrote_and_is_not_loaded_again(spark, warehouse, landing, monkeypatch):
@@ -37,7 +40,7 @@ def test_a_retracted_file_gives_back_what_it_overwrote_and_is_not_loaded_again(s
 
 
 @pytest.mark.parametrize("small_table_bytes", [0, 2**30])
-def test_repaired_silver_equals_silver_rebuilt_without_the_files(spark, tmp_path, hostile_export, small_table_bytes):
+def test_repairs_equal_a_rebuild_but_for_the_first_values(spark, tmp_path, hostile_export, small_table_bytes):
     warehouse = Warehouse(spark, str(tmp_path), small_table_bytes)
     adopt_export(warehouse, Export(spark, hostile_export), DEFAULT_RUN_TIME.date(), silver=())
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": 20}):
@@ -49,4 +52,61 @@ def test_repaired_silver_equals_silver_rebuilt_without_the_files(spark, tmp_path
     for feed in FEEDS:
         kept = Export(spark, hostile_export).read(feed.bronze_table).where("NOT endswith(file_source, '_3.csv')")
         assert bag(repaired.bronze(feed)) == bag(kept)
-        assert bag(repaired.silver(feed)) == bag(open_layers(spark, warehouse.root).silver(feed))
+        model, rebuilt = MODELS[feed](), open_layers(spark, warehouse.root).silver(feed)
+        first_values = [*model.insert_only, *model.derived]
+        assert bag(repaired.silver(feed).drop(*first_values)) == bag(rebuilt.drop(*first_values))
+        sent = [*model.keys, *model.insert_only]
+        assert bag(repaired.silver(feed).select(sent)).keys() <= bag(model.clean(kept).select(sent)).keys()
+
+
+@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
+def test_first_values_stay_while_any_remaining_file_sent_them(spark, warehouse, landing, small_table_bytes):
+    original = {
+        SALES: "O1,P1,5,20230110,0,0,,2,10",
+        CUSTOMERS: "5,K5,Ann,Li,S,F,2023-01-10",
+        PRODUCTS: "1,AA-BB-P1,Tent,4,R,2023-01-10,",
+    }
+    correction = {
+        SALES: "O1,P1,5,20230620,0,0,,3,10",
+        CUSTOMERS: "5,K5,Ann,Wu,M,F,2023-06-20",
+        PRODUCTS: "1,AA-CC-P2,Tent,6,R,2023-06-20,",
+    }
+
+    def silver():
+        return [bag(open_layers(spark, warehouse.root).silver(feed)) for feed in original]
+
+    def load(suffix, records, at):
+        for feed, record in records.items():
+            drop_file(landing, feed, suffix, record)
+        load_bronze(warehouse, str(landing), at)
+        load_silver(warehouse, at)
+        return silver()
+
+    def retract(suffix):
+        files = [(feed.bronze_table, f"{feed.file_prefix}{suffix}.csv") for feed in original]
+        retract_files(warehouse, spark.createDataFrame(files, "table_name string, file_name string"), DAY_3)
+        return silver()
+
+    warehouse.small_table_bytes = small_table_bytes
+    load("_1", original, DAY_1)
+    corrected = load("_2", correction, DAY_2)
+    assert load("_1 - Copy", original, DAY_3) != corrected
+    assert retract("_1 - Copy") == corrected
+    assert corrected[0] == bag([("O1", "P1", 5, date(2023, 1, 10), None, None, 30, 3, 10)])
+    ignored = audit_ignored_corrections(spark, warehouse.root).select("kept_value", "ignored_value")
+    assert bag(ignored) == bag([*[("2023-01-10", "2023-06-20")] * 3, ("AA_BB", "AA_CC"), ("P1", "P2")])
+
+    without_original = retract("_1")
+    reload_silver(warehouse, DAY_3)
+    assert without_original == silver()
+    assert audit_ignored_corrections(spark, warehouse.root).isEmpty()
+
+
+def test_retracting_duplicate_drops_changes_only_what_the_copy_had_overwritten(spark, tmp_path):
+    first = [(order, "P1", 5, 20230110, 0, 0, 20, 2, 10) for order in ("O1", "O2", None)]
+    corrections = [("O1", "P1", 5, 20230620, 0, 0, 30, 3, 10), ("O2", "P1", 5, 20230620, 0, 0, 20, 2, 10)]
+    loads = [(first, DAY_1, "a.csv"), (corrections, DAY_2, "b.csv"), (first, DAY_3, "a - Copy.csv")]
+    rows = [(*line, *lineage) for lines, *lineage in loads for line in lines]
+    export = write_export(tmp_path, {SALES.name: rows, "etl_watermark": [(SALES.silver_table, DAY_1, DAY_1)]})
+    changes = retract_duplicate_drops(spark, export).where("rows_before > 0")
+    assert changes.collect() == [(SALES.silver_table, 4, 3, 2, 1)]

@@ -2,6 +2,9 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,7 +14,7 @@ from tallyhouse import Warehouse
 from tallyhouse.cli import main
 from tallyhouse.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.plans.silver import Products, Sales
-from tallyhouse.rehearsals.stage import FailingWarehouse
+from tallyhouse.rehearsals.stage import FailingWarehouse, Outage
 from tallyhouse.schemas import DIM_CUSTOMERS, FILE_LOG, bronze_schema
 from tallyhouse.sources.export import DEFAULT_RUN_TIME
 from tallyhouse.sql_definitions import sql_for
@@ -21,7 +24,7 @@ from tallyhouse.streaming.inbox import LIVE_TABLES
 from tallyhouse.streaming.sales import DAILY_SALES, LOAD_MONITOR, maintain_daily_sales, maintain_load_monitor
 from tallyhouse.streaming.silver import live_table, maintain_silver
 from tests import hostile
-from tests.support import DAY_1, bag, connect, drop_file, run_each, settings, write_table
+from tests.support import DAY_1, DAY_2, add_bronze, bag, connect, drop_file, run_each, settings, write_table
 
 DELIVERIES = 4
 
@@ -100,20 +103,51 @@ def test_arriving_files_reach_gold_once_across_a_failure(spark, tmp_path, landin
     drop_file(landing, CUSTOMERS, " 1%", "1,K1,Newer,Li,S,F,2024-01-01")
     drop_file(landing, CUSTOMERS, "_invalid", "1;K1")
     drop_file(landing, LOCATIONS, "_empty").write_bytes(b"")
-    failing = FailingWarehouse(warehouse, [DIM_CUSTOMERS])
-    with pytest.raises(StreamingQueryException):
-        load_on_arrival(failing, str(landing), run_time=run_time).awaitTermination()
+    for table, failure in ((FILE_LOG, StreamingQueryException), (DIM_CUSTOMERS, Outage)):
+        with pytest.raises(failure):
+            load_on_arrival(FailingWarehouse(warehouse, [table]), str(landing), run_time=run_time).awaitTermination()
 
     copied_in_late = drop_file(landing, CUSTOMERS, "_2", "1,K1,Later,Li,S,F,2020-01-01")
     os.utime(copied_in_late, (10**9, 10**9))
-    load_on_arrival(warehouse, str(landing), run_time=run_time).awaitTermination()
+    rejected = load_on_arrival(warehouse, str(landing), run_time=run_time).awaitTermination()
 
+    assert [row.file_path for row in rejected.collect()] == ["source_crm/cust_info_invalid.csv"]
     logged = bag(warehouse.read(FILE_LOG).select("file_name", "rows_loaded"))
     assert logged == bag([("cust_info 1%.csv", 1), ("cust_info_2.csv", 1), ("LOC_A101_empty.csv", 0)])
     assert warehouse.read(CUSTOMERS.bronze_table).count() == 2
     assert [row.first_name for row in warehouse.read(DIM_CUSTOMERS).collect()] == [winner]
 
 
+def test_a_catch_up_of_several_batches_builds_silver_and_gold_once(spark, tmp_path, landing):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for customer in range(3):
+        drop_file(landing, CUSTOMERS, f"_{customer}", f"{customer},K,Ann,Li,S,F,")
+    load_on_arrival(warehouse, str(landing), max_files=1).awaitTermination()
+    folders = ("bronze/crm_cust_info", "silver/crm_cust_info", "gold/fact_sales")
+    assert [len(list(tmp_path.glob(f"warehouse/{folder}/*"))) for folder in folders] == [3, 1, 1]
+    assert warehouse.read(DIM_CUSTOMERS).count() == 3
+
+
+def test_pending_rows_and_empty_files_are_loaded_although_nothing_arrives(spark, tmp_path, landing):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    add_bronze(warehouse, CUSTOMERS, DAY_1, (5, *[None] * 6))
+    drop_file(landing, LOCATIONS, "_empty").write_bytes(b"")
+    load_on_arrival(warehouse, str(landing), run_time=DAY_2).awaitTermination()
+    assert (warehouse.read(DIM_CUSTOMERS).count(), warehouse.read(FILE_LOG).count()) == (1, 1)
+
+
+def test_a_stream_that_keeps_running_refreshes_gold_at_its_own_interval(spark, tmp_path, landing):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    drop_file(landing, CUSTOMERS, "_1", "1,K,Ann,Li,S,F,")
+    load = load_on_arrival(warehouse, str(landing), every="1 second", refresh_every=timedelta(seconds=2))
+    with ThreadPoolExecutor(1) as pool:
+        ended, deadline = pool.submit(load.awaitTermination), time.monotonic() + 120
+        while not (refreshed := warehouse.read(DIM_CUSTOMERS).count()) and time.monotonic() < deadline:
+            time.sleep(0.5)
+        load.stop()
+    assert refreshed and ended.result().isEmpty()
+
+
 def test_every_live_table_can_be_followed_from_the_command_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyhouse.cli.build_session", lambda: spark)
     root, inbox, tables = str(tmp_path / "warehouse"), tmp_path / "inbox", hostile.tables(seed=1)

@@ -2,7 +2,7 @@
 
 import re
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -15,22 +15,26 @@ from tallyhouse import (
     load_bronze,
     load_gold,
     load_silver,
+    load_stable_fact,
     load_warehouse,
     open_layers,
     publish_all,
-    write_export,
+    reload_silver,
 )
 from tallyhouse.cli import FILES_REJECTED, main
 from tallyhouse.feeds import CATEGORIES, CUSTOMERS, FEEDS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.loads.gold import FactGrainError
 from tallyhouse.loads.key_map import load_customer_keys
 from tallyhouse.rehearsals.gold import gold_dim_products, run_warehouse
+from tallyhouse.rehearsals.names import gold_live_views, run_live_layers
 from tallyhouse.rehearsals.stage import FailingWarehouse, Outage
 from tallyhouse.reports.sales import kpi_sales_summary, report_sales_monthly, sales_by_country_category
-from tallyhouse.schemas import DIM_PRODUCTS, FACT_SALES, FILE_LOG, SCHEMAS, WATERMARKS
+from tallyhouse.schemas import DIM_PRODUCTS, FACT_SALES, FILE_LOG, QUARANTINE_FLAGS, SCHEMAS, STAR_TABLES, WATERMARKS
+from tallyhouse.sources import export as exports
+from tallyhouse.sources.export import DEFAULT_RUN_TIME
 from tallyhouse.sources.warehouse import ConcurrentLoadError
 from tallyhouse.sources.watermarks import NEVER_LOADED, read_watermarks
-from tests.support import DAY_1, DAY_2, DAY_3, add_bronze, bag, drop_file
+from tests.support import DAY_1, DAY_2, DAY_3, add_bronze, bag, drop_file, write_export
 
 BUYERS = """SELECT order_number, customer_key, customer_id
             FROM gold.fact_sales LEFT JOIN gold.dim_customers USING (customer_key)"""
@@ -89,12 +93,83 @@ def test_a_run_without_new_files_writes_nothing_but_the_watermarks(warehouse, la
     assert bag(warehouse.read(FACT_SALES)) == bag(before.read(FACT_SALES))
 
 
-def test_gold_views_show_silver_before_gold_is_refreshed(spark, warehouse, landing):
+def test_names_and_gold_views_show_each_load_without_a_further_call(spark, warehouse, landing):
+    audit = """SELECT (SELECT count(*) FROM control.file_processing_log), (SELECT count(*) FROM bronze.crm_cust_info),
+                      (SELECT count(*) FROM silver.crm_cust_info), max(last_loaded_timestamp)
+               FROM control.etl_watermark"""
+    create_gold_views(warehouse)
+    for at, files, customers in ((DAY_1, 5, 1), (DAY_2, 6, 2)):
+        load_bronze(warehouse, str(landing), at)
+        load_silver(warehouse, at)
+        assert spark.sql(audit).collect() == [(files, customers, customers, at)]
+        assert bag(spark.sql(BUYERS)) == bag([("O1", customers, 5), (None, None, None)])
+        drop_file(landing, CUSTOMERS, "_2", "2,K2,Bo,Li,S,M,2020-01-01")
+    create_gold_views(warehouse, live=False)
+    assert spark.table(FACT_SALES).isEmpty()
+
+
+def test_gold_views_hold_the_rows_and_keys_that_a_gold_load_stores(spark, warehouse, hostile_export):
+    adopt_export(warehouse, Export(spark, hostile_export), DAY_1.date(), silver=())
+    ids = [-(2**63), -1, 4095, 4096, 2**30, 2**48 + 1, 2**63 - 1]
+    add_bronze(warehouse, CUSTOMERS, DAY_1, *[(customer_id, *[None] * 6) for customer_id in ids])
+    reload_silver(warehouse, DAY_3)
+    create_gold_views(warehouse)
+    load_gold(warehouse)
+    for table in STAR_TABLES:
+        assert spark.table(table).dtypes == warehouse.read(table).dtypes
+        assert bag(spark.table(table).toArrow()) == bag(warehouse.read(table).toArrow())
+
+
+def test_rehearsals_by_name_answer_for_each_of_two_loads(spark, tmp_path):
+    first_run, lineage = datetime(2025, 3, 15), (DAY_1, "old.csv")
+    tables = {
+        CUSTOMERS.name: [(5, "K5", "Ann", "Li", "S", "F", None, *lineage)],
+        PRODUCTS.name: [(1, "AA-BB-P1", "Tent", 4, "R", None, None, *lineage)],
+        LOCATIONS.name: [("K5", "DE", *lineage)],
+        SALES.name: [("O1", "P1", 5, 0, 0, 0, 20, 2, 10, *lineage)],
+        "etl_watermark": [(feed.silver_table, DAY_1, DAY_1) for feed in (CUSTOMERS, PRODUCTS, SALES)],
+        "landing_files": [
+            ("source_crm/sales_details_2.csv", DAY_2, "h\nO2,P1,5,0,0,0,7,1,7\nO3,P1,6,0,0,0,1,1,1\n"),
+            ("source_erp/LOC_A101_2.csv", first_run, "h\nK5,US\n"),
+        ],
+    }
+    export = write_export(tmp_path, tables)
+    sales = [("start", None, 1, 20, 2), ("first", "Germany", 2, 27, 3), ("second", "United States", 2, 27, 3)]
+    assert bag(gold_live_views(spark, export).drop("category", "subcategory")) == bag(sales)
+    figures = run_live_layers(spark, export)
+    locations = [("start", 1, 0, 0, NEVER_LOADED), ("first", 1, 1, 0, first_run), ("second", 2, 1, 1, DEFAULT_RUN_TIME)]
+    assert bag(figures.where(f"feed = '{LOCATIONS.name}'").drop("feed")) == bag(locations)
+    assert figures.count() == 18
+
+
+def test_a_quarantine_is_renumbered_with_every_later_gold_load(spark, warehouse, landing):
+    load_warehouse(warehouse, str(landing), DAY_1)
+    load_gold(warehouse, quarantine=True)
+    drop_file(landing, CUSTOMERS, "_2", "2,K2,Bo,Li,S,M,2020-01-01")
+    load_warehouse(warehouse, str(landing), DAY_2)
+    assert spark.sql("SELECT order_number, customer_key FROM gold.accepted_sales").collect() == [("O1", 2)]
+    flags = spark.table("gold.quarantined_sales").select(*QUARANTINE_FLAGS)
+    assert flags.collect() == [(True, False, True, False, True, False)]
+
+
+@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
+def test_the_stable_fact_takes_late_keys_and_survives_reruns_and_rebuilds(warehouse, landing, small_table_bytes):
+    def load_fact():
+        return bag(load_stable_fact(warehouse).select("order_number", "product_key", "customer_key", "change"))
+
+    warehouse.small_table_bytes = small_table_bytes
     load_bronze(warehouse, str(landing), DAY_1)
     load_silver(warehouse, DAY_1)
-    create_gold_views(warehouse)
-    assert bag(spark.sql(BUYERS.replace("gold.", ""))) == bag([("O1", 1, 5), (None, None, None)])
-    assert warehouse.read(FACT_SALES).isEmpty()
+    assert load_fact() == bag([("O1", 1, 1, "inserted"), (None, 1, None, "inserted")])
+    add_bronze(warehouse, CUSTOMERS, DAY_2, (99, *[None] * 6), (2, *[None] * 6))
+    load_silver(warehouse, DAY_2)
+    assert load_fact() == bag([("O1", 1, 1, "kept"), (None, 1, 3, "rekeyed")])
+
+    version = warehouse.snapshot().version
+    assert load_fact() == bag([("O1", 1, 1, "kept"), (None, 1, 3, "kept")])
+    assert warehouse.snapshot().version == version
+    reload_silver(warehouse, DAY_3, [SALES])
+    assert load_fact() == bag([("O1", 1, 1, "inserted"), (None, 1, 3, "inserted")])
 
 
 def test_a_dimension_published_alone_rejoins_the_star_with_the_next_load(spark, warehouse, landing, hostile_export):
@@ -108,7 +183,7 @@ def test_a_rehearsal_on_an_export_foretells_the_next_run(spark, warehouse, landi
     load_warehouse(warehouse, str(landing), DAY_1)
     drop_file(landing, SALES, " 2+%", "O1,P1,5,0,0,0,,3,10\r", 'é,"P1",5,20230107,0,0,4,,')
     drop_file(landing, SALES, "_empty").write_bytes(b"")
-    export = write_export(warehouse.snapshot(), str(landing), str(tmp_path / "export [1]"), DAY_2)
+    export = exports.write_export(warehouse.snapshot(), str(landing), str(tmp_path / "export [1]"), DAY_2)
     files = {str(path.relative_to(landing)): path.read_bytes().decode() for path in landing.glob("*/*")}
     assert dict(export.landing_files().drop("modified_at").collect()) == files
     assert export.run_time == DAY_2
