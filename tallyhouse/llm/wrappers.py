@@ -22,6 +22,8 @@ _FURNITURE_NAMES = frozenset(
     "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
 _PROSE_TAGS = frozenset({TEXT, *"blockquote dl figure h2 h3 h4 h5 h6 ol p pre ul".split()})
+#: The elements by which a page declares its article, the more exact first.
+_DECLARED = ("article", "main")
 _PROSE, _REPEATED = "#prose", "#repeated"
 #: More like siblings than this are a list rather than a layout, and more children than that are not aligned singly.
 _MAX_LIKE_SIBLINGS, _MAX_CHILDREN = 8, 64
@@ -44,13 +46,18 @@ class _Slot:
     weight: float = 0.0
 
     def settle(self) -> None:
-        """Decide what is template, and weigh the rest by its unlinked characters per page."""
+        """Decide what is template, and weigh the rest by its unlinked characters per page.
+
+        A slot that holds nothing but links is a menu, however its entries change.
+        """
         chars = {text: len(text) * count for text, count in self.texts.items()}
         constant = [text for text, count in self.texts.items() if count >= max(2, _CONSTANT_SHARE * self.pages)]
         all_chars, constant_chars = sum(chars.values()), sum(chars[text] for text in constant)
         if len(constant) == len(chars) or (self.pages >= _PAGES_TO_TELL and 2 * constant_chars < all_chars):
             self.template = frozenset(constant)
             all_chars -= constant_chars
+        elif self.linked_chars >= all_chars:
+            self.template = frozenset(chars)
         self.weight = max(all_chars - self.linked_chars, 0) / max(self.pages, 1)
         for child in self.children:
             child.settle()
@@ -83,8 +90,8 @@ def main_blocks(trees: Sequence[Node]) -> list[list[str]]:
     Copies of a page are evidence only once. A lone page has no template, and is judged by its
     markup and by where its text is.
     """
-    wrapper = _Slot(())
-    pages = [_Part((), _parts(tree, in_article=False)) for tree in trees]
+    wrapper = _Slot(("body",))
+    pages = [_Part(wrapper.label, _parts(tree, in_article=False)) for tree in trees]
     seen = set()
     for page in pages:
         content = tuple(page.texts())
@@ -111,12 +118,12 @@ def _blocks(nodes: Sequence[Node], in_article: bool) -> Iterator[Node]:
         if node.tag == TEXT:
             yield node
         elif not _is_furniture(node, in_article):
-            yield from _blocks(node.children, in_article or node.tag in ("article", "main"))
+            yield from _blocks(node.children, in_article or node.tag in _DECLARED)
 
 
 def _parts(parent: Node, in_article: bool) -> list[_Part]:
     """The children of a node, with running prose and long lists folded, as their length varies by page."""
-    in_article = in_article or parent.tag in ("article", "main")
+    in_article = in_article or parent.tag in _DECLARED
     parts = []
     for label, run in groupby((node for node in parent.children if not _is_furniture(node, in_article)), _label):
         nodes = list(run)
@@ -171,29 +178,40 @@ def _merge(slot: _Slot, part: _Part, counts: bool) -> None:
 
 
 def _region(page: _Part) -> _Part:
-    """The declared article with the most varying text, or else the innermost part that holds the bulk of it."""
-    for tag in ("article", "main"):
-        if declared := [part for part in page.walk() if part.label[:1] == (tag,)]:
+    """The declared article with the most varying text, or else the innermost part that holds the story."""
+    for tag in _DECLARED:
+        if declared := [part for part in page.walk() if part.label[0] == tag]:
             return max(declared, key=_Part.weight)
     region = page
-    while inner := [part for part in region.children if part.children and part.label[0] not in {"h1", *_PROSE_TAGS}]:
-        heaviest = max(inner, key=_Part.weight)
-        if heaviest.weight() <= _DOMINANT_SHARE * region.weight() or any(map(_is_headline, region.children)):
-            break
-        region = heaviest
+    while inner := _holder_of_story(region):
+        region = inner
     return region
 
 
+def _holder_of_story(region: _Part) -> _Part | None:
+    """The child with both the headline and the longest prose, or else one with the bulk of the varying text."""
+    if any(map(_is_headline, region.children)):
+        return None
+    longest = max(region.walk(), key=lambda part: part.slot.weight)
+    containers = [part for part in region.children if part.children and part.label[0] not in {"h1", *_PROSE_TAGS}]
+    headed = (part for part in containers if longest in part.walk() and any(map(_is_headline, part.walk())))
+    dominant = (part for part in containers if part.weight() > _DOMINANT_SHARE * region.weight())
+    return next(headed, None) or next(dominant, None)
+
+
 def _is_headline(part: _Part) -> bool:
-    return part.label[:1] == ("h1",) and part.weight() > 0
+    return part.label[0] == "h1" and part.weight() > 0
 
 
 def _article(page: _Part) -> list[str]:
-    """The region without its template. Where nothing in it varies, the pages are copies of one article."""
+    """The region without its template. Where nothing in it varies, the pages are copies of one article.
+
+    The region's own headline stays even if it is constant, as it is among versions of one article.
+    """
     region = _region(page)
-    headlines = {inner for part in region.children if part.label[:1] == ("h1",) for inner in part.walk()}
-    kept = headlines if region is not page else set()
-    varying = [
-        block.text for part in region.walk() for block in part.blocks if part in kept or block.text not in part.slot.template
-    ]
-    return varying if region.weight() > 0 else region.texts()
+    if not region.weight():
+        return region.texts()
+    own = region.walk() if region.label[0] in _DECLARED else [] if region is page else region.children
+    kept = {part for headline in own if headline.label[0] == "h1" for part in headline.walk()}
+    blocks = ((part, block.text) for part in region.walk() for block in part.blocks)
+    return [text for part, text in blocks if part in kept or text not in part.slot.template]

@@ -37,7 +37,7 @@ def extract(*pages):
 def test_constant_nodes_are_template_in_every_cohort_of_a_large_host(spark):
     rng = random.Random(1)
     articles = [article(rng) for _ in range(300)]
-    rows = [(index, f"https://Example.org:80/{index}", unmarked_page(rng, blocks)) for index, blocks in enumerate(articles)]
+    rows = [(at, f"https://Example.org:80/{at}", unmarked_page(rng, blocks)) for at, blocks in enumerate(articles)]
     actual = extract_main_text(with_clashes(table(spark, rows, SCHEMA)), cohort_pages=32)
     assert by_id(actual, "text") == ["\n\n".join(blocks) for blocks in articles]
 
@@ -46,7 +46,7 @@ def test_the_template_of_one_host_is_content_on_another(spark):
     rng = random.Random(2)
     quoting = [*article(rng), "Read our other stories too"]
     rows = [(0, "//b.example/", unmarked_page(rng, quoting, notice="Bye"))]
-    rows += [(index, "http://user@b.example?q", unmarked_page(rng, article(rng), notice="Bye")) for index in range(1, 8)]
+    rows += [(index, "http://user@b.example?q", unmarked_page(rng, article(rng), "Bye")) for index in range(1, 8)]
     rows += [(index, "http://a.example/", unmarked_page(rng, article(rng))) for index in range(8, 60)]
     assert by_id(extract_main_text(table(spark, rows, SCHEMA)), "text")[0] == "\n\n".join(quoting)
 
@@ -79,10 +79,12 @@ def test_copies_and_near_copies_of_an_article_do_not_make_it_template():
             ["Title", "Body", "More"],
         ),
         (
-            "<div><a href=/a>A rather long link to elsewhere</a></div><div><h1>Title</h1><div><p>The story itself, at length</div></div>",
+            "<div><a href=/a>A rather long link to elsewhere</a></div>"
+            "<div><h1>Title</h1><div><p>The story itself, at length</div><div><a href=/b>Next</a></div></div>"
+            "<div><div>A reader says this</div><div>Another one says that</div><div>And so does a third</div></div>",
             ["Title", "The story itself, at length"],
         ),
-        ("<div><p class=lead>Short</p><p class=body>A much longer paragraph than the first</p></div>", ["Short", "A much longer paragraph than the first"]),
+        ("<div><p class=lead>Short<p class=body>A much longer paragraph</div>", ["Short", "A much longer paragraph"]),
     ],
     ids=lambda value: value[:20] if isinstance(value, str) else "",
 )
@@ -111,4 +113,5 @@ def test_the_sample_pages_give_exactly_their_articles(spark, data_dir, scale):
         return page.page_id, page.url, text, len(text)
 
     folder = str(data_dir / scale)
-    assert bag(queries.page_articles(spark, folder)) == bag(map(expected, queries.read_table(spark, folder, "pages").collect()))
+    pages = queries.read_table(spark, folder, "pages").collect()
+    assert bag(queries.page_articles(spark, folder)) == bag(map(expected, pages))
