@@ -8,6 +8,7 @@ its predecessor kept and that folder.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.quality_rules import drop_low_quality, fit_quality_rules, measure_documents
 from tallyhouse.llm.toxicity import drop_toxic, train_toxicity
 from tallyhouse.session import build_session, scratch_path
+from tallyhouse.sources.files import Folder, literal_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,13 +54,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written as Parquet and read from there.
+
+    The results go to ``work_dir``, by default a new folder in the shared one. A run that stopped
+    goes on after its last finished stage if it is given the same ``work_dir`` again.
+    """
+    work = Folder(spark, work_dir or scratch_path(spark, "corpus"))
     rows = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        stage(spark, rows, sf_dir).write.parquet(path)
-        rows = spark.read.parquet(path)
+        if not work.holds(receipt := f"{name}.done"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, rows, sf_dir).write.parquet(f"{work.path}/{attempt}")
+            work.create_text(receipt, attempt)
+        rows = spark.read.parquet(literal_path(f"{work.path}/{work.read_text(receipt)}"))
     return rows
 
 
@@ -66,8 +75,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a text corpus.")
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="a folder for the results of the stages, from which a stopped run goes on")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.work_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
