@@ -117,7 +117,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
         F.col("ends") & ~role.isin(*template.final_roles), "unfinished"
     )
     segments = template.emit(state, role, F.col("text"))
-    return stepped.select("stretch.conv_id", "position", "turn", "role", fault.alias("fault"), segments.alias("segments"))
+    results = fault.alias("fault"), segments.alias("segments")
+    return stepped.select("stretch.conv_id", "position", "turn", "role", *results)
 
 
 def formatted_text(segments: Column | str) -> Column:

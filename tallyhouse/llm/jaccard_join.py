@@ -49,7 +49,8 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, width: int = 5, count_
     ``count_links`` the column is left out, and tiles that are already connected do not meet.
     """
     rows = _join(docs, Fraction(str(threshold)), width, count_links)
-    return rows.selectExpr("row.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", *["n_links"] * count_links)
+    result = rows.selectExpr("row.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:

@@ -33,7 +33,9 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 1, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 1, seed: int = 0
+) -> DataFrame:
     """Per row: ``doc_id``, ``size`` in words, ``source_size``, ``target``, words ``taken`` and ``copies``.
 
     The sources share ``budget`` times all words by the ``weights`` (``source``, ``weight``). No
@@ -50,7 +52,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epoch
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 1, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 1, seed: int = 0
+) -> DataFrame:
     """Every row, with all its columns, as many times as :func:`plan_mix` takes it."""
     thresholds = _thresholds(_sized(docs, seed), weights, budget, max_epochs)
     rows = docs.select(F.struct("*").alias("document"), F.expr(_KEY), _hash(seed))
@@ -90,7 +94,8 @@ def _thresholds(sized: DataFrame, weights: DataFrame, budget: float, max_epochs:
     targets = _targets(sized, weights, budget, max_epochs)
     targets = targets.withColumn("epochs", F.expr("int(nvl(floor(try_divide(target, source_size)), 0))"))
     sources = targets.count()
-    boundaries = targets.selectExpr("key", "0L AS bucket", "target - epochs * source_size AS wanted").where("wanted > 0")
+    remainders = targets.selectExpr("key", "0L AS bucket", "target - epochs * source_size AS wanted")
+    boundaries = remainders.where("wanted > 0")
     for bits_below in range(_HASH_BITS, 0, -_BUCKET_BITS):
         boundaries = materialize(_refine(sized, Lookup(boundaries, "key", sources), bits_below))
         if boundaries.where("least < greatest").isEmpty():

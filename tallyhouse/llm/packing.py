@@ -6,7 +6,6 @@ and every piece then finds its place from its rank alone, so the pieces are shuf
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 from pathlib import Path
@@ -23,9 +22,8 @@ from tallyhouse.llm.vocabularies import CachingEncoder, PerWorker
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.session import local_table, materialize
 
-_SLOTS = StructType(
-    [StructField(name, LongType()) for name in ("length", "first_rank", "pieces", "first_sequence", "times", "first_offset")]
-)
+_SLOT_COLUMNS = ("length", "first_rank", "pieces", "first_sequence", "times", "first_offset")
+_SLOTS = StructType([StructField(name, LongType()) for name in _SLOT_COLUMNS])
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: int) -> DataFrame:
@@ -72,7 +70,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ranked = number_rows(rows, ["length", "lot", "serial"], "rank")
     placed = ranked.join(slots, "length").withColumn("place", F.expr("rank - first_rank"))
     return placed.where("place >= 0 AND place < pieces").selectExpr(
-        "piece.*", "first_sequence + place div times AS sequence_id", "first_offset + place % times * length AS `offset`"
+        "piece.*",
+        "first_sequence + place div times AS sequence_id",
+        "first_offset + place % times * length AS `offset`",
     )
 
 
@@ -103,7 +103,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each run of each pattern: which ranks of pieces fill it, and where it lies."""
     lengths = sorted(histogram)
-    next_rank = Counter(dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=1), strict=False)))
+    next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=1), strict=False))
     sequence = 0
     for pattern in plan_patterns(histogram, capacity):
         offset = 0

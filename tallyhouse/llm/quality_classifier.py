@@ -38,7 +38,11 @@ class CompressionClassifier(NamedTuple):
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text is good. Null counts as empty."""
         dictionaries, calibration = self
-        return text_function(lambda texts: pa.array(sigmoid(_signals(texts, dictionaries) @ calibration)), "double")(text)
+
+        def of_run(texts: Texts) -> pa.Array:
+            return pa.array(sigmoid(_signals(texts, dictionaries) @ calibration))
+
+        return text_function(of_run, "double")(text)
 
 
 def train_quality_classifier(
@@ -62,10 +66,10 @@ def train_quality_classifier(
     dictionaries = _dictionary(kinds[0], size), _dictionary(kinds[1], size)
 
     signals = text_function(lambda texts: pa.array(_signals(texts, dictionaries).tolist()), "array<double>")
-    _, marks, measured = zip(*sorted(sample.where(~builds).select("draw", "label", signals("text")).collect()), strict=True)
-    marks = np.array(marks)
+    examples = sorted(sample.where(~builds).select("draw", "label", signals("text").alias("signals")).collect())
+    marks, measured = (np.array([example[name] for example in examples]) for name in ("label", "signals"))
     weights = (np.array([bad, good]) / (bad + good) * len(marks) / np.bincount(marks))[marks]
-    return CompressionClassifier(dictionaries, _fit_logistic(np.array(measured), marks, weights))
+    return CompressionClassifier(dictionaries, _fit_logistic(measured, marks, weights))
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:

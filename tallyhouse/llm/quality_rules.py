@@ -8,7 +8,6 @@ on to reject, if from any. The statistics are ratios, so length alone is never u
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +32,8 @@ FAMILIES = {
 }
 #: Anomalies are counted in so many steps from 0 to 1.
 _STEPS = 500
+#: A threshold has to reject this many more bad documents than good ones, as a single label may be a slip.
+_LEAST_GAIN = 2
 #: The forests see this many documents at a time.
 _BLOCK_ROWS = 2048
 
@@ -77,13 +78,15 @@ def fit_quality_rules(
     steps = materialize(labelled.select("label", _anomaly_steps(forests).alias("steps")).select("label", "steps.*"))
     thresholds: dict[str, int] = {}
     while untried := [family for family in FAMILIES if family not in thresholds]:
-        gains = steps.unpivot("label", untried, "family", "step").groupBy("family", "step")
-        histogram = gains.agg(F.expr("sum(1 - 2 * label)")).collect()
-        (gain, threshold), family = max(
-            (_best_threshold({step: gain for name, step, gain in histogram if name == family}), family) for family in untried
-        )
-        if gain <= 1:
+        histogram = steps.unpivot("label", untried, "family", "step").groupBy("family", "step")
+        gains = {family: np.zeros(_STEPS + 1, np.int64) for family in untried}
+        for family, step, bad_less_good in histogram.agg(F.expr("sum(1 - 2 * label)")).collect():
+            gains[family][: step + 1] += bad_less_good
+        family = max(untried, key=lambda name: gains[name].max())
+        if gains[family].max() < _LEAST_GAIN:
             break
+        best = np.flatnonzero(gains[family] == gains[family].max())
+        threshold = int(best[len(best) // 2])
         thresholds[family] = threshold
         steps = steps.where(F.col(family) < threshold)
     return QualityRules(forests, thresholds)
@@ -130,14 +133,7 @@ def _steps(counts: Counts, family: str, forest: IsolationForest) -> np.ndarray:
 def _anomaly_steps(forests: Mapping[str, IsolationForest]) -> Column:
     def of_counts(rows: pa.Array) -> pa.Array:
         counts = _counts_of(pa.RecordBatch.from_struct_array(rows))
-        return pa.record_batch({family: _steps(counts, family, forest) for family, forest in forests.items()}).to_struct_array()
+        steps = {family: _steps(counts, family, forest) for family, forest in forests.items()}
+        return pa.record_batch(steps).to_struct_array()
 
     return F.arrow_udf(of_counts, ", ".join(f"{family} int" for family in forests))(F.struct(*STATISTICS))
-
-
-def _best_threshold(gain_by_step: Mapping[int, int]) -> tuple[int, int]:
-    """The most that rejecting from some step on gains, and the middle one of the steps that gain it."""
-    gains = list(accumulate(gain_by_step.get(step, 0) for step in range(_STEPS, -1, -1)))[::-1]
-    most = max(gains)
-    best = [step for step, gain in enumerate(gains) if gain == most]
-    return most, best[len(best) // 2]

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyhouse.llm.text import Spans, Texts, between, hash_spans, hash_windows, is_new, is_space, mix, owners_of, sums_within
+from tallyhouse.llm.text import (
+    Spans,
+    Texts,
+    between,
+    hash_spans,
+    hash_windows,
+    is_new,
+    is_space,
+    mix,
+    owners_of,
+    sums_within,
+)
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")

@@ -90,7 +90,8 @@ def count_private(docs: DataFrame, width: int, total_shingles: int, hash_share:
     def add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, counts = _unpack(batches)
         digests, which = np.unique(owners, return_inverse=True)
-        yield pa.record_batch({"digest": digests.view(np.int64), "private": np.bincount(which, counts).astype(np.int64)})
+        totals = np.bincount(which, counts).astype(np.int64)
+        yield pa.record_batch({"digest": digests.view(np.int64), "private": totals})
 
     packed = "bucket int, owners binary, values binary"
     return (

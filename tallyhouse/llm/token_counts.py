@@ -21,7 +21,9 @@ from tallyhouse.llm.vocabularies import CachingEncoder, PerWorker
 _EXCERPT_CHARS = 2048
 
 
-def count_tokens(docs: DataFrame, tokenizer: Path | str, table_entries: int = 2**17, table_docs: int = 4096) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: Path | str, table_entries: int = 2**17, table_docs: int = 4096
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` and ``n_tokens`` of the whole ``text``, without added special tokens.
 
     ``tokenizer`` is a ``.model`` file of SentencePiece or a ``.json`` file of ``tokenizers``; the

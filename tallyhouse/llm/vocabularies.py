@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -73,7 +74,7 @@ class JsonVocabulary:
         settings = json.loads(model)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-        spaced = any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        spaced = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
         if plain and not spaced and settings["normalizer"] is None:
             self._opens_word[ord("!") :] = True
             self._opens_word[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False

@@ -33,7 +33,7 @@ def test_the_machine_finds_each_fault_however_a_conversation_is_split(spark, mon
     monkeypatch.setattr(chat, "TURNS_PER_STRETCH", stretch)
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
     cases = {"suaua": ".....", "uau": "..!", "au": "x!", "uuaa": ".x.x", "uasua": "..x..", "uta": ".xx", "?": "x"}
-    rows = [(conv_id, turn - 1, roles[letter], "") for conv_id, case in enumerate(cases) for turn, letter in enumerate(case)]
+    rows = [(index, turn - 1, roles[sign], "") for index, case in enumerate(cases) for turn, sign in enumerate(case)]
     signs = {None: ".", "unexpected role": "x", "unfinished": "!"}
     formatted = in_order(format_turns(table(spark, rows, SCHEMA)))
     assert "".join(signs[row.fault] for row in formatted) == "".join(cases.values())
@@ -51,19 +51,23 @@ def test_nulls_ties_and_repeats_are_all_kept_in_a_fixed_order(spark):
 @pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, TAGGED])
 def test_any_roles_and_texts_survive_a_round_trip_and_cannot_forge_a_mark(spark, template):
     rng = random.Random(1)
-    bits = [*"\\\\##  ::\n\n<|/$1😀", "turn>", template.opening, template.divider, template.closing, *template.reserved]
+    marks = [template.opening, template.divider, template.closing, *template.reserved]
+    bits = [*"\\\\##  ::\n\n<|/$1😀", "turn>", *marks]
     spoken = [tuple("".join(rng.choices(bits, k=rng.randrange(size))) for size in (4, 12)) for _ in range(3000)]
     spoken.append(("assistant", "long \\ " * 200_000))
     turns = table(spark, [(1, turn, *said) for turn, said in enumerate(spoken)], SCHEMA)
-    whole = "".join(row.text for row in in_order(format_turns(turns, template).withColumn("text", formatted_text("segments"))))
+    formatted = format_turns(turns, template).withColumn("text", formatted_text("segments"))
+    whole = "".join(row.text for row in in_order(formatted))
 
     assert whole.count(template.opening) == whole.count(template.closing) == len(spoken)
     assert not any(reserved in whole for reserved in template.reserved)
-    assert [tuple(turn) for turn in table(spark, [(whole,)], "text string").select(template.read_back("text")).first()[0]] == spoken
+    read_back = table(spark, [(whole,)], "text string").select(template.read_back("text")).first()[0]
+    assert [tuple(turn) for turn in read_back] == spoken
 
 
 def test_a_template_declares_its_own_roles(spark):
-    template = ChatTemplate(transitions={START: ["ask"], "ask": ["tell"]}, final_roles=["tell"], learned_roles=["tell"], learn_closing=True)
+    transitions = {START: ["ask"], "ask": ["tell"]}
+    template = ChatTemplate(transitions=transitions, final_roles=["tell"], learned_roles=["tell"], learn_closing=True)
     formatted = format_turns(table(spark, [(1, 0, "ask", "q"), (1, 1, "tell", "a")], SCHEMA), template)
     rows = in_order(formatted.withColumn("learned", learned_text("segments")))
     assert [(row.fault, row.learned) for row in rows] == [(None, ""), (None, "a</turn>")]

@@ -43,7 +43,8 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
 def test_likeness_follows_the_share_of_common_text(spark):
     rng = random.Random(4)
     a, b, c, d = (prose(rng, 20_000) for _ in range(4))
-    cases = [(a, a, 1), (a + b, b + a, 1), (a + b, a + c, 1 / 3), (a + b + c + d, d, 1 / 4), (a, b, 0), (None, "", 1), ("", a, 0)]
+    cases = [(a, a, 1), (a + b, b + a, 1), (a + b, a + c, 1 / 3), (a + b + c + d, d, 1 / 4), (a, b, 0)]
+    cases += [(None, "", 1), ("", a, 0)]
     pairs = table(spark, [(index, *case[:2]) for index, case in enumerate(cases)], "id long, one string, other string")
     actual = by_id(pairs.select("id", likeness(fingerprint("one"), fingerprint("other")).alias("near")), "near")
     assert actual == pytest.approx([case[2] for case in cases], abs=0.15)

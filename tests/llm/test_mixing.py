@@ -83,5 +83,6 @@ def test_tables_without_words(spark, few):
 def test_the_sample_corpus_is_mixed_without_python(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     planned = queries.source_mix(spark, folder)
-    check_plan(queries.read_table(spark, folder, "documents").select("doc_id", "text", "source").collect(), planned.collect())
+    given = queries.read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    check_plan(given.collect(), planned.collect())
     assert "Python" not in planned._jdf.queryExecution().executedPlan().toString()

@@ -73,7 +73,8 @@ def test_lengths_beyond_those_that_patterns_take_are_packed_too():
 
 def test_every_token_can_be_read_back_from_its_sequence(spark):
     rng = random.Random(2)
-    texts = [*ODD_TEXTS, " the" * 63, " the" * 64, prose(rng, 5000), *[prose(rng, rng.randrange(60)) for _ in range(200)]]
+    texts = [*ODD_TEXTS, " the" * 63, " the" * 64, prose(rng, 5000)]
+    texts += [prose(rng, rng.randrange(60)) for _ in range(200)]
     rows = [*enumerate(texts), (None, "a b"), *[(4, "a")] * 100]
     docs = with_clashes(table(spark, rows, "doc_id long, text string"))
     packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(TOKENIZER), 64, 2), 64)
@@ -88,7 +89,8 @@ def test_every_token_can_be_read_back_from_its_sequence(spark):
 def test_other_columns_stay_and_impossible_lengths_are_refused(spark):
     schema = "doc_id long, piece int, length long, rank string, `offset` string"
     packed = pack_pieces(table(spark, [(1, 0, 8, "kept", "replaced")], schema), 8)
-    assert packed.first().asDict() == {"doc_id": 1, "piece": 0, "length": 8, "rank": "kept", "sequence_id": 0, "offset": 0}
+    assert packed.columns == ["doc_id", "piece", "length", "rank", "sequence_id", "offset"]
+    assert packed.collect() == [(1, 0, 8, "kept", 0, 0)]
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(table(spark, [(1, 0, length, "", "") for length in (9, 0, None)], schema), 8)
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -49,5 +50,15 @@ def test_each_stage_does_its_own_job_and_the_run_does_them_all(spark, corpus, tm
     assert bag(run(spark, corpus)) == bag(docs)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    first = Mock(side_effect=lambda _, docs, __: docs.where("doc_id IN (20, 21)"))
+    second = Mock(side_effect=[OSError("made to fail"), spark.range(1)])
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("first", first), ("second", second)])
+    with pytest.raises(OSError):
+        run(spark, corpus, str(tmp_path))
+    assert run(spark, corpus, str(tmp_path)).count() == 1
+    assert (first.call_count, second.call_args.args[1].count()) == (1, 2)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0

@@ -52,7 +52,9 @@ def test_the_model_depends_neither_on_partitions_nor_on_repeated_rows(spark, exa
     assert np.array_equal(again.calibration, classifier.calibration)
 
 
-@pytest.mark.parametrize(("texts", "labels", "score"), [([], [], 0.5), (["a", "b"], [1, None], 0.75), (["a", None], [0, 1], 0.5)])
+@pytest.mark.parametrize(
+    ("texts", "labels", "score"), [([], [], 0.5), (["a", "b"], [1, None], 0.75), (["a", None], [0, 1], 0.5)]
+)
 def test_too_few_labels_give_a_constant_score(spark, texts, labels, score):
     classifier = train_quality_classifier(documents(spark, texts), labels_of(spark, labels))
     assert by_id(score_quality(documents(spark, ["a b c", None]), classifier), "score") == pytest.approx([score] * 2)
@@ -66,7 +68,8 @@ def test_texts_too_short_to_train_a_dictionary_on(spark):
 
 def test_held_out_accuracy_and_calibration_on_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    judged = queries.quality_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    judged = queries.quality_scores(spark, folder).where("held_out").join(labels, "doc_id")
     right, bias = judged.selectExpr("avg(int(predicted = quality))", "avg(score - quality)").first()
     assert right > 0.98
     assert abs(bias) < 0.02

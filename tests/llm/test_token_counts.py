@@ -41,7 +41,8 @@ def test_ids_by_pre_tokens_equal_the_library_while_the_cache_overflows(name, mon
 @pytest.mark.parametrize(("name", "table_entries"), [(TOKENIZERS[0], 1000), (TOKENIZERS[0], 0), (TOKENIZERS[1], 1000)])
 def test_counts_equal_the_library_whatever_the_table_holds(spark, name, table_entries):
     rng = random.Random(2)
-    rows = [*enumerate([*ODD_TEXTS, prose(rng, 100_000), *[prose(rng, 200) for _ in range(50)]]), (None, "a b"), (4, "a")]
+    texts = [*ODD_TEXTS, prose(rng, 100_000), *[prose(rng, 200) for _ in range(50)]]
+    rows = [*enumerate(texts), (None, "a b"), (4, "a")]
     docs = with_clashes(table(spark, rows, "doc_id long, text string"))
     expected = [
         (doc_id, len((text or "").encode()), len(ids))

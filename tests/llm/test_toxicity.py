@@ -23,9 +23,10 @@ def insult_model(spark):
 
 def test_logits_equal_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
-    machine = FactorizationMachine(0.3, rng.normal(size=6), rng.normal(size=(6, 3)))
+    weights, factors = rng.normal(size=6), rng.normal(size=(6, 3))
+    machine = FactorizationMachine(0.3, weights, factors)
     expected = [
-        0.3 + machine.weights[present].sum() + sum(machine.factors[a] @ machine.factors[b] for a, b in combinations(present, 2))
+        0.3 + weights[present].sum() + sum(factors[a] @ factors[b] for a, b in combinations(present, 2))
         for present in ([0, 2, 5], [], [4], [1, 2, 3, 4])
     ]
     assert machine.logits(np.array([0, 2, 5, 4, 1, 2, 3, 4]), np.array([0, 3, 3, 4, 8])) == pytest.approx(expected)
@@ -59,7 +60,7 @@ def test_the_filter_keeps_clean_rows_as_they_are(spark, insult_model):
     assert drop_toxic(docs.limit(0), insult_model, 0.7).count() == 0
 
 
-@pytest.mark.parametrize(("texts", "labels", "score"), [([], [1, 0], 0.5), (["a", "b"], [], 0.5), (["a", "b"], [0], 0.25)])
+@pytest.mark.parametrize(("texts", "labels", "score"), [([], [1, 0], 0.5), (["a"], [], 0.5), (["a", "b"], [0], 0.25)])
 def test_without_both_labels_the_score_is_constant(spark, texts, labels, score):
     model = train_toxicity(documents(spark, texts), labels_of(spark, labels))
     assert by_id(score_toxicity(documents(spark, ["zork", None]), model), "score") == pytest.approx([score] * 2)
@@ -67,12 +68,14 @@ def test_without_both_labels_the_score_is_constant(spark, texts, labels, score):
 
 def test_two_labelled_texts_without_a_common_term(spark):
     docs = documents(spark, [None, "zork"])
-    assert by_id(score_toxicity(docs, train_toxicity(docs, labels_of(spark, [0, 1]))), "score") == pytest.approx([0.5] * 2)
+    model = train_toxicity(docs, labels_of(spark, [0, 1]))
+    assert by_id(score_toxicity(docs, model), "score") == pytest.approx([0.5] * 2)
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     found, raised, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert found / raised > 0.93
     assert found / toxic > 0.85
