@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.packing_plan import plan_patterns
 from tallyhouse.llm.text import binary_array, hash_spans, ranges, runs_of
-from tallyhouse.llm.vocabularies import CachingEncoder, PerWorker
+from tallyhouse.llm.vocabularies import WorkerEncoders
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.session import local_table, materialize
 
@@ -36,7 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_i
     Null text is empty and gives just ``end_id``. Every row is cut, also if its id is null or
     repeated. Other columns are ignored.
     """
-    encoders = PerWorker(docs.sparkSession, CachingEncoder, Path(tokenizer).suffix, Path(tokenizer).read_bytes())
+    encoders = WorkerEncoders(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

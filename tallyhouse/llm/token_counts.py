@@ -1,11 +1,13 @@
-"""Exact token counts by a two-tier lookup of pre-token lengths, without any shuffle.
+"""Exact token counts by a two-tier lookup of pre-token lengths, on the map side.
 
 The first tier is a compact table of the frequent pre-tokens, which is broadcast. The second is
-each worker's cache of the other pre-tokens it has met. Only what misses both is encoded.
+each worker's cache of the other pre-tokens it has met. Only what misses both is encoded, and
+neither texts nor pre-tokens are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,51 +17,88 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.hash_table import MISSING, HashTable
 from tallyhouse.llm.text import Texts, hash_spans, runs_of, sums_within, text_function
-from tallyhouse.llm.vocabularies import CachingEncoder, PerWorker
+from tallyhouse.llm.vocabularies import WorkerEncoders
+from tallyhouse.session import materialize
 
-#: The first tier is filled from excerpts of so many characters, which bounds the memory for it.
-_EXCERPT_CHARS = 2048
+_TALLY = np.dtype([("hash", "<u8"), ("count", "<f4"), ("length", "<i4")])
+#: The tallies of at most this many tasks are added up in one place.
+_FAN_IN = 32
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer: Path | str, table_entries: int = 2**17, table_docs: int = 4096
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: Path | str, frequent: HashTable | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` and ``n_tokens`` of the whole ``text``, without added special tokens.
 
     ``tokenizer`` is a ``.model`` file of SentencePiece or a ``.json`` file of ``tokenizers``; the
-    executors need no copy. The broadcast table holds at most ``table_entries`` pre-tokens, the
-    most frequent in about ``table_docs`` documents. Both affect only the speed, never a count.
+    executors need no copy. ``frequent`` is the result of :func:`frequent_lengths` for that tokenizer,
+    by default over ``docs``. It affects only the speed, so one from a like corpus saves a scan.
 
     Null text counts as empty, and bytes that are not UTF-8 as replacement characters. Null or
     repeated ids are passed on as they are. Other columns are ignored.
     """
-    model = Path(tokenizer).suffix, Path(tokenizer).read_bytes()
-    text = F.make_valid_utf8("text")
-    lengths = _frequent_lengths(docs.select(text.alias("text")), CachingEncoder(*model), table_entries, table_docs)
-    frequent = docs.sparkSession.sparkContext.broadcast(tuple(lengths))
-    encoders = PerWorker(docs.sparkSession, CachingEncoder, *model)
+    encoders = WorkerEncoders(docs.sparkSession, tokenizer)
+    table = docs.sparkSession.sparkContext.broadcast(tuple(frequent or frequent_lengths(docs, tokenizer)))
 
     def of_run(texts: Texts) -> pa.Array:
         encoder = encoders.get()
         starts, ends, bounds = encoder.vocabulary.pre_tokens(texts)
         hashes = hash_spans(texts.data, starts, ends)
-        tokens = HashTable(*frequent.value).get(hashes)
+        tokens = HashTable(*table.value).get(hashes)
         missed = np.flatnonzero(tokens == MISSING)
         tokens[missed] = encoder.lengths(texts, starts[missed], ends[missed], hashes[missed])
         return pa.array(sums_within(tokens, bounds))
 
-    n_bytes = F.expr("bigint(nvl(octet_length(text), 0)) AS n_bytes")
-    return docs.select("doc_id", n_bytes, text_function(of_run, "long")(text).alias("n_tokens"))
-
-
-def _frequent_lengths(docs: DataFrame, encoder: CachingEncoder, entries: int, sample_docs: int) -> HashTable:
-    sample = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-    excerpts = [row[0] for row in sample.select(F.substring("text", 1, _EXCERPT_CHARS)).take(sample_docs)]
-    hashes, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
-    for _, texts in runs_of(pa.array(excerpts, pa.string())):
-        starts, ends, _ = encoder.vocabulary.pre_tokens(texts)
-        hashes.append(hash_spans(texts.data, starts, ends))
-        lengths.append(encoder.lengths(texts, starts, ends, hashes[-1]))
-    keys, firsts, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
-    chosen = np.argsort(-counts, kind="stable")[:entries]
-    return HashTable.of(keys[chosen], np.concatenate(lengths)[firsts[chosen]])
+    n_tokens = text_function(of_run, "long")(F.make_valid_utf8("text"))
+    return docs.select("doc_id", F.expr("bigint(nvl(octet_length(text), 0)) AS n_bytes"), n_tokens.alias("n_tokens"))
+
+
+def frequent_lengths(docs: DataFrame, tokenizer: Path | str, entries: int = 2**15) -> HashTable:
+    """The lengths in tokens of at most ``entries`` pre-tokens: those that recur most over all texts.
+
+    Each task hands on a single tally of that many entries, however much it has read.
+    """
+    encoders = WorkerEncoders(docs.sparkSession, tokenizer)
+
+    def as_row(tallies: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"tally": [_most_frequent(tallies, entries).tobytes()]})
+
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    tallies = materialize(texts.mapInArrow(lambda batches: as_row(_recurring(batches, encoders)), "tally binary"))
+    while (count := tallies.count()) > _FAN_IN:
+        gathered = tallies.repartition(-(-count // _FAN_IN))
+        tallies = materialize(gathered.mapInArrow(lambda batches: as_row(_read(batches)), "tally binary"))
+    chosen = _most_frequent(_read(tallies.toArrow().to_batches()), entries)
+    return HashTable.of(chosen["hash"], chosen["length"])
+
+
+def _recurring(batches: Iterable[pa.RecordBatch], encoders: WorkerEncoders) -> Iterator[np.ndarray]:
+    """For each run of texts, a tally of the pre-tokens that it has more than once."""
+    for batch in batches:
+        for _, texts in runs_of(batch["text"]):
+            starts, ends, _ = encoders.get().vocabulary.pre_tokens(texts)
+            hashes = hash_spans(texts.data, starts, ends)
+            _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+            firsts, counts = firsts[counts > 1], counts[counts > 1]
+            lengths = encoders.get().lengths(texts, starts[firsts], ends[firsts], hashes[firsts])
+            yield np.rec.fromarrays([hashes[firsts], counts, lengths], dtype=_TALLY)
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(tally, _TALLY) for batch in batches for tally in batch["tally"].to_pylist())
+
+
+def _most_frequent(tallies: Iterable[np.ndarray], entries: int) -> np.ndarray:
+    """Add up tallies, cutting the sum back to its ``entries`` greatest whenever it has grown severalfold."""
+
+    def added(parts: list[np.ndarray]) -> np.ndarray:
+        tally = np.concatenate(parts)
+        _, firsts, which = np.unique(tally["hash"], return_index=True, return_inverse=True)
+        total = tally[firsts]
+        total["count"] = np.bincount(which, tally["count"])
+        return total[np.argsort(-total["count"], kind="stable")[:entries]]
+
+    waiting = [np.empty(0, _TALLY)]
+    for tally in tallies:
+        waiting.append(tally)
+        if sum(map(len, waiting)) > 8 * entries:
+            waiting = [added(waiting)]
+    return added(waiting)

@@ -9,10 +9,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
-from typing import Generic, TypeVar
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -22,8 +20,6 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.hash_table import MISSING, HashTable
 from tallyhouse.llm.text import Spans, Texts, bounds_of, is_space, ranges
 
-Built = TypeVar("Built")
-
 #: How many pre-tokens a worker remembers, and how many ids of them, before it starts afresh.
 CACHE_ENTRIES, CACHE_IDS = 2**21, 2**23
 _SPACE_MARK = "▁"
@@ -136,15 +132,15 @@ class CachingEncoder:
         self._count += len(encoded)
 
 
-class PerWorker(Generic[Built]):
-    """Something that each Python worker builds once from broadcast arguments, and keeps between tasks."""
+class WorkerEncoders:
+    """A broadcast tokenizer file, from which each Python worker builds one encoder and keeps it between tasks."""
 
-    def __init__(self, spark: SparkSession, build: Callable[..., Built], *arguments: object):
-        self._build = build
-        self._shared = spark.sparkContext.broadcast({"arguments": arguments})
+    def __init__(self, spark: SparkSession, tokenizer: Path | str):
+        self._suffix = Path(tokenizer).suffix
+        self._shared = spark.sparkContext.broadcast({"model": Path(tokenizer).read_bytes()})
 
-    def get(self) -> Built:
+    def get(self) -> CachingEncoder:
         held = self._shared.value
-        if "built" not in held:
-            held["built"] = self._build(*held["arguments"])
-        return held["built"]
+        if "encoder" not in held:
+            held["encoder"] = CachingEncoder(self._suffix, held["model"])
+        return held["encoder"]

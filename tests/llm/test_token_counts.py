@@ -5,10 +5,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import queries, vocabularies
+from tallyhouse.llm import queries, token_counts, vocabularies
 from tallyhouse.llm.hash_table import MISSING, HashTable
 from tallyhouse.llm.text import Texts, hash_spans
-from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.token_counts import count_tokens, frequent_lengths
 from tallyhouse.llm.vocabularies import CachingEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import bag
@@ -48,7 +48,17 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, name, table_en
         (doc_id, len((text or "").encode()), len(ids))
         for (doc_id, text), ids in zip(rows, library_ids(name, [text for _, text in rows]), strict=True)
     ]
-    assert bag(count_tokens(docs, tokenizer_file(name), table_entries)) == bag(expected)
+    frequent = frequent_lengths(docs, tokenizer_file(name), table_entries)
+    assert bag(count_tokens(docs, tokenizer_file(name), frequent)) == bag(expected)
+
+
+def test_the_table_holds_what_is_most_frequent_over_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "_FAN_IN", 2)
+    docs = documents(spark, [f"{f'own{index} ' * 3}xyzzy xyzzy" for index in range(6)], partitions=6)
+    table = frequent_lengths(docs, tokenizer_file(TOKENIZERS[0]), entries=4)
+    texts = Texts([b"xyzzy unseen"])
+    found = table.get(hash_spans(texts.data, *texts.words()[:2]))
+    assert found.tolist() == [len(library_ids(TOKENIZERS[0], ["xyzzy"])[0]), MISSING]
 
 
 def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
