@@ -7,6 +7,7 @@ shingles of every set ordered rarest first, two similar sets must share one in t
    can share none of it. That is most of a corpus.
 2. The other sets are ordered, and those of equal size and prefix form a *group*. Private shingles
    count as blanks, so copies that differ in a date or a name at the same place are one group.
+   Members that differ in nothing else are *twins*, and one is verified for all.
 3. Groups with the same frequent prefix shingle form a *family*, which is cut into *tiles* of
    bounded size. Joining the prefixes of families tells which tiles have to meet.
 4. Where two tiles meet, group pairs are filtered, and the members of the remaining ones verified.
@@ -87,7 +88,9 @@ def _join(docs: DataFrame, threshold: Fraction, width: int, count_links: bool) -
     sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     ordered = _ordered(_linkable(docs, sets, threshold, width), threshold)
-    linked = _all_links(ordered, threshold) if count_links else _spanning_links(ordered, threshold)
+    twins = _twins(ordered)
+    link = _all_links if count_links else _spanning_links
+    linked = _with_twins(link(_without_twins(ordered, twins), threshold), twins)
 
     components = connected_components(linked, "set_id", "root").withColumnRenamed("node", "set_id")
     placed = (
@@ -123,28 +126,58 @@ def _linkable(docs: DataFrame, sets: DataFrame, threshold: Fraction, width: int)
 
 
 def _ordered(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's ``shared`` shingles, rarest first, the ``prefix_length`` among them, its ``group`` and ``family``."""
+    """Each set's ``shared`` shingles, rarest first, the ``prefix_length`` among them, its ``group`` and ``family``.
+
+    A set is ``close`` if it shares enough to link with one of its own size. Of any two that link,
+    the smaller is close. So pages that fill in one form, each with a little too much text of its
+    own, are a family that never meets itself.
+    """
     occurrences = sets.selectExpr("set_id", "explode(shingles) AS shingle")
     frequencies = splittable(occurrences.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.expr("sort_array(collect_list(struct(count, shingle))) AS ranked")
     ranked = occurrences.join(frequencies, "shingle").repartition("set_id").groupBy("set_id").agg(rarest_first)
+    frequent_in_prefix = "filter(ranked, each -> 2 * each.count > ranked[prefix_length - 1].count)[0].shingle"
     return materialize(
         ranked.join(sets.drop("shingles"), "set_id")
         .withColumn("prefix_length", F.expr(f"int({_prefix_size(threshold)} - (size - size(ranked)))"))
+        .withColumn("close", F.expr(_suffices("size(ranked)", "2 * size", threshold)))
         .where("prefix_length > 0")
         .selectExpr(
-            "set_id",
-            "size",
-            "copies",
-            "prefix_length",
+            "* EXCEPT (ranked)",
             "ranked.shingle AS shared",
             "xxhash64(size, slice(ranked.shingle, 1, prefix_length)) AS `group`",
-            "filter(ranked, each -> 2 * each.count > ranked[prefix_length - 1].count)[0].shingle AS family",
+            f"xxhash64(close, {frequent_in_prefix}) AS family",
             "CAST(NULL AS long) AS component",
         )
     )
 
 
+def _suffices(overlap: str, both_sizes: str, threshold: Fraction) -> str:
+    share, whole = threshold.as_integer_ratio()
+    return f"{overlap} * {share + whole}L >= ({both_sizes}) * {share}L"
+
+
+def _twins(sets: DataFrame) -> DataFrame:
+    """The sets that have twins: the ``twin`` that stands for them, and ``all_copies`` of them together."""
+    kinds = sets.selectExpr("set_id", "copies", "close", "struct(`group`, xxhash64(reverse(shared))) AS kind")
+    stand_ins = kinds.groupBy("kind").agg(F.expr("min(set_id) AS twin"), F.expr("sum(copies) AS all_copies"))
+    return materialize(kinds.join(splittable(stand_ins), "kind").where("all_copies > copies").drop("kind"))
+
+
+def _without_twins(sets: DataFrame, twins: DataFrame) -> DataFrame:
+    marks = broadcast_if_small(twins.select("set_id", "twin", "all_copies"), twins.count())
+    standing = sets.join(marks, "set_id", "left").where("nvl(twin, set_id) = set_id")
+    return standing.withColumn("copies", F.coalesce("all_copies", "copies")).select(sets.columns)
+
+
+def _with_twins(linked: DataFrame, twins: DataFrame) -> DataFrame:
+    """Give twins the links of their stand-in, and if they are close, links to each other."""
+    outward = splittable(linked.groupBy(F.expr("set_id AS twin")).agg(F.expr("sum(links) AS outward")))
+    links = "if(set_id = twin, 0, nvl(outward, 0)) + if(close, all_copies - copies, 0)"
+    shared_out = twins.join(outward, "twin", "left").selectExpr("set_id", "twin AS root", f"{links} AS links")
+    return linked.union(materialize(shared_out.where("links > 0")))
+
+
 def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     tiled = _tiled(sets)
     return _verified(tiled, _cells(tiled, threshold), threshold)
@@ -178,7 +211,7 @@ def _tiled(sets: DataFrame) -> DataFrame:
 
 def _cells(tiled: DataFrame, threshold: Fraction, with_first_tiles: bool = False) -> DataFrame:
     """The pairs of tiles whose families share a prefix shingle early enough for their sizes."""
-    family = ["family", "tiles", "component"]
+    family = ["family", "tiles", "close", "component"]
     groups = tiled.selectExpr(*family, "size", "size(shared) AS length", "slice(shared, 1, prefix_length) AS prefix")
     postings = splittable(
         groups.distinct()
@@ -187,15 +220,14 @@ def _cells(tiled: DataFrame, threshold: Fraction, with_first_tiles: bool = False
         .agg(F.expr("min(size) AS size"), F.expr("max(length - position) AS reach"))
     )
     ours, theirs = (postings.toDF("shingle", *[f"{name}_{end}" for name in postings.columns[1:]]) for end in "ab")
-    share, whole = threshold.as_integer_ratio()
     across = (
         ours.join(theirs, "shingle")
-        .where("family_a < family_b AND nvl(component_a != component_b, true)")
-        .where(f"least(reach_a, reach_b) * {share + whole} >= (size_a + size_b) * {share}")
+        .where("family_a < family_b AND (close_a OR close_b) AND nvl(component_a != component_b, true)")
+        .where(_suffices("least(reach_a, reach_b)", "size_a + size_b", threshold))
         .select("family_a", "tiles_a", "family_b", "tiles_b")
         .distinct()
     )
-    within = tiled.where("component IS NULL").groupBy("family", "tiles").count().where("count > 1")
+    within = tiled.where("close AND component IS NULL").groupBy("family", "tiles").count().where("count > 1")
     last_b = "if(tile_a = 0, tiles_b - 1, 0)" if with_first_tiles else "tiles_b - 1"
     return (
         across.union(within.select("family", "tiles", "family", "tiles"))

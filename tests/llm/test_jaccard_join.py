@@ -39,12 +39,14 @@ def edited(rng, text, edits):
 
 @pytest.fixture(scope="module")
 def crowded_texts():
-    """A crowd of near copies, a long chain, exact copies, a shared passage and odd texts."""
+    """A crowd of near copies, a long chain, exact copies, a shared passage, filled forms and odd texts."""
     rng = random.Random(1)
     base, passage, strip = prose(rng, 120), prose(rng, 70), prose(rng, 500).split()
     texts = [edited(rng, base, rng.choice([0, 1, 1, 2, 2, 3, 5])) for _ in range(200)]
     texts += [" ".join(strip[start : start + 100]) for start in range(0, 400, 8)]
     texts += [f"{passage} {prose(rng, rng.randrange(40))}" for _ in range(80)]
+    for form, own_words in ((passage, 1), (passage, 12), (prose(rng, 70), 12)):
+        texts += [f"{form} {f'filled{rng.random()} ' * 4}{prose(rng, own_words - 1)}" for _ in range(20)]
     texts += [base.upper(), *ODD_TEXTS, *ODD_TEXTS, *[prose(rng, 60) for _ in range(40)]]
     texts += [long := prose(rng, 60_000), edited(rng, long, 500), edited(rng, long, 5000)]
     rng.shuffle(texts)
