@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import count_private, set_identity, shingles
-from tallyhouse.llm.tile_join import LINKED, join_tiles
+from tallyhouse.llm.tile_join import LINKED, MEMBER, join_tiles
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import broadcast_if_small, splittable
 from tallyhouse.session import materialize
@@ -240,8 +240,9 @@ def _cells(tiled: DataFrame, threshold: Fraction, with_first_tiles: bool = False
 
 
 def _verified(tiled: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
-    """Send both tiles to each cell, and join them there."""
-    sides = cells.selectExpr(*_CELL, "stack(2, 0, family_a, tile_a, 1, family_b, tile_b) AS (side, family, tile)")
-    sides = sides.where("side = 0 OR family_a != family_b OR tile_a != tile_b")
-    members = sides.join(tiled.drop("tiles", "component"), ["family", "tile"]).drop("family", "tile")
-    return materialize(members.groupBy(_CELL).applyInArrow(lambda cell: join_tiles(cell, threshold), LINKED))
+    """Make each tile one row, send it to its cells, and join it there."""
+    members = F.collect_list(F.struct(*MEMBER)).alias("members")
+    tiles = tiled.repartition("family", "tile").groupBy("family", "tile").agg(members)
+    ends = "array(struct(family_a AS family, tile_a AS tile), struct(family_b AS family, tile_b AS tile))"
+    sent = cells.selectExpr(*_CELL, f"inline(array_distinct({ends}))").join(splittable(tiles), ["family", "tile"])
+    return materialize(sent.groupBy(_CELL).applyInArrow(lambda cell: join_tiles(cell["members"], threshold), LINKED))

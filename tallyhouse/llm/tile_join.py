@@ -9,22 +9,21 @@ import pyarrow as pa
 
 from tallyhouse.llm.text import is_new, ranges
 
+MEMBER = ("set_id", "group", "size", "prefix_length", "copies", "shared")
 LINKED = "set_id long, root long, links long"
 #: Overlaps are added up over this many distinct shingles at a time, which bounds the matrices.
 _COLUMNS = 4096
 
 
-def join_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
+def join_tiles(tiles: pa.ChunkedArray, threshold: Fraction) -> pa.Table:
     """Each linked member with the ``root`` of its component here, and how many documents it ``links`` to.
 
-    The members of ``side`` 0 are compared with those of side 1, or with each other if there are
-    none. Pairs never leave this function, so the result has at most one row per member.
+    A tile is a list of members. Those of two tiles are compared with each other, or those of a lone
+    one among themselves. Pairs never leave this function: the result has at most a row per member.
     """
-    shared = members["shared"].combine_chunks()
-    shingles, starts = shared.values.to_numpy(), shared.offsets.to_numpy()
-    side, group, size, prefix, copies, set_id = (
-        members[name].to_numpy() for name in ("side", "group", "size", "prefix_length", "copies", "set_id")
-    )
+    members = tiles.combine_chunks().flatten()
+    set_id, group, size, prefix, copies = (members.field(name).to_numpy() for name in MEMBER[:-1])
+    shingles, starts = members.field("shared").values.to_numpy(), members.field("shared").offsets.to_numpy()
     length = np.diff(starts)
 
     def overlaps(these: np.ndarray, those: np.ndarray, taken: np.ndarray) -> np.ndarray:
@@ -34,20 +33,19 @@ def join_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
         union = np.add.outer(size[these], size[those]) - overlap
         return overlap * threshold.denominator >= union * threshold.numerator
 
-    left = np.flatnonzero(side == 0)
-    right = np.flatnonzero(side == 1) if side.any() else left
+    left, right = np.arange(len(tiles[0])), np.arange(len(members) - len(tiles[-1]), len(members))
     (left_heads, left_groups), (right_heads, right_groups) = _groups(left, group), _groups(right, group)
     group_pairs = enough(np.minimum.outer(length[left_heads], length[right_heads]), left_heads, right_heads)
     group_pairs &= overlaps(left_heads, right_heads, prefix) > 0
 
-    candidates = group_pairs[left_groups][:, right_groups] & (side.any() | np.less.outer(left, right))
+    candidates = group_pairs[left_groups][:, right_groups] & np.less.outer(left, right)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     left, right = left[rows], right[columns]
     row, column = np.nonzero(candidates[rows][:, columns] & enough(overlaps(left, right, length), left, right))
 
     one, other = left[row], right[column]
-    links = np.bincount(one, copies[other], len(side)) + np.bincount(other, copies[one], len(side))
-    result = {"set_id": set_id, "root": set_id[_roots(len(side), one, other)], "links": links.astype(np.int64)}
+    links = np.bincount(one, copies[other], len(members)) + np.bincount(other, copies[one], len(members))
+    result = {"set_id": set_id, "root": set_id[_roots(len(members), one, other)], "links": links.astype(np.int64)}
     return pa.table(result).filter(links > 0)
 
 
