@@ -49,14 +49,14 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, width: int = 5, count_
     Counting links means verifying every pair in a crowd of distinct near copies. Without
     ``count_links`` the column is left out, and tiles that are already connected do not meet.
     """
-    rows = _join(docs, Fraction(str(threshold)), width, count_links)
+    rows = _join(docs, Fraction(threshold).limit_denominator(), width, count_links)
     result = rows.selectExpr("row.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links")
     return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Keep one row of each component, that with the least id, with all its columns."""
-    rows = _join(docs, Fraction(str(threshold)), width, count_links=False)
+    rows = _join(docs, Fraction(threshold).limit_denominator(), width, count_links=False)
     fates = rows.where("size > 0").groupBy("row", F.expr("row = leader AS leads")).count()
     fates = materialize(fates.where("NOT leads OR count > 1"))
     counts = dict(fates.groupBy("leads").count().collect())
@@ -203,7 +203,7 @@ def _spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _tiled(sets: DataFrame) -> DataFrame:
     """Add how many ``tiles`` a set's family has, and its own ``tile``."""
-    tiles = F.expr(f"ceil(sum(greatest(size / {TILE_SHINGLES}, 1 / {TILE_SETS}))) AS tiles")
+    tiles = F.expr(f"ceil(sum(greatest(least(size / {TILE_SHINGLES}, 1), 1 / {TILE_SETS}))) AS tiles")
     large = materialize(sets.groupBy("family").agg(tiles).where("tiles > 1"))
     sized = sets.join(broadcast_if_small(large, large.count()), "family", "left").fillna({"tiles": 1})
     return sized.withColumn("tile", F.expr("pmod(xxhash64(set_id), tiles)"))
@@ -245,4 +245,5 @@ def _verified(tiled: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFr
     tiles = tiled.repartition("family", "tile").groupBy("family", "tile").agg(members)
     ends = "array(struct(family_a AS family, tile_a AS tile), struct(family_b AS family, tile_b AS tile))"
     sent = cells.selectExpr(*_CELL, f"inline(array_distinct({ends}))").join(splittable(tiles), ["family", "tile"])
-    return materialize(sent.groupBy(_CELL).applyInArrow(lambda cell: join_tiles(cell["members"], threshold), LINKED))
+    cell_rows = sent.withColumn("is_diagonal", F.expr("family_a = family_b AND tile_a = tile_b")).groupBy(_CELL)
+    return materialize(cell_rows.applyInArrow(lambda cell: join_tiles(cell, threshold), LINKED))

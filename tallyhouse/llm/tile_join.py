@@ -11,17 +11,19 @@ from tallyhouse.llm.text import is_new, ranges
 
 MEMBER = ("set_id", "group", "size", "prefix_length", "copies", "shared")
 LINKED = "set_id long, root long, links long"
-#: Overlaps are added up over this many distinct shingles at a time, which bounds the matrices.
-_COLUMNS = 4096
+#: Overlaps are added up from matrices of members by shingles with at most this many entries.
+_MATRIX_ENTRIES = 2**21
 
 
-def join_tiles(tiles: pa.ChunkedArray, threshold: Fraction) -> pa.Table:
+def join_tiles(cell: pa.Table, threshold: Fraction) -> pa.Table:
     """Each linked member with the ``root`` of its component here, and how many documents it ``links`` to.
 
-    A tile is a list of members. Those of two tiles are compared with each other, or those of a lone
-    one among themselves. Pairs never leave this function: the result has at most a row per member.
+    The cell has a row of ``members`` for each of its two tiles that is not empty. They are compared
+    with each other, or if the cell ``is_diagonal``, those of its one tile among themselves. Pairs
+    never leave this function: the result has at most a row per member.
     """
-    members = tiles.combine_chunks().flatten()
+    tiles = cell["members"].combine_chunks()
+    members = tiles.flatten()
     set_id, group, size, prefix, copies = (members.field(name).to_numpy() for name in MEMBER[:-1])
     shingles, starts = members.field("shared").values.to_numpy(), members.field("shared").offsets.to_numpy()
     length = np.diff(starts)
@@ -33,7 +35,8 @@ def join_tiles(tiles: pa.ChunkedArray, threshold: Fraction) -> pa.Table:
         union = np.add.outer(size[these], size[those]) - overlap
         return overlap * threshold.denominator >= union * threshold.numerator
 
-    left, right = np.arange(len(tiles[0])), np.arange(len(members) - len(tiles[-1]), len(members))
+    left = np.arange(len(tiles[0]))
+    right = left if cell["is_diagonal"][0].as_py() else np.arange(len(left), len(members))
     (left_heads, left_groups), (right_heads, right_groups) = _groups(left, group), _groups(right, group)
     group_pairs = enough(np.minimum.outer(length[left_heads], length[right_heads]), left_heads, right_heads)
     group_pairs &= overlaps(left_heads, right_heads, prefix) > 0
@@ -60,8 +63,9 @@ def _overlaps(these: tuple[np.ndarray, np.ndarray], those: tuple[np.ndarray, np.
     values = np.sort(these[0])
     values = values[is_new(values)]
     overlaps = np.zeros((len(these[1]), len(those[1])), np.int64)
-    for first in range(0, len(values), _COLUMNS):
-        columns = values[first : first + _COLUMNS]
+    width = _MATRIX_ENTRIES // max(*overlaps.shape, 1)
+    for first in range(0, len(values), width):
+        columns = values[first : first + width]
         overlaps += (_incidence(*these, columns) @ _incidence(*those, columns).T).astype(np.int64)
     return overlaps
 

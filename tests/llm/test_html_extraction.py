@@ -57,7 +57,8 @@ def test_copies_and_near_copies_of_an_article_do_not_make_it_template():
     body = "<h1>Headline</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
     assert extract(*[f"<div>{prose(rng, 9)}</div><article>{body}</article>" for _ in range(9)]) == [blocks] * 9
     assert extract(*[f"<div>{body}</div>"] * 9) == [blocks] * 9
-    assert extract(*[f"<div>{body}<p>Day {day}</div>" for day in range(9)]) == [[*blocks, f"Day {day}"] for day in range(9)]
+    days = [f"Day {day}" for day in range(9)]
+    assert extract(*[f"<div>{body}<p>{day}</div>" for day in days]) == [[*blocks, day] for day in days]
 
 
 @pytest.mark.parametrize(

@@ -70,12 +70,12 @@ def test_skipping_connected_tiles_loses_no_component_also_without_broadcasts(spa
     assert actual == bag(row[:3] for row in brute_force(list(enumerate(crowded_texts))))
 
 
-@pytest.mark.parametrize(("threshold", "width"), [(0.5, 2), (0.8, 1), (1.0, 3)])
+@pytest.mark.parametrize(("threshold", "width"), [("2/3", 2), ("4/5", 1), ("1", 3)])
 def test_texts_of_a_tiny_vocabulary_at_other_settings(spark, threshold, width):
     rng = random.Random(2)
     texts = [" ".join(rng.choices("abcdefghijkl"[: 12 // width], k=rng.randrange(14))) for _ in range(200)]
-    expected = brute_force(list(enumerate(texts)), Fraction(str(threshold)), width)
-    assert bag(jaccard_join(documents(spark, texts), threshold, width)) == bag(expected)
+    expected = brute_force(list(enumerate(texts)), Fraction(threshold), width)
+    assert bag(jaccard_join(documents(spark, texts), float(Fraction(threshold)), width)) == bag(expected)
 
 
 def test_the_threshold_itself_links_and_just_below_does_not(spark):
@@ -85,6 +85,14 @@ def test_the_threshold_itself_links_and_just_below_does_not(spark):
     assert bag(jaccard_join(documents(spark, texts))) == bag(expected)
 
 
+def test_no_link_is_counted_twice_when_some_tiles_stay_empty(spark, monkeypatch):
+    monkeypatch.setattr(joining, "TILE_SHINGLES", 1)
+    rng = random.Random(4)
+    base = prose(rng, 400)
+    texts = [edited(rng, base, 2) for _ in range(12)]
+    assert bag(jaccard_join(documents(spark, texts))) == bag(brute_force(list(enumerate(texts))))
+
+
 def test_null_and_repeated_ids_count_as_rows_and_one_row_of_each_component_stays(spark):
     rng = random.Random(3)
     one, two, three, four = (prose(rng, 80) for _ in range(4))
