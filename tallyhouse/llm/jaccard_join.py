@@ -33,7 +33,7 @@ from tallyhouse.session import materialize
 
 #: About how many shingles a tile holds, and how many sets at most.
 TILE_SHINGLES, TILE_SETS = 2**17, 512
-#: The census covers so many times the share of a set that its prefix is, to find enough private shingles in most.
+#: The census covers this many prefixes' worth of each set. Sets that it cannot rule out take the full join.
 _CENSUS_MARGIN = 2.5
 _SET = ["size", "digest", "digest_rest"]
 _CELL = ["family_a", "tile_a", "family_b", "tile_b"]
@@ -103,6 +103,13 @@ def _join(docs: DataFrame, threshold: Fraction, width: int, count_links: bool) -
     return joined.selectExpr("row", "size", "nvl(leader, row) AS leader", "nvl(n_links, 0) AS n_links")
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """Materialize a large step and free its shuffles now, rather than at some later garbage collection."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def _prefix_size(threshold: Fraction) -> str:
     """One more than a set can lack of a similar one."""
     return f"(size * {threshold.denominator - threshold.numerator} div {threshold.denominator} + 1)"
@@ -113,7 +120,7 @@ def _linkable(docs: DataFrame, sets: DataFrame, threshold: Fraction, width: int)
     total = sets.agg(F.sum("size")).first()[0] or 0
     private = count_private(docs, width, total, min(1.0, max(0.1, _CENSUS_MARGIN * (1 - threshold))))
     namesakes = F.count("*").over(Window.partitionBy("digest"))
-    unproven = materialize(
+    unproven = _settled(
         sets.join(private, "digest", "left")
         .withColumn("namesakes", namesakes)
         .where(f"nvl(private, 0) < {_prefix_size(threshold)} OR namesakes > 1")
@@ -122,7 +129,7 @@ def _linkable(docs: DataFrame, sets: DataFrame, threshold: Fraction, width: int)
     texts = docs.select(_row_key(docs).alias("first"), "text")
     chosen = texts.join(broadcast_if_small(unproven, unproven.count()), "first")
     shingled = chosen.select("set_id", "size", "copies", shingles("text", width).alias("shingles"))
-    return materialize(shingled.dropDuplicates(["set_id"]))
+    return _settled(shingled.dropDuplicates(["set_id"]))
 
 
 def _ordered(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -137,7 +144,7 @@ def _ordered(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rarest_first = F.expr("sort_array(collect_list(struct(count, shingle))) AS ranked")
     ranked = occurrences.join(frequencies, "shingle").repartition("set_id").groupBy("set_id").agg(rarest_first)
     frequent_in_prefix = "filter(ranked, each -> 2 * each.count > ranked[prefix_length - 1].count)[0].shingle"
-    return materialize(
+    return _settled(
         ranked.join(sets.drop("shingles"), "set_id")
         .withColumn("prefix_length", F.expr(f"int({_prefix_size(threshold)} - (size - size(ranked)))"))
         .withColumn("close", F.expr(_suffices("size(ranked)", "2 * size", threshold)))
@@ -242,8 +249,8 @@ def _cells(tiled: DataFrame, threshold: Fraction, with_first_tiles: bool = False
 def _verified(tiled: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
     """Make each tile one row, send it to its cells, and join it there."""
     members = F.collect_list(F.struct(*MEMBER)).alias("members")
-    tiles = tiled.repartition("family", "tile").groupBy("family", "tile").agg(members)
+    tiles = tiled.groupBy("family", "tile").agg(members)
     ends = "array(struct(family_a AS family, tile_a AS tile), struct(family_b AS family, tile_b AS tile))"
     sent = cells.selectExpr(*_CELL, f"inline(array_distinct({ends}))").join(splittable(tiles), ["family", "tile"])
     cell_rows = sent.withColumn("is_diagonal", F.expr("family_a = family_b AND tile_a = tile_b")).groupBy(_CELL)
-    return materialize(cell_rows.applyInArrow(lambda cell: join_tiles(cell, threshold), LINKED))
+    return _settled(cell_rows.applyInArrow(lambda cell: join_tiles(cell, threshold), LINKED))
