@@ -8,6 +8,7 @@ chance that it is good.
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.factorization_machine import sigmoid
 from tallyhouse.llm.labelled import sample_labelled
-from tallyhouse.llm.text import Texts, text_function
+from tallyhouse.llm.text import Texts, hash_spans, hash_windows, text_function
 
 #: A text is compressed in blocks of about this size. A long one would otherwise be its own dictionary.
 _BLOCK_BYTES = 1024
@@ -26,6 +27,8 @@ _BLOCK_BYTES = 1024
 _PRIOR_BYTES = 64
 #: What one document gives to a dictionary, so that a few long ones do not fill it.
 _EXCERPT_BYTES = 2048
+#: So many words in a row are a passage.
+_PASSAGE_WORDS = 6
 _LEVEL = 3
 
 
@@ -57,11 +60,12 @@ def train_quality_classifier(
     sample, (bad, good) = sample_labelled(docs, labels, rows_per_label)
     builds = F.expr("xxhash64(text) % 2 = 0")
     if sample.select("label", builds).distinct().count() < 4:
-        return CompressionClassifier((b"", b""), np.array([math.log((good + 0.5) / (bad + 0.5)), 0, 0, 0]))
+        return CompressionClassifier((b"", b""), np.array([math.log((good + 0.5) / (bad + 0.5)), 0, 0, 0, 0]))
 
     excerpt = F.substring(F.col("text").cast("binary"), 1, _EXCERPT_BYTES)
     excerpts = sorted(sample.where(builds).select("draw", "label", excerpt).collect())
-    kinds = [[bytes(text) for _, label, text in excerpts if label == kind] for kind in (0, 1)]
+    kinds = [list(dict.fromkeys(bytes(text) for _, label, text in excerpts if label == kind)) for kind in (0, 1)]
+    kinds = _without_shared_passages(*kinds)
     size = min(dictionary_bytes, *(sum(map(len, texts)) for texts in kinds))
     dictionaries = _dictionary(kinds[0], size), _dictionary(kinds[1], size)
 
@@ -77,6 +81,26 @@ def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFra
     return docs.select("doc_id", classifier.score("text").alias("score"))
 
 
+def _without_shared_passages(bad: list[bytes], good: list[bytes]) -> list[list[bytes]]:
+    """Both kinds of texts, less the passages that occur in both.
+
+    A licence or a quotation that got into only one dictionary would decide every text that has it.
+    """
+    kinds = [Texts(bad), Texts(good)]
+    words = [texts.words() for texts in kinds]
+    passages = [hash_windows(hash_spans(kinds[kind].data, *words[kind][:2]), _PASSAGE_WORDS) for kind in (0, 1)]
+
+    def own_text(kind: int) -> list[bytes]:
+        texts, shared = kinds[kind], np.flatnonzero(np.isin(passages[kind], passages[1 - kind]))
+        depth = np.zeros(len(texts.data), np.int8)
+        depth[words[kind].starts[shared]] += 1
+        depth[words[kind].ends[shared + _PASSAGE_WORDS - 1]] -= 1
+        own = np.cumsum(depth, dtype=np.int8) == 0
+        return [texts.data[start:end][own[start:end]].tobytes() for start, end in pairwise(texts.offsets)]
+
+    return [own_text(0), own_text(1)]
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train on."""
     try:
@@ -86,14 +110,16 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _signals(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text: 1, what the good dictionary saves over the bad per byte, how short the text is, and their product.
+    """Per text: 1, what the good dictionary saves over the bad per byte, and three terms that qualify this.
 
-    The last two let short texts, whose sizes are coarse, have a calibration of their own.
+    The saving says less for a short text, whose sizes are coarse, and for a repetitive one, which
+    shrinks to little with either dictionary.
     """
     with_bad, with_good = (_compressed_sizes(texts, dictionary) for dictionary in dictionaries)
     sizes = texts.sizes + _PRIOR_BYTES
     saved, shortness = (with_bad - with_good) / sizes, _PRIOR_BYTES / sizes
-    return np.column_stack([np.ones(len(texts)), saved, shortness, saved * shortness])
+    remaining = (np.minimum(with_bad, with_good) + _PRIOR_BYTES / 2) / sizes
+    return np.column_stack([np.ones(len(texts)), saved, shortness, saved * shortness, remaining])
 
 
 def _compressed_sizes(texts: Texts, dictionary: bytes) -> np.ndarray:

@@ -45,6 +45,14 @@ def test_all_of_a_long_text_counts_and_odd_texts_get_a_score(spark, classifier):
     assert score_quality(documents(spark, []), classifier).count() == 0
 
 
+def test_a_passage_that_both_kinds_hold_is_in_neither_dictionary(spark, examples):
+    texts, labels = examples
+    passage = "Anyone may copy this work if this notice is kept with every copy of it."
+    docs = documents(spark, [f"{passage} {text}" for text in texts])
+    dictionaries = train_quality_classifier(docs, labels_of(spark, labels)).dictionaries
+    assert all(dictionaries) and not any(b"this notice" in dictionary for dictionary in dictionaries)
+
+
 def test_the_model_depends_neither_on_partitions_nor_on_repeated_rows(spark, examples, classifier):
     texts, labels = examples
     again = train_quality_classifier(documents(spark, texts, partitions=7), labels_of(spark, labels[:300]))
