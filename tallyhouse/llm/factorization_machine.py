@@ -16,6 +16,8 @@ _BATCH_ROWS, _STEPS, _TRIAL_STEPS = 128, 2000, 800
 _LEARNING_RATE = 0.02
 #: Factors start near zero, where they have no slope, so their penalty sets in over so many steps.
 _GRACE_STEPS = 300
+#: A margin in mean squared error, summed over both labels.
+_CLEARLY_BETTER = 0.02
 
 
 class FactorizationMachine(NamedTuple):
@@ -43,7 +45,7 @@ def fit_machine(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, ra
 
     Rare features that tell on their own want a mild penalty on weights. But under a mild penalty
     the weights learn a small sample by heart before any pair is found. So both kinds of penalty
-    are tried, and every fourth row of each label decides between them.
+    are tried, and the one that favours pairs is taken if it does clearly better on every fourth row.
     """
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     tried_on = [np.delete(rows, slice(3, None, 4)) for rows in classes]
@@ -51,9 +53,9 @@ def fit_machine(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, ra
     def error(favour_pairs: bool) -> float:
         machine = _descend(features, bounds, tried_on, rank, favour_pairs, _TRIAL_STEPS)
         squared = np.square(sigmoid(machine.logits(features, bounds)) - labels)
-        return sum(squared[rows[3::4]].sum() / len(rows) for rows in classes)
+        return sum(squared[rows[3::4]].sum() / max(len(rows) // 4, 1) for rows in classes)
 
-    return _descend(features, bounds, classes, rank, min([False, True], key=error), _STEPS)
+    return _descend(features, bounds, classes, rank, error(True) + _CLEARLY_BETTER < error(False), _STEPS)
 
 
 def _descend(
@@ -71,9 +73,8 @@ def _descend(
     model, momentum, energy = np.zeros((3, width + 1, 1 + rank), np.float32)
     model[:-1, 1:] = random.normal(0, 0.03, (width, rank))
     units = np.ones_like(model)
-    if not favour_pairs:
-        holders = [np.bincount(features[ranges(bounds[rows], sizes[rows])], minlength=width) for rows in classes]
-        units[:-1, 0] = _strengths(*holders, len(classes[1]) / sum(map(len, classes)))
+    holders = [np.bincount(features[ranges(bounds[rows], sizes[rows])], minlength=width) for rows in classes]
+    units[:-1, 0] = _strengths(*holders, len(classes[1]) / sum(map(len, classes))).clip(min=1 if favour_pairs else 0)
 
     targets = np.repeat(np.float32([0, 1]), _BATCH_ROWS // 2)
     for step in range(1, steps + 1):
