@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.shingles import count_private, set_identity, shingles
 from tallyhouse.llm.tile_join import LINKED, MEMBER, join_tiles
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import broadcast_if_small, splittable
+from tallyhouse.operators.joins import Lookup, broadcast_if_small, look_up, splittable
 from tallyhouse.session import materialize
 
 #: About how many shingles a tile holds, and how many sets at most.
 TILE_SHINGLES, TILE_SETS = 2**17, 512
 #: The census covers this many prefixes' worth of each set. Sets that it cannot rule out take the full join.
 _CENSUS_MARGIN = 2.5
-_SET = ["size", "digest", "digest_rest"]
 _CELL = ["family_a", "tile_a", "family_b", "tile_b"]
 
 
@@ -82,10 +81,9 @@ def _join(docs: DataFrame, threshold: Fraction, width: int, count_links: bool) -
     """Each ``row`` with its set's ``size``, the ``leader`` of its component and its ``n_links``."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
-    identified = docs.select(_row_key(docs).alias("row"), set_identity("text", width).alias("set"))
-    rows = materialize(identified.select("row", "set.*"))
-    sets = rows.where("size > 0").groupBy(_SET).agg(F.expr("min(row) AS first"), F.expr("count(*) AS copies"))
-    sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    rows = materialize(docs.select(_row_key(docs).alias("row"), set_identity("text", width).alias("content")))
+    sets = rows.groupBy("content").agg(F.expr("min(row) AS first"), F.expr("count(*) AS copies"))
+    sets = materialize(sets.where("content.size > 0").selectExpr("*", "monotonically_increasing_id() AS set_id"))
 
     ordered = _ordered(_linkable(docs, sets, threshold, width), threshold)
     twins = _twins(ordered)
@@ -93,14 +91,16 @@ def _join(docs: DataFrame, threshold: Fraction, width: int, count_links: bool) -
     linked = _with_twins(link(_without_twins(ordered, twins), threshold), twins)
 
     components = connected_components(linked, "set_id", "root").withColumnRenamed("node", "set_id")
-    placed = (
+    placed = materialize(
         sets.join(components, "set_id", "left")
         .join(linked.groupBy("set_id").agg(F.expr("sum(links) AS links")), "set_id", "left")
-        .selectExpr(*_SET, "first", "nvl(component, set_id) AS component", "nvl(links, 0) + copies - 1 AS n_links")
+        .selectExpr("content", "first", "nvl(component, set_id) AS component", "nvl(links, 0) + copies - 1 AS n_links")
+        .where("n_links > 0")
     )
     leaders = splittable(placed.groupBy("component").agg(F.expr("min(first) AS leader")))
-    joined = rows.join(placed.join(leaders, "component"), _SET, "left")
-    return joined.selectExpr("row", "size", "nvl(leader, row) AS leader", "nvl(n_links, 0) AS n_links")
+    results = placed.join(leaders, "component").select("content", "leader", "n_links")
+    joined = look_up(rows, "content", Lookup(results, "content", placed.count()))
+    return joined.selectExpr("row", "content.size", "nvl(leader, row) AS leader", "nvl(n_links, 0) AS n_links")
 
 
 def _settled(rows: DataFrame) -> DataFrame:
@@ -117,11 +117,12 @@ def _prefix_size(threshold: Fraction) -> str:
 
 def _linkable(docs: DataFrame, sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """The sets that are not proven to have a wholly private prefix, with their ``shingles``."""
-    total = sets.agg(F.sum("size")).first()[0] or 0
+    total = sets.agg(F.sum("content.size")).first()[0] or 0
     private = count_private(docs, width, total, min(1.0, max(0.1, _CENSUS_MARGIN * (1 - threshold))))
     namesakes = F.count("*").over(Window.partitionBy("digest"))
     unproven = _settled(
-        sets.join(private, "digest", "left")
+        sets.select("content.*", "first", "set_id", "copies")
+        .join(private, "digest", "left")
         .withColumn("namesakes", namesakes)
         .where(f"nvl(private, 0) < {_prefix_size(threshold)} OR namesakes > 1")
         .select("first", "set_id", "size", "copies")

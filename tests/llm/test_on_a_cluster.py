@@ -76,13 +76,18 @@ def test_no_step_of_mixing_runs_python(undisturbed):
 
 @pytest.mark.parametrize("name", ["near_duplicates", "packing"])
 def test_recomputed_shuffles_give_the_same_rows(skewed, undisturbed, name):
-    spark, done, struck = start_session(), threading.Event(), set()
-    saboteur = threading.Thread(target=lose_shuffle_output, args=(spark, done, struck))
-    saboteur.start()
-    try:
-        with settings(spark, MANY_SHUFFLES | {"spark.sql.shuffle.partitions": 32}):
-            rows = bag(JOBS[name](spark, skewed).toArrow())
-    finally:
-        done.set()
-        saboteur.join()
-    assert struck and rows == undisturbed[name][1]
+    spark, struck = start_session(), set()
+    # A stage can end before the loss reaches it. Then the job is run again with longer stages.
+    for partitions in (32, 256, 2048):
+        done = threading.Event()
+        saboteur = threading.Thread(target=lose_shuffle_output, args=(spark, done, struck))
+        saboteur.start()
+        try:
+            with settings(spark, MANY_SHUFFLES | {"spark.sql.shuffle.partitions": partitions}):
+                assert bag(JOBS[name](spark, skewed).toArrow()) == undisturbed[name][1]
+        finally:
+            done.set()
+            saboteur.join()
+        if struck:
+            break
+    assert struck
