@@ -16,9 +16,10 @@ from tallyhouse.plans.gold import sales_lines
 from tallyhouse.plans.silver import MODELS, SilverModel
 from tallyhouse.plans.star import LiveStar, Star, StoredStar
 from tallyhouse.schemas import STAR_TABLES
-from tallyhouse.session import materialize, scratch_path
+from tallyhouse.session import materialize
 from tallyhouse.sources.catalog import publish_table
 from tallyhouse.sources.export import Export
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 from tallyhouse.sources.watermarks import bronze_delta, read_watermarks
 
@@ -164,4 +165,4 @@ class ExportLayers(Layers):
 
     @cached_property
     def output(self) -> Warehouse:
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"), named=False)
+        return Warehouse(self.spark, Folder.for_application(self.spark, "warehouse"), named=False)

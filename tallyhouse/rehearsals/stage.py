@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import Feed
 from tallyhouse.functions.common import timestamp
 from tallyhouse.loads.setup import adopt_export
-from tallyhouse.session import scratch_path
 from tallyhouse.sources.export import Export, unpack_landing
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
 
 #: When the first run takes place, unless another time is given, in the rehearsals that have two.
@@ -43,7 +43,7 @@ class Stage:
     def __init__(self, spark: SparkSession, export_dir: str, silver: Sequence[Feed] = ()):
         self.export = Export(spark, export_dir)
         self.run_time = self.export.run_time
-        self.folder = scratch_path(spark, "rehearsal")
+        self.folder = Folder.for_application(spark, "rehearsal")
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse", named=False)
         adopt_export(self.warehouse, self.export, self.run_time.date(), silver)
 

@@ -95,6 +95,14 @@ class Folder:
             self._fs.delete(draft, False)
         return created
 
+    @classmethod
+    def for_application(cls, spark: SparkSession, purpose: str) -> str:
+        """A new folder in the shared one, for results that are read later. It is removed when the application ends."""
+        folder = cls(spark, scratch_path(spark, purpose))
+        folder._fs.mkdirs(made := folder._to_path(folder.path))
+        folder._fs.deleteOnExit(made)
+        return folder.path
+
     @classmethod
     @contextmanager
     def scratch(cls, spark: SparkSession, purpose: str) -> Iterator[str]:

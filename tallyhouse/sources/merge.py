@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import zlib
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from tallyhouse.functions.common import all_present
 from tallyhouse.operators.joins import Lookup, fits_broadcast, look_up
 from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.session import materialize
-from tallyhouse.sources.files import file_uris, path_of
+from tallyhouse.sources.files import file_uris, listed_files, path_of
 from tallyhouse.sources.warehouse import Change
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -94,7 +93,7 @@ def paths_without(change: Change, table: str, files: Collection[str]) -> list[st
 
 
 def _find(change: Change, table: str, wanted: DataFrame, keys: Sequence[str], may_be_hot: bool) -> _Found:
-    """Find the stored rows that have the ``keys`` of a ``wanted`` row. One count per file is collected.
+    """Find the stored rows that have the ``keys`` of a ``wanted`` row. Only their files' names are collected.
 
     A row travels as two numbers, a digest of its keys and a checksum of its file's name. A chance
     match in either does no harm: a row is combined, or a file copied, that could have been left
@@ -108,10 +107,13 @@ def _find(change: Change, table: str, wanted: DataFrame, keys: Sequence[str], ma
     similar_rows = located if may_be_hot else sought.toDF("_digest")
     matched = look_up(located, "_digest", Lookup(sought, "_sought", sought.count()), similar_rows)
     hits = materialize(matched.where("_sought IS NOT NULL").select("_sought", "file").distinct())
-    per_file = dict(hits.groupBy("file").count().collect())
+    named = listed_files(stored).selectExpr("crc32(uri) AS file", "uri")
+    per_file = hits.groupBy("file").count().join(named, "file", "left").collect()
+    if not all(file.uri for file in per_file):
+        raise RuntimeError("A scan read a file that its listing does not name.")
 
-    files = _files_with_checksum(stored, per_file.keys())
-    digests = Lookup(hits.select("_sought").distinct(), "_sought", sum(per_file.values()))
+    files = sorted(path_of(file.uri) for file in per_file)
+    digests = Lookup(hits.select("_sought").distinct(), "_sought", sum(file["count"] for file in per_file))
 
     def marked(rows: DataFrame) -> DataFrame:
         return look_up(rows.withColumn("_digest", F.when(in_range, digest)), "_digest", digests, similar_rows)
@@ -123,10 +125,3 @@ def _find(change: Change, table: str, wanted: DataFrame, keys: Sequence[str], ma
         marked(touched).where("_sought IS NULL").select(stored.columns),
         others_are_shuffled=not fits_broadcast(digests.rows, digests.at_most),
     )
-
-
-def _files_with_checksum(scan: DataFrame, checksums: Collection[int]) -> list[str]:
-    listed = {path_of(uri): zlib.crc32(uri.encode()) for uri in file_uris(scan)}
-    if not set(checksums) <= set(listed.values()):
-        raise RuntimeError("A scan read a file that its listing does not name.")
-    return sorted(path for path, checksum in listed.items() if checksum in checksums)
