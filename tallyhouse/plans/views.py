@@ -16,13 +16,15 @@ from tallyhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SCHEMAS
 def star_views() -> dict[str, str]:
     """The query of each gold table. They give the rows that a gold load would store."""
     gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
+    # The ERP tables are joined first, as Spark splits a hot customer number only in a single join.
     customers = f"""
         SELECT {_named(CUSTOMER_COLUMNS | {"gender": gender})}
         FROM {CUSTOMERS.silver_table}
-        LEFT JOIN {DEMOGRAPHICS.silver_table} AS demographics ON demographics.cid = cst_key
-        LEFT JOIN {LOCATIONS.silver_table} AS locations ON locations.cid = cst_key"""
+        LEFT JOIN (SELECT * FROM (SELECT cid, bdate, gen FROM {DEMOGRAPHICS.silver_table} WHERE cid IS NOT NULL)
+                   FULL JOIN (SELECT cid, cntry FROM {LOCATIONS.silver_table} WHERE cid IS NOT NULL) USING (cid))
+               ON cid = cst_key"""
     customer_ids = f"SELECT cst_id AS customer_id FROM {CUSTOMERS.silver_table}"
-    id_ranges = [f"shiftright(customer_id, {bits})" for bits in (48, 30, 12)]
+    id_ranges = [f"shiftright(customer_id, {bits})" for bits in (46, 28, 10)]
 
     versions = f"(SELECT * FROM {PRODUCTS.silver_table} WHERE prd_end_dt IS NULL)"
     products = f"SELECT {_named(PRODUCT_COLUMNS)} FROM {versions} LEFT JOIN {CATEGORIES.silver_table} ON id = cat_id"

@@ -3,8 +3,11 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
 from tallyhouse import compact_table, load_silver, obsolete_files
 from tallyhouse.feeds import LOCATIONS, SALES
+from tallyhouse.sources.files import estimated_bytes
 from tallyhouse.sources.watermarks import bronze_delta
 from tests.support import DAY_1, DAY_2, DAY_3, add_bronze, bag
 
@@ -23,6 +26,15 @@ def test_compacted_bronze_has_the_same_rows_and_the_same_deltas(warehouse):
     assert bronze_delta(snapshot, LOCATIONS, DAY_2, DAY_3).inputFiles() == []
 
 
+def test_one_large_load_of_one_key_is_cut_into_files_of_the_size_asked_for(warehouse):
+    for _ in range(2):
+        add_bronze(warehouse, LOCATIONS, DAY_1, *[("K1", f"Land {number}") for number in range(6000)])
+    quarter = estimated_bytes(warehouse.read(LOCATIONS.bronze_table)) // 4 + 1
+    assert compact_table(warehouse, LOCATIONS.bronze_table, file_bytes=quarter) == 2
+    files = warehouse.read(LOCATIONS.bronze_table).groupBy("_metadata.file_path").count().collect()
+    assert [rows for _, rows in files] == pytest.approx([3000] * 4, rel=0.3)
+
+
 def test_a_table_without_files_needs_no_compaction(warehouse):
     assert compact_table(warehouse, SALES.silver_table) == 0
 

@@ -141,7 +141,9 @@ def test_salted_and_split_jobs_return_the_stated_rows(traces, export, name):
     assert bag(traces[name].result) == bag(connect(export).sql(sql_for(name)).to_arrow_table())
 
 
-@pytest.mark.parametrize("name", all_jobs())
+# Compaction is meant to gather a table of this size in one task. Its own tests show how it cuts a larger one.
+# Views cannot salt keys. They rely on Spark's skew joins, which bound the bytes of a task rather than its rows.
+@pytest.mark.parametrize("name", sorted(all_jobs().keys() - {"compact_bronze", "gold_live_views"}))
 def test_no_task_receives_a_hot_group(traces, name):
     excess = max(max(tasks, default=0) - sum(tasks) // PARTITIONS for tasks in traces[name].stages)
     assert excess <= MAX_EXCESS
