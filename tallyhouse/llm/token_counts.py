@@ -21,7 +21,7 @@ from tallyhouse.llm.vocabularies import WorkerEncoders
 from tallyhouse.session import materialize
 
 _TALLY = np.dtype([("hash", "<u8"), ("count", "<f4"), ("length", "<i4")])
-#: The tallies of at most this many tasks are added up in one place.
+#: One task adds up the stored tallies of about this many others.
 _FAN_IN = 32
 
 
@@ -63,8 +63,8 @@ def frequent_lengths(docs: DataFrame, tokenizer: Path | str, entries: int = 2**1
 
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     tallies = materialize(texts.mapInArrow(lambda batches: as_row(_recurring(batches, encoders)), "tally binary"))
-    while (count := tallies.count()) > _FAN_IN:
-        gathered = tallies.repartition(-(-count // _FAN_IN))
+    while (count := tallies.count()) > 1:
+        gathered = tallies.coalesce(-(-count // _FAN_IN))
         tallies = materialize(gathered.mapInArrow(lambda batches: as_row(_read(batches)), "tally binary"))
     chosen = _most_frequent(_read(tallies.toArrow().to_batches()), entries)
     return HashTable.of(chosen["hash"], chosen["length"])
