@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.session import materialize
 
 
@@ -23,6 +24,12 @@ def one_label_each(labels: DataFrame) -> DataFrame:
     return valid.groupBy("doc_id").agg(F.expr("max(label) AS label"))
 
 
+def narrowed_to_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """At least the documents that have a label. The others are left out if that takes no shuffle of the texts."""
+    ids = labels.select("doc_id")
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if fits_broadcast(ids, ids.count()) else docs
+
+
 def lowest_draws(rows: DataFrame, total: int, wanted: int) -> DataFrame:
     """The ``wanted`` of ``total`` rows with the lowest ``draw``, a hash. Tasks pass on only their share of them."""
     share = (1.5 * wanted + 100) / max(total, 1)

@@ -3,11 +3,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from tallyhouse.llm import jaccard_join as joining
 from tallyhouse.llm import queries, shingles
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from tallyhouse.sql_definitions import sql_for
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import bag, settings
 
@@ -113,4 +115,7 @@ def test_an_empty_table(spark):
 def test_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert bag(queries.near_duplicate_components(spark, folder)) == bag(brute_force(rows))
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    stated = connection.sql(sql_for("near_duplicate_components")).to_arrow_table()
+    assert bag(queries.near_duplicate_components(spark, folder)) == bag(brute_force(rows)) == bag(stated)
