@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
+from tallyhouse.llm.labelled import narrowed_to_labelled
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.quality_rules import drop_low_quality, fit_quality_rules, measure_documents
 from tallyhouse.llm.toxicity import drop_toxic, train_toxicity
@@ -27,7 +28,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rules = fit_quality_rules(measure_documents(docs), queries.read_labels(spark, sf_dir, "quality"))
+    labels = queries.read_labels(spark, sf_dir, "quality")
+    rules = fit_quality_rules(measure_documents(narrowed_to_labelled(docs, labels)), labels)
     return drop_low_quality(docs, rules)
 
 
