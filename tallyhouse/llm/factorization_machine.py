@@ -64,7 +64,8 @@ def _descend(
     """Minimize logistic loss on the rows of the two ``classes``, by Adam with a proximal step.
 
     The penalties take the weight and the factors of a feature to exactly zero unless they earn
-    their keep, so the thousands of harmless features of a long text add up to nothing.
+    their keep, so the thousands of harmless features of a long text add up to nothing. The bias
+    is never positive, so a row without features is never taken for a positive one.
     """
     random, sizes, width = np.random.default_rng(0), np.diff(bounds), features.max(initial=-1) + 1
     noise = min(map(len, classes)) ** -0.5
@@ -88,7 +89,7 @@ def _descend(
         energy += max(0.001, 1 / step) * (np.square(gradient) - energy)
         pace = _LEARNING_RATE * (1 - step / (steps + 1)) / (np.sqrt(energy) + 1e-4)
         model -= pace * momentum
-        model[-1, 1:] = 0
+        model[-1, 0], model[-1, 1:] = min(model[-1, 0], 0), 0
         _shrink(model[:-1, :1], weight_penalty * pace[:-1, :1])
         _shrink(model[:-1, 1:], factor_penalty * min(1, step / _GRACE_STEPS) * pace[:-1, 1:])
 

@@ -72,6 +72,12 @@ def test_two_labelled_texts_without_a_common_term(spark):
     assert by_id(score_toxicity(docs, model), "score") == pytest.approx([0.5] * 2)
 
 
+def test_wrong_labels_cannot_make_an_empty_text_toxic(spark):
+    docs = documents(spark, ["", "an"] * 20 + ["an be"] * 20)
+    model = train_toxicity(docs, labels_of(spark, [1] * 40 + [0] * 20))
+    assert by_id(score_toxicity(docs, model), "score")[0] <= 0.5
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     labels = queries.read_table(spark, folder, "labels")
