@@ -25,6 +25,7 @@ _FRAME = frozenset({"html", "head", "body"})
 _TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Deeper elements hand their text to the one at this depth, so that trees can be walked by recursion.
@@ -51,6 +52,8 @@ class Node:
 
 def parse_html(html: str) -> Node:
     """The tree of any text, however broken its markup. A line break within a block is white space."""
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     builder = _TreeBuilder()
     # The standard parser fails on most marked sections and on references of thousands of digits; browsers do not.
     builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))

@@ -72,6 +72,7 @@ def test_copies_and_near_copies_of_an_article_do_not_make_it_template():
         ("<p>a<span hidden>no</span> b<button>no</button><div style='display: none'>no</div>", ["a b"]),
         ("<![if broken]><![oops <p>x</p><p>1 < 2", ["x", "1 < 2"]),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER} A"]),
+        ("<p>cut off in a tag" + '<a href="' * 50_000, ["cut off in a tag"]),
         ("<div>" * 5000 + "deep" + "<p>deeper", ["deep", "deeper"]),
         (
             "<header><h1>Site</h1></header><nav>Menu</nav><div id=cookieBar>Accept</div><form><main><article>"
