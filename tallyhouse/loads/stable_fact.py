@@ -7,6 +7,7 @@ and the old lines whose customer or product has now arrived.
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,19 @@ STABLE_FACT = "gold.stable_fact_sales"
 
 _SCHEMA = extended(SCHEMAS[FACT_SALES], product_number=TEXT, customer_id=BIGINT, dwh_change=TEXT, dwh_load=BIGINT)
 _LINE = ["order_number", "product_number"]
-#: The note that says how far the fact has taken in silver and the key maps.
+#: The note that holds the fact's progress.
 _TAKEN_IN = "stable fact has taken in"
 
 
+class _Progress(NamedTuple):
+    """The last keys handed out, the watermark of silver sales, and the mark of their last rewrite."""
+
+    customers: int
+    products: int
+    sales: str | None
+    rewrite: str | None
+
+
 def load_stable_fact(warehouse: Warehouse) -> DataFrame:
     """Extend both key maps and merge what silver has gained into the fact, all in one commit.
 
@@ -46,56 +56,57 @@ def load_stable_fact(warehouse: Warehouse) -> DataFrame:
             lambda: extend_customer_keys(change, marks[CUSTOMERS.silver_table]),
             lambda: extend_product_keys(change),
         )
-        sales, rewrite = marks[SALES.silver_table].isoformat(), last_rewrite(change, SALES)
-        now = {"customers": customers, "products": products, "sales": sales, "rewrite": rewrite}
-        before = change.notes.get(_TAKEN_IN)
+        now = _Progress(customers, products, marks[SALES.silver_table].isoformat(), last_rewrite(change, SALES))
+        before = _Progress(*change.notes[_TAKEN_IN]) if _TAKEN_IN in change.notes else None
         if before != now:
-            if not before or before["rewrite"] != rewrite:
+            if before is None or before.rewrite != now.rewrite:
                 change.create(STABLE_FACT, _SCHEMA)
-                before = now | {"sales": None}
-            _merge(change, before, now | {"load": change.version})
-            change.notes[_TAKEN_IN] = now
+                before = now._replace(sales=None)
+            _merge(change, before, now)
+            change.notes[_TAKEN_IN] = list(now)
     last_change = f"if(dwh_load = {change.version}, dwh_change, 'kept') AS change"
     return change.read(STABLE_FACT).selectExpr(*SCHEMAS[FACT_SALES].names, last_change)
 
 
-def _merge(change: Change, before: dict, now: dict) -> None:
+def _merge(change: Change, before: _Progress, now: _Progress) -> None:
     silver = change.read(SALES.silver_table)
-    if before["sales"]:
-        silver = silver.where(F.col("dwh_create_date") > timestamp(datetime.fromisoformat(before["sales"])))
+    if before.sales:
+        silver = silver.where(F.col("dwh_create_date") > timestamp(datetime.fromisoformat(before.sales)))
     written = sales_lines(silver)
     customers = change.read(CUSTOMER_KEY_MAP).select("customer_id", "customer_key")
     products = change.read(PRODUCT_KEY_MAP).select("product_number", "product_key")
 
     def rekeyed(rows: DataFrame) -> DataFrame:
-        return _with_late_keys(rows, customers, products, before, now)
+        return _with_late_keys(rows, customers, products, before, now, change.version)
 
     def combine(stored: DataFrame, _: DataFrame) -> DataFrame:
         known = stored.selectExpr(*_LINE, "'updated' AS dwh_change").distinct()
         lines = written.dropna(subset=_LINE).join(known, _LINE, "left")
         lines = lines.unionByName(written.where("order_number IS NULL OR product_number IS NULL"), True)
-        lines = look_up(lines, "product_number", Lookup(products, "product_number", now["products"]), written)
-        lines = look_up(lines, "customer_id", Lookup(customers, "customer_id", now["customers"]), written)
-        new = lines.fillna({"dwh_change": "inserted"}).withColumn("dwh_load", F.lit(now["load"]))
+        lines = look_up(lines, "product_number", Lookup(products, "product_number", now.products), written)
+        lines = look_up(lines, "customer_id", Lookup(customers, "customer_id", now.customers), written)
+        new = lines.fillna({"dwh_change": "inserted"}).withColumn("dwh_load", F.lit(change.version))
         return rekeyed(stored).join(written, _LINE, "left_anti").unionByName(new)
 
-    waiting = rekeyed(change.read(STABLE_FACT)).where(F.col("dwh_load") == now["load"])
+    waiting = rekeyed(change.read(STABLE_FACT)).where(F.col("dwh_load") == change.version)
     touched = written.select(_LINE).union(waiting.select(_LINE))
     check_grain(merge_into(change, STABLE_FACT, touched, _LINE, combine, month_of("order_date"), _LINE).added)
 
 
-def _with_late_keys(rows: DataFrame, customers: DataFrame, products: DataFrame, before: dict, now: dict) -> DataFrame:
+def _with_late_keys(
+    rows: DataFrame, customers: DataFrame, products: DataFrame, before: _Progress, now: _Progress, load: int
+) -> DataFrame:
     """Stored fact rows with the keys that were handed out since ``before``.
 
     A line has a row per product of its number. Its first row, or its keyless one, brings forth
     those for the added products.
     """
-    added = F.expr(f"collect_list(product_key) FILTER (WHERE product_key > {before['products']}) AS added_keys")
+    added = F.expr(f"collect_list(product_key) FILTER (WHERE product_key > {before.products}) AS added_keys")
     late_products = products.groupBy("product_number").agg(F.expr("min(product_key) AS first_key"), added)
-    late_customers = customers.where(f"customer_key > {before['customers']}").toDF("customer_id", "late_key")
+    late_customers = customers.where(f"customer_key > {before.customers}").toDF("customer_id", "late_key")
     lookups = [
-        Lookup(late_products.where("size(added_keys) > 0"), "product_number", now["products"] - before["products"]),
-        Lookup(late_customers, "customer_id", now["customers"] - before["customers"]),
+        Lookup(late_products.where("size(added_keys) > 0"), "product_number", now.products - before.products),
+        Lookup(late_customers, "customer_id", now.customers - before.customers),
     ]
     found = rows
     for lookup in lookups:
@@ -103,10 +114,10 @@ def _with_late_keys(rows: DataFrame, customers: DataFrame, products: DataFrame,
     keys = """CASE WHEN product_key IS NULL THEN added_keys
                    WHEN product_key = first_key THEN array(product_key) || added_keys
                    ELSE array(product_key) END"""
-    is_late = f"late_key IS NOT NULL OR product_key > {before['products']}"
+    is_late = f"late_key IS NOT NULL OR product_key > {before.products}"
     changes = {
         "customer_key": F.coalesce("late_key", "customer_key"),
         "dwh_change": F.expr(f"if({is_late}, 'rekeyed', dwh_change)"),
-        "dwh_load": F.expr(f"if({is_late}, {now['load']}, dwh_load)"),
+        "dwh_load": F.expr(f"if({is_late}, {load}, dwh_load)"),
     }
     return found.withColumn("product_key", F.explode_outer(F.expr(keys))).withColumns(changes).select(rows.columns)

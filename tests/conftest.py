@@ -31,7 +31,8 @@ def empty_export(tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "ware house [1]"))
+    """Defining views takes longer than these small loads, so only the tests that read by name turn that on."""
+    return Warehouse(spark, str(tmp_path / "ware house [1]"), named=False)
 
 
 @pytest.fixture

@@ -41,7 +41,7 @@ def test_a_retracted_file_gives_back_what_it_overwrote_and_is_not_loaded_again(s
 
 @pytest.mark.parametrize("small_table_bytes", [0, 2**30])
 def test_repairs_equal_a_rebuild_but_for_the_first_values(spark, tmp_path, hostile_export, small_table_bytes):
-    warehouse = Warehouse(spark, str(tmp_path), small_table_bytes)
+    warehouse = Warehouse(spark, str(tmp_path), small_table_bytes, named=False)
     adopt_export(warehouse, Export(spark, hostile_export), DEFAULT_RUN_TIME.date(), silver=())
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": 20}):
         reload_silver(warehouse, DEFAULT_RUN_TIME)

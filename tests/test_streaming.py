@@ -75,7 +75,7 @@ def shuffled_results(spark, tmp_path_factory):
 
     def run(name):
         (start, read), folder = STREAMS[name], folders[name]
-        warehouse = Warehouse(spark, str(folder / "warehouse"), small_table_bytes=0)
+        warehouse = Warehouse(spark, str(folder / "warehouse"), small_table_bytes=0, named=False)
         for delivery in range(DELIVERIES):
             rows = {}
             for feed in feeds:

@@ -97,6 +97,7 @@ def test_names_and_gold_views_show_each_load_without_a_further_call(spark, wareh
     audit = """SELECT (SELECT count(*) FROM control.file_processing_log), (SELECT count(*) FROM bronze.crm_cust_info),
                       (SELECT count(*) FROM silver.crm_cust_info), max(last_loaded_timestamp)
                FROM control.etl_watermark"""
+    warehouse = Warehouse(spark, warehouse.root)
     create_gold_views(warehouse)
     for at, files, customers in ((DAY_1, 5, 1), (DAY_2, 6, 2)):
         load_bronze(warehouse, str(landing), at)
