@@ -1,4 +1,5 @@
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -16,11 +17,17 @@ from tests.support import bag
 TOKENIZERS = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
+@cache
+def library(name):
+    path = str(tokenizer_file(name))
+    return SentencePieceProcessor(model_file=path) if name.endswith(".model") else Tokenizer.from_file(path)
+
+
 def library_ids(name, texts):
-    path, texts = str(tokenizer_file(name)), [text or "" for text in texts]
+    texts = [text or "" for text in texts]
     if name.endswith(".model"):
-        return SentencePieceProcessor(model_file=path).encode(texts)
-    return [encoded.ids for encoded in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+        return library(name).encode(texts)
+    return [encoded.ids for encoded in library(name).encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
