@@ -295,7 +295,8 @@ def test_the_command_line_runs_each_step_and_refuses_mistakes(spark, landing, tm
     with pytest.raises(SystemExit, match="holds no warehouse"):
         main(["silver", first])
     commands = [["bronze", first, str(landing)], ["export", first, str(landing), export], ["adopt", second, export]]
-    commands += [[name, second] for name in ("silver", "rebuild", "gold", "keys", "compact", "obsolete")]
+    commands += [[name, second] for name in ("silver", "rebuild", "gold", "keys", "fact", "compact", "obsolete")]
+    commands += [["watch", first, str(landing)], ["gold", first, "--quarantine"], ["views", first, "--stored"]]
     assert [main(command) for command in commands] == [0] * len(commands)
     assert Warehouse(spark, second).read(FACT_SALES).count() == 2
 
