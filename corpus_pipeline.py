@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where the folder TABLES holds
-``documents.parquet`` and ``labels.parquet``. Every stage takes the session, the documents that
-its predecessor kept and that folder.
+Run it as ``corpus_pipeline.py TABLES OUTPUT``, with Python or ``spark-submit``. The folder TABLES
+holds ``documents.parquet`` and ``labels.parquet``. Every stage takes the session, the documents
+that its predecessor kept and that folder.
 """
 
 from __future__ import annotations
