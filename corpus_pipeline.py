@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import argparse
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,18 +23,36 @@ from tallyhouse.llm.toxicity import drop_toxic, train_toxicity
 from tallyhouse.session import build_session, scratch_path
 from tallyhouse.sources.files import Folder, literal_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Unless the session says otherwise, have it hand texts to Python 8 MB at a time, which spares executor memory."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@_in_small_batches
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = queries.read_labels(spark, sf_dir, "toxic", queries.TOXICITY_HELD_OUT)
     return drop_toxic(docs, train_toxicity(docs, labels), queries.TOXIC_FROM)
 
 
+@_in_small_batches
 def without_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = queries.read_labels(spark, sf_dir, "quality")
     rules = fit_quality_rules(measure_documents(narrowed_to_labelled(docs, labels)), labels)
     return drop_low_quality(docs, rules)
 
 
+@_in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
@@ -42,6 +62,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cyclic_weights(docs, queries.SOURCE_WEIGHTS), queries.MIX_BUDGET, queries.MAX_EPOCHS)
 
 
+@_in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each of two equal rows gets its own places."""
     return queries.sequence_layout(docs)
