@@ -1,6 +1,9 @@
 """The models against held-out sales, and against small cases with a known answer."""
 
+import random
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -215,6 +218,38 @@ def test_recommendations_follow_companions_and_reach_the_end_of_the_catalog(spar
     assert bag(offers.where("customer_id IN (50, 99)")) == bag([(50, 1, "pegs"), (50, 2, "socks"), (99, 1, "zip")])
 
 
+def test_recommendations_count_every_pair_of_large_orders(spark):
+    rng, top = random.Random(1), 3
+    catalog = [f"p{number}" for number in range(900)]
+    orders = [(customer, rng.sample(catalog, size)) for customer, size in enumerate([128, 129, 200, 400])]
+    orders += [(customer, ["tent", "pegs", *(f"{customer}-{at}" for at in range(300))]) for customer in (4, 5)]
+    orders += [(rng.randrange(150), rng.sample(catalog, rng.randrange(1, 4))) for _ in range(200)]
+    # The last customer owns all the popular products of a large order, and is led to the rest of it.
+    rare = [f"r{number:03}" for number in range(140)]
+    orders += [(200, ["tent"]), (201, rare), *[(202, [product]) for product in rare[:10]]]
+
+    owned, shared, ordered = defaultdict(set), Counter(), Counter()
+    for customer, products in orders:
+        owned[customer].update(products)
+        shared.update(permutations(products, 2))
+        ordered.update(products)
+    buyers = Counter(product for products in owned.values() for product in products)
+    purchases = buyers.total()
+
+    def best(own):
+        def merit(b):
+            lead = max(shared[a, b] / (ordered[a] + 5) * shared[a, b] / (shared[a, b] + 3) for a in own)
+            return -max(lead / len(own), buyers[b] / purchases), -buyers[b], b
+
+        return enumerate(sorted(buyers.keys() - own, key=merit)[:top], 1)
+
+    expected = [(customer, *offer) for customer, own in owned.items() for offer in best(own)]
+    assert {(200, 1, "pegs"), (202, 3, "r012")} <= set(expected)
+    rows = [(customer, f"O{at}", product) for at, (customer, products) in enumerate(orders) for product in products]
+    history = spark.createDataFrame(rows, "customer_id long, order_number string, product_number string")
+    assert bag(recommend(history, top)) == bag(expected)
+
+
 def test_category_suggestions_ignore_case_and_survive_missing_names(spark):
     traits = "product_name string, cost int, product_line string"
     known = [("Écru Tent", 90, "Road", "TENT"), ("Red Stove", 9, "Road", "STOVE"), *[("Red", 1, "Road", "PEG")] * 2]
