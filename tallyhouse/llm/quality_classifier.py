@@ -8,7 +8,7 @@ chance that it is good.
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,6 @@ from tallyhouse.llm.text import Texts, hash_spans, hash_windows, text_function
 _BLOCK_BYTES = 1024
 #: Added to a text's size, so that a difference of a byte or two in a very short one says little.
 _PRIOR_BYTES = 64
-#: What one document gives to a dictionary, so that a few long ones do not fill it.
-_EXCERPT_BYTES = 2048
 #: So many words in a row are a passage.
 _PASSAGE_WORDS = 6
 _LEVEL = 3
@@ -49,22 +47,27 @@ class CompressionClassifier(NamedTuple):
 
 
 def train_quality_classifier(
-    docs: DataFrame, labels: DataFrame, rows_per_label: int = 4000, dictionary_bytes: int = 2**18
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_label: int = 4000,
+    dictionary_bytes: int = 2**18,
+    bytes_per_label: int = 2**24,
 ) -> CompressionClassifier:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is good) of at most ``rows_per_label`` documents of each kind.
 
     Half of the texts build the dictionaries and the others calibrate, since a text compresses too
     well with a dictionary that holds it. Null labels and labels of absent documents are ignored.
     Without both labels in both halves, all texts get one score: the smoothed share of good labels.
+
+    A dictionary learns from whole texts. Where those of its kind exceed ``bytes_per_label``, about
+    that much is drawn from them in blocks, by hash, so that every part of a text has the same chance.
     """
     sample, (bad, good) = sample_labelled(docs, labels, rows_per_label)
     builds = F.expr("xxhash64(text) % 2 = 0")
     if sample.select("label", builds).distinct().count() < 4:
         return CompressionClassifier((b"", b""), np.array([math.log((good + 0.5) / (bad + 0.5)), 0, 0, 0, 0]))
 
-    excerpt = F.substring(F.col("text").cast("binary"), 1, _EXCERPT_BYTES)
-    excerpts = sorted(sample.where(builds).select("draw", "label", excerpt).collect())
-    kinds = [list(dict.fromkeys(bytes(text) for _, label, text in excerpts if label == kind)) for kind in (0, 1)]
+    kinds = [_drawn_texts(sample.where(builds).where(f"label = {label}"), bytes_per_label) for label in (0, 1)]
     kinds = _without_shared_passages(*kinds)
     size = min(dictionary_bytes, *(sum(map(len, texts)) for texts in kinds))
     dictionaries = _dictionary(kinds[0], size), _dictionary(kinds[1], size)
@@ -81,6 +84,24 @@ def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFra
     return docs.select("doc_id", classifier.score("text").alias("score"))
 
 
+def _drawn_texts(sample: DataFrame, budget: int) -> list[bytes]:
+    """The distinct texts in the order of their ``draw``: whole, or their share of about ``budget`` bytes of blocks."""
+    total = sample.selectExpr("sum(octet_length(text))").first()[0]
+    if total <= budget:
+        blocks = sample.selectExpr("draw", "0 AS place", "binary(text) AS block")
+    else:
+        cut = text_function(lambda run: pa.array(map(_blocks, run.values), pa.list_(pa.binary())), "array<binary>")
+        blocks = sample.select("draw", F.posexplode(cut("text")).alias("place", "block"))
+        blocks = blocks.where(F.xxhash64("draw", "place") / 2.0**64 + 0.5 <= budget / total)
+    by_text = groupby(sorted(blocks.collect()), lambda row: row.draw)
+    return list(dict.fromkeys(b"".join(row.block for row in rows) for _, rows in by_text))
+
+
+def _blocks(text: bytes) -> list[bytes]:
+    step = len(text) // (len(text) // _BLOCK_BYTES + 1) + 1
+    return [text[start : start + step] for start in range(0, len(text), step)]
+
+
 def _without_shared_passages(bad: list[bytes], good: list[bytes]) -> list[list[bytes]]:
     """Both kinds of texts, less the passages that occur in both.
 
@@ -125,12 +146,7 @@ def _signals(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
 def _compressed_sizes(texts: Texts, dictionary: bytes) -> np.ndarray:
     known = zstandard.ZstdCompressionDict(dictionary)
     compress = zstandard.ZstdCompressor(_LEVEL, known, write_content_size=False, write_dict_id=False).compress
-
-    def size(text: bytes) -> int:
-        step = len(text) // (len(text) // _BLOCK_BYTES + 1) + 1
-        return sum(len(compress(text[start : start + step])) for start in range(0, len(text), step))
-
-    return np.fromiter(map(size, texts.values), np.int64)
+    return np.fromiter((sum(len(compress(block)) for block in _blocks(text)) for text in texts.values), np.int64)
 
 
 def _fit_logistic(signals: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -53,6 +53,19 @@ def test_a_passage_that_both_kinds_hold_is_in_neither_dictionary(spark, examples
     assert all(dictionaries) and not any(b"this notice" in dictionary for dictionary in dictionaries)
 
 
+@pytest.mark.parametrize("budget", [{}, {"bytes_per_label": 100_000}], ids=["whole", "drawn"])
+def test_junk_after_a_clean_opening_reaches_the_bad_dictionary(spark, budget):
+    rng = random.Random(3)
+    labels = [0, 1] * 100
+    texts = [f"{prose(rng, 600)} {prose(rng, 300) if label else shouted(prose(rng, 300))}" for label in labels]
+    (bad, good), again = (
+        train_quality_classifier(documents(spark, texts, partitions), labels_of(spark, labels), **budget).dictionaries
+        for partitions in (3, 7)
+    )
+    assert bad.count(b"!! ") > 100 and b"!! " not in good
+    assert again == (bad, good)
+
+
 def test_the_model_depends_neither_on_partitions_nor_on_repeated_rows(spark, examples, classifier):
     texts, labels = examples
     again = train_quality_classifier(documents(spark, texts, partitions=7), labels_of(spark, labels[:300]))
