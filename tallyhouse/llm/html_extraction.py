@@ -2,7 +2,8 @@
 
 A host's pages are dealt by hash into cohorts of bounded size, and each cohort induces the wrapper
 from all its own pages. So every page is evidence, and a host with a third of the crawl is spread
-over the cluster. The pages are shuffled once.
+over the cluster. The texts of such a host are first counted over all its cohorts, by hash, so that
+a rare layout has a template even if no two of its pages meet. The pages are shuffled once.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.dom import parse_html
-from tallyhouse.llm.wrappers import main_blocks
-from tallyhouse.operators.joins import Lookup, look_up
+from tallyhouse.llm.wrappers import CONSTANT_SHARE, PAGES_TO_TELL, main_blocks, placed_texts
+from tallyhouse.operators.joins import Lookup, broadcast_if_small, look_up, splittable
 from tallyhouse.session import materialize
 
 _HOST = r"^(?:[^:/?#]+:)?(?://)?(?:[^@/?#]*@)?([^:/?#]*)"
+_HASHES = pa.list_(pa.int64())
+_PLACED = pa.struct({"place": _HASHES, "key": _HASHES, "chars": pa.list_(pa.int32())})
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64, cohort_bytes: int = 2**23) -> DataFrame:
@@ -36,12 +40,46 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64, cohort_bytes: in
         "cohort", F.expr("pmod(xxhash64(page_id, url, html), nvl(cohorts, 1))")
     )
     result = pages.selectExpr("page_id", "url", "string(NULL) AS text").schema
-    return dealt.drop("cohorts").groupBy("host", "cohort").applyInArrow(_extract_cohort, result)
+    template = _host_templates(dealt.where("cohorts > 1")).groupBy("of_host", "of_cohort")
+    return dealt.drop("cohorts").groupBy("host", "cohort").cogroup(template).applyInArrow(_extract_cohort, result)
 
 
-def _extract_cohort(pages: pa.Table) -> pa.Table:
+def _host_templates(dealt: DataFrame) -> DataFrame:
+    """For each cohort, the ``key`` of each of its texts that is constant over the whole host."""
+    placed = F.arrow_udf(_place_texts, from_arrow_type(_PLACED))("html", "host")
+    census = materialize(dealt.select("host", "cohort", placed.alias("placed")).select("host", "cohort", "placed.*"))
+    constant = materialize(_constant_keys(census))
+    held = census.selectExpr("host AS of_host", "cohort AS of_cohort", "explode(key) AS key")
+    return held.join(broadcast_if_small(constant, constant.count()), "key", "left_semi").distinct()
+
+
+def _place_texts(html: pa.Array, hosts: pa.Array) -> pa.Array:
+    pages = zip(html, hosts.to_pylist(), strict=True)
+    return pa.array([placed_texts(parse_html(page.as_py()), host) for page, host in pages], _PLACED)
+
+
+def _constant_keys(census: DataFrame) -> DataFrame:
+    """The texts that are template by the rule for a wrapper's slots, over the distinct pages of each host."""
+    distinct = census.select("place", "key", "chars").distinct()
+    # The texts of a place are consecutive, so the first of them stands for the page.
+    opens = "transform(place, (one, at) -> at = 0 OR one != get(place, at - 1)) AS opens"
+    held = distinct.selectExpr("*", opens).selectExpr("inline(arrays_zip(place, key, chars, opens))")
+    texts = held.groupBy("place", "key").agg(
+        F.expr("count(*) AS holders"), F.expr("sum(chars) AS chars"), F.expr("count_if(opens) AS opened")
+    )
+    places = texts.groupBy("place").agg(
+        F.expr("sum(opened) AS pages"), F.expr("count(*) AS texts"), F.expr("sum(chars) AS all_chars")
+    )
+    shared = texts.where("holders > 1").join(splittable(places.where("pages > 1")), "place")
+    constant = materialize(shared.where(F.col("holders") >= CONSTANT_SHARE * F.col("pages")))
+    settled = f"count(*) = max(texts) OR (max(pages) >= {PAGES_TO_TELL} AND 2 * sum(chars) < max(all_chars)) AS settled"
+    return constant.join(constant.groupBy("place").agg(F.expr(settled)).where("settled"), "place").select("key")
+
+
+def _extract_cohort(pages: pa.Table, template: pa.Table) -> pa.Table:
     """Pages are aligned in a fixed order, so that a retried task induces the same wrapper."""
     pages = pages.sort_by([("page_id", "ascending"), ("url", "ascending"), ("html", "ascending")])
-    articles = main_blocks([parse_html(html) for html in pages["html"].to_pylist()])
+    trees = [parse_html(html) for html in pages["html"].to_pylist()]
+    articles = main_blocks(trees, pages["host"][0].as_py(), set(template["key"].to_pylist()))
     texts = pa.array(["\n\n".join(blocks) for blocks in articles], pages["html"].type)
     return pages.select(["page_id", "url"]).append_column("text", texts)

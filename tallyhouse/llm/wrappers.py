@@ -3,13 +3,17 @@
 The wrapper is a tree of slots. Each page is aligned with it, and adds the slots that it lacks.
 Text that stays the same in a slot from page to page is template. The article is the region
 whose slots hold most of the varying text.
+
+Where a site has too many pages to align together, :func:`placed_texts` names the texts of each
+page, so that they can be counted over the whole site.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import groupby
 
 from tallyhouse.llm.dom import TEXT, Node
@@ -28,7 +32,7 @@ _PROSE, _REPEATED = "#prose", "#repeated"
 #: More like siblings than this are a list rather than a layout, and more children than that are not aligned singly.
 _MAX_LIKE_SIBLINGS, _MAX_CHILDREN = 8, 64
 #: A text is constant if this share of the distinct pages have it. Amid varying text, that takes some pages to tell.
-_CONSTANT_SHARE, _PAGES_TO_TELL = 0.9, 5
+CONSTANT_SHARE, PAGES_TO_TELL = 0.9, 5
 #: The article lies inside a child that holds this share of its parent's varying text.
 _DOMINANT_SHARE = 0.6
 
@@ -42,22 +46,24 @@ class _Slot:
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     linked_chars: int = 0
-    template: frozenset[str] = frozenset()
+    template: set[str] = field(default_factory=set)
     weight: float = 0.0
 
     def settle(self) -> None:
         """Decide what is template, and weigh the rest by its unlinked characters per page.
 
-        A slot that holds nothing but links is a menu, however its entries change.
+        A slot that holds nothing but links is a menu, however its entries change. What is already
+        known to be template stays so.
         """
         chars = {text: len(text) * count for text, count in self.texts.items()}
-        constant = [text for text, count in self.texts.items() if count >= max(2, _CONSTANT_SHARE * self.pages)]
+        constant = [text for text, count in self.texts.items() if count >= max(2, CONSTANT_SHARE * self.pages)]
         all_chars, constant_chars = sum(chars.values()), sum(chars[text] for text in constant)
-        if len(constant) == len(chars) or (self.pages >= _PAGES_TO_TELL and 2 * constant_chars < all_chars):
-            self.template = frozenset(constant)
-            all_chars -= constant_chars
-        elif self.linked_chars >= all_chars:
-            self.template = frozenset(chars)
+        settled = len(constant) == len(chars) or (self.pages >= PAGES_TO_TELL and 2 * constant_chars < all_chars)
+        if settled:
+            self.template.update(constant)
+        all_chars -= sum(chars.get(text, 0) for text in self.template)
+        if not settled and self.linked_chars >= sum(chars.values()):
+            self.template.update(chars)
         self.weight = max(all_chars - self.linked_chars, 0) / max(self.pages, 1)
         for child in self.children:
             child.settle()
@@ -84,11 +90,12 @@ class _Part:
         return [block.text for part in self.walk() for block in part.blocks]
 
 
-def main_blocks(trees: Sequence[Node]) -> list[list[str]]:
+def main_blocks(trees: Sequence[Node], site: str = "", template: Set[int] = frozenset()) -> list[list[str]]:
     """The blocks of each page's article, for pages of one site.
 
     Copies of a page are evidence only once. A lone page has no template, and is judged by its
-    markup and by where its text is.
+    markup and by where its text is. If these are only some pages of the ``site``, ``template``
+    holds the keys of the :func:`placed_texts` that are constant over all of them.
     """
     wrapper = _Slot(("body",))
     pages = [_Part(wrapper.label, _parts(tree, in_article=False)) for tree in trees]
@@ -97,10 +104,36 @@ def main_blocks(trees: Sequence[Node]) -> list[list[str]]:
         content = tuple(page.texts())
         _merge(wrapper, page, counts=content not in seen)
         seen.add(content)
+        if template:
+            for place, part in _places(page, _key(site)):
+                part.slot.template.update(block.text for block in part.blocks if _key(place, block.text) in template)
     wrapper.settle()
     return [_article(page) for page in pages]
 
 
+def placed_texts(tree: Node, site: str) -> tuple[list[int], list[int], list[int]]:
+    """For the texts of a page: the hashes of their places, their keys in those places, and their lengths."""
+    page = _Part(("body",), _parts(tree, in_article=False))
+    texts = dict.fromkeys((place, block.text) for place, part in _places(page, _key(site)) for block in part.blocks)
+    keys = [_key(place, text) for place, text in texts]
+    return [place for place, _ in texts], keys, [len(text) for _, text in texts]
+
+
+def _places(part: _Part, place: int) -> Iterator[tuple[int, _Part]]:
+    """Each part with a hash of its path: the labels down to it, each numbered among its like siblings."""
+    yield place, part
+    earlier = Counter()
+    for child in part.children:
+        tag, *names = child.label
+        yield from _places(child, _key(place, tag, *map(sorted, names), earlier[child.label]))
+        earlier[child.label] += 1
+
+
+def _key(*values: object) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b("\n".join(map(str, values)).encode(), digest_size=8).digest(), signed=True)
+
+
 def _is_furniture(node: Node, in_article: bool) -> bool:
     """Whether the markup disowns a node. A form or a name does not, if the main content is inside."""
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_article):

@@ -42,6 +42,17 @@ def test_constant_nodes_are_template_in_every_cohort_of_a_large_host(spark):
     assert by_id(actual, "text") == ["\n\n".join(blocks) for blocks in articles]
 
 
+@pytest.mark.parametrize("others", [40, 3000])
+def test_a_rare_layout_loses_its_template_on_a_host_of_any_size(spark, others):
+    rng = random.Random(4)
+    articles = [article(rng) for _ in range(20)]
+    pages = [unmarked_page(rng, blocks) for blocks in articles]
+    articles += [articles[0]] * (others // 10) + [[f"Story {number}"] for number in range(others)]
+    pages += [pages[0]] * (others // 10) + [f"<article><p>Story {number}</article>" for number in range(others)]
+    rows = [(at, f"https://example.org/{at}", page) for at, page in enumerate(pages)]
+    assert by_id(extract_main_text(table(spark, rows, SCHEMA)), "text") == ["\n\n".join(blocks) for blocks in articles]
+
+
 def test_the_template_of_one_host_is_content_on_another(spark):
     rng = random.Random(2)
     quoting = [*article(rng), "Read our other stories too"]
