@@ -40,9 +40,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_machine(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rank: int) -> FactorizationMachine:
+def fit_machine(
+    features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rank: int, shared: int, paired: int
+) -> FactorizationMachine:
     """Fit to consecutive sets of feature numbers and their labels, with both labels weighing the same.
 
+    The first ``paired`` features get factors. All get a weight but the first ``shared``, which only
+    lend their factors to other features and must not take the blame from them.
+
     Rare features that tell on their own want a mild penalty on weights. But under a mild penalty
     the weights learn a small sample by heart before any pair is found. So both kinds of penalty
     are tried, and the one that favours pairs is taken if it does clearly better on every fourth row.
@@ -51,15 +56,23 @@ def fit_machine(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, ra
     tried_on = [np.delete(rows, slice(3, None, 4)) for rows in classes]
 
     def error(favour_pairs: bool) -> float:
-        machine = _descend(features, bounds, tried_on, rank, favour_pairs, _TRIAL_STEPS)
+        machine = _descend(features, bounds, tried_on, rank, shared, paired, favour_pairs, _TRIAL_STEPS)
         squared = np.square(sigmoid(machine.logits(features, bounds)) - labels)
         return sum(squared[rows[3::4]].sum() / max(len(rows) // 4, 1) for rows in classes)
 
-    return _descend(features, bounds, classes, rank, error(True) + _CLEARLY_BETTER < error(False), _STEPS)
+    favour_pairs = error(True) + _CLEARLY_BETTER < error(False)
+    return _descend(features, bounds, classes, rank, shared, paired, favour_pairs, _STEPS)
 
 
 def _descend(
-    features: np.ndarray, bounds: np.ndarray, classes: list[np.ndarray], rank: int, favour_pairs: bool, steps: int
+    features: np.ndarray,
+    bounds: np.ndarray,
+    classes: list[np.ndarray],
+    rank: int,
+    shared: int,
+    paired: int,
+    favour_pairs: bool,
+    steps: int,
 ) -> FactorizationMachine:
     """Minimize logistic loss on the rows of the two ``classes``, by Adam with a proximal step.
 
@@ -70,31 +83,41 @@ def _descend(
     random, sizes, width = np.random.default_rng(0), np.diff(bounds), features.max(initial=-1) + 1
     noise = min(map(len, classes)) ** -0.5
     weight_penalty, factor_penalty = (0.05 * noise, 0.1 * noise) if favour_pairs else (1e-4, 0.15 * noise)
-    # One row per feature and a last for the bias; one column for the weight and the others for the factors.
-    model, momentum, energy = np.zeros((3, width + 1, 1 + rank), np.float32)
-    model[:-1, 1:] = random.normal(0, 0.03, (width, rank))
-    units = np.ones_like(model)
+    # Each comes with its momentum and energy, and has one column per feature.
+    shapes = (1,), (1, width), (rank, min(paired, width))
+    bias, weights, factors = (np.zeros((3, *shape), np.float32) for shape in shapes)
+    factors[0] = random.normal(0, 0.03, factors[0].T.shape).T
     holders = [np.bincount(features[ranges(bounds[rows], sizes[rows])], minlength=width) for rows in classes]
-    units[:-1, 0] = _strengths(*holders, len(classes[1]) / sum(map(len, classes))).clip(min=1 if favour_pairs else 0)
+    units = np.float32(_strengths(*holders, len(classes[1]) / sum(map(len, classes))).clip(min=int(favour_pairs)))
+    units[:shared] = 0
 
     targets = np.repeat(np.float32([0, 1]), _BATCH_ROWS // 2)
     for step in range(1, steps + 1):
         rows = np.concatenate([random.choice(members, _BATCH_ROWS // 2) for members in classes])
-        batch = np.zeros((len(rows), width + 1), np.float32)
-        batch[np.repeat(np.arange(len(rows)), sizes[rows]), features[ranges(bounds[rows], sizes[rows])]] = 1
-        batch[:, -1] = 1
-
-        gradient = _gradient(model * units, batch, targets) * units
-        momentum += 0.1 * (gradient - momentum)
-        energy += max(0.001, 1 / step) * (np.square(gradient) - energy)
-        pace = _LEARNING_RATE * (1 - step / (steps + 1)) / (np.sqrt(energy) + 1e-4)
-        model -= pace * momentum
-        model[-1, 0], model[-1, 1:] = min(model[-1, 0], 0), 0
-        _shrink(model[:-1, :1], weight_penalty * pace[:-1, :1])
-        _shrink(model[:-1, 1:], factor_penalty * min(1, step / _GRACE_STEPS) * pace[:-1, 1:])
-
-    model = model.astype(float) * units
-    return FactorizationMachine(model[-1, 0], model[:-1, 0], model[:-1, 1:])
+        batch = features[ranges(bounds[rows], sizes[rows])].astype(np.intp)
+        slopes = _gradient(bias[0, 0], weights[0, 0] * units, factors[0], batch, sizes[rows], targets)
+        _step(*bias, slopes[0], step, steps)
+        bias[0, 0] = min(bias[0, 0], 0)
+        pace = _step(*weights, slopes[1] * units, step, steps)
+        _shrink(weights[0], weight_penalty * pace)
+        pace = _step(*factors, slopes[2], step, steps)
+        _shrink(factors[0], factor_penalty * min(1, step / _GRACE_STEPS) * pace)
+
+    all_factors = np.pad(factors[0].T.astype(float), [(0, max(width - paired, 0)), (0, 0)])
+    return FactorizationMachine(float(bias[0, 0]), weights[0, 0].astype(float) * units, all_factors)
+
+
+def _step(
+    model: np.ndarray, momentum: np.ndarray, energy: np.ndarray, gradient: np.ndarray, step: int, steps: int
+) -> np.ndarray:
+    """Take a step of Adam in place, and return the pace of each parameter."""
+    momentum += 0.1 * (gradient - momentum)
+    # Left to fade, it would reach the subnormal numbers, on which processors are very slow.
+    momentum *= np.abs(momentum) > 1e-15
+    energy += max(0.001, 1 / step) * (np.square(gradient) - energy)
+    pace = _LEARNING_RATE * (1 - step / (steps + 1)) / (np.sqrt(energy) + 1e-4)
+    model -= pace * momentum
+    return pace
 
 
 def _strengths(negatives: np.ndarray, positives: np.ndarray, positive_share: float) -> np.ndarray:
@@ -104,16 +127,20 @@ def _strengths(negatives: np.ndarray, positives: np.ndarray, positive_share: flo
     return 0.2 + 8 * np.maximum(purity, 0) ** 3
 
 
-def _gradient(model: np.ndarray, batch: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    factors, sums = model[:, 1:], batch @ model
-    logits = sums[:, 0] + (np.square(sums[:, 1:]).sum(axis=1) - batch @ np.square(factors).sum(axis=1)) / 2
-    errors = (sigmoid(logits) - targets) / len(targets)
-    sums[:, 0] = 1
-    gradient = batch.T @ (sums * errors[:, None])
-    gradient[:, 1:] -= factors * gradient[:, :1]
-    return gradient
+def _gradient(
+    bias: float, weights: np.ndarray, factors: np.ndarray, batch: np.ndarray, sizes: np.ndarray, targets: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The slopes of the loss on consecutive sets of features, for the bias, the weights and the factors."""
+    rows, paired = np.repeat(np.arange(len(sizes)), sizes), batch < factors.shape[1]
+    held = np.zeros((len(sizes), factors.shape[1]), np.float32)
+    held[rows[paired], batch[paired]] = 1
+    sums = held @ factors.T
+    pairs = (np.square(sums).sum(axis=1) - held @ np.square(factors).sum(axis=0)) / 2
+    errors = np.float32(sigmoid(bias + np.bincount(rows, weights[batch], len(sizes)) + pairs) - targets) / len(targets)
+    of_weights = np.float32(np.bincount(batch, errors[rows], len(weights)))
+    return errors.sum(), of_weights, (sums.T * errors) @ held - factors * (errors @ held)
 
 
-def _shrink(rows: np.ndarray, by: np.ndarray) -> None:
-    """Shorten each row as a vector, in place, but not past zero."""
-    rows *= np.maximum(1 - by / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-12), 0)
+def _shrink(columns: np.ndarray, by: np.ndarray) -> None:
+    """Shorten each column as a vector, in place, but not past zero."""
+    columns *= np.maximum(1 - by / (np.linalg.norm(columns, axis=0) + 1e-12), 0)

@@ -22,18 +22,25 @@ from tallyhouse.llm.text import Texts, between, distinct_within, hash_spans, lis
 from tallyhouse.session import materialize
 
 _STEM_BYTES = 5
+#: The machine's first features. Terms without factors of their own share those of one of these, by hash.
+_BUCKETS = 1024
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the known ``terms``, in the order of the machine's features."""
+    """The hashes of the known ``terms``, in the order of their features. The first ``paired`` need no bucket."""
 
     terms: np.ndarray
     machine: FactorizationMachine
+    paired: int = 0
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1 for a whole text, with toxic and clean taken as equally common. Null counts as empty."""
-        table, machine = _numbering(self.terms), self.machine
-        return text_function(lambda texts: pa.array(sigmoid(machine.logits(*_features(texts, table)))), "double")(text)
+        table, machine, paired = _numbering(self.terms), self.machine, self.paired
+
+        def of_run(texts: Texts) -> pa.Array:
+            return pa.array(sigmoid(machine.logits(*_features(texts, table, paired))))
+
+        return text_function(of_run, "double")(text)
 
 
 def train_toxicity(
@@ -41,8 +48,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic) of at most ``rows_per_label`` documents of each kind.
 
-    Half of the ``max_terms`` are those that lean most to toxic texts, and half those most frequent
-    in them, which may matter only in pairs. The fit sees only which of these each text has.
+    Every term that recurs among the toxic texts gets a weight of its own, however many there are.
+    Up to ``max_terms`` also get their own factors: half are those that lean most to toxic texts, and
+    half those most frequent in them. The others take part in pairs through shared buckets.
 
     Null labels and labels of absent documents are ignored. Unless both labels occur, all texts get
     one score: the smoothed share of toxic labels, a half if there are none.
@@ -53,14 +61,13 @@ def train_toxicity(
         constant = FactorizationMachine(math.log((toxic + 0.5) / (clean + 0.5)), np.empty(0), np.empty((0, rank)))
         return ToxicityModel(np.empty(0, np.uint64), constant)
 
-    terms = _choose_terms(sample.rows, toxic / (clean + toxic), max_terms)
+    terms, paired = _choose_terms(sample.rows, toxic / (clean + toxic), max_terms)
     table = _numbering(terms)
-    features = text_function(lambda texts: list_array(*_features(texts, table)), "array<int>")
+    features = text_function(lambda texts: list_array(*_features(texts, table, paired)), "array<int>")
     examples = sample.rows.select("draw", "label", features("text").alias("features")).toArrow().sort_by("draw")
-    sets = examples["features"].combine_chunks()
-    machine = fit_machine(sets.values.to_numpy(), sets.offsets.to_numpy(), examples["label"].to_numpy(), rank)
-    used = (machine.weights != 0) | machine.factors.any(axis=1)
-    return ToxicityModel(terms[used], FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used]))
+    sets, marks = examples["features"].combine_chunks(), examples["label"].to_numpy()
+    machine = fit_machine(sets.values.to_numpy(), sets.offsets.to_numpy(), marks, rank, _BUCKETS, _BUCKETS + paired)
+    return _without_idle_terms(terms, machine, paired)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -73,6 +80,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.score("text") < threshold)
 
 
+def _without_idle_terms(terms: np.ndarray, machine: FactorizationMachine, paired: int) -> ToxicityModel:
+    """A model of only the terms that can change a score, by themselves or by their bucket."""
+    used = (machine.weights != 0) | machine.factors.any(axis=1)
+    kept = used[_BUCKETS:] | (used[terms % _BUCKETS] & (np.arange(len(terms)) >= paired))
+    idle = _BUCKETS + np.flatnonzero(~kept)
+    weights, factors = (np.delete(values, idle, axis=0) for values in (machine.weights, machine.factors))
+    return ToxicityModel(terms[kept], FactorizationMachine(machine.bias, weights, factors), int(kept[:paired].sum()))
+
+
 def _numbering(terms: np.ndarray) -> HashTable:
     return HashTable.of(terms, np.arange(len(terms)))
 
@@ -87,11 +103,13 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes, 2 * bounds
 
 
-def _features(texts: Texts, numbering: HashTable) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: Texts, numbering: HashTable, paired: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, bounds = _terms(texts)
     numbers = numbering.get(hashes)
     known = np.flatnonzero(numbers != MISSING)
-    return distinct_within(numbers[known], np.searchsorted(known, bounds))
+    own = numbers[known] + _BUCKETS
+    shared = np.where(numbers[known] < paired, own, (hashes[known] % _BUCKETS).astype(own.dtype))
+    return distinct_within(np.column_stack([own, shared]).ravel(), 2 * np.searchsorted(known, bounds))
 
 
 def _term_sets(texts: Texts) -> pa.Array:
@@ -99,10 +117,15 @@ def _term_sets(texts: Texts) -> pa.Array:
     return list_array(hashes.view(np.int64), bounds)
 
 
-def _choose_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
+def _choose_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> tuple[np.ndarray, int]:
+    """All terms of two or more toxic texts, first those that get their own factors, and how many those are."""
     occurrences = sample.select("label", F.explode(text_function(_term_sets, "array<long>")("text")).alias("term"))
     counts = occurrences.groupBy("term").agg(F.expr("sum(label) AS toxic"), F.expr("count(*) AS texts"))
     counts = materialize(counts.where("toxic > 1"))
     excess = (F.col("toxic") - F.col("texts") * toxic_share) / F.sqrt(F.col("texts") + 1)
     leaning, frequent = (counts.orderBy(F.desc(merit), "term").limit(max_terms // 2) for merit in (excess, "toxic"))
-    return np.unique(leaning.union(frequent).toArrow()["term"].to_numpy().view(np.uint64))
+    paired, every = (
+        np.unique(rows.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+        for rows in (leaning.union(frequent), counts)
+    )
+    return np.concatenate([paired, np.setdiff1d(every, paired)]), len(paired)

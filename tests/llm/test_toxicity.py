@@ -43,6 +43,20 @@ def test_it_learns_pairs_that_no_sum_of_weights_can_tell(spark):
     assert np.mean((np.array(scores) >= 0.7)[2000:] == labels[2000:]) > 0.97
 
 
+def test_every_one_of_thousands_of_insults_counts(spark):
+    # Made-up words that stand for insults in many languages. Each is in four toxic texts.
+    rng, insults = random.Random(4), [f"z{number:04}" for number in range(6000)]
+    said = [insult for _ in range(4) for insult in rng.sample(insults, len(insults))]
+    toxic = [f"{prose(rng, 5)} {' '.join(said[at : at + 4])}" for at in range(0, len(said), 4)]
+    clean = [prose(rng, 5) for _ in toxic]
+    model = train_toxicity(documents(spark, toxic + clean), labels_of(spark, [1] * len(toxic) + [0] * len(clean)))
+    unseen = [" ".join(insults[at : at + 4]) for at in range(0, len(insults), 4)]
+    harmless, *scores = by_id(score_toxicity(documents(spark, ["", *insults, *unseen]), model), "score")
+    assert harmless < 0.3
+    assert sum(score > harmless for score in scores[: len(insults)]) == len(insults)
+    assert np.mean(np.array(scores[len(insults) :]) >= 0.7) > 0.97
+
+
 def test_odd_texts_are_clean_and_an_insult_at_the_end_of_a_long_text_is_found(spark, insult_model):
     long = prose(random.Random(3), 100_000)
     scores = by_id(score_toxicity(documents(spark, [f"{long} ZORK!", long, *ODD_TEXTS]), insult_model), "score")
