@@ -52,7 +52,7 @@ def merge_into(
 
     1. the source is computed once, and the ranges of its first key are pushed into a scan of the
        stored keys, which finds the affected rows and their files and skips all other row groups;
-    2. only the affected rows are shuffled and combined with the source;
+    2. the affected rows are fetched once, and only they are shuffled and combined with the source;
     3. the other rows of their files are copied, and all other files stay as they are.
 
     ``cluster_by`` gathers rows that tend to change together in the same files, which keeps those few.
@@ -114,14 +114,13 @@ def _find(change: Change, table: str, wanted: DataFrame, keys: Sequence[str], ma
 
     files = sorted(path_of(file.uri) for file in per_file)
     digests = Lookup(hits.select("_sought").distinct(), "_sought", sum(file["count"] for file in per_file))
-
-    def marked(rows: DataFrame) -> DataFrame:
-        return look_up(rows.withColumn("_digest", F.when(in_range, digest)), "_digest", digests, similar_rows)
-
-    touched = change.read(table, files)
+    marked = look_up(change.read(table, files).withColumn("_digest", digest), "_digest", digests)
+    # As a filter, the ranges would be tested on every row here, and on every table that is joined to these rows.
+    alike = materialize(marked.where("_sought IS NOT NULL").withColumn("_in_range", in_range))
+    others = marked.where("_sought IS NULL").select(stored.columns)
     return _Found(
         files,
-        marked(touched.where(in_range)).where("_sought IS NOT NULL").select(stored.columns),
-        marked(touched).where("_sought IS NULL").select(stored.columns),
+        alike.where("_in_range").select(stored.columns),
+        others.union(alike.where("_in_range IS NOT TRUE").select(stored.columns)),
         others_are_shuffled=not fits_broadcast(digests.rows, digests.at_most),
     )

@@ -2,11 +2,46 @@
 
 import random
 import re
+from functools import partial
 
+import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse import Warehouse
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators.partitions import ROWS_PER_TASK, spread
+from tallyhouse.operators.upsert import upsert
+from tallyhouse.sources.merge import Rewrite, merge_into
+from tests.support import bag
+
+
+class RecordingWarehouse(Warehouse):
+    """A warehouse in which every table counts as large, and which keeps the plans of what it writes."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root, small_table_bytes=0, named=False)
+        self.plans = {}
+
+    def write_part(self, table, rows):
+        self.plans[table] = plan_of(rows)
+        return super().write_part(table, rows)
+
+
+@pytest.fixture
+def large(spark, tmp_path) -> RecordingWarehouse:
+    return RecordingWarehouse(spark, str(tmp_path / "warehouse"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def correct_two_items(warehouse: Warehouse) -> Rewrite:
+    items = warehouse.spark.range(100).selectExpr("'item ' || id AS name", "0 AS value")
+    corrections = warehouse.spark.createDataFrame([("item 7", 1), ("item 70", 1)], "name string, value int")
+    with warehouse.change() as change:
+        change.append("live.items", items)
+        return merge_into(change, "live.items", corrections, ["name"], partial(upsert, keys=["name"]))
 
 
 def shuffled_rows(rows: DataFrame) -> list[float]:
@@ -25,3 +60,10 @@ def test_recommendations_shuffle_few_reasons_per_purchase(spark):
 
 def test_more_rows_are_spread_over_more_partitions(spark):
     assert spread(spark.range(10), ["id"], 30 * ROWS_PER_TASK).rdd.getNumPartitions() == 30
+
+
+def test_the_key_ranges_of_a_merge_are_not_tested_on_copied_or_joined_rows(large):
+    removed = correct_two_items(large).removed
+    assert bag(removed) == bag([("item 7", 0), ("item 70", 0)])
+    assert "item 70" not in large.plans["live.items"]
+    assert "item 70" not in plan_of(removed.join(large.read("live.items"), "name"))
