@@ -53,7 +53,7 @@ def merge_into(
     1. the source is computed once, and the ranges of its first key are pushed into a scan of the
        stored keys, which finds the affected rows and their files and skips all other row groups;
     2. the affected rows are fetched once, and only they are shuffled and combined with the source;
-    3. the other rows of their files are copied, and all other files stay as they are.
+    3. the other rows of their files are copied in their stored order, and all other files stay as they are.
 
     ``cluster_by`` gathers rows that tend to change together in the same files, which keeps those few.
     Files are sorted by key, which keeps the row groups few.
@@ -73,7 +73,8 @@ def merge_into(
     change.retain(table, paths_without(change, table, found.files))
     added = change.append(table, clustered(combine(found.rows, source), cluster_by, order))
     if found.files:
-        change.append(table, clustered(found.other_rows, cluster_by if found.others_are_shuffled else None, order))
+        others = found.other_rows
+        change.append(table, clustered(others, cluster_by, order) if found.others_are_shuffled else others)
     return Rewrite(found.rows, added)
 
 

@@ -67,3 +67,9 @@ def test_the_key_ranges_of_a_merge_are_not_tested_on_copied_or_joined_rows(large
     assert bag(removed) == bag([("item 7", 0), ("item 70", 0)])
     assert "item 70" not in large.plans["live.items"]
     assert "item 70" not in plan_of(removed.join(large.read("live.items"), "name"))
+
+
+def test_a_merge_copies_unchanged_rows_without_sorting_them(large):
+    correct_two_items(large)
+    assert bag(large.read("live.items")) == bag((f"item {number}", int(number in (7, 70))) for number in range(100))
+    assert "Sort" not in large.plans["live.items"]
