@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import sql_text
 
-#: At most this many ranges are collected, however many keys there are.
-MAX_RANGES = 64
+#: At most this many ranges are collected, however many keys there are. This affects only speed: every row that is
+#: read is tested against each range, and the JVM does not compile the code for a much longer condition.
+MAX_RANGES = 16
 
 
 def covering_ranges(keys: DataFrame, column: str) -> Column:

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import Warehouse
 from tallyhouse.learning.recommendations import recommend
+from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.partitions import ROWS_PER_TASK, spread
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.sources.merge import Rewrite, merge_into
 from tests.support import bag
 
+#: The JVM only interprets a method of more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
+
 
 class RecordingWarehouse(Warehouse):
     """A warehouse in which every table counts as large, and which keeps the plans of what it writes."""
@@ -73,3 +77,12 @@ def test_a_merge_copies_unchanged_rows_without_sorting_them(large):
     correct_two_items(large)
     assert bag(large.read("live.items")) == bag((f"item {number}", int(number in (7, 70))) for number in range(100))
     assert "Sort" not in large.plans["live.items"]
+
+
+def test_key_ranges_cover_all_keys_with_code_that_the_jvm_compiles(spark, tmp_path, capsys):
+    spark.range(5000).selectExpr("'order ' || id AS name").write.parquet(folder := str(tmp_path / "orders"))
+    orders = spark.read.parquet(folder)
+    covered = orders.where(covering_ranges(orders, "name"))
+    covered.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
+    assert covered.count() == 5000
