@@ -7,13 +7,15 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyhouse import Warehouse
+from tallyhouse import Warehouse, load_gold, load_silver
+from tallyhouse.feeds import PRODUCTS, SALES
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.partitions import ROWS_PER_TASK, spread
 from tallyhouse.operators.upsert import upsert
+from tallyhouse.schemas import FACT_SALES
 from tallyhouse.sources.merge import Rewrite, merge_into
-from tests.support import bag
+from tests.support import DAY_1, add_bronze, bag
 
 #: The JVM only interprets a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -48,6 +50,14 @@ def correct_two_items(warehouse: Warehouse) -> Rewrite:
         return merge_into(change, "live.items", corrections, ["name"], partial(upsert, keys=["name"]))
 
 
+def load_lines_of_a_doubled_and_a_single_product(warehouse: Warehouse) -> None:
+    keys = ["AA-AA-P1", "BB-BB-P1", "AA-AA-P2"]
+    add_bronze(warehouse, PRODUCTS, DAY_1, *[(at, key, "Tent", 1, "R", DAY_1, None) for at, key in enumerate(keys)])
+    lines = [("O1", "P1"), ("O2", "P2"), (None, "P1")]
+    add_bronze(warehouse, SALES, DAY_1, *[(*line, 5, 20240101, 20240102, 20240103, 2, 1, 2) for line in lines])
+    load_silver(warehouse, DAY_1, [PRODUCTS, SALES])
+
+
 def shuffled_rows(rows: DataFrame) -> list[float]:
     """Compute the rows, and return how many went through each shuffle since the last checkpoint."""
     rows.collect()
@@ -86,3 +96,10 @@ def test_key_ranges_cover_all_keys_with_code_that_the_jvm_compiles(spark, tmp_pa
     covered.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
     assert covered.count() == 5000
+
+
+def test_a_large_fact_is_sorted_without_a_shuffle_of_its_own(large):
+    load_lines_of_a_doubled_and_a_single_product(large)
+    load_gold(large)
+    assert "Sort [order_date" in large.plans[FACT_SALES]
+    assert "RebalancePartitions" not in large.plans[FACT_SALES]
