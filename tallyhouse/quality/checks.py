@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import SALES
 from tallyhouse.functions.cleaning import CRM_GENDERS, MARITAL_STATUSES, PRODUCT_LINES, UNKNOWN
 from tallyhouse.functions.common import all_present, is_among, is_blank, total
 from tallyhouse.layers import open_layers
+from tallyhouse.operators.partitions import spread
 from tallyhouse.operators.tallies import scorecard, union_all
 from tallyhouse.plans.quarantine import MEASURE_FAULTS
 
@@ -106,26 +107,24 @@ def quality_fact_grain(spark: SparkSession, location: str) -> DataFrame:
     is current twice.
     """
     layers = open_layers(spark, location)
-    # A product key belongs to one product number, so a single shuffle serves both groupings.
-    by_number = (
-        layers.star.product_sales("order_number", "product_number", "product_key")
-        .where(all_present(["order_number"]))
-        .repartition("order_number", "product_number")
-        .groupBy("order_number", "product_number", "product_key")
-        .agg(F.expr("count(*) AS rows"))
-        .groupBy("order_number", "product_number")
-        .agg(F.sum("rows").alias("rows"), F.expr("count(*) AS keys"), F.expr("count_if(rows > 1) AS repeated_keys"))
+    line = ["order_number", "product_number"]
+    sales = layers.star.product_sales(*line, "product_key").where(all_present(["order_number"]))
+    # A product key belongs to one product number, so a single sort numbers the rows of both groupings.
+    by_key = Window.partitionBy(line).orderBy("product_key")
+    numbered = spread(sales, line, layers.underlying(SALES).count()).select(
+        F.row_number().over(by_key).alias("nth"), F.rank().over(by_key).alias("first_of_key")
     )
     line_of_load = ["sls_ord_num", "sls_prd_key", "ingestion_timestamp"]
     sent = layers.bronze(SALES).where(all_present(line_of_load))
     by_load = sent.groupBy(line_of_load).agg(F.expr("count(*) AS rows"))
 
-    def repeats(violations: str = "int(rows > 1)", groups: str = "1") -> dict[str, Column]:
-        sums = {"checked_rows": "rows", "violations": violations, "surplus_rows": f"rows - {groups}"}
-        return {name: total(F.expr(summand)) for name, summand in sums.items()}
+    def repeats(earlier: str) -> dict[str, Column]:
+        return {"violations": F.expr(f"count_if({earlier} = 1)"), "surplus_rows": F.expr(f"count_if({earlier} > 0)")}
 
-    of_fact = {"fact_product_key": repeats("repeated_keys", "keys"), "fact_product_number": repeats()}
-    return scorecard(by_number, of_fact).unionByName(scorecard(by_load, {"feed_load": repeats()}))
+    of_fact = {"fact_product_key": repeats("nth - first_of_key"), "fact_product_number": repeats("nth - 1")}
+    sums = {"checked_rows": "rows", "violations": "int(rows > 1)", "surplus_rows": "rows - 1"}
+    of_feed = {"feed_load": {name: total(F.expr(summand)) for name, summand in sums.items()}}
+    return scorecard(numbered, of_fact).unionByName(scorecard(by_load, of_feed))
 
 
 def _violations(rows: DataFrame, faults: Mapping[str, str]) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.partitions import ROWS_PER_TASK, spread
 from tallyhouse.operators.upsert import upsert
+from tallyhouse.quality.checks import quality_fact_grain
 from tallyhouse.schemas import FACT_SALES
 from tallyhouse.sources.merge import Rewrite, merge_into
 from tests.support import DAY_1, add_bronze, bag
@@ -103,3 +104,7 @@ def test_a_large_fact_is_sorted_without_a_shuffle_of_its_own(large):
     load_gold(large)
     assert "Sort [order_date" in large.plans[FACT_SALES]
     assert "RebalancePartitions" not in large.plans[FACT_SALES]
+
+
+def test_the_grain_check_holds_no_hash_table_of_fact_rows(spark, hostile_export):
+    assert "Aggregate [order_number" not in plan_of(quality_fact_grain(spark, hostile_export))
