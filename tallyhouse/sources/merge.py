@@ -43,6 +43,7 @@ def merge_into(
     combine: Combine,
     cluster_by: Column | None = None,
     related_by: Sequence[str] = (),
+    reread_source: bool = False,
 ) -> Rewrite:
     """Replace the table's rows by ``combine(stored rows, source)``.
 
@@ -56,7 +57,8 @@ def merge_into(
     3. the other rows of their files are copied in their stored order, and all other files stay as they are.
 
     ``cluster_by`` gathers rows that tend to change together in the same files, which keeps those few.
-    Files are sorted by key, which keeps the row groups few.
+    Files are sorted by key, which keeps the row groups few. With ``reread_source`` the source is
+    not stored first, which suits a plain scan that gives the same rows each time.
     """
     change.ensure(table, source.schema)
     stored, order = change.read(table), (related_by or keys)[:1]
@@ -65,7 +67,8 @@ def merge_into(
         is_small = change.warehouse.is_small(source)
         return Rewrite(stored, change.overwrite(table, rows if is_small else clustered(rows, cluster_by, order)))
 
-    source = materialize(source)
+    if not reread_source:
+        source = materialize(source)
     found = _find(change, table, source.where(all_present(keys)), keys, may_be_hot=False)
     if related_by:
         changing = found.rows.select(*related_by).union(source.select(*related_by))

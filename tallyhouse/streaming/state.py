@@ -34,7 +34,9 @@ def absorb(change: Change, table: str, model: SilverModel, bronze: DataFrame) ->
     if table not in change.tables:
         change.create(table, state_schema(model, bronze))
     source, combine = _candidates(model, bronze), partial(_combine, model)
-    return merge_into(change, table, source, model.keys, combine, model.cluster_by(), model.related_by)
+    return merge_into(
+        change, table, source, model.keys, combine, model.cluster_by(), model.related_by, reread_source=True
+    )
 
 
 def _candidates(model: SilverModel, bronze: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.partitions import ROWS_PER_TASK, spread
 from tallyhouse.operators.upsert import upsert
+from tallyhouse.plans.silver import Sales
 from tallyhouse.quality.checks import quality_fact_grain
 from tallyhouse.schemas import FACT_SALES
+from tallyhouse.session import materialize
 from tallyhouse.sources.merge import Rewrite, merge_into
-from tests.support import DAY_1, add_bronze, bag
+from tallyhouse.streaming.state import absorb
+from tests.support import DAY_1, DAY_2, add_bronze, bag
 
 #: The JVM only interprets a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -108,3 +111,15 @@ def test_a_large_fact_is_sorted_without_a_shuffle_of_its_own(large):
 
 def test_the_grain_check_holds_no_hash_table_of_fact_rows(spark, hostile_export):
     assert "Aggregate [order_number" not in plan_of(quality_fact_grain(spark, hostile_export))
+
+
+def test_a_stream_batch_is_merged_without_storing_a_copy_of_it(large, monkeypatch):
+    stored = []
+    monkeypatch.setattr("tallyhouse.sources.merge.materialize", lambda rows: stored.append(rows) or materialize(rows))
+    for day, orders in ((DAY_1, range(1)), (DAY_2, range(50))):
+        before = large.snapshot()
+        add_bronze(large, SALES, day, *[(f"O{order}", "P1", 5, 20240101, 0, 0, 0, day.day, 1) for order in orders])
+        with large.change() as change:
+            absorb(change, "live.lines", Sales(), change.appended_since(before, SALES.bronze_table))
+    assert bag(large.read("live.lines").select("sls_quantity")) == bag([(2,)] * 50)
+    assert sum(rows.count() for rows in stored if "dwh_last" in rows.columns) == 1
