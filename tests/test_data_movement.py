@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import Warehouse, load_gold, load_silver
 from tallyhouse.feeds import PRODUCTS, SALES
+from tallyhouse.layers import WarehouseLayers
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.partitions import ROWS_PER_TASK, spread
 from tallyhouse.operators.upsert import upsert
+from tallyhouse.plans.quarantine import flag_sales
 from tallyhouse.plans.silver import Sales
 from tallyhouse.quality.checks import quality_fact_grain
 from tallyhouse.schemas import FACT_SALES
@@ -123,3 +125,11 @@ def test_a_stream_batch_is_merged_without_storing_a_copy_of_it(large, monkeypatc
             absorb(change, "live.lines", Sales(), change.appended_since(before, SALES.bronze_table))
     assert bag(large.read("live.lines").select("sls_quantity")) == bag([(2,)] * 50)
     assert sum(rows.count() for rows in stored if "dwh_last" in rows.columns) == 1
+
+
+def test_a_quarantine_shuffles_only_the_rows_of_doubled_products(large):
+    load_lines_of_a_doubled_and_a_single_product(large)
+    load_gold(large)
+    flagged = flag_sales(WarehouseLayers(large).star).select("order_number", "doubled")
+    assert shuffled_rows(flagged) == [2]
+    assert bag(flagged) == bag([("O1", True), ("O1", True), ("O2", False), (None, False), (None, False)])
