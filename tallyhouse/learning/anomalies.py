@@ -9,7 +9,9 @@ from tallyhouse.layers import open_layers
 from tallyhouse.operators.joins import Lookup, broadcast_if_small, look_up, splittable
 from tallyhouse.operators.medians import mark_middle
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.session import materialize
+from tallyhouse.operators.partitions import spread
+from tallyhouse.operators.tallies import union_all
+from tallyhouse.session import materialize, side_by_side
 
 #: A customer's habits start as this many lines of the season's, so that a newcomer is judged by the season.
 _PRIOR_LINES = 10
@@ -21,9 +23,13 @@ _MIN_QUANTITY_SPREAD = 0.25
 _PRIOR_PRICES = 3
 #: The season of an order without a date, which is judged by the habits of the whole year.
 _ALL_YEAR = 0
+#: The lines of a buyer with up to this many meet in one task. This affects only speed.
+_FEW_LINES = 500
 
 _ASPECTS = ("product", "quantity", "price")
 _ORDER = ("order_number", "customer_id")
+#: An order without a customer is a buyer of its own, with no other orders to be compared with.
+_BUYER = ("customer_id", "lone_order")
 #: What habits are made of: lines, lines with a quantity, the sum and sum of squares of its logarithm, and markups.
 _HABITS = ("lines", "sized", "sizes", "squares", "markups")
 
@@ -51,7 +57,7 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
     score = " + ".join(f"{aspect}_score" for aspect in _ASPECTS)
     reasons = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS reason)" for aspect in _ASPECTS)
     orders = (
-        _judged_by_habits(_order_parts(lines))
+        _judged_by_habits(_parts_with_habits(lines))
         .groupBy(*_ORDER)
         .agg(
             F.expr("min(order_date) AS order_date"),
@@ -65,8 +71,12 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
     return number_rows(orders, [F.desc("anomaly_score"), *_ORDER], "position")
 
 
-def _order_parts(lines: DataFrame) -> DataFrame:
-    """One row per order and category, with its share of the habits and how far its prices stray."""
+def _parts_with_habits(lines: DataFrame) -> DataFrame:
+    """The :func:`_order_parts`, each with the habits that the buyer's other orders show.
+
+    One shuffle of the lines gives all of that for an ordinary buyer. Only the large accounts, which
+    are too much for one task, are summed up and joined to their parts.
+    """
     lines = materialize(
         lines.select(
             *_ORDER,
@@ -74,53 +84,84 @@ def _order_parts(lines: DataFrame) -> DataFrame:
             "product_number",
             "sales_amount",
             "price",
+            F.expr("if(customer_id IS NULL, order_number, NULL) AS lone_order"),
             F.expr("coalesce(category_id, '') AS category_id"),
             _signed_log("quantity").alias("size"),
             F.expr("struct(product_number, trunc(order_date, 'quarter') AS quarter) AS offer"),
         )
     )
+    digested = lines.withColumn("digest", F.xxhash64(*_BUYER))
+    large, prices, count = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(digested.groupBy("digest").count().where(f"count > {_FEW_LINES}")),
+        lambda: _usual_prices(lines),
+        lines.count,
+    )
+    accounts = Lookup(large, "digest", large.count())
+    counted = look_up(digested, "digest", accounts)
+
+    def priced(condition: str) -> DataFrame:
+        found = look_up(counted.where(condition).select(lines.columns), "offer", prices)
+        return found.withColumn("markup", _signed_log("price") - F.col("usual_price"))
+
+    parts = [_with_gathered_habits(_order_parts(spread(priced("count IS NULL"), _BUYER, count)))]
+    if accounts.at_most:
+        parts.append(_with_joined_habits(materialize(_order_parts(priced("count IS NOT NULL")))))
+    return materialize(union_all(map(_without_own_order, parts)))
+
+
+def _order_parts(lines: DataFrame) -> DataFrame:
+    """One row per order and category, with its share of the habits and how far its prices stray."""
     # Only an ordinary discount becomes a habit; a slip does not.
     habitual = f"least(greatest(nvl(markup, 0), -{_PRICE_SPREAD}D), {_PRICE_SPREAD}D)"
-    return materialize(
-        look_up(lines, "offer", _usual_prices(lines))
-        .withColumn("markup", _signed_log("price") - F.col("usual_price"))
-        .groupBy(*_ORDER, "category_id")
-        .agg(
-            F.expr("min(order_date) AS order_date"),
-            F.expr(f"nvl(month(min(order_date)), {_ALL_YEAR}) AS season"),
-            F.expr("sum(sales_amount) AS sales_amount"),
-            F.expr("count(*) AS lines"),
-            F.expr("count(size) AS sized"),
-            F.expr("coalesce(sum(size), 0) AS sizes"),
-            F.expr("sum(size * size) AS squares"),
-            F.expr("min(size) AS least_size"),
-            F.expr("max(size) AS greatest_size"),
-            F.expr(f"sum({habitual}) AS markups"),
-            F.expr("min(markup) AS least_markup"),
-            F.expr("max(markup) AS greatest_markup"),
-            F.expr("max(struct(abs(markup), size, product_number)).product_number AS product_number"),
-        )
+    return lines.groupBy(*_BUYER, "category_id", "order_number").agg(
+        F.expr("min(order_date) AS order_date"),
+        F.expr(f"nvl(month(min(order_date)), {_ALL_YEAR}) AS season"),
+        F.expr("sum(sales_amount) AS sales_amount"),
+        F.expr("count(*) AS lines"),
+        F.expr("count(size) AS sized"),
+        F.expr("coalesce(sum(size), 0) AS sizes"),
+        F.expr("sum(size * size) AS squares"),
+        F.expr("min(size) AS least_size"),
+        F.expr("max(size) AS greatest_size"),
+        F.expr(f"sum({habitual}) AS markups"),
+        F.expr("min(markup) AS least_markup"),
+        F.expr("max(markup) AS greatest_markup"),
+        F.expr("max(struct(abs(markup), size, product_number)).product_number AS product_number"),
     )
 
 
+def _with_gathered_habits(parts: DataFrame) -> DataFrame:
+    """Add the buyer's own habits to parts that are already partitioned by buyer."""
+    own = {f"own_{name}": F.sum(name).over(Window.partitionBy(*_BUYER)) for name in _HABITS}
+    in_category = F.sum("lines").over(Window.partitionBy(*_BUYER, "category_id"))
+    return parts.withColumns({"own_in_category": in_category, **own})
+
+
+def _with_joined_habits(parts: DataFrame) -> DataFrame:
+    """Add the buyer's own habits without gathering the parts of any buyer."""
+    parts = parts.withColumn("buyer", F.struct(*_BUYER))
+    return parts.join(splittable(_habits(parts, "buyer", "own")), ["buyer", "category_id"]).drop("buyer")
+
+
+def _without_own_order(parts: DataFrame) -> DataFrame:
+    """Take each order out of the own habits on its parts."""
+    order = Window.partitionBy(*_BUYER, "order_number")
+    others = {f"own_{name}": F.col(f"own_{name}") - F.sum(name).over(order) for name in _HABITS}
+    return parts.withColumns({"own_in_category": F.expr("own_in_category - lines"), **others}).drop("own_squares")
+
+
 def _judged_by_habits(parts: DataFrame) -> DataFrame:
     """Add the surprise at each part's category, at its quantities and at its prices."""
     in_seasons = parts.withColumn("season", F.expr(f"explode(array_distinct(array(season, {_ALL_YEAR})))"))
     seasons = materialize(_habits(in_seasons, "season", "all"))
-    # An order without a customer is a buyer of its own, with no other orders to be compared with.
-    buyer = F.expr("struct(customer_id, if(customer_id IS NULL, order_number, NULL) AS alone)")
-    parts = parts.withColumn("buyer", buyer)
-    judged = (
-        parts.join(splittable(_habits(parts, "buyer", "own")), ["buyer", "category_id"])
-        .withColumns({f"order_{name}": F.sum(name).over(Window.partitionBy(*_ORDER)) for name in _HABITS})
-        .join(broadcast_if_small(seasons, seasons.count()), ["season", "category_id"])
-    )
+    judged = parts.join(broadcast_if_small(seasons, seasons.count()), ["season", "category_id"])
     seasonal_size = F.try_divide("all_sizes", "all_sized")
     variance = F.greatest(F.try_divide("all_squares", "all_sized") - seasonal_size**2, F.lit(_MIN_QUANTITY_SPREAD**2))
-    usual_size = _blend("own_sizes - order_sizes", "own_sized - order_sized", seasonal_size)
+    usual_size = _blend("own_sizes", "own_sized", seasonal_size)
     deviation = F.greatest(F.col("greatest_size") - usual_size, usual_size - F.col("least_size"))
-    share = _blend("own_in_category - lines", "own_lines - order_lines", F.expr("all_in_category / all_lines"))
-    usual_markup = _blend("own_markups - order_markups", "own_lines - order_lines", F.lit(0))
+    share = _blend("own_in_category", "own_lines", F.expr("all_in_category / all_lines"))
+    usual_markup = _blend("own_markups", "own_lines", F.lit(0))
     stray = F.greatest(F.col("greatest_markup") - usual_markup, usual_markup - F.col("least_markup"))
     return judged.withColumns(
         {

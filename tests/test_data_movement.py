@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse import Warehouse, load_gold, load_silver
 from tallyhouse.feeds import PRODUCTS, SALES
 from tallyhouse.layers import WarehouseLayers
+from tallyhouse.learning import anomalies
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.partitions import ROWS_PER_TASK, spread
@@ -133,3 +134,23 @@ def test_a_quarantine_shuffles_only_the_rows_of_doubled_products(large):
     flagged = flag_sales(WarehouseLayers(large).star).select("order_number", "doubled")
     assert shuffled_rows(flagged) == [2]
     assert bag(flagged) == bag([("O1", True), ("O1", True), ("O2", False), (None, False), (None, False)])
+
+
+def test_ordinary_buyers_get_the_scores_of_large_accounts_without_their_join(spark, monkeypatch):
+    lines = spark.range(300).selectExpr(
+        "'O' || id div 3 AS order_number",
+        "nullif(id div 3 % 7, 0) AS customer_id",
+        "DATE '2024-01-01' + int(id div 3) AS order_date",
+        "'P' || id % 11 AS product_number",
+        "'C' || id % 11 % 4 AS category_id",
+        "1 + id % 5 AS quantity",
+        "10 + id % 13 AS price",
+        "20L AS sales_amount",
+    )
+    plans = []
+    monkeypatch.setattr(anomalies, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    gathered = bag(anomalies.rank_unusual_orders(lines))
+    assert not re.search(r"Join Inner.*buyer", "".join(plans))
+    monkeypatch.setattr(anomalies, "_FEW_LINES", 0)
+    assert bag(anomalies.rank_unusual_orders(lines)) == gathered
+    assert re.search(r"Join Inner.*buyer", "".join(plans))
