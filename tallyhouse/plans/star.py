@@ -234,6 +234,10 @@ class LiveStar(Star):
     def _lookup(self, key: str, columns: Sequence[str]) -> Lookup:
         dimension, feed = (self.products, PRODUCTS) if key == self.product else (self.customers, CUSTOMERS)
         wanted = _among([key, *columns], self._COLUMNS[key])
+        if _among(wanted, ("customer_key", "product_key")):
+            # A numbered dimension is stored, so its exact size is cheap to know.
+            rows = dimension(*wanted)
+            return Lookup(rows, key, rows.count())
         rows, at_most = side_by_side(self.spark, partial(dimension, *wanted), partial(self._max_rows, feed))
         return Lookup(rows, key, at_most)
 

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyhouse import Warehouse, load_gold, load_silver
+from tallyhouse import Warehouse, load_gold, load_silver, open_layers
 from tallyhouse.feeds import PRODUCTS, SALES
 from tallyhouse.layers import WarehouseLayers
 from tallyhouse.learning import anomalies
@@ -19,10 +19,10 @@ from tallyhouse.plans.quarantine import flag_sales
 from tallyhouse.plans.silver import Sales
 from tallyhouse.quality.checks import quality_fact_grain
 from tallyhouse.schemas import FACT_SALES
-from tallyhouse.session import materialize
+from tallyhouse.session import MAX_BROADCAST_BYTES, materialize
 from tallyhouse.sources.merge import Rewrite, merge_into
 from tallyhouse.streaming.state import absorb
-from tests.support import DAY_1, DAY_2, add_bronze, bag
+from tests.support import DAY_1, DAY_2, add_bronze, bag, settings, write_export
 
 #: The JVM only interprets a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -154,3 +154,13 @@ def test_ordinary_buyers_get_the_scores_of_large_accounts_without_their_join(spa
     monkeypatch.setattr(anomalies, "_FEW_LINES", 0)
     assert bag(anomalies.rank_unusual_orders(lines)) == gathered
     assert re.search(r"Join Inner.*buyer", "".join(plans))
+
+
+def test_a_small_dimension_is_broadcast_however_often_its_rows_were_sent(spark, tmp_path):
+    product = (1, "AA-AA-P1", "Tent", 1, "R", DAY_1, None, DAY_1, "drop.csv")
+    line = ("O1", "P1", 5, 20240101, 0, 0, 2, 1, 2, DAY_1, "drop.csv")
+    export = write_export(tmp_path, {PRODUCTS.name: [product] * 100, SALES.name: [line]})
+    with settings(spark, {MAX_BROADCAST_BYTES: 1000}):
+        sales = open_layers(spark, export).star.sales("order_number", "product_key")
+    assert "_salt" not in plan_of(sales)
+    assert bag(sales) == bag([("O1", 1)])
