@@ -19,7 +19,7 @@ from tallyhouse.loads.silver import load_silver
 from tallyhouse.operators.tallies import count_rows, union_all
 from tallyhouse.rehearsals.stage import EARLIER_RUN, Stage
 from tallyhouse.schemas import FILE_LOG, WATERMARKS
-from tallyhouse.session import materialize
+from tallyhouse.session import hash_joins, materialize
 from tallyhouse.sources.catalog import NAMES_LOCK
 from tallyhouse.sources.landing import LOADED
 from tallyhouse.sources.warehouse import Warehouse
@@ -52,13 +52,18 @@ def _between_loads(
     """What ``read`` gives in the phases ``start``, ``first`` and ``second``."""
     stage = Stage(spark, export_dir, silver=FEEDS)
     warehouse = Warehouse(spark, stage.warehouse.root)
+
+    def answer() -> DataFrame:
+        with hash_joins(spark):
+            return materialize(read(spark))
+
     with NAMES_LOCK:
         create_gold_views(warehouse, live_gold)
-        answers = {"start": materialize(read(spark))}
+        answers = {"start": answer()}
         for phase, (landing_dir, run_time) in zip(("first", "second"), stage.two_runs(first_run), strict=True):
             load_bronze(warehouse, landing_dir, run_time, allow_backdated=True)
             load_silver(warehouse, run_time)
-            answers[phase] = materialize(read(spark))
+            answers[phase] = answer()
     return union_all(rows.selectExpr(f"'{phase}' AS phase", "*") for phase, rows in answers.items())
 
 

@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from functools import lru_cache
 from typing import TypeVar
@@ -90,6 +90,18 @@ def defaults(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+def hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the queries in the block join by hash wherever Spark measures a side within :func:`broadcast_limit`.
+
+    This is for SQL over the gold views, which cannot know the size of their dimensions. Spark would
+    shuffle and sort the fact for each one above 10 MB.
+    """
+    # Spark measures the bare rows, and their hash table takes about as much again.
+    limit = broadcast_limit(spark) // 2
+    thresholds = ("autoBroadcastJoinThreshold", "maxShuffledHashJoinLocalMapThreshold") if limit > 0 else ()
+    return defaults(spark, {f"spark.sql.adaptive.{name}": limit for name in thresholds})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     with _CHECKPOINT_LOCK:
