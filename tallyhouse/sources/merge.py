@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import all_present
 from tallyhouse.operators.joins import Lookup, fits_broadcast, look_up
+from tallyhouse.operators.key_filter import flag_among
 from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.session import materialize
-from tallyhouse.sources.files import file_uris, listed_files, path_of
+from tallyhouse.sources.files import estimated_bytes, file_uris, listed_files, path_of
 from tallyhouse.sources.warehouse import Change
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+#: With fewer stored bytes than this per source row, scanning all stored keys costs less than working out ranges.
+_MIN_BYTES_FOR_RANGES = 256
+
 
 class Rewrite(NamedTuple):
     """The rows that a merge took out of a table, and those that it wrote in their place."""
@@ -51,8 +55,9 @@ def merge_into(
     nor, if given, their ``related_by`` columns with a row that changes. Nulls are equal in the latter
     only. A small table is simply rewritten. Of a large one:
 
-    1. the source is computed once, and the ranges of its first key are pushed into a scan of the
-       stored keys, which finds the affected rows and their files and skips all other row groups;
+    1. the source is computed once, and a scan of the stored keys finds the affected rows and their
+       files. It shuffles only the keys that pass a Bloom filter of the source's, and unless the source
+       is a good part of the table, it skips the row groups outside the ranges of the first key;
     2. the affected rows are fetched once, and only they are shuffled and combined with the source;
     3. the other rows of their files are copied in their stored order, and all other files stay as they are.
 
@@ -103,14 +108,15 @@ def _find(change: Change, table: str, wanted: DataFrame, keys: Sequence[str], ma
     match in either does no harm: a row is combined, or a file copied, that could have been left
     alone. With ``may_be_hot``, keys may hold nulls, and very many stored rows may share one.
     """
-    stored, in_range, digest = change.read(table), covering_ranges(wanted, keys[0]), F.xxhash64(*keys)
+    stored, digest, count = change.read(table), F.xxhash64(*keys), wanted.count()
+    is_bulk = count * _MIN_BYTES_FOR_RANGES > estimated_bytes(stored)
+    in_range = F.lit(True) if is_bulk else covering_ranges(wanted, keys[0])
     if not may_be_hot:
         in_range &= all_present(keys)
-    located = stored.where(in_range).select(digest.alias("_digest"), F.expr("crc32(_metadata.file_path) AS file"))
-    sought = materialize(wanted.select(digest.alias("_sought")).distinct())
-    similar_rows = located if may_be_hot else sought.toDF("_digest")
-    matched = look_up(located, "_digest", Lookup(sought, "_sought", sought.count()), similar_rows)
-    hits = materialize(matched.where("_sought IS NOT NULL").select("_sought", "file").distinct())
+    located = stored.where(in_range).select(digest.alias("_sought"), F.expr("crc32(_metadata.file_path) AS file"))
+    sought = wanted.select(digest.alias("_sought"))
+    likely = flag_among(located, F.col("_sought"), sought, count, "_likely").where("_likely").drop("_likely")
+    hits = materialize(likely.distinct().join(sought.distinct(), "_sought"))
     named = listed_files(stored).selectExpr("crc32(uri) AS file", "uri")
     per_file = hits.groupBy("file").count().join(named, "file", "left").collect()
     if not all(file.uri for file in per_file):
