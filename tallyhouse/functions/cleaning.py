@@ -63,13 +63,15 @@ def not_after(day: str, limit: date) -> Column:
 def integer_date(number: str, strict: bool = False) -> Column:
     """The day that an integer spells as YYYYMMDD, or null if it spells none.
 
-    With ``strict``, eight digits that are no real day (20230230) fail the job instead. Arithmetic
-    takes a third of the time of formatting the number and parsing it again.
+    With ``strict``, eight digits that are no real day (20230230) fail the job instead. The day is
+    counted on from the first of its month, which needs no text, no timestamp and no caught exception.
     """
-    day = f"try_make_timestamp_ntz({number} DIV 10000, {number} DIV 100 % 100, {number} % 100, 0, 0, 0)"
-    if strict:
-        day = f"coalesce({day}, raise_error(concat('{number} is no real day: ', {number})))"
-    return F.expr(f"if({number} BETWEEN 10000000 AND 99999999, date({day}), NULL)")
+    month, day_of_month = f"int({number} DIV 100 % 100)", f"int({number} % 100)"
+    first = f"make_date(int({number} DIV 10000 % 10000), least(greatest({month}, 1), 12), 1)"
+    in_month = f"{day_of_month} > 0 AND ({day_of_month} <= 28 OR {day_of_month} <= day(last_day({first})))"
+    otherwise = f"raise_error(concat('{number} is no real day: ', {number}))" if strict else "NULL"
+    day = f"if({month} >= 1 AND {month} <= 12 AND {in_month}, date_add({first}, {day_of_month} - 1), {otherwise})"
+    return F.expr(f"if({number} BETWEEN 10000000 AND 99999999, {day}, NULL)")
 
 
 def repaired_amount(amount: str, quantity: str, price: str) -> Column:
