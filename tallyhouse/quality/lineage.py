@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, SALES, Feed
 from tallyhouse.functions.common import all_present, month_of, timestamp, total
 from tallyhouse.layers import Layers
-from tallyhouse.operators.joins import Lookup, look_up
+from tallyhouse.operators.joins import Lookup, broadcast_if_small, look_up
+from tallyhouse.operators.key_filter import flag_among
 from tallyhouse.operators.tallies import union_all
 from tallyhouse.plans.gold import sales_lines
 from tallyhouse.plans.silver import MODELS, Sales
 from tallyhouse.plans.star import LiveStar
 from tallyhouse.schemas import LINEAGE_COLUMNS
-from tallyhouse.session import concurrently
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.watermarks import bronze_delta, read_watermarks
 
@@ -66,14 +69,15 @@ def restatements(before: Layers, after: Layers) -> DataFrame:
     since = timestamp(read_watermarks(before.snapshot)[SALES.silver_table])
     written = after.underlying(SALES).where(F.col("dwh_create_date") > since)
     keys, keyed = list(Sales.keys), all_present(Sales.keys)
-    replaced = old.where(keyed).join(written, keys, "left_semi")
-    corrected = written.where(keyed).join(replaced, keys, "left_semi")
-
-    later = {"moved": old, "replaced": replaced, "corrected": corrected, "written": written}
-    views = [(before, {"old": old}), (after, later)]
-    cells = union_all(concurrently(after.spark, lambda view: _in_cells(*view), views))
-    sums = [total(F.when(F.col("part") == part, F.col("sales_amount"))).alias(part) for part in ("old", *later)]
-    return cells.groupBy(_CELL).agg(*sums).selectExpr(
+    digest = F.xxhash64(*keys)
+    likely = flag_among(old.where(keyed), digest, written.select(digest), written.count(), "_likely").where("_likely")
+    replaced = materialize(likely.join(written, keys, "left_semi"))
+    replaced_keys = broadcast_if_small(replaced.select(keys), replaced.count())
+    corrected = written.where(keyed).join(replaced_keys, keys, "left_semi")
+
+    parts = {"moved": old, "replaced": replaced, "corrected": corrected, "written": written}
+    sums = [total(F.when(F.col("part") == part, F.col("sales_amount"))).alias(part) for part in ("old", *parts)]
+    return _in_cells(before, after, parts).groupBy(_CELL).agg(*sums).selectExpr(
         *_CELL,
         "old AS sales_before",
         "moved - old AS master_data_change",
@@ -83,13 +87,49 @@ def restatements(before: Layers, after: Layers) -> DataFrame:
     )
 
 
-def _in_cells(layers: Layers, parts: dict[str, DataFrame]) -> DataFrame:
-    """The sales of each ``part``, placed by the customers and products of ``layers``."""
-    star = LiveStar(layers)
-    customers, products = star.dimensions(["customer_id", "country"], ["product_number", "category"])
+def _in_cells(before: Layers, after: Layers, parts: dict[str, DataFrame]) -> DataFrame:
+    """The sales of each ``part`` as ``after`` places them, and as part ``old`` the moved ones as ``before`` did.
+
+    Each line is looked up once, in tables that hold both states.
+    """
+    stars = LiveStar(before), LiveStar(after)
+    lookups = side_by_side(after.spark, partial(_categories, *stars), partial(_countries, *stars))
     lines = union_all(sales_lines(rows).withColumn("part", F.lit(part)) for part, rows in parts.items())
     month = month_of("order_date").alias("order_month")
     lines = lines.select("part", "customer_id", "product_number", month, "sales_amount")
-    stored = sales_lines(layers.underlying(SALES))
-    lines = look_up(lines, "product_number", Lookup(products, "product_number", star.max_products), stored)
-    return look_up(lines, "customer_id", Lookup(customers, "customer_id", star.max_customers), stored)
+    for lookup in lookups:
+        lines = look_up(lines, lookup.key, lookup, sales_lines(after.underlying(SALES)))
+    alike = lines.groupBy("part", "order_month", "old_country", "new_country", "category", "old_copies", "new_copies")
+    states = """stack(2, 'old', old_country, if(part = 'moved', coalesce(old_copies, 1), 0),
+                         part, new_country, coalesce(new_copies, 1)) AS (part, country, copies)"""
+    placed = alike.agg(F.expr("sum(sales_amount) AS amount")).selectExpr("order_month", "category", "amount", states)
+    return placed.where("copies > 0").selectExpr("part", *_CELL, "amount * copies AS sales_amount")
+
+
+def _countries(before: LiveStar, after: LiveStar) -> Lookup:
+    """Each customer's ``old_country`` and ``new_country``."""
+
+    def known(star: LiveStar, name: str) -> DataFrame:
+        return star.customers("customer_id", "country").where("customer_id IS NOT NULL").toDF("customer_id", name)
+
+    old, new = side_by_side(after.spark, partial(known, before, "old_country"), partial(known, after, "new_country"))
+    rows = materialize(old.join(new, "customer_id", "full"))
+    return Lookup(rows, "customer_id", rows.count())
+
+
+def _categories(before: LiveStar, after: LiveStar) -> Lookup:
+    """Per product number and category: the ``old_copies`` and ``new_copies`` that the fact holds of each line.
+
+    In a state that does not know the number, a line counts once, without a category.
+    """
+    products = union_all(
+        star.products("product_number", "category").withColumn("is_old", F.lit(star is before))
+        for star in (before, after)
+    ).where("product_number IS NOT NULL")
+    copies = F.expr("count_if(is_old) AS old_copies"), F.expr("count_if(NOT is_old) AS new_copies")
+    in_one_state = products.groupBy("product_number").agg(*copies).where("old_copies = 0 OR new_copies = 0")
+    unknown = in_one_state.selectExpr(
+        "product_number", "bigint(old_copies = 0) AS old_copies", "bigint(new_copies = 0) AS new_copies"
+    )
+    rows = materialize(union_all([products.groupBy("product_number", "category").agg(*copies), unknown]))
+    return Lookup(rows, "product_number", rows.count())
