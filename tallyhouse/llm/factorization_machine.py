@@ -6,11 +6,13 @@ features. So it can learn that two features matter together although neither doe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.text import owners_of, ranges
+from tallyhouse.llm.text import bounds_of, owners_of
 
 _BATCH_ROWS, _STEPS, _TRIAL_STEPS = 128, 2000, 800
 _LEARNING_RATE = 0.02
@@ -41,9 +43,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(
-    features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rank: int, shared: int, paired: int
+    sets: Sequence[np.ndarray], labels: np.ndarray, rank: int, shared: int, paired: int
 ) -> FactorizationMachine:
-    """Fit to consecutive sets of feature numbers and their labels, with both labels weighing the same.
+    """Fit to sets of feature numbers and their labels, with both labels weighing the same.
 
     The first ``paired`` features get factors. All get a weight but the first ``shared``, which only
     lend their factors to other features and must not take the blame from them.
@@ -51,22 +53,32 @@ def fit_machine(
     Rare features that tell on their own want a mild penalty on weights. But under a mild penalty
     the weights learn a small sample by heart before any pair is found. So both kinds of penalty
     are tried, and the one that favours pairs is taken if it does clearly better on every fourth row.
+
+    Only one batch of the sets is copied at a time, so the fit adds little to the memory that they take.
     """
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     tried_on = [np.delete(rows, slice(3, None, 4)) for rows in classes]
 
     def error(favour_pairs: bool) -> float:
-        machine = _descend(features, bounds, tried_on, rank, shared, paired, favour_pairs, _TRIAL_STEPS)
-        squared = np.square(sigmoid(machine.logits(features, bounds)) - labels)
-        return sum(squared[rows[3::4]].sum() / max(len(rows) // 4, 1) for rows in classes)
+        machine = _descend(sets, tried_on, rank, shared, paired, favour_pairs, _TRIAL_STEPS)
+        return sum(
+            np.square(sigmoid(machine.logits(*_gather(sets, batch))) - label).sum() / (len(rows) // 4)
+            for label, rows in enumerate(classes)
+            for batch in batched(rows[3::4], _BATCH_ROWS)
+        )
 
     favour_pairs = error(True) + _CLEARLY_BETTER < error(False)
-    return _descend(features, bounds, classes, rank, shared, paired, favour_pairs, _STEPS)
+    return _descend(sets, classes, rank, shared, paired, favour_pairs, _STEPS)
+
+
+def _gather(sets: Sequence[np.ndarray], rows: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of some rows, one after the other, and their bounds."""
+    chosen = [sets[row] for row in rows]
+    return np.concatenate(chosen, dtype=np.intp), bounds_of(np.fromiter(map(len, chosen), np.int64))
 
 
 def _descend(
-    features: np.ndarray,
-    bounds: np.ndarray,
+    sets: Sequence[np.ndarray],
     classes: list[np.ndarray],
     rank: int,
     shared: int,
@@ -80,22 +92,25 @@ def _descend(
     their keep, so the thousands of harmless features of a long text add up to nothing. The bias
     is never positive, so a row without features is never taken for a positive one.
     """
-    random, sizes, width = np.random.default_rng(0), np.diff(bounds), features.max(initial=-1) + 1
+    random, width = np.random.default_rng(0), max(features.max(initial=-1) for features in sets) + 1
     noise = min(map(len, classes)) ** -0.5
     weight_penalty, factor_penalty = (0.05 * noise, 0.1 * noise) if favour_pairs else (1e-4, 0.15 * noise)
     # Each comes with its momentum and energy, and has one column per feature.
     shapes = (1,), (1, width), (rank, min(paired, width))
     bias, weights, factors = (np.zeros((3, *shape), np.float32) for shape in shapes)
     factors[0] = random.normal(0, 0.03, factors[0].T.shape).T
-    holders = [np.bincount(features[ranges(bounds[rows], sizes[rows])], minlength=width) for rows in classes]
+    holders = np.zeros((2, width), np.int64)
+    for label, rows in enumerate(classes):
+        for row in rows:
+            holders[label, sets[row]] += 1
     units = np.float32(_strengths(*holders, len(classes[1]) / sum(map(len, classes))).clip(min=int(favour_pairs)))
     units[:shared] = 0
 
     targets = np.repeat(np.float32([0, 1]), _BATCH_ROWS // 2)
     for step in range(1, steps + 1):
         rows = np.concatenate([random.choice(members, _BATCH_ROWS // 2) for members in classes])
-        batch = features[ranges(bounds[rows], sizes[rows])].astype(np.intp)
-        slopes = _gradient(bias[0, 0], weights[0, 0] * units, factors[0], batch, sizes[rows], targets)
+        batch, bounds = _gather(sets, rows)
+        slopes = _gradient(bias[0, 0], weights[0, 0] * units, factors[0], batch, np.diff(bounds), targets)
         _step(*bias, slopes[0], step, steps)
         bias[0, 0] = min(bias[0, 0], 0)
         pace = _step(*weights, slopes[1] * units, step, steps)

@@ -64,9 +64,8 @@ def train_toxicity(
     terms, paired = _choose_terms(sample.rows, toxic / (clean + toxic), max_terms)
     table = _numbering(terms)
     features = text_function(lambda texts: list_array(*_features(texts, table, paired)), "array<int>")
-    examples = sample.rows.select("draw", "label", features("text").alias("features")).toArrow().sort_by("draw")
-    sets, marks = examples["features"].combine_chunks(), examples["label"].to_numpy()
-    machine = fit_machine(sets.values.to_numpy(), sets.offsets.to_numpy(), marks, rank, _BUCKETS, _BUCKETS + paired)
+    examples = sample.rows.select("draw", "label", features("text").alias("features")).toArrow()
+    machine = fit_machine(*_in_order_drawn(examples), rank, _BUCKETS, _BUCKETS + paired)
     return _without_idle_terms(terms, machine, paired)
 
 
@@ -80,6 +79,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.score("text") < threshold)
 
 
+def _in_order_drawn(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The feature sets and their labels. The sets are views of the table, which sorting it would copy."""
+    order = np.argsort(examples["draw"].to_numpy(), kind="stable")
+    sets = [features.values.to_numpy() for features in examples["features"]]
+    return [sets[row] for row in order], examples["label"].to_numpy()[order]
+
+
 def _without_idle_terms(terms: np.ndarray, machine: FactorizationMachine, paired: int) -> ToxicityModel:
     """A model of only the terms that can change a score, by themselves or by their bucket."""
     used = (machine.weights != 0) | machine.factors.any(axis=1)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -57,6 +58,22 @@ def test_every_one_of_thousands_of_insults_counts(spark):
     assert np.mean(np.array(scores[len(insults) :]) >= 0.7) > 0.97
 
 
+def test_training_holds_the_features_of_its_sample_only_once(spark):
+    # Made-up words, each of which is one feature of four bytes.
+    rng, words, rows, words_per_row = random.Random(5), [f"w{number}" for number in range(600)], 12_000, 400
+    texts = [" ".join(rng.sample(words, words_per_row) + INSULTS[: row % 2]) for row in range(rows)]
+    docs, labels = documents(spark, texts), labels_of(spark, [row % 2 for row in range(rows)])
+    tracemalloc.start()
+    try:
+        model = train_toxicity(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * 4 * rows * words_per_row
+    clean, toxic = by_id(score_toxicity(documents(spark, texts[:2]), model), "score")
+    assert clean < 0.3 < 0.7 < toxic
+
+
 def test_odd_texts_are_clean_and_an_insult_at_the_end_of_a_long_text_is_found(spark, insult_model):
     long = prose(random.Random(3), 100_000)
     scores = by_id(score_toxicity(documents(spark, [f"{long} ZORK!", long, *ODD_TEXTS]), insult_model), "score")
