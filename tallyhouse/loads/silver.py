@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, TEXT, TIMESTAMP, Feed, schema_of
 from tallyhouse.functions.common import timestamp
+from tallyhouse.operators.key_filter import split_off_repeats
 from tallyhouse.operators.tallies import count_rows
 from tallyhouse.plans.silver import MODELS, SilverModel
 from tallyhouse.schemas import SCHEMAS
@@ -132,10 +133,8 @@ def reset_silver(change: Change, feeds: Sequence[Feed], now: datetime) -> None:
 
 def write_silver(change: Change, model: SilverModel, bronze: DataFrame, written_at: datetime) -> None:
     """Store the silver table that ``bronze`` gives as one delta."""
-    rows = _stamped(model.build(bronze), written_at)
-    if not change.warehouse.is_small(bronze):
-        rows = clustered(rows, model.cluster_by(), (model.related_by or model.keys)[:1])
-    change.overwrite(model.feed.silver_table, rows)
+    rows = model.build(bronze) if change.warehouse.is_small(bronze) else _build_large(model, bronze)
+    change.overwrite(model.feed.silver_table, _stamped(rows, written_at))
     note_rewrite(change, model.feed)
 
 
@@ -149,5 +148,18 @@ def last_rewrite(snapshot: Snapshot, feed: Feed) -> str | None:
     return snapshot.notes.get(f"rewrite of {feed.silver_table}")
 
 
+def _build_large(model: SilverModel, bronze: DataFrame) -> DataFrame:
+    """The rows of ``model.build``, laid out so that later merges touch few files.
+
+    Deduplicating and then clustering would shuffle and sort every row twice. A row whose key was
+    sent only once needs neither: it has no rival, and it already lies among the rows of its load.
+    """
+    cluster_by, order = model.cluster_by(), (model.related_by or model.keys)[:1]
+    if cluster_by is None or model.related_by:
+        return clustered(model.build(bronze), cluster_by, order)
+    sent_once, others = split_off_repeats(bronze, model.key_digest())
+    return model.clean(sent_once).unionByName(clustered(model.build(others), cluster_by, order))
+
+
 def _stamped(rows: DataFrame, written_at: datetime) -> DataFrame:
     return rows.withColumn("dwh_create_date", timestamp(written_at))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import broadcast_limit
+from tallyhouse.session import broadcast_limit, materialize
 
 #: With this many keys in a word of 64 bits, about one in 200 other keys passes for one of them.
 _KEYS_PER_WORD = 4
@@ -33,3 +33,13 @@ def flag_among(rows: DataFrame, digest: Column, sought: DataFrame, about: int, n
 def repeated_digests(rows: DataFrame, digest: Column) -> DataFrame:
     """The values of ``digest`` that several rows have. Nothing else of a row is shuffled."""
     return rows.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest")
+
+
+def split_off_repeats(rows: DataFrame, digest: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows that are certainly alone with their ``digest``, and the rest: all that share one, and a few others.
+
+    Only digests are shuffled. The rows are read once for that and once for each part, so they should be a plain scan.
+    """
+    repeated = materialize(repeated_digests(rows, digest))
+    flagged = flag_among(rows, digest, repeated, repeated.count(), "_may_repeat")
+    return flagged.where("NOT _may_repeat").select(rows.columns), flagged.where("_may_repeat").select(rows.columns)

@@ -62,6 +62,10 @@ class SilverModel:
         """
         return F.monotonically_increasing_id()
 
+    def key_digest(self) -> Column:
+        """A hash of a raw row's cleaned key. Rows with different ones never compete."""
+        return F.xxhash64(*[self.rules.get(key, key) for key in self.keys])
+
     def cluster_by(self) -> Column | None:
         """What the rows that tend to be corrected together have in common."""
         return None
