@@ -36,7 +36,6 @@ class _Found(NamedTuple):
     files: list[str]
     rows: DataFrame
     other_rows: DataFrame
-    others_are_shuffled: bool
 
 
 def merge_into(
@@ -81,8 +80,7 @@ def merge_into(
     change.retain(table, paths_without(change, table, found.files))
     added = change.append(table, clustered(combine(found.rows, source), cluster_by, order))
     if found.files:
-        others = found.other_rows
-        change.append(table, clustered(others, cluster_by, order) if found.others_are_shuffled else others)
+        change.append(table, found.other_rows)
     return Rewrite(found.rows, added)
 
 
@@ -124,13 +122,23 @@ def _find(change: Change, table: str, wanted: DataFrame, keys: Sequence[str], ma
 
     files = sorted(path_of(file.uri) for file in per_file)
     digests = Lookup(hits.select("_sought").distinct(), "_sought", sum(file["count"] for file in per_file))
-    marked = look_up(change.read(table, files).withColumn("_digest", digest), "_digest", digests)
+    candidates, others = _sift(change.read(table, files).withColumn("_digest", digest), digests)
     # As a filter, the ranges would be tested on every row here, and on every table that is joined to these rows.
-    alike = materialize(marked.where("_sought IS NOT NULL").withColumn("_in_range", in_range))
-    others = marked.where("_sought IS NULL").select(stored.columns)
+    alike = materialize(candidates.select(*stored.columns, (F.isnotnull("_sought") & in_range).alias("_affected")))
     return _Found(
         files,
-        alike.where("_in_range").select(stored.columns),
-        others.union(alike.where("_in_range IS NOT TRUE").select(stored.columns)),
-        others_are_shuffled=not fits_broadcast(digests.rows, digests.at_most),
+        alike.where("_affected").select(stored.columns),
+        others.select(stored.columns).union(alike.where("_affected IS NOT TRUE").select(stored.columns)),
     )
+
+
+def _sift(rows: DataFrame, digests: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``digests``, with ``_sought`` set where they do, and all the others.
+
+    The others are never shuffled: digests that are too many to broadcast are sent as a Bloom filter.
+    """
+    if fits_broadcast(digests.rows, digests.at_most):
+        marked = look_up(rows, "_digest", digests)
+        return marked.where("_sought IS NOT NULL"), marked.where("_sought IS NULL")
+    flagged = flag_among(rows, F.col("_digest"), digests.rows, digests.at_most, "_likely")
+    return look_up(flagged.where("_likely"), "_digest", digests), flagged.where("NOT _likely")

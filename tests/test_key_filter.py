@@ -12,6 +12,7 @@ from tallyhouse.session import MAX_BROADCAST_BYTES, materialize
 from tallyhouse.sources.merge import merge_into
 from tests.support import bag, settings
 from tests.test_data_movement import shuffled_rows
+from tests.test_large_reloads import WatchedWarehouse
 
 
 @pytest.mark.parametrize(("limit", "most_others"), [("1m", 200), ("1k", 9000), ("0", 9000)])
@@ -36,3 +37,15 @@ def test_a_source_too_large_to_broadcast_does_not_shuffle_all_stored_keys(spark,
         assert max(count for rows in steps for count in shuffled_rows(rows)) < 3000
     expected = [(key, int(key % 100 == 0 or key >= 20_000)) for key in range(22_000)]
     assert bag(warehouse.read("live.items")) == bag(expected)
+
+
+def test_corrections_too_many_to_broadcast_leave_the_copied_rows_unshuffled(spark, tmp_path):
+    warehouse, corrected = WatchedWarehouse(spark, tmp_path), range(0, 20_000, 20)
+    source = spark.range(corrected.start, corrected.stop, corrected.step).selectExpr("id", "1 AS value")
+    limits = {MAX_BROADCAST_BYTES: "8k", "spark.sql.autoBroadcastJoinThreshold": "1"}
+    with settings(spark, limits), warehouse.change() as change:
+        change.append("live.items", spark.range(20_000).selectExpr("id", "0 AS value"))
+        rewrite = merge_into(change, "live.items", source, ["id"], partial(upsert, keys=["id"]))
+        assert max(shuffled_rows(warehouse.written["live.items"])) < 2 * len(corrected)
+    assert bag(rewrite.removed) == bag((key, 0) for key in corrected)
+    assert bag(warehouse.read("live.items")) == bag((key, int(key in corrected)) for key in range(20_000))
